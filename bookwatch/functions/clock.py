@@ -11,6 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookwatch.functions.columns import as_column
+
 PACIFIC = "America/Los_Angeles"
 
 SECONDS_PER_HOUR = 3600
@@ -23,7 +25,8 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 _YEAR = r"(?!0000)\d{4}"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_HTTP_DATE = rf"\A(?:{'|'.join(WEEKDAYS)}), \d\d (?:{'|'.join(MONTHS)}) {_YEAR} {_TIME} (?:GMT|UTC)\z"
+_HTTP_DAY = rf"(?:{'|'.join(WEEKDAYS)}), \d\d (?:{'|'.join(MONTHS)}) {_YEAR}"
+_HTTP_DATE = rf"\A{_HTTP_DAY} {_TIME} (?:GMT|UTC)\z"
 _ISO_TIME = rf"\A{_YEAR}-\d\d-\d\dT{_TIME}(?:\.\d{{6}})?\+00:00\z"
 
 
@@ -32,9 +35,9 @@ def hour_number(moment: Column | str) -> Column:
     return F.floor(F.unix_seconds(moment) / SECONDS_PER_HOUR)
 
 
-def hour_start(number: Column) -> Column:
+def hour_start(number: Column | str) -> Column:
     """The instant at which a numbered hour begins."""
-    return F.timestamp_seconds(number * SECONDS_PER_HOUR)
+    return F.timestamp_seconds(as_column(number) * SECONDS_PER_HOUR)
 
 
 def utc_hour(moment: Column | str) -> Column:

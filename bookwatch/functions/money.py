@@ -1,4 +1,8 @@
-"""Prices arrive as whole copper and are reported in gold; 10,000 copper are 1 gold."""
+"""Prices arrive as whole copper and are reported in gold; 10,000 copper are 1 gold.
+
+Plans compare, subtract and aggregate prices in copper and convert last, because 64-bit integers
+are exact and far cheaper than wide decimals.
+"""
 
 from __future__ import annotations
 
@@ -7,24 +11,21 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookwatch.functions.columns import as_column
+
 COPPER_PER_GOLD = 10_000
 
 
-def to_gold(copper: Column) -> Column:
+def to_gold(copper: Column | str) -> Column:
     """Whole copper as exact gold, a decimal(20,4)."""
-    return (copper * F.lit(Decimal(1) / COPPER_PER_GOLD)).cast("decimal(20,4)")
+    return (as_column(copper) * F.lit(Decimal(1) / COPPER_PER_GOLD)).cast("decimal(20,4)")
 
 
-def to_gold_double(copper: Column) -> Column:
+def to_gold_double(copper: Column | str) -> Column:
     """A statistic of copper prices, such as a mean or a bound, as gold in floating point."""
-    return copper.cast("double") / COPPER_PER_GOLD
-
-
-def to_copper(gold: Column) -> Column:
-    """Exact gold as whole copper."""
-    return (gold * COPPER_PER_GOLD).cast("bigint")
+    return as_column(copper).cast("double") / COPPER_PER_GOLD
 
 
-def gold_text(gold: Column) -> Column:
+def gold_text(gold: Column | str) -> Column:
     """Gold for display: two decimals, halves away from zero, or 'no data'."""
     return F.coalesce(F.round(gold, 2).cast("string"), F.lit("no data"))

@@ -1,4 +1,4 @@
-"""Running aggregates over sequences that are too long for one window partition."""
+"""Running aggregates and ranks over sequences that may be too long for one window partition."""
 
 from __future__ import annotations
 
@@ -18,34 +18,36 @@ def with_preceding(
     key: Sequence[str],
     order: Sequence[Column | str],
     measures: Mapping[str, Measure],
+    oversized: bool = True,
     block: Column | None = None,
 ) -> DataFrame:
     """Add each of `measures`, taken over the earlier rows of the same `key`; null if none.
 
-    The sequences are cut into blocks that are handled side by side. Each block is summed up in
-    one row, those few rows are accumulated per key, and every block starts from what came before
-    it. `block` must not decrease along `order`; without it, evenly filled blocks are found by
-    range partitioning. `order` must have no ties within a key.
+    Sequences that may be `oversized` are cut into blocks that are handled side by side. Each
+    block is summed up in one row, those few rows are accumulated per key, and every block starts
+    from what came before it. `block` must not decrease along `order`; without it, evenly filled
+    blocks are found by range partitioning. `order` must have no ties within a key.
     """
-    rows = rows.withColumns({name: value for name, (_, value) in measures.items()})
-    if block is None:
-        ranged = rows.repartitionByRange(*key, *order)
-        # Range bounds differ between computations, so the blocks are fixed before they are used.
-        blocks = checkpoint(ranged.withColumn("_block", F.spark_partition_id()))
-    else:
-        blocks = rows.withColumn("_block", block)
 
-    def accumulate(frame: DataFrame, partition: list, by: list) -> DataFrame:
+    def accumulate(frame: DataFrame, partition: Sequence, by: Sequence) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*by)
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return frame.withColumns(
             {name: aggregate(name).over(earlier) for name, (aggregate, _) in measures.items()}
         )
 
+    rows = rows.withColumns({name: value for name, (_, value) in measures.items()})
+    if not oversized:
+        return accumulate(rows, key, order)
+    if block is None:
+        rows, block = checkpoint(rows).repartitionByRange(*key, *order), F.spark_partition_id()
+    # The blocks are read twice, and range bounds would differ between two computations.
+    blocks = checkpoint(rows.withColumn("_block", block))
+
     summaries = blocks.groupBy(*key, "_block").agg(
         *[aggregate(name).alias(name) for name, (aggregate, _) in measures.items()]
     )
-    openers = accumulate(summaries, list(key), ["_block"]).withColumn("_is_row", F.lit(False))
+    openers = accumulate(summaries, key, ["_block"]).withColumn("_is_row", F.lit(False))
     opened = blocks.withColumn("_is_row", F.lit(True)).unionByName(
         openers, allowMissingColumns=True
     )
@@ -56,4 +58,16 @@ def with_preceding(
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `position`, each row's place from 1 in `order`, without sorting them in one task."""
     counted = with_preceding(rows, [], order, {"position": (F.sum, F.lit(1))})
-    return counted.withColumn("position", F.expr("coalesce(position, 0) + 1"))
+    return counted.withColumn("position", F.expr("int(coalesce(position, 0) + 1)"))
+
+
+def top_per_group(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first `count` rows of each `key` by `order`.
+
+    For counts up to 1,000, Spark applies the limit before the shuffle as well as after it, so a
+    hot key sends only `count` rows from each task.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")

@@ -1,4 +1,9 @@
-"""Exact interpolated percentiles of whole numbers, for groups of any size."""
+"""Exact interpolated percentiles of whole numbers, for groups of any size.
+
+A percentile is interpolated linearly at position p*(n-1), as by SQL's `percentile_cont`, and is
+a double. Quartiles of whole numbers are multiples of 1/4, which a double holds without rounding
+up to 10^15.
+"""
 
 from __future__ import annotations
 
@@ -8,84 +13,70 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwatch.operators.ordered import with_preceding
-from bookwatch.operators.skew import GROUP_ROWS, lookup_join, split_heavy_groups
-from bookwatch.sources.scratch import checkpoint
-
-# Interpolating 64-bit integers at a whole percent needs two decimals and no rounding.
-_EXACT = "decimal(21,2)"
+from bookwatch.operators.skew import by_group_size, lookup_join
+from bookwatch.sources.scratch import scratch_table
 
 
 def with_percentiles(
-    rows: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    key: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    oversized: bool | None = None,
 ) -> DataFrame:
-    """Give every row the named `percents` of `value`, never null, within its group.
+    """Give every row the named `percents` of `value`, which is never null, within its group.
 
-    They are interpolated linearly at position p*(n-1), as by SQL's `percentile_cont`, but in
-    decimals, so that a value on a bound compares as being on it. The usual groups cost one
-    shuffle, which a later aggregate on `key` reuses. Oversized groups are ranked across tasks.
+    The usual groups cost one shuffle, which a later aggregate on `key` reuses. The rows of
+    `oversized` groups stay where they are and only their value counts are ranked. Unless the
+    caller knows which kind it has, the groups are counted to find out.
     """
-    light, heavy = split_heavy_groups(rows, key)
-    result = _within_tasks(light, key, value, percents)
-    if heavy is None:
-        return result
-    return result.unionByName(with_percentiles_across_tasks(heavy, key, value, percents))
+    if oversized is None:
+        return by_group_size(
+            rows, key, lambda part, large: with_percentiles(part, key, value, percents, large)
+        )
+    if oversized:
+        found = percentiles_of_counts(value_counts(rows, key, value), key, value, percents)
+        return lookup_join(rows, found, key, "inner")
+    fractions = [percent / 100 for percent in percents.values()]
+    found = F.percentile(value, fractions).over(Window.partitionBy(*key))
+    named = {name: F.col("_found")[index] for index, name in enumerate(percents)}
+    return rows.withColumn("_found", found).withColumns(named).drop("_found")
 
 
-def _within_tasks(
-    rows: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    in_order = Window.partitionBy(*key).orderBy(value)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = rows.withColumns(
-        {"_below": F.row_number().over(in_order) - 1, GROUP_ROWS: F.count("*").over(whole)}
-    )
-    return ranked.select(
-        *rows.columns,
-        *[
-            F.sum(_share(value, "1", percent)).over(whole).cast(_EXACT).alias(name)
-            for name, percent in percents.items()
-        ],
-    )
-
-
-def with_percentiles_across_tasks(
-    heavy: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """`with_percentiles` for the heavy side of `split_heavy_groups`.
+def value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """The number of `copies` of each `value` in each group, as a written table."""
+    return scratch_table(rows.groupBy(*key, value).agg(F.count("*").alias("copies")))
 
-    Equal values are counted first, and only those counts are ranked, in range blocks.
-    """
-    levels = heavy.groupBy(*key, GROUP_ROWS, value).agg(F.count("*").alias("_copies"))
-    ranked = with_preceding(levels, key, [value], {"_below": (F.sum, F.col("_copies"))})
-    found = (
-        ranked.fillna(0, ["_below"])
-        .groupBy(*key)
-        .agg(
-            *[
-                F.sum(_share(value, "_copies", percent)).cast(_EXACT).alias(name)
-                for name, percent in percents.items()
-            ]
-        )
-    )
-    return lookup_join(heavy.drop(GROUP_ROWS), checkpoint(found), key, "inner")
 
-
-def _share(value: str, copies: str, percent: int) -> Column:
+def percentiles_of_counts(
+    counts: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """One row per group of `value_counts` with its `percents`. No task sees a whole group."""
+    sizes = counts.groupBy(*key).agg(F.sum("copies").alias("_size"))
+    sized = lookup_join(counts, sizes, key, "inner")
+    ranked = with_preceding(sized, key, [value], {"_below": (F.sum, F.col("copies"))})
+    found = [
+        (F.sum(_share(value, percent)) / 100).cast("double").alias(name)
+        for name, percent in percents.items()
+    ]
+    return ranked.fillna(0, ["_below"]).groupBy(*key).agg(*found)
+
+
+def _share(value: str, percent: int) -> Column:
     """What `copies` equal values, with `_below` values before them, add to a percentile.
 
     Lay the sorted values side by side, each one unit wide. The percentile is their mean over the
     unit that starts at p*(n-1), so each value weighs as much as it overlaps that unit. Lengths
     are in hundredths, which keeps them whole.
     """
-    start = f"({GROUP_ROWS} - 1) * {percent}"
-    overlap = f"least({start} + 100, (_below + {copies}) * 100L) - greatest({start}, _below * 100L)"
-    return F.expr(f"if({overlap} > 0, {value} * (cast({overlap} as decimal(3)) * 0.01), null)")
+    start = f"(_size - 1) * {percent}"
+    overlap = f"(least({start} + 100, (_below + copies) * 100) - greatest({start}, _below * 100))"
+    return F.expr(f"if({overlap} > 0, {value} * cast({overlap} as decimal(3)), null)")
 
 
 def sorted_array_percentile(values: Column, percent: int) -> Column:
-    """The same exact percentile of one sorted, non-empty array."""
-    hundredths = (F.size(values).cast("bigint") - 1) * percent
-    below = F.get(values, F.floor(hundredths / 100).cast("int")).cast(_EXACT)
-    above = F.get(values, F.ceil(hundredths / 100).cast("int"))
-    fraction = (hundredths % 100).cast("decimal(2)") * F.expr("0.01")
-    return (below + (above - below) * fraction).cast(_EXACT)
+    """The same percentile of one sorted array; null if it is empty."""
+    position = (F.size(values) - 1).cast("bigint") * percent / 100
+    below = F.get(values, F.floor(position).cast("int")).cast("double")
+    above = F.get(values, F.ceil(position).cast("int"))
+    return below + (above - below) * (position % 1)

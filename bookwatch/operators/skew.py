@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwatch.session import max_broadcast_bytes, max_group_rows
+from bookwatch.session import max_broadcast_bytes, max_group_rows, small_input_bytes
 from bookwatch.sources.scratch import checkpoint
 
 SALTED_KEYS = 100_000
@@ -16,69 +15,94 @@ SALTED_KEYS = 100_000
 
 MAX_SALTS = 10_000
 
-GROUP_ROWS = "group_rows"
-
 _BYTES_PER_FIELD = 16
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that `rows` are read from suits one task. This runs no job.
+
+    No key of such an input can overload a task, so counting its keys would only cost time.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
+    return size < small_input_bytes(rows.sparkSession)
+
+
+def over_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Spread a small input before costly work per row; a large one has enough splits already."""
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_column)
+
+
 def measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of `rows`, whose columns are scalars, from a pass over them."""
+    """The size in memory of `rows`, from a pass over them."""
     size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            # Every nested field takes at least two characters of JSON.
+            size += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0)) * (_BYTES_PER_FIELD // 2)
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `lookup` that has few rows per key.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The lookup is measured first, so pass
-    one that is cheap to read again. A small one is broadcast; otherwise hot keys are salted.
-    Spark's own skew handling isn't enough here: it doesn't apply when the lookup comes straight
-    out of an aggregate on the join key, as most do.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The lookup is computed once and
+    measured. A small one is broadcast; otherwise hot keys are salted. Spark's own skew handling
+    isn't enough here: it doesn't apply when the lookup comes straight out of an aggregate on
+    the join key, as most do.
     """
+    if is_small(rows):
+        return rows.join(lookup, list(key), how)
+    lookup = checkpoint(lookup)
     if measured_bytes(lookup) <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
-    return _salted_join(rows, lookup, list(key), how)
+    return salted_join(rows, lookup, key, how)
+
 
+def salted_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A shuffled join that spreads each hot key of `rows` over tasks, in proportion to its size.
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
-    """Spread each hot key over salts in proportion to its rows; other keys aren't copied."""
+    Only the rows of `other` that have a hot key are copied. A row's salt is a hash of its values
+    rather than a random number, so a task that is run again sends it to the same place.
+    """
+    key = list(key)
+    if is_small(rows):
+        return rows.join(other, key, how)
     limit = max_group_rows(rows.sparkSession)
-    salts_needed = F.least(F.ceil(F.col(GROUP_ROWS) / limit), F.lit(MAX_SALTS))
-    heaviest = _groups_over(rows, key, limit).orderBy(F.desc(GROUP_ROWS)).limit(SALTED_KEYS)
+    salts_needed = F.least(F.ceil(F.col("_rows") / limit), F.lit(MAX_SALTS))
+    heaviest = _groups_over(rows, key, limit).orderBy(F.desc("_rows")).limit(SALTED_KEYS)
     hot_keys = F.broadcast(checkpoint(heaviest.select(*key, salts_needed.alias("_salts"))))
 
     salts = F.coalesce("_salts", F.lit(1))
     own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = rows.join(hot_keys, key, "left").withColumn("_salt", own_salt).drop("_salts")
-    copied = lookup.join(hot_keys, key, "left").withColumn("_salt", every_salt).drop("_salts")
+    copied = other.join(hot_keys, key, "left").withColumn("_salt", every_salt).drop("_salts")
     return spread.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
-def _groups_over(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
-    sizes = rows.groupBy(*key).agg(F.count("*").alias(GROUP_ROWS))
-    return sizes.where(F.col(GROUP_ROWS) > limit)
-
-
-class SplitGroups(NamedTuple):
-    """Rows of groups that fit one task, and the others (with `group_rows`), None if none."""
-
-    light: DataFrame
-    heavy: DataFrame | None
+def by_group_size(
+    rows: DataFrame, key: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Run `plan(groups, oversized)` on the groups that fit one task and on those that don't.
 
+    `key` is never null. The count that tells them apart reads only the key columns and is
+    reduced before its shuffle. It lets the usual groups take a cheap plan, one task per group,
+    that would be unsafe without it.
+    """
+    if is_small(rows):
+        return plan(rows, False)
+    oversized = checkpoint(_groups_over(rows, key, max_group_rows(rows.sparkSession)))
+    if oversized.isEmpty():
+        return plan(rows, False)
+    sized = lookup_join(rows, oversized, key, "left")
+    usual = plan(sized.where("_rows is null").drop("_rows"), False)
+    return usual.unionByName(plan(sized.where("_rows is not null").drop("_rows"), True))
 
-def split_heavy_groups(rows: DataFrame, key: Sequence[str]) -> SplitGroups:
-    """Count the groups of `rows`, whose `key` is never null, and set the oversized ones apart.
 
-    The count reads only the key columns and is reduced before its shuffle. It lets the usual
-    groups take a cheap one-task-per-group plan that would be unsafe without it.
-    """
-    heavy_groups = _groups_over(rows, key, max_group_rows(rows.sparkSession))
-    if heavy_groups.isEmpty():
-        return SplitGroups(rows, None)
-    sized = lookup_join(rows, checkpoint(heavy_groups), key, "left")
-    is_heavy = F.col(GROUP_ROWS).isNotNull()
-    return SplitGroups(sized.where(~is_heavy).drop(GROUP_ROWS), sized.where(is_heavy))
+def _groups_over(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.bookwatch.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.bookwatch.maxBroadcastBytes"
+SMALL_INPUT_BYTES = "spark.bookwatch.smallInputBytes"
+
+_MEGABYTE = 1024 * 1024
 
 # These only tune speed and housekeeping: results are the same on any session.
 TUNING = {
@@ -32,9 +35,14 @@ def build_session(
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size of a lookup that is still broadcast."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * _MEGABYTE)))
+
+
+def small_input_bytes(spark: SparkSession) -> int:
+    """The stored size up to which a whole input suits one task, so that no key can be too hot."""
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(16 * _MEGABYTE)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,17 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
 
+    def last_in_series(self, path_of: Callable[[int], str]) -> int:
+        """The highest number in an unbroken series of files from 1, or 0, without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._system.exists(self._path(path_of(number)))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

@@ -108,8 +108,12 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_input(self.spark, name, f"{self.folder}/{name}.parquet")
+        return read_input(self.spark, name, self.path(name))
+
+    def path(self, name: str) -> str:
+        """Where input `name` lies."""
+        return f"{self.folder}/{name}.parquet"
 
     def stream(self, name: str) -> DataFrame:
         """Input `name` as a stream."""
-        return stream_input(self.spark, name, f"{self.folder}/{name}.parquet")
+        return stream_input(self.spark, name, self.path(name))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bookwatch.functions.clock import parse_http_date
 from bookwatch.functions.strict_json import with_json_object
 from bookwatch.operators.dedup import first_wins
+from bookwatch.operators.skew import over_all_cores
 from bookwatch.sources.inputs import LISTING_COLUMNS, LISTING_KEY
 
 BODY_FIELDS = (
@@ -38,21 +39,20 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
     without an id or item) and `reason`: the first fault that bars loading, null if usable.
     """
     answered_body = F.expr("if(http_status = 200, body, null)")
-    books = with_json_object(with_snapshot_time(pulls), answered_body, BODY_FIELDS, "book")
+    timed = with_snapshot_time(over_all_cores(pulls, "pull_id"))
+    books = with_json_object(timed, answered_body, BODY_FIELDS, "book")
     reason = """
         case when http_status is null then 'no_response'
              when http_status != 200 then 'http_error'
              when snapshot_timestamp is null then 'bad_header'
              when not readable then 'bad_body'
              when bad_listings > 0 then 'missing_field' end"""
-    return (
-        books.selectExpr(
-            "* except (book)",
-            "book is not null as readable",
-            "book.auctions",
-            "bigint(array_size(filter(book.auctions, a -> a.id is null or a.item.id is null)))"
-            " as bad_listings",
-        )
+    return books.selectExpr(
+        "* except (book)",
+        "book is not null as readable",
+        "book.auctions",
+        "bigint(array_size(filter(book.auctions, a -> a.id is null or a.item.id is null)))"
+        " as bad_listings",
     ).withColumn("reason", F.expr(reason))
 
 

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from bookwatch.functions.clock import utc_day
 from bookwatch.operators.skew import lookup_join
@@ -35,13 +35,10 @@ class Version:
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
+    adopted: str | None = None
     note: dict = field(default_factory=dict)
 
 
-def _on_days(folders: Iterable[str], days: Collection[str]) -> list[str]:
-    return [folder for folder in folders if folder.rpartition("=")[2] in days]
-
-
 class Table:
     """A named table under `root`, partitioned by the UTC day of `time_column` if there is one."""
 
@@ -58,83 +55,83 @@ class Table:
         self.path = f"{root.rstrip('/')}/{name}"
         self.schema = StructType.fromDDL(schema)
         self.time_column = time_column
-        self._stored_schema = f"{schema}, {DAY} date" if time_column else schema
         self._files = Files(spark, self.path)
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Version 0 is the table before any write."""
         if number is None:
-            names = self._files.names_in(f"{self.path}/_versions")
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            number = max(numbers, default=0)
+            number = self._files.last_in_series(self._version_file)
         if number == 0:
             return Version()
         return Version(**json.loads(self._files.read_text(self._version_file(number))))
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all days or some. Later writes don't change the result."""
-        folders = self.version().folders
-        return self._rows(folders if days is None else _on_days(folders, days))
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that equal a row of `matching` in its columns.
 
-    def read_matching(self, scope: DataFrame) -> DataFrame:
-        """The rows that equal a row of `scope` in its columns. Other days are not opened."""
-        stored = self.read(self.days_of(scope) if self.time_column in scope.columns else None)
-        return lookup_join(stored, scope, scope.columns, "left_semi")
+        If `matching` has the time column, other days are not opened. Later writes don't change
+        the result.
+        """
+        if matching is None:
+            return self._rows(self.version())
+        return lookup_join(self.read_around(matching), matching, matching.columns, "left_semi")
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows on the days of `rows`, from their first moment to their last."""
+        part, in_span = self._around(self.version(), rows)
+        return self._rows(part).where(in_span)
 
     def added_since(self, number: int) -> DataFrame:
         """The rows that were appended after version `number`."""
-        known = set(self.version(number).folders)
-        return self._rows([folder for folder in self.version().folders if folder not in known])
+        earlier, now = self.version(number), self.version()
+        folders = sorted(set(now.folders) - set(earlier.folders))
+        return self._rows(Version(folders=folders, adopted=None if number else now.adopted))
 
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to. The calendar bounds their number."""
-        return {day for (day,) in rows.select(self._day().cast("string")).distinct().collect()}
+    def adopt(self, path: str) -> None:
+        """Start a new table as a copy of the Parquet files at `path`, without moving a byte.
 
-    def publish(self) -> None:
-        """Name the current rows for SQL, with `utc_day` for readers that want only some days."""
-        self._scan(self.version().folders).createOrReplaceTempView(self.name)
+        They are read where they lie and never changed. New rows go to the table's own folder.
+        """
+        if self.version().adopted != path:
+            self._commit(Version(adopted=path), [])
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make `rows` the whole table."""
-        base = self.version()
-        self._commit(base, self._write(rows), note)
+        self._commit(Version(self.version().number), self._write(rows), note)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that `rows` cover and leave the other days alone."""
-        base = self.version()
-        written = self._write(rows)
-        replaced = _on_days(base.folders, {folder.rpartition("=")[2] for folder in written})
-        self._commit(base, set(base.folders).difference(replaced).union(written))
+    def clear(self) -> None:
+        """Make the table empty."""
+        self._commit(Version(self.version().number), [])
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Append the `rows` whose `key` isn't stored on their day yet; return them as stored.
+        """Append the `rows` whose `key` isn't stored yet, and return them as stored.
 
-        `rows` must not repeat a key themselves. If none is new, no version is made.
+        `key` includes the time column, and `rows` don't repeat one themselves. If no row is new,
+        the table stays at its version.
         """
         base = self.version()
-        stored = base.folders and _on_days(base.folders, self.days_of(rows))
-        if stored:
-            rows = rows.join(self._rows(stored), list(key), "left_anti")
+        part, in_span = self._around(base, rows)
+        if part.folders or part.adopted:
+            rows = rows.join(self._rows(part).where(in_span), list(key), "left_anti")
         written = self._write(rows)
         if written:
             self._commit(base, base.folders + written)
-        return self._rows(written)
+        return self._rows(Version(folders=written))
 
     def upsert(self, rows: DataFrame, scope: DataFrame, note: dict | None = None) -> None:
-        """Put `rows` in the place of all stored rows that match `scope`.
+        """Put `rows` in the place of all stored rows that equal a row of `scope` in its columns.
 
-        A key that is in `scope` but not in `rows` is thereby removed. Only the days of `scope`
-        are rewritten, so for a partitioned table it has to include the time column.
+        A key that is in `scope` but not in `rows` is thereby removed. Only the folders that hold
+        such rows are rewritten, so new keys cost no more than an append.
         """
         base = self.version()
-        touched = base.folders
-        if touched and self.time_column:
-            touched = _on_days(touched, self.days_of(scope))
+        if base.adopted:
+            raise ValueError(f"{self.name} holds adopted files, so it can only be appended to.")
+        touched = self._folders_holding(self._around(base, scope)[0].folders, scope)
         if touched:
-            others = self._rows(touched).join(scope, scope.columns, "left_anti")
+            stored = self._rows(Version(folders=touched))
+            others = lookup_join(stored, scope, scope.columns, "left_anti")
             rows = others.unionByName(rows.select(*self.schema.names))
-        written = self._write(rows)
-        self._commit(base, set(base.folders).difference(touched).union(written), note)
+        self._commit(base, set(base.folders).difference(touched).union(self._write(rows)), note)
 
     def unused_folders(self) -> list[str]:
         """Writes that the current version doesn't read: replaced, abandoned or still running."""
@@ -145,31 +142,56 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
-    def _day(self) -> Column:
-        is_date = self.schema[self.time_column].dataType == DateType()
-        return F.col(self.time_column) if is_date else utc_day(self.time_column)
+    def _around(self, version: Version, rows: DataFrame) -> tuple[Version, Column]:
+        """The part of `version` on the days of `rows`, and a filter for their span of time."""
+        if version.number == 0 or self.time_column not in rows.columns:
+            return version, F.lit(True)
+        micros = F.unix_micros(self.time_column)
+        # One row comes back, and the calendar bounds its list of days.
+        days, first, last = rows.agg(
+            F.collect_set(utc_day(self.time_column)).cast("array<string>"),
+            F.min(micros),
+            F.max(micros),
+        ).first()
+        if not days:
+            return Version(), F.lit(False)
+        folders = [folder for folder in version.folders if folder.rpartition("=")[2] in days]
+        span = [F.timestamp_micros(F.lit(moment)) for moment in (first, last)]
+        part = Version(folders=folders, adopted=version.adopted)
+        return part, F.col(self.time_column).between(*span)
+
+    def _folders_holding(self, folders: list[str], scope: DataFrame) -> list[str]:
+        if not folders:
+            return []
+        day = F.concat(F.lit(f"/{DAY}="), DAY) if self.time_column else F.lit("")
+        stored = self._scan(folders).withColumn("_folder", F.concat(F.lit("write="), "write", day))
+        holding = lookup_join(stored, scope, scope.columns, "left_semi")
+        return [folder for (folder,) in holding.select("_folder").distinct().collect()]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._stored_schema}, write string")
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("write")
+        schema = StructType(list(self.schema)).add("write", "string").add(DAY, "string")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders).drop(DAY)
+    def _rows(self, version: Version) -> DataFrame:
+        own = self._scan(version.folders) if version.folders else self.spark.range(1).limit(0)
+        rows = own.to(self.schema)
+        if version.adopted:
+            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(version.adopted))
+        return rows
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write={uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        rows = rows.to(self.schema)
+        rows = rows.select(*self.schema.names).to(self.schema)
         if not self.time_column:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing merges small days into one task and splits large ones over many.
-        by_day = rows.withColumn(DAY, self._day()).hint("rebalance", DAY)
+        by_day = rows.withColumn(DAY, utc_day(self.time_column)).hint("rebalance", DAY)
         by_day.sortWithinPartitions(DAY, self.time_column).write.partitionBy(DAY).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(DAY)]
 
     def _commit(self, base: Version, folders: Iterable[str], note: dict | None = None) -> None:
-        version = Version(base.number + 1, sorted(folders), note or {})
+        version = Version(base.number + 1, sorted(folders), base.adopted, note or {})
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
