@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from bookwatch.operators.dedup import first_wins
 from bookwatch.operators.skew import lookup_join
 from bookwatch.plans.facts import PRICE_AND_SUPPLY
 from bookwatch.plans.quality import BATCH_ROW, lacks_required_field
-from bookwatch.plans.staging import priced_since
+from bookwatch.plans.staging import CUTOFF, FENCE, Fence, priced_since
 from bookwatch.registry import query
 from bookwatch.sources.inputs import BOOK, LISTING_COLUMNS, LISTING_KEY, Inputs
 from bookwatch.sources.scratch import checkpoint
@@ -45,18 +46,20 @@ def load_batches(warehouse: Warehouse, backlog: DataFrame) -> Load:
     return Load(store_listings(warehouse, offered), stored.join(offered, LISTING_KEY, "left_semi"))
 
 
-def merge_batches(warehouse: Warehouse, backlog: DataFrame) -> DataFrame:
+def merge_batches(
+    warehouse: Warehouse, backlog: DataFrame, cutoff: datetime = CUTOFF, fence: Fence = FENCE
+) -> DataFrame:
     """Load late batches and redo the facts of just the books that gained a priced listing.
 
     Returns those facts, each with what happened to it: 'inserted', 'updated' or 'unchanged'.
     """
     history, facts = warehouse["listing_history"], warehouse["book_facts"]
-    refresh_facts(facts, history)
+    refresh_facts(facts, history, cutoff, fence)
     added = load_batches(warehouse, backlog).added
-    books = checkpoint(priced_since(added).select(*BOOK).distinct())
+    books = checkpoint(priced_since(added, cutoff).select(*BOOK).distinct())
     measures = F.struct(*PRICE_AND_SUPPLY)
     before = facts.read(books).select(*BOOK, measures.alias("before"))
-    refresh_facts(facts, history)
+    refresh_facts(facts, history, cutoff, fence)
 
     action = (
         F.when(F.isnull("before"), "inserted")

@@ -9,7 +9,7 @@ from bookwatch.plans.names import matched_names, merge_names, resolve_searches
 from bookwatch.plans.staging import priced_since
 from bookwatch.plans.tiers import MIN_SHARE, MIN_SNAPSHOTS, lowest_prices, vote_on_tiers
 from bookwatch.registry import query
-from bookwatch.sources.inputs import Inputs, read_input, write_csv
+from bookwatch.sources.inputs import Inputs, read_input, write_output
 from bookwatch.sources.scratch import checkpoint
 from bookwatch.warehouse import Warehouse, scratch_warehouse
 
@@ -57,7 +57,7 @@ def load_item_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Export the item names as the CSV that people edit, and load that file back as the lookup."""
     warehouse = scratch_warehouse(spark)
     path = f"{warehouse.root}/item_lookup.csv"
-    write_csv(Inputs(spark, folder)["item_lookup"], path)
+    write_output(Inputs(spark, folder)["item_lookup"], path)
     return load_lookup(warehouse, path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwatch.functions.money import to_gold_double
+from bookwatch.functions.stats import varies
 from bookwatch.plans.facts import item_books
 from bookwatch.registry import query
 from bookwatch.sources.inputs import Inputs
@@ -41,14 +42,14 @@ def describe_items(books: DataFrame, min_snapshots: int = MIN_SNAPSHOTS) -> Data
 def cluster_items(items: DataFrame, kinds: int = KINDS) -> DataFrame:
     """Add `cluster`, numbered from the cheapest kind. Each trait is scaled to weigh the same."""
     items = checkpoint(items)
-    count = items.count()
-    if count == 0:
+    count, *varying = items.agg(F.count("*"), *[varies(trait) for trait in TRAITS]).first()
+    if not any(varying):
         return items.withColumn("cluster", F.lit(0))
     points = items.withColumn("traits", array_to_vector(F.array(*TRAITS)))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
 
-    model = _best_model(scaled, kinds, target_cost=GOOD_ENOUGH * len(TRAITS) * (count - 1))
+    model = _best_model(scaled, kinds, target_cost=GOOD_ENOUGH * sum(varying) * (count - 1))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(scaled).select(*items.columns, F.get(numbers, "prediction").alias("cluster"))

@@ -61,16 +61,16 @@ class ReportFilter:
     last_day: date | None = None
     zone: str = PACIFIC
 
-    def apply(self, listings: DataFrame) -> DataFrame:
-        """Whole books are kept or left out, so the filter can go to the scan, before the fence."""
+    def apply(self, books: DataFrame) -> DataFrame:
+        """The chosen books. The conditions are on plain columns, so they reach the scan."""
         snapshot = F.col("snapshot_timestamp")
         if self.item_ids is not None:
-            listings = listings.where(F.col("item_id").isin(list(self.item_ids)))
+            books = books.where(F.col("item_id").isin(list(self.item_ids)))
         if self.first_day:
-            listings = listings.where(snapshot >= self._midnight(self.first_day))
+            books = books.where(snapshot >= self._midnight(self.first_day))
         if self.last_day:
-            listings = listings.where(snapshot < self._midnight(self.last_day + timedelta(days=1)))
-        return listings
+            books = books.where(snapshot < self._midnight(self.last_day + timedelta(days=1)))
+        return books
 
     def _midnight(self, day: date) -> Column:
         return F.lit(f"{day} 00:00:00 {self.zone}").cast("timestamp")
@@ -137,14 +137,14 @@ def _measures() -> dict[str, Column]:
 
 
 def report_pages(
-    listings: DataFrame, lookup: DataFrame, chosen: ReportFilter = ReportFilter()
+    books: DataFrame, lookup: DataFrame, chosen: ReportFilter = ReportFilter()
 ) -> DataFrame:
     """Every figure of the report, as `page, level, item_id, item_name, day, hour, measure, value`.
 
     `level` is 'market' for the headline figures, and then drills down through 'item', 'item_day'
     and 'item_hour'; the columns below a row's level are null. Undefined figures have no row.
     """
-    books = checkpoint(item_books(chosen.apply(listings)).drop("distinct_listings"))
+    books = checkpoint(chosen.apply(books).drop("distinct_listings"))
     hours = with_previous_hour(hourly(books), "price", "supply").withColumns(
         {"day": local_day("snapshot_timestamp", chosen.zone), "spiked": SPIKE.applies()}
     )
@@ -195,4 +195,4 @@ def latest_item_state(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     """One table that feeds all five report pages at every drill-down level."""
     inputs = Inputs(spark, folder)
-    return report_pages(inputs["raw_listings"], inputs["item_lookup"])
+    return report_pages(item_books(inputs["raw_listings"]), inputs["item_lookup"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bookwatch.functions.clock import hour_number, shifted
 from bookwatch.functions.columns import as_column
-from bookwatch.functions.money import to_gold, to_gold_double
+from bookwatch.functions.money import COPPER_PER_GOLD, to_gold, to_gold_double
 from bookwatch.operators.skew import lookup_join
 from bookwatch.plans.staging import CUTOFF, FENCE, Fence, kept_listings
 from bookwatch.sources.inputs import BOOK
@@ -58,6 +58,18 @@ def fact_columns(books: DataFrame) -> DataFrame:
     )
 
 
+def books_from_facts(facts: DataFrame) -> DataFrame:
+    """Stored facts as books, so that reports needn't read listings. Spreads stay rounded."""
+    return facts.selectExpr(
+        *BOOK,
+        f"bigint(min_price_gold * {COPPER_PER_GOLD}) as price",
+        "total_quantity as supply",
+        "listing_count as listings",
+        f"price_stddev * {COPPER_PER_GOLD} as spread",
+        "price_cv as cv",
+    )
+
+
 def one_name_per_item(lookup: DataFrame) -> DataFrame:
     """The hand-kept lookup with each id once, under its smallest name."""
     known = lookup.where("item_id is not null")

@@ -61,16 +61,27 @@ def find_outliers(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
     )
 
 
-def compare_variants(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
-    """Per item, what each version of the rule keeps. All four are judged in one pass."""
+def _judge_by_variants(priced: DataFrame, fence: Fence) -> tuple[DataFrame, dict[str, Column]]:
+    """The listings with their percentiles, and the condition on them of each version of the rule."""
     bounds, price = fence.bounds(), F.col("unit_price")
-    variants = {
+    return with_percentiles(priced, BOOK, "unit_price", {**QUARTILES, "p99": 99}), {
         "p99": price <= F.col("p99"),
         "upper_only": price <= bounds.high,
         "zero_floor": replace(fence, floor_percent=0).bounds().keep(),
         "relative_floor": bounds.keep(),
     }
-    judged = with_percentiles(priced, BOOK, "unit_price", {**QUARTILES, "p99": 99})
+
+
+def kept_by_variant(priced: DataFrame, variant: str, fence: Fence = FENCE) -> DataFrame:
+    """The listings kept by 'p99', 'upper_only', 'zero_floor' or today's 'relative_floor'."""
+    judged, variants = _judge_by_variants(priced, fence)
+    return judged.where(variants[variant]).select(*priced.columns)
+
+
+def compare_variants(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
+    """Per item, what each version of the rule keeps. All four are judged in one pass."""
+    judged, variants = _judge_by_variants(priced, fence)
+    price = F.col("unit_price")
     kept_prices = [F.when(keeps, price).alias(name) for name, keeps in variants.items()]
     totals = [
         aggregate(name).alias(f"{name}_{aggregate.__name__}")

@@ -47,7 +47,7 @@ class Fence:
     """
 
     reach: float = 1.5
-    floor_percent: float | Column = 10
+    floor_percent: float | Column = 10.0
 
     def bounds(self, q1: Column | str = "q1", q3: Column | str = "q3") -> Bounds:
         """The limits of a book with these quartiles."""

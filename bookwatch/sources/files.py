@@ -16,27 +16,25 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._system.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         """Whether `path` is a single file rather than a folder or a pattern."""
         return self._system.isFile(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of the entries of `folder`; none if it doesn't exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def last_in_series(self, path_of: Callable[[int], str]) -> int:
         """The highest number in an unbroken series of files from 1, or 0, without listing them."""
-
-        def is_missing(number: int) -> bool:
-            return not self._system.exists(self._path(path_of(number)))
-
         beyond = 1
-        while not is_missing(beyond):
+        while self.exists(path_of(beyond)):
             beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_missing)
+        return bisect_left(range(1, beyond), True, key=lambda n: not self.exists(path_of(n)))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwatch.sources.files import Files
+from bookwatch.sources.log_files import read_log_files
+from bookwatch.sources.tables import Table
 
 BOOK = ["item_id", "snapshot_timestamp"]
 """A *book* is all the listings of one item in one snapshot."""
@@ -56,6 +58,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST", "timeZone": "UTC"},
@@ -75,7 +78,9 @@ def _format_of(path: str) -> str:
 
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read input `name` from a file or folder: CSV or JSON lines by its suffix, else Parquet."""
+    """Read input `name` from a file or folder: .csv, .json or .log by its suffix, else Parquet."""
+    if name == "run_log" and path.rstrip("/").endswith(".log"):
+        return read_log_files(spark, path)
     form = _format_of(path)
     return spark.read.load(path, form, SCHEMAS[name], **_READ_OPTIONS[form])
 
@@ -95,24 +100,37 @@ def stream_input(
     return spark.readStream.load(path, form, SCHEMAS[name], **options)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write `rows` to a new folder as CSV that `read_input` gives back character for character."""
-    rows.write.options(**_CSV, quoteAll="true").csv(path)
+def write_output(rows: DataFrame, path: str) -> None:
+    """Write `rows` to a new folder, in the format that `read_input` expects of its suffix."""
+    form = _format_of(path)
+    options = {**_CSV, "quoteAll": "true"} if form == "csv" else {}
+    rows.write.save(path, form, timeZone="UTC", timestampFormat=_TIME_FORMAT, **options)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input as `<name>.parquet`, a file or a folder of files."""
+    """A folder that holds each input as `<name>.<format>`, a file or a folder of files.
+
+    If the folder is also a warehouse, then the history that the jobs keep is its `raw_listings`.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "raw_listings":
+            history = Table(self.spark, str(self.folder), "listing_history", SCHEMAS[name])
+            if history.version().number:
+                return history.read()
         return read_input(self.spark, name, self.path(name))
 
     def path(self, name: str) -> str:
         """Where input `name` lies."""
-        return f"{self.folder}/{name}.parquet"
+        files = Files(self.spark, str(self.folder))
+        for form in (*_READ_OPTIONS, "log"):
+            if files.exists(path := f"{self.folder}/{name}.{form}"):
+                return path
+        raise FileNotFoundError(f"There is no input {name} in {self.folder}.")
 
     def stream(self, name: str) -> DataFrame:
         """Input `name` as a stream."""

@@ -80,6 +80,10 @@ class Table:
         part, in_span = self._around(self.version(), rows)
         return self._rows(part).where(in_span)
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns."""
+        return self.spark.range(1).limit(0).to(self.schema)
+
     def added_since(self, number: int) -> DataFrame:
         """The rows that were appended after version `number`."""
         earlier, now = self.version(number), self.version()
@@ -102,14 +106,17 @@ class Table:
         """Make the table empty."""
         self._commit(Version(self.version().number), [])
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def insert_new(
+        self, rows: DataFrame, key: Sequence[str], times: DataFrame | None = None
+    ) -> DataFrame:
         """Append the `rows` whose `key` isn't stored yet, and return them as stored.
 
-        `key` includes the time column, and `rows` don't repeat one themselves. If no row is new,
-        the table stays at its version.
+        `key` includes the time column, and `rows` don't repeat one themselves. Only stored rows
+        of the same times are compared; `times` can give those if `rows` are costly to compute
+        twice. If no row is new, the table stays at its version.
         """
         base = self.version()
-        part, in_span = self._around(base, rows)
+        part, in_span = self._around(base, rows if times is None else times)
         if part.folders or part.adopted:
             rows = rows.join(self._rows(part).where(in_span), list(key), "left_anti")
         written = self._write(rows)
@@ -174,8 +181,7 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _rows(self, version: Version) -> DataFrame:
-        own = self._scan(version.folders) if version.folders else self.spark.range(1).limit(0)
-        rows = own.to(self.schema)
+        rows = self._scan(version.folders).to(self.schema) if version.folders else self.no_rows()
         if version.adopted:
             rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(version.adopted))
         return rows
@@ -183,7 +189,8 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write={uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        rows = rows.select(*self.schema.names).to(self.schema)
+        # The union moves a micro-batch to the table's session, where adaptive execution is on.
+        rows = self.no_rows().unionByName(rows.select(*self.schema.names).to(self.schema))
         if not self.time_column:
             rows.write.parquet(path)
             return [folder]
