@@ -21,7 +21,7 @@ from bookwatch.sources.inputs import read_input, stream_input, write_output
 from bookwatch.streaming.boards import follow_hourly_market, follow_latest_prices
 from bookwatch.streaming.facts import follow_facts
 from bookwatch.streaming.gaps import follow_gaps
-from bookwatch.streaming.loading import follow_backlog, follow_pulls
+from bookwatch.streaming.loading import follow_and_refresh, follow_backlog, follow_pulls
 from bookwatch.streaming.runner import catch_up
 from bookwatch.streaming.tiers import follow_tiers
 from bookwatch.warehouse import TABLES, Warehouse
@@ -105,8 +105,8 @@ class _Run(Namespace):
         else:
             result.show(50, truncate=False)
 
-    def follow(self, stream: Callable, *inputs: DataFrame, **settings: object) -> None:
-        writer = stream(self.store, *inputs, **settings)
+    def follow(self, stream: Callable, *arguments: object, **settings: object) -> None:
+        writer = stream(self.store, *arguments, **settings)
         if self.every:
             writer.trigger(processingTime=self.every).start().awaitTermination()
         else:
@@ -245,6 +245,13 @@ def _follow_pulls(run: _Run) -> None:
     run.follow(follow_pulls, run.stream("pulls"), run.read("basket"))
 
 
+@_command("follow-refresh", "pulls", "basket", "lookup", *_RULES, *_STREAMING)
+def _follow_refresh(run: _Run) -> None:
+    """The hourly job, on just the pull files that landed since its last run."""
+    inputs = run.stream("pulls"), run.read("basket"), run.read("lookup")
+    run.follow(follow_and_refresh, *inputs, *run.rules)
+
+
 @_command("follow-backlog", "backlog", *_STREAMING)
 def _follow_backlog(run: _Run) -> None:
     """Stream spooled batches into a table of first copies."""

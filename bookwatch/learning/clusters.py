@@ -19,7 +19,7 @@ KINDS = 4
 MIN_SNAPSHOTS = 24
 TRAITS = ["log_price", "log_depth", "log_cv"]
 
-MAX_STARTS = 8
+MAX_STARTS = 5
 GOOD_ENOUGH = 0.5
 """A clustering that leaves more of the variance than this may be stuck, and is started again."""
 
@@ -52,16 +52,21 @@ def cluster_items(items: DataFrame, kinds: int = KINDS) -> DataFrame:
     model = _best_model(scaled, kinds, target_cost=GOOD_ENOUGH * sum(varying) * (count - 1))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(scaled).select(*items.columns, F.get(numbers, "prediction").alias("cluster"))
+    cluster = F.get(numbers, "prediction").alias("cluster")
+    return model.transform(scaled).select(*items.columns, cluster)
 
 
 def _best_model(points: DataFrame, kinds: int, target_cost: float) -> KMeansModel:
-    models = []
+    """Of several starts, the one with the fewest empty clusters and then the lowest cost."""
+    models = {}
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=kinds, seed=seed, tol=0.01).fit(points))
-        if models[-1].summary.trainingCost <= target_cost:
-            break
-    return min(models, key=lambda model: model.summary.trainingCost)
+        # The block solver fails when there are fewer distinct points than clusters.
+        model = KMeans(k=kinds, seed=seed, tol=0.01, solver="row").fit(points)
+        empty, cost = model.summary.clusterSizes.count(0), model.summary.trainingCost
+        if cost <= target_cost and not empty:
+            return model
+        models[empty, cost] = model
+    return models[min(models)]
 
 
 @query

@@ -34,7 +34,8 @@ def learn_floors(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
     listings that nothing but a floor would catch are counted as dropped.
     """
     # Counted by thousandths of Q1, even the busiest item comes down to some 2,000 rows.
-    permille = F.expr("if(q1 > 0 and unit_price < q1, floor(greatest(unit_price, 0) * 1e3 / q1), null)")
+    is_undercut = F.expr("q1 > 0 and unit_price < q1")
+    permille = F.when(is_undercut, F.expr("floor(greatest(unit_price, 0) * 1e3 / q1)"))
     in_reach = F.col("unit_price") >= fence.bounds().low
     histogram = (
         with_quartiles(priced)
@@ -72,7 +73,8 @@ def learn_floors(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
 def kept_under_floors(priced: DataFrame, floors: DataFrame, fence: Fence = FENCE) -> DataFrame:
     """The staging rows if each item had its floor from `learn_floors`, and others `fence`'s."""
     percents = floors.select("item_id", "floor_percent")
-    own_fence = replace(fence, floor_percent=F.coalesce("floor_percent", F.lit(fence.floor_percent)))
+    own_floor = F.coalesce("floor_percent", F.lit(fence.floor_percent))
+    own_fence = replace(fence, floor_percent=own_floor)
     judged = with_quartiles(lookup_join(priced, percents, ["item_id"], "left"))
     return judged.where(own_fence.bounds().keep()).select(*LISTING_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""Forecasting prices. They drift back to their recent level, and a ridge regression learns how fast."""
+"""Forecasting prices. They drift back to their recent level, and a regression learns how fast."""
 
 from __future__ import annotations
 
@@ -71,5 +71,6 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's expected price six hours ahead, for hours that the model never trained on."""
     forecasts = forecast_prices(hourly(item_books(Inputs(spark, folder)["raw_listings"])))
-    log.info("On %d hours the error is %s, against %s unchanged.", *forecast_errors(forecasts).first())
+    errors = forecast_errors(forecasts).first()
+    log.info("On %d hours the error is %s, against %s for an unchanged price.", *errors)
     return forecasts

@@ -1,4 +1,4 @@
-"""The chance of a price spike in the next hour. Thin books with widely spread prices are at risk."""
+"""The chance of a price spike in the next hour. Thin books with scattered prices are at risk."""
 
 from __future__ import annotations
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookwatch.operators.skew import lookup_join
 from bookwatch.sources.scratch import scratch_table
 
 
@@ -16,8 +17,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     which shrinks a graph of any shape by a constant factor. A chain of n nodes so takes about
     log n steps, where passing labels along it would take n. The label is some member of the
     component. A node linked only to itself gets no row.
-
-    Each join is between written tables, so Spark knows their sizes and splits a hub's rows.
     """
     swapped = links.selectExpr("neighbour as node", "node as neighbour")
     links = _simplified(links.unionByName(swapped))
@@ -46,5 +45,5 @@ def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by what they merged into, if anything."""
     targets = merges.selectExpr(f"node as {column}", "component as _target")
-    followed = rows.join(targets, column, "left").withColumn(column, F.coalesce("_target", column))
-    return followed.select(*rows.columns)
+    joined = lookup_join(rows, targets, [column], "left")
+    return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)

@@ -37,10 +37,8 @@ def with_percentiles(
     if oversized:
         found = percentiles_of_counts(value_counts(rows, key, value), key, value, percents)
         return lookup_join(rows, found, key, "inner")
-    fractions = [percent / 100 for percent in percents.values()]
-    found = F.percentile(value, fractions).over(Window.partitionBy(*key))
-    named = {name: F.col("_found")[index] for index, name in enumerate(percents)}
-    return rows.withColumn("_found", found).withColumns(named).drop("_found")
+    found = F.percentile(value, _fractions(percents)).over(Window.partitionBy(*key))
+    return _named(rows.withColumn("_found", found), percents)
 
 
 def value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
@@ -51,7 +49,33 @@ def value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 def percentiles_of_counts(
     counts: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """One row per group of `value_counts` with its `percents`. No task sees a whole group."""
+    """One row per group of `value_counts`, with its `percents`.
+
+    Values repeat, so even a vast group's counts usually fit one task. Those that don't are
+    ranked in range blocks.
+    """
+
+    def plan(groups: DataFrame, oversized: bool) -> DataFrame:
+        if oversized:
+            return _ranked_in_blocks(groups, key, value, percents)
+        found = F.percentile(value, _fractions(percents), F.col("copies"))
+        return _named(groups.groupBy(*key).agg(found.alias("_found")), percents)
+
+    return by_group_size(counts, key, plan)
+
+
+def _fractions(percents: Mapping[str, int]) -> list[float]:
+    return [percent / 100 for percent in percents.values()]
+
+
+def _named(rows: DataFrame, percents: Mapping[str, int]) -> DataFrame:
+    named = {name: F.col("_found")[index] for index, name in enumerate(percents)}
+    return rows.withColumns(named).drop("_found")
+
+
+def _ranked_in_blocks(
+    counts: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
     sizes = counts.groupBy(*key).agg(F.sum("copies").alias("_size"))
     sized = lookup_join(counts, sizes, key, "inner")
     ranked = with_preceding(sized, key, [value], {"_below": (F.sum, F.col("copies"))})

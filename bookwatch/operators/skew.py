@@ -57,7 +57,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """
     if is_small(rows):
         return rows.join(lookup, list(key), how)
-    lookup = checkpoint(lookup)
+    return _measured_join(rows, checkpoint(lookup), key, how)
+
+
+def _measured_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     if measured_bytes(lookup) <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, how)
@@ -99,7 +102,7 @@ def by_group_size(
     oversized = checkpoint(_groups_over(rows, key, max_group_rows(rows.sparkSession)))
     if oversized.isEmpty():
         return plan(rows, False)
-    sized = lookup_join(rows, oversized, key, "left")
+    sized = _measured_join(rows, oversized, key, "left")
     usual = plan(sized.where("_rows is null").drop("_rows"), False)
     return usual.unionByName(plan(sized.where("_rows is not null").drop("_rows"), True))
 

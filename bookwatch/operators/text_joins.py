@@ -28,18 +28,17 @@ def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
     texts = left.withColumn("is_left", F.lit(True)).unionByName(
         right.withColumn("is_left", F.lit(False))
     )
-    fitting_widths = F.expr(f"filter(array{GRAM_WIDTHS}, width -> width <= octet_length(text))")
-    texts = checkpoint(
-        texts.hint("rebalance").withColumns(
-            {
-                "id": F.xxhash64("text"),
-                "bytes": F.col("text").cast("binary"),
-                "widths": fitting_widths,
-            }
-        )
-    )
-    held = _grams(texts, F.explode("widths"), F.col("is_left"))
-    wanted = _grams(texts, F.array_max("widths"), ~F.col("is_left"))
+    own_width = f"array_max(filter(array{GRAM_WIDTHS}, width -> width <= octet_length(text)))"
+    described = {
+        "id": F.xxhash64("text"),
+        "bytes": F.col("text").cast("binary"),
+        "own_width": F.expr(own_width),
+    }
+    texts = checkpoint(_spread(texts.withColumns(described), "id"))
+    in_use = F.lit(texts.agg(F.collect_set("own_width")).first()[0]).cast("array<int>")
+    fitting = F.filter(in_use, lambda width: width <= F.col("own_width"))
+    held = _grams(texts, F.explode(fitting), F.col("is_left"))
+    wanted = _grams(texts, F.col("own_width"), ~F.col("is_left"))
 
     holders = held.groupBy("gram").agg(F.count("*").alias("holders"))
     rarest = (
@@ -59,12 +58,18 @@ def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def _spread(rows: DataFrame, column: str) -> DataFrame:
+    """A few texts make many signatures, so they must not be coalesced for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
 def _grams(texts: DataFrame, width: Column, side: Column) -> DataFrame:
     """The distinct grams of each text, hashed together with the `side` that they are found on."""
     grams = """explode(array_distinct(transform(
         sequence(1, length(bytes) - width + 1),
         start -> xxhash64(side, substring(bytes, start, width))))) as gram"""
-    return texts.withColumn("width", width).withColumn("side", side).selectExpr("is_left", "id", grams)
+    sized = texts.withColumn("width", width).withColumn("side", side)
+    return sized.selectExpr("is_left", "id", grams)
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
@@ -129,9 +134,7 @@ def _pieces(texts: DataFrame, slack: int) -> DataFrame:
 
 def _with_deletions(pieces: DataFrame, max_edits: int) -> DataFrame:
     """Turn each piece into a `signature` for every way to delete up to `max_edits` characters."""
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A few pieces make many rows, so they must not be coalesced into few tasks for being small.
-    shortened = pieces.repartition(tasks, "piece_id").withColumn("cut", F.lit(1))
+    shortened = _spread(pieces, "piece_id").withColumn("cut", F.lit(1))
     for _ in range(max_edits):
         # Cutting just past the end deletes nothing.
         shortened = shortened.withColumn(

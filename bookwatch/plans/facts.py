@@ -14,36 +14,42 @@ from pyspark.sql import functions as F
 from bookwatch.functions.clock import hour_number, shifted
 from bookwatch.functions.columns import as_column
 from bookwatch.functions.money import COPPER_PER_GOLD, to_gold, to_gold_double
-from bookwatch.operators.skew import lookup_join
-from bookwatch.plans.staging import CUTOFF, FENCE, Fence, kept_listings
+from bookwatch.operators.skew import by_group_size, lookup_join
+from bookwatch.plans.staging import CUTOFF, FENCE, Fence, inside_fence, priced_since
 from bookwatch.sources.inputs import BOOK
 
 MAX_STEP = timedelta(minutes=90)
 """Snapshots that lie further apart have a missed one between them, and are not compared."""
 
 PRICE_AND_SUPPLY = ["min_price_gold", "total_quantity", "listing_count"]
-FACT_MEASURES = [*PRICE_AND_SUPPLY, "price_stddev", "price_cv"]
 
 
-def measure_books(kept: DataFrame) -> DataFrame:
+def measure_books(kept: DataFrame, ids_are_unique: bool = False) -> DataFrame:
     """Reduce kept listings to books, in copper and unrounded.
 
     `price` is the lowest, which is what a buyer pays. `cv` is the sample deviation `spread` over
     that price, not over the mean; it makes cheap and dear goods comparable.
+
+    If a key ensures that `ids_are_unique` in each book, they needn't be shuffled to be counted.
     """
+    distinct_listings = F.count("*") if ids_are_unique else F.count_distinct("auction_id")
     books = kept.groupBy(*BOOK).agg(
         F.min("unit_price").alias("price"),
         F.sum("quantity").alias("supply"),
         F.count("*").alias("listings"),
-        F.count_distinct("auction_id").alias("distinct_listings"),
+        distinct_listings.alias("distinct_listings"),
         F.stddev_samp("unit_price").alias("spread"),
     )
     return books.withColumn("cv", F.try_divide("spread", "price"))
 
 
 def item_books(listings: DataFrame, cutoff: datetime = CUTOFF, fence: Fence = FENCE) -> DataFrame:
-    """`measure_books` straight from raw listings, in one shuffle."""
-    return measure_books(kept_listings(listings, cutoff, fence))
+    """Stage raw listings and measure the staging rows, both on the same shuffle."""
+
+    def plan(books: DataFrame, oversized: bool) -> DataFrame:
+        return measure_books(inside_fence(books, fence, oversized))
+
+    return by_group_size(priced_since(listings, cutoff), BOOK, plan)
 
 
 def fact_columns(books: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def find_outliers(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
 
 
 def _judge_by_variants(priced: DataFrame, fence: Fence) -> tuple[DataFrame, dict[str, Column]]:
-    """The listings with their percentiles, and the condition on them of each version of the rule."""
+    """The listings with their percentiles, and each version of the rule as a condition."""
     bounds, price = fence.bounds(), F.col("unit_price")
     return with_percentiles(priced, BOOK, "unit_price", {**QUARTILES, "p99": 99}), {
         "p99": price <= F.col("p99"),

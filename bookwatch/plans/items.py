@@ -1,4 +1,4 @@
-"""What is known about item ids: their details, whether they still exist, and which belong together."""
+"""Item ids: their details, whether they still exist, and which of them belong together."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ from bookwatch.registry import query
 from bookwatch.sources.inputs import Inputs
 from bookwatch.sources.scratch import scratch_table
 
-DETAIL_FIELDS = "id: bigint, name: variant, quality: struct<type: variant, name: variant>, level: int"
+DETAIL_FIELDS = (
+    "id: bigint, name: variant, quality: struct<type: variant, name: variant>, level: int"
+)
 _TEXT_FIELDS = ("name", "quality.type", "quality.name")
 
 
@@ -53,7 +55,7 @@ def latest_details(probes: DataFrame) -> DataFrame:
 def classify_ids(
     ids: DataFrame, probes: DataFrame, catalog: DataFrame, listings: DataFrame
 ) -> DataFrame:
-    """Call each of `ids` 'dead', 'traded', 'quiet' or 'unknown'. A failed request proves nothing."""
+    """Call each of `ids` 'dead', 'traded', 'quiet' or 'unknown'. Failed requests don't count."""
     answers = probes.where("http_status in (200, 404)")
     verdicts = answers.groupBy("item_id").agg(_of_latest_probe("http_status").alias("verdict"))
     sightings = listings.groupBy("item_id").agg(F.max("snapshot_timestamp").alias("last_listed"))

@@ -20,6 +20,8 @@ PAGE_SIZE = 50
 CANDIDATES = 5
 MAX_EDITS = 2
 
+_SHOWN = f"if(status = 'UNSURE', slice(page, 1, {CANDIDATES}), array())"
+
 
 def resolve_searches(searches: DataFrame) -> DataFrame:
     """Judge each search by the page that came back: 'MATCH', 'UNSURE', 'MISS' or 'ERROR'."""
@@ -38,7 +40,7 @@ def resolve_searches(searches: DataFrame) -> DataFrame:
         searches.withColumn("page", F.expr(page))
         .withColumn("item_id", F.expr(best_match))
         .withColumn("status", F.expr(status))
-        .withColumn("shown", F.expr(f"if(status = 'UNSURE', slice(page, 1, {CANDIDATES}), array())"))
+        .withColumn("shown", F.expr(_SHOWN))
         .selectExpr(
             "search_id",
             "searched_name",
@@ -75,19 +77,24 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return rows.select("text").where("text != ''").distinct()
 
 
+def _with_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    named = items.withColumnRenamed("text", "right_text")
+    return lookup_join(pairs, named, ["right_text"], "inner")
+
+
 def search_catalog(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Answer each searched name from the catalogue, as the source's search would.
 
     A hit contains the name or is contained in it, and the page holds the newest `PAGE_SIZE` hits.
     """
-    wanted = searches.select("searched_name").distinct().withColumn("text", F.lower("searched_name"))
+    wanted = searches.select("searched_name", F.lower("searched_name").alias("text")).distinct()
     items = catalog.select("item_id", F.lower("name.en_us").alias("text"))
     newest_first = [F.desc("item_id")]
     # No page can show more than its size of the items that share one name.
     showable = top_per_group(items, ["text"], newest_first, PAGE_SIZE)
 
     pairs = containment_join(_distinct_texts(wanted), _distinct_texts(items))
-    hits = lookup_join(pairs, showable.withColumnRenamed("text", "right_text"), ["right_text"], "inner")
+    hits = _with_items(pairs, showable)
     pages = (
         top_per_group(hits, ["left_text"], newest_first, PAGE_SIZE)
         .groupBy(F.col("left_text").alias("text"))
@@ -96,14 +103,14 @@ def search_catalog(searches: DataFrame, catalog: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list("item_id"), asc=False).alias("page"),
         )
     )
-    status = "case when item_id is not null then 'MATCH' when page is null then 'MISS' else 'UNSURE' end"
+    status = "if(page is null, 'MISS', if(item_id is null, 'UNSURE', 'MATCH'))"
     answered = lookup_join(wanted, pages, ["text"], "left").withColumn("status", F.expr(status))
     return answered.selectExpr(
         "searched_name",
         "status",
         "item_id",
         "coalesce(array_size(page), 0) as page_size",
-        f"if(status = 'UNSURE', slice(page, 1, {CANDIDATES}), array()) as candidate_ids",
+        f"{_SHOWN} as candidate_ids",
     )
 
 
@@ -119,12 +126,11 @@ def suggest_spellings(
         .select("text", "item.*")
     )
     typed = searches.select("searched_name", F.lower(F.trim("searched_name")).alias("text"))
-    unknown = checkpoint(
-        lookup_join(typed.where("text != ''").distinct(), items.select("text"), ["text"], "left_anti")
-    )
+    wanted = typed.where("text != ''").distinct()
+    unknown = checkpoint(lookup_join(wanted, items.select("text"), ["text"], "left_anti"))
 
     near = edit_distance_join(_distinct_texts(unknown), items.select("text"), max_edits)
-    offers = lookup_join(near, items.withColumnRenamed("text", "right_text"), ["right_text"], "inner")
+    offers = _with_items(near, items)
     best = F.expr("max_by(struct(item_id, item_name, distance), struct(-distance, item_id))")
     suggestions = offers.groupBy(F.col("left_text").alias("text")).agg(best.alias("best"))
     return lookup_join(unknown, suggestions.select("text", "best.*"), ["text"], "left").drop("text")

@@ -10,9 +10,10 @@ from bookwatch.functions.stats import total
 from bookwatch.operators.ordered import with_preceding
 from bookwatch.operators.skew import by_group_size, lookup_join
 from bookwatch.plans.facts import follows_closely, in_snapshot_order
-from bookwatch.plans.staging import FENCE, Fence, priced_since, since, with_quartiles
+from bookwatch.plans.staging import FENCE, Fence, inside_fence, priced_since, since
 from bookwatch.registry import query
 from bookwatch.sources.inputs import BOOK, Inputs
+from bookwatch.sources.scratch import scratch_table
 
 _LISTING = ["item_id", "auction_id"]
 
@@ -25,14 +26,21 @@ def build_ladders(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
         "price_below": (F.max, F.col("unit_price")),
     }
 
-    def climb(books: DataFrame, oversized: bool) -> DataFrame:
-        kept = with_quartiles(books, oversized).where(fence.bounds().keep())
-        rungs = kept.groupBy(*BOOK, "unit_price").agg(
-            F.count("*").alias("listing_count"), total("quantity").alias("quantity")
-        )
+    def climb(rungs: DataFrame, oversized: bool) -> DataFrame:
         return with_preceding(rungs, BOOK, ["unit_price"], cheaper, oversized)
 
-    return by_group_size(priced, BOOK, climb).select(
+    def plan(books: DataFrame, oversized: bool) -> DataFrame:
+        rungs = (
+            inside_fence(books, fence, oversized)
+            .groupBy(*BOOK, "unit_price")
+            .agg(F.count("*").alias("listing_count"), total("quantity").alias("quantity"))
+        )
+        if oversized:
+            # Prices repeat, so a book with too many listings may still have few enough rungs.
+            return by_group_size(scratch_table(rungs), BOOK, climb)
+        return climb(rungs, False)
+
+    return by_group_size(priced, BOOK, plan).select(
         *BOOK,
         F.expr("int(coalesce(rungs_below, 0) + 1)").alias("rung"),
         to_gold("unit_price").alias("price_gold"),
@@ -49,11 +57,9 @@ def find_undercuts(listings: DataFrame, fence: Fence = FENCE) -> DataFrame:
     That can only happen where the lowest price fell, so only the few listings under the old
     price are looked for in the earlier snapshot.
     """
-    bounds = fence.bounds()
     priced = listings.where("unit_price is not null").select(*BOOK, "auction_id", "unit_price")
     books = (
-        with_quartiles(priced)
-        .where(bounds.keep())
+        inside_fence(priced, fence)
         .groupBy(*BOOK, "q1", "q3")
         .agg(F.min("unit_price").alias("price"))
     )
@@ -66,7 +72,7 @@ def find_undercuts(listings: DataFrame, fence: Fence = FENCE) -> DataFrame:
     ).where(follows_closely("previous_snapshot") & F.expr("price < previous_price"))
 
     cheaper = lookup_join(priced, falls, BOOK, "inner").where(
-        bounds.keep() & F.expr("unit_price < previous_price")
+        fence.bounds().keep() & F.expr("unit_price < previous_price")
     )
     earlier = listings.selectExpr(*_LISTING, "snapshot_timestamp as previous_snapshot")
     events = (

@@ -17,7 +17,8 @@ MIN_FITTED_HOURS = 24
 
 def correlate(hours: DataFrame) -> DataFrame:
     """Per item, the correlation of price with supply, and of their hourly changes."""
-    price_change, supply_change = F.expr("price - previous_price"), F.expr("supply - previous_supply")
+    price_change = F.expr("price - previous_price")
+    supply_change = F.expr("supply - previous_supply")
     return (
         with_previous_hour(hours.where("supply is not null"), "price", "supply")
         .groupBy("item_id")
@@ -41,8 +42,8 @@ def correlate_with_lags(hours: DataFrame, max_lag: int = MAX_LAG_HOURS) -> DataF
     earlier_moves = F.array(*[hours_away("supply_move", -lag) for lag in range(max_lag + 1)])
     return (
         moves.select("item_id", "price_move", earlier_moves.alias("earlier_moves"))
-        .selectExpr("item_id", "price_move", "posexplode(earlier_moves) as (lag_hours, supply_move)")
-        .dropna()
+        .selectExpr("*", "posexplode(earlier_moves) as (lag_hours, supply_move)")
+        .where("price_move is not null and supply_move is not null")
         .groupBy("item_id", "lag_hours")
         .agg(
             F.count("*").alias("pairs"),

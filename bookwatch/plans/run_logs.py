@@ -32,7 +32,7 @@ CHAINING_LINE = r"exception( occurred)?:\z"
 
 
 def _lines(run_log: DataFrame) -> DataFrame:
-    """The lines without a trailing carriage return, and the `logged_time` of those that give one."""
+    """The lines without a trailing carriage return, with the `logged_time` that some give."""
     lines = run_log.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     return lines.withColumn(
         "logged_time", parse_iso_text(F.regexp_extract("line", SNAPSHOT_LINE, 1))
@@ -121,7 +121,8 @@ def _traceback_edges(run_log: DataFrame) -> DataFrame:
 
 def parse_failures(run_log: DataFrame) -> DataFrame:
     """One row per crash: a traceback together with those chained to it."""
-    edges = _with_earlier(_traceback_edges(run_log), {"ongoing": _last_line(F.col("opens_failure"))})
+    context = {"ongoing": _last_line(F.col("opens_failure"))}
+    edges = _with_earlier(_traceback_edges(run_log), context)
     own_failure = F.expr("if(opens, if(opens_failure, line_no, ongoing), null)")
     roles = one_row_each(
         [

@@ -10,6 +10,7 @@ with problems as (
     from item_lookup join item_catalog using (item_id) where item_name != name.en_us
     union select item_id, 'never_listed' from basket anti join raw_listings using (item_id)
 )
-select item_id, problem, (select count(*) from raw_listings r where r.item_id = p.item_id) as raw_rows
+select item_id, problem,
+    (select count(*) from raw_listings r where r.item_id = p.item_id) as raw_rows
 from problems p
 where item_id is not null

@@ -6,7 +6,8 @@ with recursive links as (
     join item_catalog y on lower(x.name.en_us) = lower(y.name.en_us) and x.name.en_us != ''
 ),
 reached as (
-    select item_id, item_id as other from (select item_id from item_catalog union select a from links)
+    select item_id, item_id as other
+    from (select item_id from item_catalog union select a from links)
     union
     select item_id, b from reached join links on a = other
 )

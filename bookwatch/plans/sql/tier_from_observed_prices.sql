@@ -7,5 +7,6 @@ from price_checks c
 join tier_pairs p on lower(trim(p.name, ' ')) = lower(trim(c.name, ' '))
 left join pair_prices s
     on s.name = p.name and snapshot_timestamp between seen_at - interval 2 hour and seen_at
-where lower(trim(tier, ' ')) in ('gold', 'silver') and seen_at is not null and price_gold is not null
+where lower(trim(tier, ' ')) in ('gold', 'silver')
+    and seen_at is not null and price_gold is not null
 qualify row_number() over (partition by check_id, p.name order by snapshot_timestamp desc) = 1

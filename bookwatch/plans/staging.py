@@ -16,7 +16,7 @@ from bookwatch.operators.percentiles import with_percentiles
 from bookwatch.sources.inputs import BOOK, LISTING_COLUMNS
 
 CUTOFF = datetime(2026, 7, 14, 0, 3, 11, tzinfo=timezone.utc)
-"""The first snapshot of always-on collection. Earlier ones stay stored but are too patchy to use."""
+"""The first snapshot of always-on collection. Earlier ones are stored, but too patchy to use."""
 
 QUARTILES = {"q1": 25, "q3": 75}
 
@@ -74,12 +74,16 @@ def with_quartiles(priced: DataFrame, oversized: bool | None = None) -> DataFram
     return with_percentiles(priced, BOOK, "unit_price", QUARTILES, oversized)
 
 
+def inside_fence(priced: DataFrame, fence: Fence, oversized: bool | None = None) -> DataFrame:
+    """The rows of `with_quartiles` that `fence` keeps."""
+    return with_quartiles(priced, oversized).where(fence.bounds().keep())
+
+
 def kept_listings(
     listings: DataFrame, cutoff: datetime = CUTOFF, fence: Fence = FENCE
 ) -> DataFrame:
-    """The staging rows, still in copper. They come clustered by book, ready to be aggregated."""
-    judged = with_quartiles(priced_since(listings, cutoff))
-    return judged.where(fence.bounds().keep()).select(*LISTING_COLUMNS)
+    """The staging rows, still in copper."""
+    return inside_fence(priced_since(listings, cutoff), fence).select(*LISTING_COLUMNS)
 
 
 def exceeds_32_bits(number: str) -> Column:
@@ -89,7 +93,7 @@ def exceeds_32_bits(number: str) -> Column:
 
 def with_narrow_quantity(listings: DataFrame) -> DataFrame:
     """Make `quantity` a 32-bit integer, failing rather than wrapping if one doesn't fit."""
-    complaint = F.format_string("Quantity %d of listing %d exceeds 32 bits.", "quantity", "auction_id")
+    complaint = F.format_string("The quantity of listing %d exceeds 32 bits.", "auction_id")
     narrow = F.when(exceeds_32_bits("quantity"), F.raise_error(complaint))
     return listings.withColumn("quantity", narrow.otherwise(F.col("quantity").cast("int")))
 

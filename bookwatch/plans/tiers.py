@@ -10,10 +10,11 @@ from __future__ import annotations
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookwatch.functions.clock import hour_number, shifted
+from bookwatch.functions.columns import as_column
 from bookwatch.functions.money import gold_text, to_gold
 from bookwatch.operators.skew import lookup_join
 from bookwatch.plans.basket import with_basket_flag
@@ -46,20 +47,26 @@ def lowest_prices(listings: DataFrame) -> DataFrame:
     return priced.groupBy(*BOOK).agg(F.min("unit_price").alias("price"))
 
 
+def _id_with_more(of_low_id: Column | str, of_high_id: Column | str) -> Column:
+    """Whichever of a pair's ids has the greater value; null on a tie."""
+    low, high = as_column(of_low_id), as_column(of_high_id)
+    return F.when(low > high, F.col("low_id")).when(high > low, F.col("high_id"))
+
+
+def _price_of(side: str) -> Column:
+    return F.min(F.when(F.col("item_id") == F.col(side), F.col("price")))
+
+
 def shared_snapshots(lows: DataFrame, pairs: DataFrame) -> DataFrame:
     """A row per pair and snapshot in which both ids have a price. `dearer_id` is null on a tie."""
     prices = lookup_join(pair_sides(pairs), lows, ["item_id"], "inner")
-    dearer = "case when low_price > high_price then low_id when high_price > low_price then high_id end"
     return (
         # A pair has two rows per snapshot at most, and all that follows is per pair.
         prices.repartition("name")
         .groupBy(*_PAIR, "snapshot_timestamp")
-        .agg(
-            F.expr("min(if(item_id = low_id, price, null))").alias("low_price"),
-            F.expr("min(if(item_id = high_id, price, null))").alias("high_price"),
-        )
+        .agg(_price_of("low_id").alias("low_price"), _price_of("high_id").alias("high_price"))
         .where("low_price is not null and high_price is not null")
-        .withColumn("dearer_id", F.expr(dearer))
+        .withColumn("dearer_id", _id_with_more("low_price", "high_price"))
     )
 
 
@@ -152,13 +159,14 @@ def current_book(parsed: DataFrame) -> DataFrame:
 
 def compare_current_prices(pulls: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each pair with the lowest current price of either id, as a number and as text."""
-    lows = current_book(parse_pulls(pulls)).groupBy("item_id").agg(F.min("unit_price").alias("price"))
+    book = current_book(parse_pulls(pulls))
+    lows = book.groupBy("item_id").agg(F.min("unit_price").alias("price"))
     compared = (
         lookup_join(pair_sides(pairs), lows, ["item_id"], "left")
         .groupBy(*_PAIR)
         .agg(
-            to_gold(F.expr("min(if(item_id = low_id, price, null))")).alias("low_min_gold"),
-            to_gold(F.expr("min(if(item_id = high_id, price, null))")).alias("high_min_gold"),
+            to_gold(_price_of("low_id")).alias("low_min_gold"),
+            to_gold(_price_of("high_id")).alias("high_min_gold"),
         )
     )
     return compared.withColumns(
@@ -168,10 +176,9 @@ def compare_current_prices(pulls: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def audit_basket_tiers(lows: DataFrame, pairs: DataFrame, basket: DataFrame) -> DataFrame:
     """Each pair's Gold id by simple majority, and which of its tiers the basket holds."""
-    gold_id = "case when low_dearer > high_dearer then low_id when high_dearer > low_dearer then high_id end"
     held = with_basket_flag(pairs, basket, "low_id", "holds_low")
     held = with_basket_flag(held, basket, "high_id", "holds_high")
-    votes = _tally(lows, pairs).withColumn("gold_id", F.expr(gold_id))
+    votes = _tally(lows, pairs).withColumn("gold_id", _id_with_more("low_dearer", "high_dearer"))
     return votes.join(held.drop("low_id", "high_id"), "name").selectExpr(
         "name",
         "snapshots",
@@ -217,8 +224,7 @@ def match_noted_prices(
 
     off_low = F.abs(to_gold("snapshot.low_price") - F.col("price_gold"))
     off_high = F.abs(to_gold("snapshot.high_price") - F.col("price_gold"))
-    nearer = F.when(off_low < off_high, F.col("low_id")).when(off_high < off_low, F.col("high_id"))
-    return latest.withColumn("matched_id", nearer).selectExpr(
+    return latest.withColumn("matched_id", _id_with_more(-off_low, -off_high)).selectExpr(
         "check_id",
         "name",
         "snapshot.snapshot_timestamp",

@@ -44,5 +44,8 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def small_input_bytes(spark: SparkSession) -> int:
-    """The stored size up to which a whole input suits one task, so that no key can be too hot."""
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(16 * _MEGABYTE)))
+    """The stored size under which a whole input suits one task, so that no key can be too hot.
+
+    The default is the size that Spark itself would hand whole to every task in a broadcast.
+    """
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(10 * _MEGABYTE)))

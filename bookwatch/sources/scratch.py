@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwatch.sources.files import Files
@@ -14,12 +16,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    return _checkpoint_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+
+
+@lru_cache(maxsize=1)
+def _checkpoint_folder(context: SparkContext, setting: str | None) -> str:
+    if setting:
+        context.setCheckpointDir(setting)
+    elif context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="bookwatch-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="bookwatch-"))
     return context.getCheckpointDir()
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bookwatch.jobs.backlog import DELIVERY_KEY
 from bookwatch.jobs.ingest import ingest_pulls
+from bookwatch.jobs.models import refresh_all
 from bookwatch.operators.dedup import first_wins
 from bookwatch.plans.quality import BATCH_ROW, lacks_required_field
+from bookwatch.plans.staging import CUTOFF, FENCE, Fence
 from bookwatch.registry import query
 from bookwatch.sources.inputs import LISTING_KEY, Inputs
 from bookwatch.streaming.runner import catch_up, for_each_batch
@@ -22,6 +26,22 @@ def follow_pulls(warehouse: Warehouse, pulls: DataFrame, basket: DataFrame) -> D
     )
 
 
+def follow_and_refresh(
+    warehouse: Warehouse,
+    pulls: DataFrame,
+    basket: DataFrame,
+    lookup: DataFrame,
+    cutoff: datetime = CUTOFF,
+    fence: Fence = FENCE,
+) -> DataStreamWriter:
+    """Run `refresh_all` on each batch of pulls. Files that were handled are never opened again."""
+
+    def handle(batch: DataFrame) -> None:
+        refresh_all(warehouse, batch, basket, lookup, cutoff, fence)
+
+    return for_each_batch(warehouse, "refresh", pulls, handle)
+
+
 def follow_backlog(warehouse: Warehouse, backlog: DataFrame) -> DataStreamWriter:
     """Keep each listing's first copy in `first_copies`, and keyless rows in `quarantined_rows`."""
 

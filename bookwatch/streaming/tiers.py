@@ -35,8 +35,8 @@ def follow_tiers(
     def handle(batch: DataFrame) -> None:
         arrived = checkpoint(in_basket(lowest_prices(batch), pair_ids(pairs)))
         books = arrived.select(*BOOK)
-        lowest = lows.read(books).unionByName(arrived).groupBy(*BOOK).agg(F.min("price").alias("price"))
-        lows.upsert(lowest, books)
+        old_and_new = lows.read(books).unionByName(arrived)
+        lows.upsert(old_and_new.groupBy(*BOOK).agg(F.min("price").alias("price")), books)
 
         touched = checkpoint(in_basket(pair_sides(pairs), books).drop("item_id").distinct())
         confirmations.upsert(confirm_tiers(lows.read(), touched, run), touched.select("name"))

@@ -26,6 +26,7 @@ TICK = timedelta(microseconds=1)
 
 BUSY, RIVAL, FIXED_PRICE, FIXED_SUPPLY, SIGNED, SPARSE, CORNERED, UNPRICED, RETIRED = range(1, 10)
 UNTRACKED, UNTRADED = 20, 30
+TRACKED = (BUSY, BUSY, FIXED_PRICE, SIGNED, SPARSE, RETIRED, UNTRADED)
 
 
 def as_arrow(schema: str, rows: list[tuple]) -> pa.Table:
@@ -67,7 +68,7 @@ def awkward_market(seed: int = 7) -> dict[str, list[tuple]]:
         "listing_backlog": _backlog(random, history, times),
         "book_pulls": _pulls(random, history, times),
         "run_log": _run_log(random, history, times),
-        "basket": [(item,) for item in (BUSY, BUSY, FIXED_PRICE, SIGNED, SPARSE, RETIRED, UNTRADED)],
+        "basket": [(item,) for item in TRACKED],
         "item_lookup": [
             (BUSY, 'Ash, "Select"'),
             (BUSY, "ash"),
@@ -79,7 +80,7 @@ def awkward_market(seed: int = 7) -> dict[str, list[tuple]]:
             (None, "# to be looked up"),
             (None, None),
             (105, None),
-            (999, "null"),
+            *[(999, name) for name in ("null", '"', '""', "\\", "\t", "\x00a", "\ufeffa", "\n")],
         ],
         "tier_pairs": [
             ("Ash", BUSY, RIVAL),
@@ -143,7 +144,8 @@ def _history(random: Random, times: list[datetime]) -> list[tuple]:
             prices = [random.randrange(900, 1100) for _ in range(800)] + tail
             books[BUSY] += [(next(ids), 1, price) for price in prices]
         if step == 21:
-            books[SPARSE] = [(next(ids), 1, price) for price in (9, 10, 100, 120, 140, 180, 200, 350, 351)]
+            around_the_limits = (9, 10, 100, 120, 140, 180, 200, 350, 351)
+            books[SPARSE] = [(next(ids), 1, price) for price in around_the_limits]
         for item, listings in books.items():
             for auction, quantity, price in listings:
                 delay = random.choice([HOUR / 60] * 20 + [2 * HOUR, 2 * HOUR + TICK, 70 * HOUR])
@@ -166,10 +168,12 @@ def _backlog(random: Random, history: list[tuple], times: list[datetime]) -> lis
                 random.choice([None, 3, 3, 3, 2**31 - 1] + [2**31, -(2**31) - 1] * (batch % 2)),
                 random.choice([None, -90_000, 1, 1000, 1100]),
             ]
-            values = stored if batch > 10 else random.choice([stored, fresh, stored[:2] + fresh[2:]])
+            conflicting = stored[:2] + fresh[2:]
+            values = stored if batch > 10 else random.choice([stored, fresh, conflicting])
             if batch in (2, 3, 4) and place in (5, 6):
                 values[batch - 2] = None
-            rows += [(batch, place, times[-1] + batch * 5 * HOUR, *values)] * random.choice([1, 1, 2])
+            received_at = times[-1] + batch * 5 * HOUR
+            rows += [(batch, place, received_at, *values)] * random.choice([1, 1, 2])
     return rows
 
 
@@ -179,9 +183,10 @@ def _pulls(random: Random, history: list[tuple], times: list[datetime]) -> list[
 
     def book(time: datetime) -> str:
         stored = [row[1] for row in history if row[0] == time][:3]
+        prices = [None, 0, 49, 50, -50, 950, 1000, 1050, 12_345_678_950]
         entries = [
             {
-                "unit_price": random.choice([None, 0, 49, 50, -50, 950, 1000, 1050, 12_345_678_950]),
+                "unit_price": random.choice(prices),
                 "id": random.choice([*stored, *range(200, 230)]),
                 "item": {"id": random.choice([BUSY, RIVAL, SPARSE, UNTRACKED, 21]), "bonus": [1]},
                 **random.choice([{}, {"quantity": None}, {"quantity": 4}, {"quantity": 2**33}]),
@@ -280,8 +285,8 @@ def _catalog(random: Random) -> list[tuple]:
 
 
 def _searches(random: Random) -> list[tuple]:
-    typed = ["", " ", "ASH", "ash", "ash", " ash", "unused", "Unused Placehodler", "long " * 29 + "lung"]
-    typed += [_word(random) for _ in range(50)]
+    typed = ["", " ", "ASH", "ash", "ash", " ash", "unused", "Unused Placehodler"]
+    typed += ["long " * 29 + "lung", *[_word(random) for _ in range(50)]]
     rows = []
     for number, name in enumerate(typed):
         shown = [name.upper(), name + " ", None, _word(random), _word(random), _word(random)]
@@ -296,7 +301,7 @@ def _searches(random: Random) -> list[tuple]:
 
 def _probes(random: Random) -> list[tuple]:
     bodies = [
-        json.dumps({"id": 0, "name": 'É "x" 🌿', "quality": {"type": "RARE"}, "level": 3, "x": []}),
+        json.dumps({"id": 0, "name": 'É "x" 🌿', "quality": {"type": "RARE"}, "level": 3}),
         *["{}", '{"name": null, "quality": null}', '{"name": ""}', '{"name": "a', "[]", "", None],
         *['{"name": 5}', '{"name": {"en_us": "a"}}', '{"quality": "RARE"}', '{"level": "3"}'],
         *['{"quality": {"name": true}}', f'{{"level": {2**31}}}', '{"id": 1.5}'],

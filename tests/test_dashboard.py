@@ -61,7 +61,8 @@ def test_correlations_spikes_and_headlines_match_their_reports(report, awkward):
         for row in stated("price_volume_correlation", awkward)
         if row["level_corr"] is not None
     }
-    assert figures(report, "price_vs_volume", "item", "price_supply_corr") == pytest.approx(correlations)
+    shown = figures(report, "price_vs_volume", "item", "price_supply_corr")
+    assert shown == pytest.approx(correlations)
     spikes = figures(report, "price_vs_volume", "item", "spike_hours")
     assert sum(spikes.values()) == len(stated("supply_drop_price_spikes", awkward))
     (kpis,) = stated("market_kpis", awkward)
@@ -72,7 +73,8 @@ def test_correlations_spikes_and_headlines_match_their_reports(report, awkward):
 def test_filters_choose_items_and_local_days(spark, report, awkward):
     inputs, day = Inputs(spark, awkward), date(2026, 7, 14)
     chosen = ReportFilter([BUSY], first_day=day, last_day=day)
-    filtered = tuples(report_pages(item_books(inputs["raw_listings"]), inputs["item_lookup"], chosen))
+    books = item_books(inputs["raw_listings"])
+    filtered = tuples(report_pages(books, inputs["item_lookup"], chosen))
     cell = "supply_trends", "item_day", "listings"
     assert figures(filtered, *cell) == {(BUSY, day): figures(report, *cell)[BUSY, day]}
     assert figures(filtered, "kpis", "market", "items_tracked") == {(None, None): 1}

@@ -101,7 +101,8 @@ def test_a_fact_goes_when_late_rows_leave_nothing_inside_the_fence(spark, wareho
 
 
 def test_staging_refuses_a_quantity_beyond_32_bits(spark, warehouse):
-    ingest.store_listings(warehouse, frame(spark, "raw_listings", [(CUTOFF, 1, 1, 2**31, 5, CUTOFF)]))
+    listings = frame(spark, "raw_listings", [(CUTOFF, 1, 1, 2**31, 5, CUTOFF)])
+    ingest.store_listings(warehouse, listings)
     with pytest.raises(Exception, match="exceeds 32 bits"):
         models.build_staging(warehouse)
     assert warehouse["kept_listings"].version().number == 0
@@ -127,10 +128,11 @@ def test_merging_names_twice_changes_nothing(warehouse, inputs):
 
 
 def test_monitoring_replaces_only_the_days_that_it_covers(warehouse, inputs):
-    listings, basket, lookup = since(inputs["raw_listings"]), inputs["basket"], inputs["item_lookup"]
+    listings, basket, lookup = inputs["raw_listings"], inputs["basket"], inputs["item_lookup"]
     third_day = CUTOFF.replace(minute=0, second=0) + timedelta(days=3)
-    first = tuples(monitoring.monitor_quality(warehouse, listings, basket, lookup))
-    rerun = monitoring.monitor_quality(warehouse, since(listings, third_day), basket.limit(0), lookup)
+    first = tuples(monitoring.monitor_quality(warehouse, since(listings), basket, lookup))
+    later = since(listings, third_day)
+    rerun = monitoring.monitor_quality(warehouse, later, basket.limit(0), lookup)
     changed = set(tuples(rerun)) - set(first)
 
     assert rerun.count() == len(first)

@@ -112,9 +112,9 @@ def test_clusters_explain_most_of_the_variance(spark, sample):
     assert within <= 0.6 * 3
 
 
-@pytest.mark.parametrize("prices", [[1.0], [1.0, 1.0, 1.0], [1.0, 1.0, 5.0]])
+@pytest.mark.parametrize("prices", [[1.0], [1.0, 1.0, 1.0], [1.0, 5.0], [1.0, 1.0, 5.0]])
 def test_too_few_distinct_items_still_cluster(spark, prices):
-    rows = [(item, price, 2.0, 0.0) for item, price in enumerate(prices)]
+    rows = [(item, price, price, price) for item, price in enumerate(prices)]
     items = frame(spark, "item_id bigint, log_price double, log_depth double, log_cv double", rows)
     labels = [row[-1] for row in tuples(clusters.cluster_items(items))]
     assert labels == [int(price > 1) for price in prices]
@@ -136,4 +136,5 @@ def test_learned_floors_catch_slips_and_spare_real_undercuts(spark):
     assert 1 <= by_item[wild].dropped_by_learned < by_item[wild].dropped_by_default / 5
     assert not by_item[new].learned
     spared = sum(row.dropped_by_default - row.dropped_by_learned for row in by_item.values())
-    assert floors.kept_under_floors(priced, learned).count() == kept_listings(priced).count() + spared
+    kept = floors.kept_under_floors(priced, learned)
+    assert kept.count() == kept_listings(priced).count() + spared

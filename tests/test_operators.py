@@ -65,7 +65,8 @@ def test_a_lookup_is_broadcast_only_under_the_size_limit(spark, capsys, name, is
     session.conf.set(SMALL_INPUT_BYTES, "0")
     session.conf.set(MAX_BROADCAST_BYTES, "200")
     rows = frame(session, "key int, value int", hot_rows())
-    lookup_join(rows, frame(session, "key int, name string", [(0, name)]), ["key"], "left").explain()
+    lookup = frame(session, "key int, name string", [(0, name)])
+    lookup_join(rows, lookup, ["key"], "left").explain()
     assert ("SortMergeJoin" not in capsys.readouterr().out) == is_broadcast
 
 
@@ -143,7 +144,8 @@ def test_edit_distance_join_finds_every_pair(spark):
         for a, b in product(left, right)
         if abs(len(a) - len(b)) <= 2 and (edits := edits_between(a, b)) <= 2
     ]
-    assert tuples(edit_distance_join(texts(spark, left), texts(spark, right), 2)) == sorted(expected)
+    pairs = edit_distance_join(texts(spark, left), texts(spark, right), 2)
+    assert tuples(pairs) == sorted(expected)
 
 
 def test_constraints_count_and_show_their_failures(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from statistics import variance
 
 import pytest
 
@@ -12,7 +13,7 @@ from bookwatch.plans.facts import books_from_facts, fact_columns, item_books
 from bookwatch.plans.fences import kept_by_variant
 from bookwatch.plans.staging import CUTOFF, Fence, kept_listings
 from bookwatch.sources.inputs import Inputs
-from tests.market import TICK, frame, tuples
+from tests.market import TICK, awkward_market, frame, tuples, write_inputs
 
 PENNY_BOOK = [(1, 100), (5, 390_000), (7, 391_000), (2, 9_000_000)]
 
@@ -31,6 +32,17 @@ def exact_quartile(prices, quarter):
     return prices[whole] + part * (prices[whole + bool(part)] - prices[whole])
 
 
+def exactly_kept(prices):
+    q1, q3 = exact_quartile(prices, 1), exact_quartile(prices, 3)
+    margin = (q3 - q1) * 3 / 2
+    return [price for price in prices if max(q1 - margin, q1 / 10) <= price <= q3 + margin]
+
+
+def is_rounded_root(rounded, square):
+    middle, half_step = Fraction(round(rounded * 10_000), 10_000), Fraction(1, 20_000)
+    return max(middle - half_step, 0) ** 2 <= square <= (middle + half_step) ** 2
+
+
 def test_facts_leave_out_the_penny_and_the_absurd_price(spark):
     facts = fact_columns(item_books(one_book(spark, PENNY_BOOK)))
     assert tuples(facts) == [(1, CUTOFF, Decimal(39), 12, 2, 0.0707, 0.0018)]
@@ -59,20 +71,25 @@ def test_cutoff_and_fence_are_parameters(spark):
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_fence_agrees_with_exact_fractions(request, session, market, awkward):
+def test_facts_agree_with_exact_fractions(request, session, tmp_path):
+    """This market is rich in deviations that are an exact half at the fourth place."""
+    listings = awkward_market(seed=11)["raw_listings"]
     books = defaultdict(list)
-    for time, auction, item, _, price, _ in market["raw_listings"]:
+    for time, _, item, _, price, _ in listings:
         if price is not None and time >= CUTOFF:
-            books[item, time].append((price, auction))
-    expected = []
-    for (_, time), listings in books.items():
-        prices = sorted(price for price, _ in listings)
-        q1, q3 = exact_quartile(prices, 1), exact_quartile(prices, 3)
-        lowest, highest = max(q1 - (q3 - q1) * 3 / 2, q1 / 10), q3 + (q3 - q1) * 3 / 2
-        expected += [(time, auction) for price, auction in listings if lowest <= price <= highest]
-
-    kept = kept_listings(Inputs(request.getfixturevalue(session), awkward)["raw_listings"])
-    assert tuples(kept.select("snapshot_timestamp", "auction_id")) == sorted(expected)
+            books[item, time].append(Fraction(price, 10_000))
+    kept = {book: exactly_kept(sorted(prices)) for book, prices in books.items()}
+
+    spark = request.getfixturevalue(session)
+    inputs = Inputs(spark, write_inputs(tmp_path, {"raw_listings": listings}))
+    facts = tuples(fact_columns(item_books(inputs["raw_listings"])))
+    assert [fact[:2] for fact in facts] == sorted(book for book in kept if kept[book])
+    for item, time, lowest, _, count, deviation, cv in facts:
+        prices = kept[item, time]
+        assert (Fraction(lowest), count) == (prices[0], len(prices))
+        assert (deviation is None, cv is None) == (count == 1, count == 1 or lowest == 0)
+        assert deviation is None or is_rounded_root(deviation, variance(prices))
+        assert cv is None or is_rounded_root(abs(cv), variance(prices) / prices[0] ** 2)
 
 
 def test_facts_take_one_scan_and_one_shuffle(spark, awkward, capsys):
