@@ -54,6 +54,7 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the stored tables"},
     "inputs": {"required": True, "help": "folder of inputs, which may also be a warehouse"},
     "name": {"required": True, "choices": list(all_queries()), "metavar": "QUERY"},
+    "database": {"default": "default", "help": "existing database to hold the views"},
     "statement": {"required": True, "help": "Spark SQL over the warehouse's tables and views"},
     "output": {"help": "new .parquet, .csv or .json folder for the result; default: show its top"},
     "cutoff": {"type": _instant, "default": CUTOFF, "help": "first snapshot time to use"},
@@ -301,6 +302,12 @@ def _sql(run: _Run) -> None:
     run.give(run.spark.sql(run.statement))
 
 
+@_command("register", "warehouse", "database")
+def _register(run: _Run) -> None:
+    """Point views in the metastore at the current tables, for BI tools and other readers."""
+    models.register_in_catalog(run.store, run.database)
+
+
 @_command("unused", "warehouse")
 def _unused(run: _Run) -> None:
     """List the folders that no table reads any more."""

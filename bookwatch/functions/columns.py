@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +19,16 @@ def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     return F.explode(F.array_compact(F.array(*labels)))
 
 
+def record(fields: Mapping[str, Column | str]) -> Column:
+    """A struct of the named `fields`."""
+    return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
+
+
 def one_row_each(records: Iterable[Mapping[str, Column | str]]) -> Column:
     """A generator with one row for each of `records`, which all name the same fields."""
-    structs = [
-        F.struct(*[as_column(value).alias(name) for name, value in record.items()])
-        for record in records
-    ]
-    return F.inline(F.array(*structs))
+    return F.inline(F.array(*map(record, records)))
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Inside array functions, Spark would otherwise compute `value` at every use."""
+    return F.transform(F.array(value), use)[0]

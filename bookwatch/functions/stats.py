@@ -1,4 +1,4 @@
-"""Aggregates that answer null or zero, rather than fail, where the data can't support them."""
+"""Rounding, and aggregates that give null or zero rather than fail on too little data."""
 
 from __future__ import annotations
 
@@ -6,6 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_CORRELATION_POINTS = 3
+STEPS_PER_UNIT = 10_000
+
+_NOISE = 1e-9
+
+
+def in_steps(statistic: Column) -> Column:
+    """`statistic` in whole ten-thousandths, with halves away from zero.
+
+    An exact half comes out a hair higher or lower with the order of the rows. Allowing for that
+    makes a rerun round it the same way.
+    """
+    return F.rint(statistic * STEPS_PER_UNIT + F.signum(statistic) * _NOISE)
+
+
+def to_four_places(statistic: Column) -> Column:
+    """`statistic` rounded as by `in_steps`."""
+    return in_steps(statistic) / STEPS_PER_UNIT
 
 
 def total(values: Column | str) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookwatch.plans.facts import one_name_per_item
+from bookwatch.plans.facts import lowest_prices, one_name_per_item
 from bookwatch.plans.names import matched_names, merge_names, resolve_searches
 from bookwatch.plans.staging import priced_since
-from bookwatch.plans.tiers import MIN_SHARE, MIN_SNAPSHOTS, lowest_prices, vote_on_tiers
+from bookwatch.plans.tiers import MIN_SHARE, MIN_SNAPSHOTS, vote_on_tiers
 from bookwatch.registry import query
 from bookwatch.sources.inputs import Inputs, read_input, write_output
 from bookwatch.sources.scratch import checkpoint

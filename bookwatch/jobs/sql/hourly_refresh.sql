@@ -9,8 +9,9 @@ with judged as (
 select item_id, item_name, snapshot_timestamp,
     (min(unit_price) * 0.0001)::decimal(20, 4) as min_price_gold,
     sum(quantity)::bigint as total_quantity, count(distinct auction_id) as listing_count,
-    round(stddev_samp(unit_price) / 10000, 4) as price_stddev,
-    round(stddev_samp(unit_price) / nullif(min(unit_price), 0), 4) as price_cv
+    round((stddev_samp(unit_price) / 10000)::decimal(38, 13), 4)::double as price_stddev,
+    round((stddev_samp(unit_price) / nullif(min(unit_price), 0))::decimal(38, 13), 4)::double
+        as price_cv
 from judged
 left join single_names using (item_id)
 where unit_price between greatest(q1 - 1.5 * (q3 - q1), q1 / 10) and q3 + 1.5 * (q3 - q1)

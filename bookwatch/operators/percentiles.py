@@ -12,10 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwatch.operators.ordered import with_preceding
-from bookwatch.operators.skew import by_group_size, lookup_join
+from bookwatch.operators.skew import by_group_size, is_small, lookup_join
 from bookwatch.sources.scratch import scratch_table
 
+CELLS = 8192
+"""How finely one pass divides values. A group never has more than about 90 times as many cells."""
+
 
 def with_percentiles(
     rows: DataFrame,
@@ -27,80 +29,92 @@ def with_percentiles(
     """Give every row the named `percents` of `value`, which is never null, within its group.
 
     The usual groups cost one shuffle, which a later aggregate on `key` reuses. The rows of
-    `oversized` groups stay where they are and only their value counts are ranked. Unless the
-    caller knows which kind it has, the groups are counted to find out.
+    `oversized` groups stay where they are. Unless the caller knows which kind it has, the groups
+    are counted to find out.
     """
     if oversized is None:
         return by_group_size(
             rows, key, lambda part, large: with_percentiles(part, key, value, percents, large)
         )
     if oversized:
-        found = percentiles_of_counts(value_counts(rows, key, value), key, value, percents)
-        return lookup_join(rows, found, key, "inner")
-    found = F.percentile(value, _fractions(percents)).over(Window.partitionBy(*key))
-    return _named(rows.withColumn("_found", found), percents)
-
-
-def value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """The number of `copies` of each `value` in each group, as a written table."""
-    return scratch_table(rows.groupBy(*key, value).agg(F.count("*").alias("copies")))
+        found = summarise_large_groups(rows, key, value, percents)
+        return lookup_join(rows, found.select(*key, *percents), key, "inner")
+    fractions = [percent / 100 for percent in percents.values()]
+    found = F.percentile(value, fractions).over(Window.partitionBy(*key))
+    named = {name: F.col("_found")[index] for index, name in enumerate(percents)}
+    return rows.withColumn("_found", found).withColumns(named).drop("_found")
 
 
-def percentiles_of_counts(
-    counts: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
+def summarise_large_groups(
+    rows: DataFrame,
+    key: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    copies: str | None = None,
 ) -> DataFrame:
-    """One row per group of `value_counts`, with its `percents`.
+    """Each group's `size`, `lowest` and `highest` value and `percents`, without shuffling rows.
 
-    Values repeat, so even a vast group's counts usually fit one task. Those that don't are
-    ranked in range blocks.
+    A pass counts the values in cells, which tells the few cells that the percentiles lie in. If
+    one of those holds different values, the next pass divides just that cell. The first cells
+    are logarithmic, so values up to 10^7 take two passes at most, and any 64-bit values five.
+    A row stands for as many as its column `copies` says, if there is one.
     """
+    rows = rows.selectExpr(*key, f"{value} as _value", f"{copies or 1} as _weight")
+    is_wanted = " or ".join(f"{_overlap(percent)} > 0" for percent in percents.values())
+    group = [*key, "size", "lowest", "highest"]
+
+    whole = Window.partitionBy(*key)
+    logarithmic = f"floor(signum(_value) * log1p(abs(double(_value))) * {CELLS})"
+    first_cell = "_value" if is_small(rows) else logarithmic
+    cells = _count_in_cells(rows.withColumn("_below", F.lit(0)), key, first_cell).withColumns(
+        {
+            "size": F.sum("_copies").over(whole),
+            "lowest": F.min("_low").over(whole),
+            "highest": F.max("_high").over(whole),
+        }
+    )
+    while True:
+        wanted = scratch_table(cells.where(is_wanted))
+        mixed = wanted.where("_low < _high")
+        if mixed.isEmpty():
+            break
+        inside = lookup_join(rows, mixed, key, "inner").where("_value between _low and _high")
+        even = f"(_value - _low) div ((_high - _low) div {CELLS} + 1)"
+        cells = wanted.where("_low = _high").unionByName(_count_in_cells(inside, group, even))
 
-    def plan(groups: DataFrame, oversized: bool) -> DataFrame:
-        if oversized:
-            return _ranked_in_blocks(groups, key, value, percents)
-        found = F.percentile(value, _fractions(percents), F.col("copies"))
-        return _named(groups.groupBy(*key).agg(found.alias("_found")), percents)
-
-    return by_group_size(counts, key, plan)
-
-
-def _fractions(percents: Mapping[str, int]) -> list[float]:
-    return [percent / 100 for percent in percents.values()]
-
-
-def _named(rows: DataFrame, percents: Mapping[str, int]) -> DataFrame:
-    named = {name: F.col("_found")[index] for index, name in enumerate(percents)}
-    return rows.withColumns(named).drop("_found")
-
-
-def _ranked_in_blocks(
-    counts: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    sizes = counts.groupBy(*key).agg(F.sum("copies").alias("_size"))
-    sized = lookup_join(counts, sizes, key, "inner")
-    ranked = with_preceding(sized, key, [value], {"_below": (F.sum, F.col("copies"))})
     found = [
-        (F.sum(_share(value, percent)) / 100).cast("double").alias(name)
+        F.expr(f"double(sum(_low * cast({_overlap(percent)} as decimal(3))) / 100)").alias(name)
         for name, percent in percents.items()
     ]
-    return ranked.fillna(0, ["_below"]).groupBy(*key).agg(*found)
+    return wanted.groupBy(*group).agg(*found)
+
+
+def _count_in_cells(rows: DataFrame, group: Sequence[str], cell: str) -> DataFrame:
+    """Divide stretches of values, each with `_below` values before it, into smaller stretches."""
+    stretch = [*group, "_below"]
+    cells = rows.groupBy(*stretch, F.expr(cell).alias("_cell")).agg(
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+        F.sum("_weight").alias("_copies"),
+    )
+    up_to_here = F.sum("_copies").over(Window.partitionBy(*stretch).orderBy("_cell"))
+    return cells.withColumn("_below", F.col("_below") + up_to_here - F.col("_copies")).drop("_cell")
 
 
-def _share(value: str, percent: int) -> Column:
-    """What `copies` equal values, with `_below` values before them, add to a percentile.
+def _overlap(percent: int) -> str:
+    """The weight in a percentile, in hundredths, of `_copies` values with `_below` before them.
 
     Lay the sorted values side by side, each one unit wide. The percentile is their mean over the
-    unit that starts at p*(n-1), so each value weighs as much as it overlaps that unit. Lengths
-    are in hundredths, which keeps them whole.
+    unit that starts at p*(n-1), so each value weighs as much as it overlaps that unit.
     """
-    start = f"(_size - 1) * {percent}"
-    overlap = f"(least({start} + 100, (_below + copies) * 100) - greatest({start}, _below * 100))"
-    return F.expr(f"if({overlap} > 0, {value} * cast({overlap} as decimal(3)), null)")
+    start = f"(size - 1) * {percent}"
+    end_of_both = f"least({start} + 100, (_below + _copies) * 100)"
+    return f"greatest({end_of_both} - greatest({start}, _below * 100), 0)"
 
 
 def sorted_array_percentile(values: Column, percent: int) -> Column:
     """The same percentile of one sorted array; null if it is empty."""
-    position = (F.size(values) - 1).cast("bigint") * percent / 100
-    below = F.get(values, F.floor(position).cast("int")).cast("double")
+    position = (F.size(values) - 1) * (percent / 100)
+    below = F.get(values, position.cast("int")).cast("double")
     above = F.get(values, F.ceil(position).cast("int"))
     return below + (above - below) * (position % 1)

@@ -13,18 +13,23 @@ from bookwatch.functions.clock import PACIFIC, hour_number, hour_start, local_da
 from bookwatch.functions.columns import one_row_each
 from bookwatch.functions.money import to_gold, to_gold_double
 from bookwatch.functions.stats import correlation, total
+from bookwatch.operators.skew import lookup_join
 from bookwatch.plans.facts import (
     hourly,
     item_books,
+    lowest_prices,
     one_name_per_item,
     with_names,
     with_previous_hour,
 )
+from bookwatch.plans.staging import priced_since
 from bookwatch.plans.trends import SPIKE
 from bookwatch.registry import query
-from bookwatch.sources.inputs import BOOK, Inputs
+from bookwatch.sources.inputs import BOOK, LISTING_COLUMNS, Inputs
 from bookwatch.sources.scratch import checkpoint
 
+LOOK_BACK = timedelta(hours=24)
+
 _PERIODS = ("item", "item_day")
 _ALL_LEVELS = (*_PERIODS, "item_hour")
 
@@ -95,7 +100,26 @@ def headline_figures(books: DataFrame) -> DataFrame:
     )
 
 
-def latest_books(books: DataFrame, look_back: timedelta = timedelta(hours=24)) -> DataFrame:
+def recent_enough(priced: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
+    """The listings that can matter to `latest_books`, so that older ones needn't be fenced.
+
+    The usual fence keeps something of any book without negative prices. Once such a book lies
+    `look_back` before the item's newest such book, nothing earlier can be asked for.
+    """
+    snapshot = F.col("snapshot_timestamp")
+    horizons = (
+        lowest_prices(priced)
+        .where("price >= 0")
+        .withColumn("newest", F.max(snapshot).over(Window.partitionBy("item_id")))
+        .where(snapshot <= shifted("newest", -look_back))
+        .groupBy("item_id")
+        .agg(F.max(snapshot).alias("horizon"))
+    )
+    placed = lookup_join(priced.select(*LISTING_COLUMNS), horizons, ["item_id"], "left")
+    return checkpoint(placed.where(snapshot >= F.coalesce("horizon", snapshot)).drop("horizon"))
+
+
+def latest_books(books: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """Each item's newest book, against the newest that is at least `look_back` older."""
     snapshot = F.col("snapshot_timestamp")
     newest = F.max(snapshot).over(Window.partitionBy("item_id"))
@@ -187,7 +211,7 @@ def market_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def latest_item_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's price and supply as last seen, and its price change over a day."""
     inputs = Inputs(spark, folder)
-    latest = latest_books(item_books(inputs["raw_listings"]))
+    latest = latest_books(item_books(recent_enough(priced_since(inputs["raw_listings"]))))
     return with_names(latest, one_name_per_item(inputs["item_lookup"]))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bookwatch.functions.clock import hour_number, shifted
 from bookwatch.functions.columns import as_column
 from bookwatch.functions.money import COPPER_PER_GOLD, to_gold, to_gold_double
+from bookwatch.functions.stats import to_four_places
 from bookwatch.operators.skew import by_group_size, lookup_join
 from bookwatch.plans.staging import CUTOFF, FENCE, Fence, inside_fence, priced_since
 from bookwatch.sources.inputs import BOOK
@@ -52,6 +53,12 @@ def item_books(listings: DataFrame, cutoff: datetime = CUTOFF, fence: Fence = FE
     return by_group_size(priced_since(listings, cutoff), BOOK, plan)
 
 
+def lowest_prices(listings: DataFrame) -> DataFrame:
+    """The lowest `price` of each book that has one, before any outlier is removed."""
+    priced = listings.where("unit_price is not null")
+    return priced.groupBy(*BOOK).agg(F.min("unit_price").alias("price"))
+
+
 def fact_columns(books: DataFrame) -> DataFrame:
     """Books as the fact table shows them: in gold, and rounded to four places."""
     return books.select(
@@ -59,8 +66,8 @@ def fact_columns(books: DataFrame) -> DataFrame:
         to_gold("price").alias("min_price_gold"),
         F.col("supply").alias("total_quantity"),
         F.col("distinct_listings").alias("listing_count"),
-        F.round(to_gold_double("spread"), 4).alias("price_stddev"),
-        F.round("cv", 4).alias("price_cv"),
+        to_four_places(to_gold_double("spread")).alias("price_stddev"),
+        to_four_places(F.col("cv")).alias("price_cv"),
     )
 
 

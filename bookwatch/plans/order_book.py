@@ -112,7 +112,8 @@ def break_down_churn(listings: DataFrame) -> DataFrame:
         F.sum("last_quantity").alias("units_before"),
     )
     cohort_sums = ["listings", "units", "units_before"]
-    books = cohorts.groupBy(*BOOK).agg(
+    by_item = cohorts.repartition("item_id")
+    books = by_item.groupBy(*BOOK).agg(
         F.sum("listings").alias("listings"),
         F.sum("units").alias("units"),
         F.max("last_seen").alias("last_seen"),

@@ -11,7 +11,7 @@ from bookwatch.functions.clock import hour_start, shifted, utc_day
 from bookwatch.functions.columns import labels_that_apply
 from bookwatch.functions.stats import total
 from bookwatch.operators.checks import Constraints, pass_or_fail
-from bookwatch.operators.skew import salted_join
+from bookwatch.operators.skew import lookup_join, salted_join
 from bookwatch.plans.basket import basket_ids, with_basket_flag
 from bookwatch.plans.coverage import with_empty_hours, with_hour
 from bookwatch.plans.facts import one_name_per_item, with_names
@@ -100,7 +100,9 @@ def find_conflicts(backlog: DataFrame, history: DataFrame) -> DataFrame:
         values = [F.col(name).alias(f"{side}_{name}") for name in LISTING_VALUES]
         return rows.select(*others, *LISTING_KEY, *values)
 
-    offered, stored = labelled(backlog, "offered", *BATCH_ROW), labelled(history, "stored")
+    snapshots = backlog.select("snapshot_timestamp").distinct()
+    stored = labelled(lookup_join(history, snapshots, snapshots.columns, "left_semi"), "stored")
+    offered = labelled(backlog, "offered", *BATCH_ROW)
     differs = " or ".join(f"offered_{n} is distinct from stored_{n}" for n in LISTING_VALUES)
     both = [f"{side}_{name}" for name in LISTING_VALUES for side in ("offered", "stored")]
     conflicts = salted_join(offered, stored, LISTING_KEY, "inner").where(differs)

@@ -7,7 +7,8 @@ select item_id, snapshot_timestamp, hour_no,
     count(*) as listings,
     count(distinct auction_id) as distinct_listings,
     stddev_samp(unit_price) as spread,
-    stddev_samp(unit_price) / nullif(min(unit_price), 0) as cv
+    stddev_samp(unit_price) / nullif(min(unit_price), 0) as cv,
+    round(cv::decimal(38, 13), 4)::double as rounded_cv
 from judged_listings
 where kept
 group by item_id, snapshot_timestamp, hour_no

@@ -18,10 +18,11 @@ from bookwatch.functions.columns import as_column
 from bookwatch.functions.money import gold_text, to_gold
 from bookwatch.operators.skew import lookup_join
 from bookwatch.plans.basket import with_basket_flag
+from bookwatch.plans.facts import lowest_prices
 from bookwatch.plans.staging import priced_since
 from bookwatch.registry import query
-from bookwatch.sources.inputs import BOOK, Inputs
-from bookwatch.sources.pulls import market_listings, parse_pulls, usable_pulls
+from bookwatch.sources.inputs import Inputs
+from bookwatch.sources.pulls import market_listings, newest_usable_pulls, parse_pulls
 
 MIN_SNAPSHOTS = 24
 MIN_SHARE = 0.75
@@ -41,12 +42,6 @@ def pair_ids(pairs: DataFrame) -> DataFrame:
     return pair_sides(pairs).select("item_id").distinct()
 
 
-def lowest_prices(listings: DataFrame) -> DataFrame:
-    """The lowest `price` of each book that has one."""
-    priced = listings.where("unit_price is not null")
-    return priced.groupBy(*BOOK).agg(F.min("unit_price").alias("price"))
-
-
 def _id_with_more(of_low_id: Column | str, of_high_id: Column | str) -> Column:
     """Whichever of a pair's ids has the greater value; null on a tie."""
     low, high = as_column(of_low_id), as_column(of_high_id)
@@ -150,16 +145,9 @@ def confirm_tiers(lows: DataFrame, pairs: DataFrame, run: int = CONFIRMING_RUN)
     )
 
 
-def current_book(parsed: DataFrame) -> DataFrame:
-    """The `item_id` and `unit_price` of every entry in each collector's newest usable pull."""
-    newest = F.max_by("auctions", F.struct("snapshot_timestamp", "pull_id"))
-    books = usable_pulls(parsed).groupBy("collector_id").agg(newest.alias("auctions"))
-    return books.select(F.inline("auctions")).selectExpr("item.id as item_id", "unit_price")
-
-
 def compare_current_prices(pulls: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each pair with the lowest current price of either id, as a number and as text."""
-    book = current_book(parse_pulls(pulls))
+    book = market_listings(newest_usable_pulls(pulls))
     lows = book.groupBy("item_id").agg(F.min("unit_price").alias("price"))
     compared = (
         lookup_join(pair_sides(pairs), lows, ["item_id"], "left")

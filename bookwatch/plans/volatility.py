@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwatch.functions.clock import utc_day
+from bookwatch.functions.stats import STEPS_PER_UNIT, in_steps, to_four_places
 from bookwatch.operators.ordered import with_position
 from bookwatch.plans.facts import (
     hourly,
@@ -21,25 +22,19 @@ from bookwatch.sources.inputs import Inputs
 STABLE_BELOW = 0.1
 VOLATILE_FROM = 0.5
 
-_STEPS = 10_000
-
-
-def _cv_steps() -> Column:
-    """A book's `cv` to four places, as a whole number. Sums of these don't depend on row order."""
-    return F.round(F.col("cv") * _STEPS)
-
 
 def rank_by_volatility(books: DataFrame) -> DataFrame:
     """Each item's mean, median and greatest `cv`, its place by the mean and band by the median."""
+    # Sums of whole steps don't depend on row order, so equal means do tie.
     items = (
         books.where("cv is not null")
-        .withColumn("steps", _cv_steps())
+        .withColumn("steps", in_steps(F.col("cv")))
         .groupBy("item_id")
         .agg(
             F.count("*").alias("snapshots"),
-            (F.avg("steps") / _STEPS).alias("avg_cv"),
-            (F.median("steps") / _STEPS).alias("median_cv"),
-            (F.max("steps") / _STEPS).alias("max_cv"),
+            (F.avg("steps") / STEPS_PER_UNIT).alias("avg_cv"),
+            (F.median("steps") / STEPS_PER_UNIT).alias("median_cv"),
+            (F.max("steps") / STEPS_PER_UNIT).alias("max_cv"),
         )
     )
     band = (
@@ -58,7 +53,7 @@ def daily_volatility(hours: DataFrame) -> DataFrame:
         .groupBy("item_id", utc_day("snapshot_timestamp").alias("day"))
         .agg(
             F.count("*").alias("hours"),
-            (F.avg(_cv_steps()) / _STEPS).alias("avg_cv"),
+            F.avg(to_four_places(F.col("cv"))).alias("avg_cv"),
             F.count("log_return").alias("return_count"),
             F.stddev_samp("log_return").alias("return_stddev"),
         )

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from bookwatch.functions.clock import parse_http_date
 from bookwatch.functions.strict_json import with_json_object
 from bookwatch.operators.dedup import first_wins
-from bookwatch.operators.skew import over_all_cores
+from bookwatch.operators.ordered import top_per_group
+from bookwatch.operators.skew import is_small, lookup_join, over_all_cores
 from bookwatch.sources.inputs import LISTING_COLUMNS, LISTING_KEY
+from bookwatch.sources.scratch import checkpoint
+
+PULLS_TRIED_FIRST = 3
 
 BODY_FIELDS = (
     "auctions: array<struct<"
@@ -61,6 +65,27 @@ def usable_pulls(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason is null")
 
 
+def newest_usable_pulls(pulls: DataFrame) -> DataFrame:
+    """Each collector's usable pull with the newest snapshot, and then the highest id, parsed.
+
+    Parsing is the costly part. Of a large input, only each collector's last few pulls are tried,
+    and its older ones only if none of those is usable.
+    """
+    collector, newest_first = ["collector_id"], [F.desc("snapshot_timestamp"), F.desc("pull_id")]
+
+    def newest_of(candidates: DataFrame) -> DataFrame:
+        usable = usable_pulls(parse_pulls(candidates)).drop("body")
+        return top_per_group(usable, collector, newest_first, 1)
+
+    if is_small(pulls):
+        return newest_of(pulls)
+    headers = with_snapshot_time(pulls.where("http_status = 200").drop("body"))
+    last_few = top_per_group(headers, collector, newest_first, PULLS_TRIED_FIRST).select("pull_id")
+    found = checkpoint(newest_of(lookup_join(pulls, last_few, ["pull_id"], "left_semi")))
+    unlucky = lookup_join(pulls, found.select(*collector), collector, "left_anti")
+    return found.unionByName(newest_of(unlucky))
+
+
 def market_listings(parsed: DataFrame) -> DataFrame:
     """One row per entry of each usable pull, with its `position` from 1. Nothing is merged."""
     entries = usable_pulls(parsed).select(

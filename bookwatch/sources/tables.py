@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookwatch.functions.clock import utc_day
-from bookwatch.operators.skew import lookup_join
+from bookwatch.operators.skew import is_small, lookup_join
 from bookwatch.sources.files import Files
 
 DAY = "utc_day"
+LANES_PER_DAY = 8
 
 
 @dataclass(frozen=True)
@@ -140,6 +141,15 @@ class Table:
             rows = others.unionByName(rows.select(*self.schema.names))
         self._commit(base, set(base.folders).difference(touched).union(self._write(rows)), note)
 
+    def as_sql(self) -> str:
+        """A statement for the current rows that any Spark session can run."""
+        version, columns = self.version(), ", ".join(self.schema.names)
+        own = version.folders and f"{self.path}/{{{','.join(version.folders)}}}/*.parquet"
+        paths = filter(None, [own, version.adopted])
+        parts = [f"select {columns} from parquet.`{path}`" for path in paths]
+        nulls = [f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in self.schema]
+        return " union all ".join([f"select {', '.join(nulls)} where false", *parts])
+
     def unused_folders(self) -> list[str]:
         """Writes that the current version doesn't read: replaced, abandoned or still running."""
         used = {folder.partition("/")[0] for folder in self.version().folders}
@@ -154,16 +164,14 @@ class Table:
         if version.number == 0 or self.time_column not in rows.columns:
             return version, F.lit(True)
         micros = F.unix_micros(self.time_column)
-        # One row comes back, and the calendar bounds its list of days.
-        days, first, last = rows.agg(
-            F.collect_set(utc_day(self.time_column)).cast("array<string>"),
-            F.min(micros),
-            F.max(micros),
-        ).first()
-        if not days:
+        # One row comes back for each day of the calendar.
+        spans = rows.groupBy(utc_day(self.time_column)).agg(F.min(micros), F.max(micros)).collect()
+        if not spans:
             return Version(), F.lit(False)
-        folders = [folder for folder in version.folders if folder.rpartition("=")[2] in days]
-        span = [F.timestamp_micros(F.lit(moment)) for moment in (first, last)]
+        days, firsts, lasts = zip(*spans)
+        wanted = {f"{DAY}={day}" for day in days}
+        folders = [folder for folder in version.folders if folder.partition("/")[2] in wanted]
+        span = [F.timestamp_micros(F.lit(moment)) for moment in (min(firsts), max(lasts))]
         part = Version(folders=folders, adopted=version.adopted)
         return part, F.col(self.time_column).between(*span)
 
@@ -195,7 +203,9 @@ class Table:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing merges small days into one task and splits large ones over many.
-        by_day = rows.withColumn(DAY, utc_day(self.time_column)).hint("rebalance", DAY)
+        lane = F.pmod(F.hash(*rows.columns), F.lit(1 if is_small(rows) else LANES_PER_DAY))
+        placed = rows.withColumns({DAY: utc_day(self.time_column), "_lane": lane})
+        by_day = placed.hint("rebalance", DAY, "_lane").drop("_lane")
         by_day.sortWithinPartitions(DAY, self.time_column).write.partitionBy(DAY).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(DAY)]
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bookwatch.plans.basket import in_basket
+from bookwatch.plans.facts import lowest_prices
 from bookwatch.plans.staging import CUTOFF, priced_since
-from bookwatch.plans.tiers import CONFIRMING_RUN, confirm_tiers, lowest_prices, pair_ids, pair_sides
+from bookwatch.plans.tiers import CONFIRMING_RUN, confirm_tiers, pair_ids, pair_sides
 from bookwatch.registry import query
 from bookwatch.sources.inputs import BOOK, Inputs
 from bookwatch.sources.scratch import checkpoint

@@ -12,10 +12,6 @@ from pyspark.sql import DataFrame
 from bookwatch.registry import plain_sql
 from bookwatch.sources.inputs import SCHEMAS
 
-# These rest on values rounded to four places, where an exact half may go either way.
-ROUNDED_COLUMNS = {"price_stddev", "price_cv", "avg_cv", "median_cv", "max_cv"}
-ROUNDING_STEP = 1.0001e-4
-
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """The result of `statement` over the inputs in `folder`."""
@@ -37,18 +33,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
-    halves = 0
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        if got == wanted:
-            continue
         for column, a, b in zip(actual.column_names, got, wanted):
-            if not (isinstance(a, float) and isinstance(b, float)):
-                assert a == b, f"{column}: {got} != {wanted}"
-            elif not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
-                assert column in ROUNDED_COLUMNS, f"{column}: {got} != {wanted}"
-                assert abs(a - b) <= ROUNDING_STEP, f"{column}: {got} != {wanted}"
-                halves += 1
-    assert halves <= 2 + actual.num_rows // 1000
+            assert a == b or _is_close(a, b), f"{column}: {got} != {wanted}"
+
+
+def _is_close(a: object, b: object) -> bool:
+    are_floats = isinstance(a, float) and isinstance(b, float)
+    return are_floats and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:

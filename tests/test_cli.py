@@ -64,6 +64,9 @@ def test_a_refreshed_warehouse_serves_sql_reports_and_the_dashboard(
     run("sql", warehouse=adopted, statement="select * from item_snapshot_facts", output=facts)
     assert_matches_sql(spark.read.parquet(facts), "hourly_refresh", awkward)
 
+    run("register", warehouse=adopted)
+    assert_matches_sql(spark.newSession().table("item_snapshot_facts"), "hourly_refresh", awkward)
+
     run("query", name="staging_row_funnel", inputs=adopted, output=funnel)
     assert tuples(spark.read.parquet(funnel).groupBy().sum("raw_rows", "kept")) == [
         (warehouse["listing_history"].read().count(), spark.table("staged_listings").count())

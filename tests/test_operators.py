@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bookwatch.operators.checks import Constraints
 from bookwatch.operators.components import connected_components
 from bookwatch.operators.ordered import top_per_group, with_position, with_preceding
-from bookwatch.operators.percentiles import with_percentiles
+from bookwatch.operators.percentiles import summarise_large_groups, with_percentiles
 from bookwatch.operators.skew import is_small, lookup_join
 from bookwatch.operators.text_joins import containment_join, edit_distance_join
 from bookwatch.session import MAX_BROADCAST_BYTES, SMALL_INPUT_BYTES
@@ -86,6 +86,22 @@ def test_percentiles_agree_with_numpy(request, session):
         assert values == pytest.approx(np.percentile(group, list(percents.values())))
 
 
+def test_large_groups_are_narrowed_down_to_single_values(cramped):
+    random = Random(8)
+    groups = {
+        1: [10**14 + random.randrange(10 ** random.randrange(1, 10)) for _ in range(502)],
+        2: [-(10**9) - random.randrange(10**5) for _ in range(503)],
+        3: [-(2**63), -1, 0, 0, 2, 2**63 - 1],
+    }
+    rows = [(key, value, 2) for key, values in groups.items() for value in values]
+    counts = frame(cramped, "key int, value bigint, copies int", rows)
+    found = summarise_large_groups(counts, ["key"], "value", {"q1": 25, "q3": 75}, "copies")
+    assert tuples(found) == [
+        (key, 2 * len(values), min(values), max(values), *np.percentile(values * 2, [25, 75]))
+        for key, values in groups.items()
+    ]
+
+
 @pytest.mark.parametrize("block", [None, "place div 7"])
 def test_running_sums_carry_across_blocks(cramped, block):
     rows = [(key, place, value) for place, (key, value) in enumerate(hot_rows())]
