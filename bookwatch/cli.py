@@ -39,7 +39,7 @@ def _hours(text: str) -> timedelta:
 
 
 # The input that each location option stands for.
-_INPUTS = {
+INPUT_OPTIONS = {
     "pulls": "book_pulls",
     "basket": "basket",
     "lookup": "item_lookup",
@@ -50,13 +50,18 @@ _INPUTS = {
 }
 
 _OPTIONS = {
-    **{name: {"required": True, "help": f"location of {what}"} for name, what in _INPUTS.items()},
+    **{
+        option: {"required": True, "help": f"location of {name}"}
+        for option, name in INPUT_OPTIONS.items()
+    },
     "warehouse": {"required": True, "help": "folder of the stored tables"},
     "inputs": {"required": True, "help": "folder of inputs, which may also be a warehouse"},
     "name": {"required": True, "choices": list(all_queries()), "metavar": "QUERY"},
     "database": {"default": "default", "help": "existing database to hold the views"},
     "statement": {"required": True, "help": "Spark SQL over the warehouse's tables and views"},
     "output": {"help": "new .parquet, .csv or .json folder for the result; default: show its top"},
+    "again": {"action": "store_true", "help": "reread pulls that are done, for a wider basket"},
+    "rebuild": {"action": "store_true", "help": "redo all books, not only those that changed"},
     "cutoff": {"type": _instant, "default": CUTOFF, "help": "first snapshot time to use"},
     "reach": {"type": float, "default": FENCE.reach, "help": "fence width in quartile ranges"},
     "floor-percent": {"type": float, "default": FENCE.floor_percent, "help": "floor against Q1"},
@@ -94,11 +99,11 @@ class _Run(Namespace):
         return self.cutoff, Fence(self.reach, self.floor_percent)
 
     def read(self, option: str) -> DataFrame:
-        return read_input(self.spark, _INPUTS[option], getattr(self, option))
+        return read_input(self.spark, INPUT_OPTIONS[option], getattr(self, option))
 
     def stream(self, option: str) -> DataFrame:
         path = getattr(self, option)
-        return stream_input(self.spark, _INPUTS[option], path, self.files_per_batch)
+        return stream_input(self.spark, INPUT_OPTIONS[option], path, self.files_per_batch)
 
     def give(self, result: DataFrame) -> None:
         if self.output:
@@ -133,10 +138,10 @@ def _refresh(run: _Run) -> None:
     models.refresh_all(run.store, *inputs, *run.rules)
 
 
-@_command("ingest", "warehouse", "pulls", "basket")
+@_command("ingest", "warehouse", "pulls", "basket", "again")
 def _ingest(run: _Run) -> None:
     """Load the basket's listings from landed pulls into the history."""
-    ingest.ingest_pulls(run.store, run.read("pulls"), run.read("basket"))
+    ingest.ingest_pulls(run.store, run.read("pulls"), run.read("basket"), run.again)
 
 
 @_command("adopt", "warehouse", "listings")
@@ -175,11 +180,11 @@ def _stage(run: _Run) -> None:
     models.build_staging(run.store, *run.rules)
 
 
-@_command("build", "warehouse", "lookup", *_RULES)
+@_command("build", "warehouse", "lookup", "rebuild", *_RULES)
 def _build(run: _Run) -> None:
     """Update names, staging and facts, and test the facts. A repeated lookup id fails."""
-    models.build_models(run.store, run.read("lookup"), *run.rules)
-    models.require_sound_facts(run.store, models.publish_models(run.store))
+    models.build_models(run.store, run.read("lookup"), *run.rules, run.rebuild)
+    models.require_sound_facts(run.store, models.publish_models(run.store, mend_lookup=False))
 
 
 @_command("freshness", "warehouse", "as-of", "warn-hours", "error-hours")

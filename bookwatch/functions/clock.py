@@ -6,7 +6,8 @@ work from the epoch instead. An *hour number* counts whole UTC hours since 1970.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from bookwatch.functions.columns import as_column
 
 PACIFIC = "America/Los_Angeles"
 
+HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 MICROS_PER_SECOND = 1_000_000
@@ -40,6 +42,20 @@ def hour_start(number: Column | str) -> Column:
     return F.timestamp_seconds(as_column(number) * SECONDS_PER_HOUR)
 
 
+def date_of_hour(number: int) -> date:
+    """The UTC date of a numbered hour."""
+    return date(1970, 1, 1) + timedelta(days=number // HOURS_PER_DAY)
+
+
+def in_hours(column: str, numbers: Collection[int]) -> Column:
+    """Whether the named time is in one of these hours. A scan can skip data by their range."""
+    start, end = min(numbers) * SECONDS_PER_HOUR, (max(numbers) + 1) * SECONDS_PER_HOUR
+    return F.expr(
+        f"{column} >= timestamp_seconds({start}) and {column} < timestamp_seconds({end}) and"
+        f" floor(unix_seconds({column}) / {SECONDS_PER_HOUR}) in ({', '.join(map(str, numbers))})"
+    )
+
+
 def utc_hour(moment: Column | str) -> Column:
     """`moment` cut to the start of its UTC hour."""
     return hour_start(hour_number(moment))
@@ -57,7 +73,7 @@ def local_day(moment: Column | str, zone: str) -> Column:
 
 def local_hour(moment: Column | str, zone: str) -> Column:
     """The hour of day, 0 to 23, of `moment` in `zone`, with daylight saving."""
-    return F.pmod(hour_number(F.from_utc_timestamp(moment, zone)), F.lit(24)).cast("int")
+    return F.pmod(hour_number(F.from_utc_timestamp(moment, zone)), F.lit(HOURS_PER_DAY)).cast("int")
 
 
 def shifted(moment: Column | str, by: timedelta) -> Column:

@@ -29,6 +29,11 @@ def one_row_each(records: Iterable[Mapping[str, Column | str]]) -> Column:
     return F.inline(F.array(*map(record, records)))
 
 
+def before_filters(value: Column) -> Column:
+    """A costly `value` as a one-row generator, so that a filter on it doesn't compute it again."""
+    return F.explode(F.array(value))
+
+
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`. Inside array functions, Spark would otherwise compute `value` at every use."""
     return F.transform(F.array(value), use)[0]

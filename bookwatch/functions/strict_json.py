@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwatch.functions.columns import before_filters
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,8 +30,7 @@ def with_json_object(rows: DataFrame, text: Column, fields: str, name: str) -> D
         "if(_json.corrupt is null and _json.closed and size(_json.values) = 1,"
         " get(_json.values, 0), null)"
     )
-    # Filters are not pushed below a generator, so each text is parsed once however it is used.
-    parsed = rows.withColumn("_json", F.explode(F.array(envelope)))
+    parsed = rows.withColumn("_json", before_filters(envelope))
     return parsed.withColumn(name, value).drop("_json")
 
 

@@ -19,8 +19,9 @@ from bookwatch.sources.tables import Table
 class Refresh:
     """Brings tables up to the version that `listings` has now, under the given `settings`."""
 
-    def __init__(self, listings: Table, *settings: object):
+    def __init__(self, listings: Table, *settings: object, rebuild: bool = False):
         self._listings = listings
+        self._rebuild = rebuild
         self._basis = {"source": listings.name, "settings": [str(value) for value in settings]}
         self._version = listings.version().number
 
@@ -32,12 +33,12 @@ class Refresh:
     ) -> None:
         """Store `derive(books)` for the books that changed since `target` was last refreshed.
 
-        `books` is None, meaning all, if it never was or if the settings were different. `widen`
-        adds other books whose rows depend on the changed ones.
+        `books` is None, meaning all, for a `rebuild`, a new table or one built with other
+        settings. `widen` adds other books whose rows depend on the changed ones.
         """
         built = target.version().note
         note = {"basis": self._basis, "version": self._version}
-        if built.get("basis") != self._basis:
+        if self._rebuild or built.get("basis") != self._basis:
             target.replace(derive(None), note)
         elif built["version"] < self._version:
             added = self._listings.added_since(built["version"])

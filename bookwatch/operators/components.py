@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = merges.pop() if merges else links.selectExpr("node", "node as component")
     for merge in reversed(merges):
-        labels = scratch_table(_follow(merge, "component", labels))
-    return labels
+        labels = _follow(merge, "component", labels)
+    return scratch_table(labels)
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -39,7 +39,9 @@ def _simplified(links: DataFrame) -> DataFrame:
 def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
     choices = links.select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
     lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
-    return choices.groupBy("node").agg(lowest.alias("component"))
+    chosen = choices.groupBy("node").agg(lowest.alias("component"))
+    # Going on to the choice's own choice saves about a third of the steps.
+    return _follow(chosen, "component", chosen)
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -25,8 +25,10 @@ def with_preceding(
 
     Sequences that may be `oversized` are cut into blocks that are handled side by side. Each
     block is summed up in one row, those few rows are accumulated per key, and every block starts
-    from what came before it. `block` must not decrease along `order`; without it, evenly filled
-    blocks are found by range partitioning. `order` must have no ties within a key.
+    from what came before it. `order` must have no ties within a key.
+
+    A given `block` must not decrease along `order`, and `rows` are then read twice. Without one,
+    evenly filled blocks are found by range partitioning.
     """
 
     def accumulate(frame: DataFrame, partition: Sequence, by: Sequence) -> DataFrame:
@@ -40,9 +42,11 @@ def with_preceding(
     if not oversized:
         return accumulate(rows, key, order)
     if block is None:
-        rows, block = checkpoint(rows).repartitionByRange(*key, *order), F.spark_partition_id()
-    # The blocks are read twice, and range bounds would differ between two computations.
-    blocks = checkpoint(rows.withColumn("_block", block))
+        # Range bounds differ between computations, so the blocks are fixed before they are used.
+        ranged = checkpoint(rows).repartitionByRange(*key, *order)
+        blocks = checkpoint(ranged.withColumn("_block", F.spark_partition_id()))
+    else:
+        blocks = rows.withColumn("_block", block)
 
     summaries = blocks.groupBy(*key, "_block").agg(
         *[aggregate(name).alias(name) for name, (aggregate, _) in measures.items()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwatch.functions.columns import before_filters
 from bookwatch.operators.skew import lookup_join
 from bookwatch.sources.scratch import checkpoint
 
@@ -64,12 +65,13 @@ def _spread(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _grams(texts: DataFrame, width: Column, side: Column) -> DataFrame:
-    """The distinct grams of each text, hashed together with the `side` that they are found on."""
-    grams = """explode(array_distinct(transform(
-        sequence(1, length(bytes) - width + 1),
-        start -> xxhash64(side, substring(bytes, start, width))))) as gram"""
-    sized = texts.withColumn("width", width).withColumn("side", side)
-    return sized.selectExpr("is_left", "id", grams)
+    """The grams of each text, hashed together with the `side` that they are found on."""
+    return (
+        texts.withColumn("width", width)
+        .withColumn("start", F.expr("explode(sequence(1, length(bytes) - width + 1))"))
+        .withColumn("gram", F.xxhash64(side, F.substr("bytes", "start", "width")))
+        .select("is_left", "id", "gram")
+    )
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
@@ -109,7 +111,7 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
         .distinct()
         .join(left_texts, "id")
         .join(right_texts, "right_id")
-        .withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
+        .withColumn("distance", before_filters(F.levenshtein("left_text", "right_text", max_edits)))
         .where("distance >= 0")
         .select("left_text", "right_text", "distance")
     )

@@ -13,7 +13,7 @@ from bookwatch.functions.clock import PACIFIC, hour_number, hour_start, local_da
 from bookwatch.functions.columns import one_row_each
 from bookwatch.functions.money import to_gold, to_gold_double
 from bookwatch.functions.stats import correlation, total
-from bookwatch.operators.skew import lookup_join
+from bookwatch.operators.skew import is_small, lookup_join
 from bookwatch.plans.facts import (
     hourly,
     item_books,
@@ -106,6 +106,8 @@ def recent_enough(priced: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFr
     The usual fence keeps something of any book without negative prices. Once such a book lies
     `look_back` before the item's newest such book, nothing earlier can be asked for.
     """
+    if is_small(priced):
+        return priced
     snapshot = F.col("snapshot_timestamp")
     horizons = (
         lowest_prices(priced)

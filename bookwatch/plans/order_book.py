@@ -76,7 +76,7 @@ def find_undercuts(listings: DataFrame, fence: Fence = FENCE) -> DataFrame:
     )
     earlier = listings.selectExpr(*_LISTING, "snapshot_timestamp as previous_snapshot")
     events = (
-        cheaper.join(earlier, earlier.columns, "left_anti")
+        cheaper.join(earlier.hint("merge"), earlier.columns, "left_anti")
         .groupBy(*BOOK, "place", "previous_price")
         .agg(F.count("*").alias("undercut_count"), F.min("unit_price").alias("lowest"))
     )

@@ -7,6 +7,8 @@ line numbers, so that one collector's log, however long, is never sorted in one
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,49 +16,54 @@ from pyspark.sql import functions as F
 from bookwatch.functions.clock import hour_number, parse_iso_text
 from bookwatch.functions.columns import one_row_each
 from bookwatch.operators.ordered import Measure, with_preceding
-from bookwatch.operators.skew import is_small
 from bookwatch.plans.coverage import with_gap_after, with_hour
 from bookwatch.registry import query
 from bookwatch.session import max_group_rows
 from bookwatch.sources.inputs import Inputs
 from bookwatch.sources.scratch import checkpoint
 
-# The lines that a collector prints, and the two with which Python links chained tracebacks.
-SNAPSHOT_LINE = r"\ASnapshot time: (\S+)\z"
-MATCHED_LINE = r"\AMatched (\d+) listings across (\d+) / (\d+) items\.\z"
-INSERTED_LINE = r"\AInserted up to (\d+) rows\.\z"
+# The lines that a collector prints, and the ends of those with which Python chains tracebacks.
+SNAPSHOT_START = "Snapshot time: "
+MATCHED_LINE = r"\AMatched \d+ listings across \d+ / \d+ items\.\z"
+INSERTED_LINE = r"\AInserted up to \d+ rows\.\z"
 EMPTY_LINE = "Nothing to insert."
 WARNING_START = "WARNING"
 TRACEBACK_START = "Traceback"
-CHAINING_LINE = r"exception( occurred)?:\z"
+CHAINING_ENDS = ("exception:", "exception occurred:")
+
+LINES_PER_BLOCK = 50_000
 
 
 def _lines(run_log: DataFrame) -> DataFrame:
     """The lines without a trailing carriage return, with the `logged_time` that some give."""
-    lines = run_log.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    return lines.withColumn(
-        "logged_time", parse_iso_text(F.regexp_extract("line", SNAPSHOT_LINE, 1))
-    )
+    line = F.col("line")
+    bare = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    time = parse_iso_text(F.substr(line, F.lit(len(SNAPSHOT_START) + 1)))
+    lines = run_log.withColumn("line", bare)
+    return lines.withColumn("logged_time", F.when(line.startswith(SNAPSHOT_START), time))
 
 
 def _with_earlier(lines: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    block = F.expr(f"line_no div {max_group_rows(lines.sparkSession)}")
-    oversized = not is_small(lines)
-    return with_preceding(lines, ["collector_id"], ["line_no"], measures, oversized, block)
+    block = F.expr(f"line_no div {min(LINES_PER_BLOCK, max_group_rows(lines.sparkSession))}")
+    return with_preceding(lines, ["collector_id"], ["line_no"], measures, block=block)
+
+
+def _line_no_if(condition: Column) -> Column:
+    return F.when(condition, F.col("line_no"))
 
 
 def _last_line(condition: Column) -> Measure:
-    return F.max, F.when(condition, F.col("line_no"))
+    return F.max, _line_no_if(condition)
 
 
 def _last_snapshot() -> Measure:
     return F.max, F.when(F.isnotnull("logged_time"), F.struct("line_no", "logged_time"))
 
 
-def _first_number(pattern: str, group: int) -> Column:
-    number = F.regexp_extract("line", pattern, group).try_cast("bigint")
-    matches = F.col("line").rlike(pattern)
-    return F.min_by(F.when(matches, number), F.when(matches, F.col("line_no")))
+def _number(word: int) -> Column:
+    """The given word of the line, counted from 1, as a number."""
+    text = F.substring_index(F.substring_index("line", " ", word), " ", -1)
+    return text.try_cast("bigint")
 
 
 def parse_runs(run_log: DataFrame) -> DataFrame:
@@ -67,24 +74,32 @@ def parse_runs(run_log: DataFrame) -> DataFrame:
         "line_before": _last_line(F.lit(True)),
         "warning_line": _last_line(line.startswith(WARNING_START)),
     }
-    run_line = F.when(starts_run, F.col("line_no")).otherwise(F.col("run_line"))
+    places = {
+        "run_line": F.coalesce(_line_no_if(starts_run), "run_line"),
+        "matched_line": _line_no_if(line.rlike(MATCHED_LINE)),
+        "inserted_line": _line_no_if(line.rlike(INSERTED_LINE)),
+    }
+
+    def from_first(kind: str, word: int) -> Column:
+        return F.min_by(F.when(F.isnotnull(kind), _number(word)), kind)
+
     outcome = (
-        F.when(F.bool_or(line.rlike(INSERTED_LINE)), "loaded")
+        F.when(F.count("inserted_line") > 0, "loaded")
         .when(F.bool_or(line == EMPTY_LINE), "empty")
         .otherwise("unfinished")
     )
     warned = F.count_if(starts_run & F.expr("warning_line = line_before")) > 0
     return (
         _with_earlier(_lines(run_log), context)
-        .withColumn("run_line", run_line)
+        .withColumns(places)
         .where("run_line is not null")
         .groupBy("collector_id", "run_line")
         .agg(
             F.max("logged_time").alias("snapshot_timestamp"),
-            _first_number(MATCHED_LINE, 1).alias("matched"),
-            _first_number(MATCHED_LINE, 2).alias("items_matched"),
-            _first_number(MATCHED_LINE, 3).alias("basket_size"),
-            _first_number(INSERTED_LINE, 1).alias("inserted_up_to"),
+            from_first("matched_line", word=2).alias("matched"),
+            from_first("matched_line", word=5).alias("items_matched"),
+            from_first("matched_line", word=7).alias("basket_size"),
+            from_first("inserted_line", word=4).alias("inserted_up_to"),
             outcome.alias("outcome"),
             warned.alias("used_request_time"),
         )
@@ -101,7 +116,7 @@ def _traceback_edges(run_log: DataFrame) -> DataFrame:
     opens, is_flush = line.startswith(TRACEBACK_START), ~line.startswith(" ")
     context = {
         "line_before": _last_line(F.lit(True)),
-        "chaining_line": _last_line(line.rlike(CHAINING_LINE)),
+        "chaining_line": _last_line(reduce(or_, map(line.endswith, CHAINING_ENDS))),
         "flush_line": _last_line(is_flush),
         "traceback_line": _last_line(opens),
         "snapshot": _last_snapshot(),
@@ -122,7 +137,7 @@ def _traceback_edges(run_log: DataFrame) -> DataFrame:
 def parse_failures(run_log: DataFrame) -> DataFrame:
     """One row per crash: a traceback together with those chained to it."""
     context = {"ongoing": _last_line(F.col("opens_failure"))}
-    edges = _with_earlier(_traceback_edges(run_log), context)
+    edges = _with_earlier(checkpoint(_traceback_edges(run_log)), context)
     own_failure = F.expr("if(opens, if(opens_failure, line_no, ongoing), null)")
     roles = one_row_each(
         [
@@ -186,12 +201,11 @@ def explain_gaps(run_log: DataFrame, listings: DataFrame) -> DataFrame:
 def reconcile_loads(run_log: DataFrame, listings: DataFrame) -> DataFrame:
     """Per snapshot, the listings that the collectors say they matched against those stored."""
     lines = _lines(run_log).where(F.col("line").rlike(MATCHED_LINE) | F.isnotnull("logged_time"))
-    matched = F.regexp_extract("line", MATCHED_LINE, 1).try_cast("bigint")
     logged = (
         _with_earlier(lines, {"snapshot": _last_snapshot()})
         .where("logged_time is null and snapshot is not null")
         .groupBy("collector_id", F.col("snapshot.logged_time").alias("snapshot_timestamp"))
-        .agg(F.max(matched).alias("claim"))
+        .agg(F.max(_number(word=2)).alias("claim"))
         .groupBy("snapshot_timestamp")
         .agg(F.sum("claim").alias("logged_listings"))
     )

@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bookwatch.functions.clock import utc_day
+from bookwatch.functions.clock import date_of_hour, hour_number, in_hours, utc_day
 from bookwatch.operators.skew import is_small, lookup_join
 from bookwatch.sources.files import Files
 
 DAY = "utc_day"
+
 LANES_PER_DAY = 8
+"""A large write deals each day's rows into lanes, so that a busy day is never left to one task."""
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,9 @@ class Table:
         return lookup_join(self.read_around(matching), matching, matching.columns, "left_semi")
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows on the days of `rows`, from their first moment to their last."""
-        part, in_span = self._around(self.version(), rows)
-        return self._rows(part).where(in_span)
+        """The current rows of the UTC hours that `rows` fall in."""
+        part, at_those_times = self._around(self.version(), rows)
+        return self._rows(part).where(at_those_times)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
@@ -96,8 +98,11 @@ class Table:
 
         They are read where they lie and never changed. New rows go to the table's own folder.
         """
-        if self.version().adopted != path:
+        current = self.version()
+        if current.number == 0:
             self._commit(Version(adopted=path), [])
+        elif current.adopted != path:
+            raise FileExistsError(f"Table {self.name} exists already, so it can't adopt {path}.")
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make `rows` the whole table."""
@@ -117,9 +122,11 @@ class Table:
         twice. If no row is new, the table stays at its version.
         """
         base = self.version()
-        part, in_span = self._around(base, rows if times is None else times)
+        part, at_those_times = self._around(base, rows if times is None else times)
         if part.folders or part.adopted:
-            rows = rows.join(self._rows(part).where(in_span), list(key), "left_anti")
+            # Keys compress so well that Spark would otherwise broadcast millions of them.
+            stored = self._rows(part).where(at_those_times).hint("merge")
+            rows = rows.join(stored, list(key), "left_anti")
         written = self._write(rows)
         if written:
             self._commit(base, base.folders + written)
@@ -160,20 +167,17 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
     def _around(self, version: Version, rows: DataFrame) -> tuple[Version, Column]:
-        """The part of `version` on the days of `rows`, and a filter for their span of time."""
+        """The part of `version` on the days of `rows`, and a filter for their hours."""
         if version.number == 0 or self.time_column not in rows.columns:
             return version, F.lit(True)
-        micros = F.unix_micros(self.time_column)
-        # One row comes back for each day of the calendar.
-        spans = rows.groupBy(utc_day(self.time_column)).agg(F.min(micros), F.max(micros)).collect()
-        if not spans:
+        # The calendar bounds how many of these there are.
+        found = rows.select(hour_number(self.time_column)).distinct().dropna().collect()
+        hours = [number for (number,) in found]
+        if not hours:
             return Version(), F.lit(False)
-        days, firsts, lasts = zip(*spans)
-        wanted = {f"{DAY}={day}" for day in days}
-        folders = [folder for folder in version.folders if folder.partition("/")[2] in wanted]
-        span = [F.timestamp_micros(F.lit(moment)) for moment in (min(firsts), max(lasts))]
-        part = Version(folders=folders, adopted=version.adopted)
-        return part, F.col(self.time_column).between(*span)
+        days = {f"{DAY}={date_of_hour(number)}" for number in hours}
+        folders = [folder for folder in version.folders if folder.partition("/")[2] in days]
+        return Version(folders=folders, adopted=version.adopted), in_hours(self.time_column, hours)
 
     def _folders_holding(self, folders: list[str], scope: DataFrame) -> list[str]:
         if not folders:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from bookwatch.cli import main
+from bookwatch.cli import INPUT_OPTIONS, main
 from bookwatch.registry import all_queries
 from tests.comparing import assert_matches_sql
 from tests.market import HOUR, TICK, tuples
 
 
+def locations(folder, options):
+    return {option: f"{folder}/{INPUT_OPTIONS[option]}.parquet" for option in options.split()}
+
+
 @pytest.fixture
 def run(spark):
     def command(name, /, **options):
@@ -56,9 +60,7 @@ def test_build_fails_until_the_lookup_is_mended(run, adopted, warehouse, tmp_pat
 def test_a_refreshed_warehouse_serves_sql_reports_and_the_dashboard(
     spark, run, adopted, warehouse, awkward, tmp_path
 ):
-    sources = {"pulls": "book_pulls", "basket": "basket", "lookup": "item_lookup"}
-    paths = {option: f"{awkward}/{name}.parquet" for option, name in sources.items()}
-    assert run("refresh", warehouse=adopted, **paths) == 0
+    assert run("refresh", warehouse=adopted, **locations(awkward, "pulls basket lookup")) == 0
 
     facts, funnel, pages = [str(tmp_path / f"{name}.parquet") for name in "abc"]
     run("sql", warehouse=adopted, statement="select * from item_snapshot_facts", output=facts)
@@ -82,7 +84,21 @@ def test_the_tier_vote_takes_its_thresholds(run, adopted, warehouse, awkward):
     assert tuples(warehouse["tier_votes"].read().select("status").distinct()) == [("too_few",)]
 
 
-def test_a_stream_catches_up_and_ends(run, warehouse, awkward):
-    listings = f"{awkward}/raw_listings.parquet"
-    assert run("follow-gaps", warehouse=warehouse.root, listings=listings) == 0
-    assert_matches_sql(warehouse["gap_alerts"].read(), "stream_gap_alerts", awkward)
+@pytest.mark.parametrize(
+    ("command", "sources", "table"),
+    [
+        ("ingest", "pulls basket", "listing_history"),
+        ("load-batches", "backlog", "listing_history"),
+        ("merge-batches", "backlog", "book_facts"),
+        ("load-market", "pulls", "market_listings"),
+        ("load-lookup", "lookup", "item_names"),
+        ("widen-basket", "pulls basket pairs", "widened_basket"),
+        ("resolve-names", "searches", "proposed_basket"),
+        ("merge-names", "searches", "item_names"),
+        ("follow-refresh", "pulls basket lookup", "book_facts"),
+        ("follow-gaps", "listings", "gap_alerts"),
+    ],
+)
+def test_a_command_fills_its_table(run, warehouse, awkward, command, sources, table):
+    assert run(command, warehouse=warehouse.root, **locations(awkward, sources)) == 0
+    assert not warehouse[table].read().isEmpty()

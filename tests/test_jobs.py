@@ -44,11 +44,14 @@ def test_a_stopped_ingest_is_finished_by_the_next(warehouse, inputs, awkward, ca
     assert tuples(quarantined) == tuples(pulls.join(quarantined, "pull_id", "left_semi"))
 
 
-def test_nothing_is_written_when_no_listing_matches(spark, warehouse, inputs, tmp_path):
+def test_nothing_is_written_until_the_basket_matches(spark, warehouse, inputs, awkward, tmp_path):
     basket = frame(spark, "basket", [(12345,)])
     assert ingest.ingest_pulls(warehouse, inputs["book_pulls"], basket).isEmpty()
     assert not (tmp_path / "warehouse" / "listing_history").exists()
 
+    added = ingest.ingest_pulls(warehouse, inputs["book_pulls"], inputs["basket"], again=True)
+    assert_matches_sql(added.drop("loaded_at"), "basket_sightings", awkward)
+
 
 def test_refreshes_in_steps_and_with_a_stop_equal_one_refresh(spark, inputs, awkward):
     warehouse, pulls = scratch_copy(inputs), inputs["book_pulls"]
@@ -78,6 +81,16 @@ def test_other_settings_rebuild_the_facts(inputs):
     assert_same_table(facts.read().toArrow(), rebuilt.toArrow())
 
 
+def test_a_rebuild_replaces_every_file(inputs):
+    warehouse = scratch_copy(inputs)
+    facts = warehouse["book_facts"]
+    models.refresh_facts(facts, warehouse["listing_history"])
+    rows, folders = tuples(facts.read()), facts.version().folders
+    models.build_models(warehouse, inputs["item_lookup"], rebuild=True)
+    assert tuples(facts.read()) == rows
+    assert set(facts.version().folders).isdisjoint(folders)
+
+
 def test_merged_facts_equal_a_rebuild_and_a_second_merge_changes_nothing(inputs):
     warehouse = scratch_copy(inputs)
     backlog.merge_batches(warehouse, inputs["listing_backlog"])
