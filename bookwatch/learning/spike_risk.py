@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ FEATURES = (
     "book_thinness",
 )
 
+TRAINING_STEPS = 15
 RISK_STEPS = 100_000
 
 log = logging.getLogger(__name__)
@@ -42,16 +44,12 @@ def estimate_spike_risk(
     training = training.select("features", spiked.cast("double").alias("label"))
     rate = training.agg(F.avg("label")).first()[0] or 0.0
     if 0 < rate < 1:
-        # Newton steps fit a logistic regression in far fewer passes than gradient steps would.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.01)
-        predicted = regression.fit(training).transform(held_out)
+        model = LogisticRegression(regParam=0.001, maxIter=TRAINING_STEPS).fit(training)
+        predicted = model.transform(held_out).withColumn("risk", vector_to_array("probability")[1])
     else:
-        predicted = held_out.withColumn("prediction", F.lit(rate))
+        predicted = held_out.withColumn("risk", F.lit(rate))
     return predicted.select(
-        "item_id",
-        hour_start("hour").alias("snapshot_hour"),
-        F.col("prediction").alias("risk"),
-        spiked.alias("spiked"),
+        "item_id", hour_start("hour").alias("snapshot_hour"), "risk", spiked.alias("spiked")
     )
 
 

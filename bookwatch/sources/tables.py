@@ -209,8 +209,7 @@ class Table:
         # Rebalancing merges small days into one task and splits large ones over many.
         lane = F.pmod(F.hash(*rows.columns), F.lit(1 if is_small(rows) else LANES_PER_DAY))
         placed = rows.withColumns({DAY: utc_day(self.time_column), "_lane": lane})
-        by_day = placed.hint("rebalance", DAY, "_lane").drop("_lane")
-        by_day.sortWithinPartitions(DAY, self.time_column).write.partitionBy(DAY).parquet(path)
+        placed.hint("rebalance", DAY, "_lane").drop("_lane").write.partitionBy(DAY).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(DAY)]
 
     def _commit(self, base: Version, folders: Iterable[str], note: dict | None = None) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
@@ -11,6 +12,7 @@ import pytest
 
 from bookwatch.plans.facts import books_from_facts, fact_columns, item_books
 from bookwatch.plans.fences import kept_by_variant
+from bookwatch.plans.repeated_fence import fence_until_stable
 from bookwatch.plans.staging import CUTOFF, Fence, kept_listings
 from bookwatch.sources.inputs import Inputs
 from tests.market import TICK, awkward_market, frame, tuples, write_inputs
@@ -35,7 +37,8 @@ def exact_quartile(prices, quarter):
 def exactly_kept(prices):
     q1, q3 = exact_quartile(prices, 1), exact_quartile(prices, 3)
     margin = (q3 - q1) * 3 / 2
-    return [price for price in prices if max(q1 - margin, q1 / 10) <= price <= q3 + margin]
+    lowest, highest = max(q1 - margin, q1 / 10), q3 + margin
+    return prices[bisect_left(prices, lowest) : bisect_right(prices, highest)]
 
 
 def is_rounded_root(rounded, square):
@@ -92,6 +95,21 @@ def test_facts_agree_with_exact_fractions(request, session, tmp_path):
         assert cv is None or is_rounded_root(abs(cv), variance(prices) / prices[0] ** 2)
 
 
+def test_repeating_the_fence_peels_a_deep_book(spark):
+    listings = spark.range(1, 200_001).selectExpr(
+        "1L as item_id",
+        "timestamp_seconds(0) as snapshot_timestamp",
+        "id * id * id div 1000000 as unit_price",
+    )
+    prices, passes = [number**3 // 10**6 for number in range(1, 200_001)], 0
+    while (kept := exactly_kept(prices)) != prices:
+        prices, passes = kept, passes + 1
+
+    (book,) = tuples(fence_until_stable(listings))
+    assert passes > 2
+    assert book[2:6] == (passes, 200_000, len(prices), Decimal(prices[0]) / 10_000)
+
+
 def test_facts_take_one_scan_and_one_shuffle(spark, awkward, capsys):
     fact_columns(item_books(Inputs(spark, awkward)["raw_listings"])).explain("formatted")
     plan = capsys.readouterr().out
