@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwatch.functions.columns import before_filters
-from bookwatch.operators.skew import lookup_join
+from bookwatch.operators.skew import is_small, lookup_join, over_all_cores
 from bookwatch.sources.scratch import checkpoint
 
 GRAM_WIDTHS = (1, 2, 4, 8, 16, 32)
@@ -61,6 +61,8 @@ def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _spread(rows: DataFrame, column: str) -> DataFrame:
     """A few texts make many signatures, so they must not be coalesced for being small."""
+    if is_small(rows):
+        return over_all_cores(rows, column)
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
 
 
