@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwatch.operators.skew import lookup_join
+from bookwatch.operators.skew import Lookup, lookup_join
 from bookwatch.sources.scratch import scratch_table
 
 
@@ -22,14 +22,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _simplified(links.unionByName(swapped))
     merges = []
     while not links.isEmpty():
-        merge = scratch_table(_choose_merges(links, seed=len(merges)))
+        merge = Lookup.of(_choose_merges(links, seed=len(merges)))
         merges.append(merge)
         links = _simplified(_follow(_follow(links, "node", merge), "neighbour", merge))
+    if not merges:
+        return links.selectExpr("node", "node as component")
 
-    labels = merges.pop() if merges else links.selectExpr("node", "node as component")
+    labels = merges.pop()
     for merge in reversed(merges):
-        labels = _follow(merge, "component", labels)
-    return scratch_table(labels)
+        labels = Lookup.of_stored(scratch_table(_follow(merge.rows, "component", labels)))
+    return labels.rows
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -39,13 +41,12 @@ def _simplified(links: DataFrame) -> DataFrame:
 def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
     choices = links.select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
     lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
-    chosen = choices.groupBy("node").agg(lowest.alias("component"))
+    chosen = Lookup.of(choices.groupBy("node").agg(lowest.alias("component")))
     # Going on to the choice's own choice saves about a third of the steps.
-    return _follow(chosen, "component", chosen)
+    return _follow(chosen.rows, "component", chosen)
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
     """Replace the nodes in `column` by what they merged into, if anything."""
-    targets = merges.selectExpr(f"node as {column}", "component as _target")
-    joined = lookup_join(rows, targets, [column], "left")
+    joined = lookup_join(rows, merges.renamed(column, "_target"), [column], "left")
     return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwatch.operators.skew import by_group_size, is_small, lookup_join
+from bookwatch.operators.skew import by_group_size, lookup_join
 from bookwatch.sources.scratch import scratch_table
 
 CELLS = 8192
@@ -65,8 +65,7 @@ def summarise_large_groups(
 
     whole = Window.partitionBy(*key)
     logarithmic = f"floor(signum(_value) * log1p(abs(double(_value))) * {CELLS})"
-    first_cell = "_value" if is_small(rows) else logarithmic
-    cells = _count_in_cells(rows.withColumn("_below", F.lit(0)), key, first_cell).withColumns(
+    cells = _count_in_cells(rows.withColumn("_below", F.lit(0)), key, logarithmic).withColumns(
         {
             "size": F.sum("_copies").over(whole),
             "lowest": F.min("_low").over(whole),

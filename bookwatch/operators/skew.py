@@ -1,13 +1,17 @@
-"""Joining and routing rows when one key may hold a large share of them."""
+"""Joining and routing rows when one key may hold a large share of them.
+
+Every choice here rests on counted rows and measured bytes, never on the size of a file.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwatch.session import max_broadcast_bytes, max_group_rows, small_input_bytes
+from bookwatch.session import max_broadcast_bytes, max_group_rows
 from bookwatch.sources.scratch import checkpoint
 
 SALTED_KEYS = 100_000
@@ -18,36 +22,40 @@ MAX_SALTS = 10_000
 _BYTES_PER_FIELD = 16
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` are read from suits one task. This runs no job.
-
-    No key of such an input can overload a task, so counting its keys would only cost time.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
-    return size < small_input_bytes(rows.sparkSession)
+@dataclass(frozen=True)
+class Lookup:
+    """Rows that were computed once and measured, for any number of joins."""
 
+    rows: DataFrame
+    count: int
+    size_in_memory: int
 
-def over_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Spread a small input before costly work per row; a large one has enough splits already."""
-    if not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_column)
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute `rows` now and measure them."""
+        return cls.of_stored(checkpoint(rows))
 
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> Lookup:
+        """Measure `rows` that are cheap to read again."""
+        sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L"]
+        for name, kind in rows.dtypes:
+            if kind in ("string", "binary"):
+                sizes.append(f"coalesce(octet_length({name}), 0)")
+            elif kind.startswith(("array", "map", "struct")):
+                # Every nested field takes at least two characters of JSON.
+                sizes.append(f"coalesce(length(to_json({name})), 0L) * {_BYTES_PER_FIELD // 2}")
+        ((count, size),) = rows.selectExpr("count(*)", f"sum({' + '.join(sizes)})").collect()
+        return cls(rows, count, size or 0)
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of `rows`, from a pass over them."""
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-        elif kind.startswith(("array", "map", "struct")):
-            # Every nested field takes at least two characters of JSON.
-            size += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0)) * (_BYTES_PER_FIELD // 2)
-    return rows.agg(F.sum(size)).first()[0] or 0
+    def renamed(self, *names: str) -> Lookup:
+        """The same rows under other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame | Lookup, key: Sequence[str], how: str
+) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `lookup` that has few rows per key.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The lookup is computed once and
@@ -55,15 +63,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     isn't enough here: it doesn't apply when the lookup comes straight out of an aggregate on
     the join key, as most do.
     """
-    if is_small(rows):
-        return rows.join(lookup, list(key), how)
-    return _measured_join(rows, checkpoint(lookup), key, how)
-
-
-def _measured_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    if measured_bytes(lookup) <= max_broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how)
+    if not isinstance(lookup, Lookup):
+        lookup = Lookup.of(lookup)
+    if lookup.size_in_memory <= max_broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(lookup.rows), list(key), how)
+    return salted_join(rows, lookup.rows, key, how)
 
 
 def salted_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -73,15 +77,14 @@ def salted_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
     rather than a random number, so a task that is run again sends it to the same place.
     """
     key = list(key)
-    if is_small(rows):
-        return rows.join(other, key, how)
     limit = max_group_rows(rows.sparkSession)
     salts_needed = F.least(F.ceil(F.col("_rows") / limit), F.lit(MAX_SALTS))
     heaviest = _groups_over(rows, key, limit).orderBy(F.desc("_rows")).limit(SALTED_KEYS)
     hot_keys = F.broadcast(checkpoint(heaviest.select(*key, salts_needed.alias("_salts"))))
 
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    own_salt = F.when(salts > 1, F.pmod(F.xxhash64(*hashable), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = rows.join(hot_keys, key, "left").withColumn("_salt", own_salt).drop("_salts")
     copied = other.join(hot_keys, key, "left").withColumn("_salt", every_salt).drop("_salts")
@@ -97,15 +100,18 @@ def by_group_size(
     reduced before its shuffle. It lets the usual groups take a cheap plan, one task per group,
     that would be unsafe without it.
     """
-    if is_small(rows):
-        return plan(rows, False)
     oversized = checkpoint(_groups_over(rows, key, max_group_rows(rows.sparkSession)))
     if oversized.isEmpty():
         return plan(rows, False)
-    sized = _measured_join(rows, oversized, key, "left")
+    sized = lookup_join(rows, Lookup.of_stored(oversized), key, "left")
     usual = plan(sized.where("_rows is null").drop("_rows"), False)
     return usual.unionByName(plan(sized.where("_rows is not null").drop("_rows"), True))
 
 
+def spread_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by `key` ahead of costly work per row, without merging partitions for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def _groups_over(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwatch.functions.columns import before_filters
-from bookwatch.operators.skew import is_small, lookup_join, over_all_cores
+from bookwatch.operators.skew import lookup_join, spread_out
 from bookwatch.sources.scratch import checkpoint
 
 GRAM_WIDTHS = (1, 2, 4, 8, 16, 32)
@@ -35,7 +35,7 @@ def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
         "bytes": F.col("text").cast("binary"),
         "own_width": F.expr(own_width),
     }
-    texts = checkpoint(_spread(texts.withColumns(described), "id"))
+    texts = checkpoint(spread_out(texts.withColumns(described), "id"))
     in_use = F.lit(texts.agg(F.collect_set("own_width")).first()[0]).cast("array<int>")
     fitting = F.filter(in_use, lambda width: width <= F.col("own_width"))
     held = _grams(texts, F.explode(fitting), F.col("is_left"))
@@ -59,13 +59,6 @@ def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, column: str) -> DataFrame:
-    """A few texts make many signatures, so they must not be coalesced for being small."""
-    if is_small(rows):
-        return over_all_cores(rows, column)
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
-
-
 def _grams(texts: DataFrame, width: Column, side: Column) -> DataFrame:
     """The grams of each text, hashed together with the `side` that they are found on."""
     return (
@@ -138,7 +131,7 @@ def _pieces(texts: DataFrame, slack: int) -> DataFrame:
 
 def _with_deletions(pieces: DataFrame, max_edits: int) -> DataFrame:
     """Turn each piece into a `signature` for every way to delete up to `max_edits` characters."""
-    shortened = _spread(pieces, "piece_id").withColumn("cut", F.lit(1))
+    shortened = spread_out(pieces, "piece_id").withColumn("cut", F.lit(1))
     for _ in range(max_edits):
         # Cutting just past the end deletes nothing.
         shortened = shortened.withColumn(

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.bookwatch.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.bookwatch.maxBroadcastBytes"
-SMALL_INPUT_BYTES = "spark.bookwatch.smallInputBytes"
 
 _MEGABYTE = 1024 * 1024
 
@@ -41,11 +40,3 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size of a lookup that is still broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * _MEGABYTE)))
-
-
-def small_input_bytes(spark: SparkSession) -> int:
-    """The stored size under which a whole input suits one task, so that no key can be too hot.
-
-    The default is the size that Spark itself would hand whole to every task in a broadcast.
-    """
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(10 * _MEGABYTE)))

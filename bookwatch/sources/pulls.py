@@ -9,7 +9,7 @@ from bookwatch.functions.clock import parse_http_date
 from bookwatch.functions.strict_json import with_json_object
 from bookwatch.operators.dedup import first_wins
 from bookwatch.operators.ordered import top_per_group
-from bookwatch.operators.skew import is_small, lookup_join, over_all_cores
+from bookwatch.operators.skew import lookup_join
 from bookwatch.sources.inputs import LISTING_COLUMNS, LISTING_KEY
 from bookwatch.sources.scratch import checkpoint
 
@@ -43,8 +43,7 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
     without an id or item) and `reason`: the first fault that bars loading, null if usable.
     """
     answered_body = F.expr("if(http_status = 200, body, null)")
-    timed = with_snapshot_time(over_all_cores(pulls, "pull_id"))
-    books = with_json_object(timed, answered_body, BODY_FIELDS, "book")
+    books = with_json_object(with_snapshot_time(pulls), answered_body, BODY_FIELDS, "book")
     reason = """
         case when http_status is null then 'no_response'
              when http_status != 200 then 'http_error'
@@ -68,8 +67,8 @@ def usable_pulls(parsed: DataFrame) -> DataFrame:
 def newest_usable_pulls(pulls: DataFrame) -> DataFrame:
     """Each collector's usable pull with the newest snapshot, and then the highest id, parsed.
 
-    Parsing is the costly part. Of a large input, only each collector's last few pulls are tried,
-    and its older ones only if none of those is usable.
+    Parsing is the costly part, so only each collector's last few pulls are tried, and its older
+    ones only if none of those is usable.
     """
     collector, newest_first = ["collector_id"], [F.desc("snapshot_timestamp"), F.desc("pull_id")]
 
@@ -77,8 +76,6 @@ def newest_usable_pulls(pulls: DataFrame) -> DataFrame:
         usable = usable_pulls(parse_pulls(candidates)).drop("body")
         return top_per_group(usable, collector, newest_first, 1)
 
-    if is_small(pulls):
-        return newest_of(pulls)
     headers = with_snapshot_time(pulls.where("http_status = 200").drop("body"))
     last_few = top_per_group(headers, collector, newest_first, PULLS_TRIED_FIRST).select("pull_id")
     found = checkpoint(newest_of(lookup_join(pulls, last_few, ["pull_id"], "left_semi")))

@@ -23,14 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookwatch.functions.clock import date_of_hour, hour_number, in_hours, utc_day
-from bookwatch.operators.skew import is_small, lookup_join
+from bookwatch.operators.skew import lookup_join
 from bookwatch.sources.files import Files
 
 DAY = "utc_day"
 
-LANES_PER_DAY = 8
-"""A large write deals each day's rows into lanes, so that a busy day is never left to one task."""
-
 
 @dataclass(frozen=True)
 class Version:
@@ -207,9 +204,8 @@ class Table:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing merges small days into one task and splits large ones over many.
-        lane = F.pmod(F.hash(*rows.columns), F.lit(1 if is_small(rows) else LANES_PER_DAY))
-        placed = rows.withColumns({DAY: utc_day(self.time_column), "_lane": lane})
-        placed.hint("rebalance", DAY, "_lane").drop("_lane").write.partitionBy(DAY).parquet(path)
+        placed = rows.withColumn(DAY, utc_day(self.time_column)).hint("rebalance", DAY)
+        placed.write.partitionBy(DAY).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(DAY)]
 
     def _commit(self, base: Version, folders: Iterable[str], note: dict | None = None) -> None:

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from bookwatch.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, SMALL_INPUT_BYTES, build_session
+from bookwatch.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
 from bookwatch.warehouse import Warehouse
 from tests.market import awkward_market, write_inputs
 
@@ -37,9 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def cramped(spark):
-    """A session on which no input is small, no lookup is broadcast and groups are soon split."""
+    """A session on which no lookup is broadcast and groups are soon split."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES, "0")
     session.conf.set(MAX_BROADCAST_BYTES, "0")
     session.conf.set(MAX_GROUP_ROWS, "12")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

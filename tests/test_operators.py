@@ -13,9 +13,9 @@ from bookwatch.operators.checks import Constraints
 from bookwatch.operators.components import connected_components
 from bookwatch.operators.ordered import top_per_group, with_position, with_preceding
 from bookwatch.operators.percentiles import summarise_large_groups, with_percentiles
-from bookwatch.operators.skew import is_small, lookup_join
+from bookwatch.operators.skew import by_group_size, lookup_join
 from bookwatch.operators.text_joins import containment_join, edit_distance_join
-from bookwatch.session import MAX_BROADCAST_BYTES, SMALL_INPUT_BYTES
+from bookwatch.session import MAX_BROADCAST_BYTES
 from tests.market import frame, tuples
 
 
@@ -62,7 +62,6 @@ def test_salting_spreads_a_hot_key_over_all_tasks(cramped):
 @pytest.mark.parametrize(("name", "is_broadcast"), [("short", True), ("long" * 100, False)])
 def test_a_lookup_is_broadcast_only_under_the_size_limit(spark, capsys, name, is_broadcast):
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES, "0")
     session.conf.set(MAX_BROADCAST_BYTES, "200")
     rows = frame(session, "key int, value int", hot_rows())
     lookup = frame(session, "key int, name string", [(0, name)])
@@ -70,9 +69,15 @@ def test_a_lookup_is_broadcast_only_under_the_size_limit(spark, capsys, name, is
     assert ("SortMergeJoin" not in capsys.readouterr().out) == is_broadcast
 
 
-def test_an_input_is_judged_by_its_sources_not_by_its_filters(spark):
-    assert is_small(spark.range(1000))
-    assert not is_small(spark.range(10**9).where("id = 1"))
+def test_a_large_group_is_split_however_well_it_compresses(spark, tmp_path):
+    spark.range(1_000_003).selectExpr("least(id, 2) as key").write.parquet(f"{tmp_path}/rows")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+
+    def routes(rows, oversized):
+        return rows.distinct().withColumn("oversized", F.lit(oversized))
+
+    found = by_group_size(spark.read.parquet(f"{tmp_path}/rows"), ["key"], routes)
+    assert tuples(found) == [(0, False), (1, False), (2, True)]
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
