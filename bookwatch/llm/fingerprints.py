@@ -49,7 +49,7 @@ class Winnowing:
         """
         words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(TOKEN), 0)
         hashes = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(MODULUS)))
-        grams = _sliding(hashes, self.gram, _roll_on)
+        grams = _sliding(computed_once(hashes, self._at_least_a_gram), self.gram, _roll_on)
         # Counting positions down in the low bits makes the rightmost of equal hashes the least.
         ranked = F.transform(
             grams, lambda gram, at: F.shiftleft(gram, _POSITION_BITS) + (_LAST_POSITION - at)
@@ -57,10 +57,15 @@ class Winnowing:
         least = _sliding(ranked, self.window, lambda left, right, _: F.least(left, right))
         return F.transform(_without_repeats(least), _hash_and_position)
 
+    def _at_least_a_gram(self, hashes: Column) -> Column:
+        """Leading zeros, which leave a Karp-Rabin hash as it is, fill up a short text."""
+        missing = F.when(F.size(hashes) > 0, self.gram - F.size(hashes)).otherwise(0)
+        return F.concat(F.array_repeat(F.lit(0).cast("bigint"), missing), hashes)
+
 
 def _roll_on(left: Column, right: Column, right_words: int) -> Column:
     """The Karp-Rabin hash of one run of words followed by another."""
-    return (left * pow(BASE, right_words, MODULUS) + F.coalesce(right, F.lit(0))) % MODULUS
+    return (left * pow(BASE, right_words, MODULUS) + right) % MODULUS
 
 
 def _sliding(values: Column, width: int, join: Callable[[Column, Column, int], Column]) -> Column:
@@ -110,7 +115,9 @@ def with_fingerprints(
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The Jaccard similarity of two fingerprints' hashes, from 0 to 1. Two empty ones have 1."""
     left, right = as_column(left)["hash"], as_column(right)["hash"]
-    shared = F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)))
+    shared = F.try_divide(
+        F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))
+    )
     return F.coalesce(shared, F.lit(1.0))
 
 

@@ -37,15 +37,16 @@ class Mix:
     sources: Lookup
     schedule: DataFrame
 
-    def documents(self) -> DataFrame:
-        """The input rows, once for each use, with their `position` in the mix from 0.
+    def documents(self, position: str | None = "position") -> DataFrame:
+        """The input rows, once for each use. Sort by `position` to train in the mixed order.
 
-        An input column of that name is replaced. Sort by it to train in the mixed order.
+        That column counts from 0 and replaces an input column of its name; None leaves it out.
         """
-        others = self.docs.drop("position")
-        rows = others.select(*_row_key(), F.struct("*").alias("row"))
+        rows = self.docs.select(*_row_key(), F.struct("*").alias("row"))
         used = top_per_group(rows, _ROW, _ROW, 1).join(self.schedule.hint("merge"), _ROW)
-        return used.select("row.*", "position")
+        if position:
+            used = used.withColumn("row", F.col("row").withField(position, F.col("position")))
+        return used.select("row.*")
 
     def usage(self) -> DataFrame:
         """Per document: its `size`, its source's size and `target`, and the words `taken` from it.
@@ -130,8 +131,8 @@ def _serve(sizes: DataFrame, sources: Lookup, max_repeats: int, seed: int) -> Da
     entries = (
         sizes.where("size > 0")
         .select(*_ROW, "queue", "size", F.expr(f"explode(sequence(1, {max_repeats})) as repeat"))
-        .withColumn("lot", F.xxhash64("row_hash", "repeat", F.lit(seed)))
-        .withColumn("block", F.col("repeat") * blocks + F.pmod("lot", F.lit(blocks)))
+        .withColumn("lot", F.shiftrightunsigned(F.xxhash64("row_hash", "repeat", F.lit(seed)), 2))
+        .withColumn("block", F.expr(f"repeat * {blocks}L + lot div {2**62 // blocks + 1}"))
     )
     queued = with_preceding(
         entries, ["queue"], ["lot", *_ROW], {"sent": (F.sum, F.col("size"))}, block=F.col("block")

@@ -26,7 +26,7 @@ from bookwatch.sources.scratch import scratch_table
 
 
 class Placement(NamedTuple):
-    """`count` pieces of one `length`: `per_sequence` from `offset` on, in sequences from `first`."""
+    """`count` pieces of a `length`: `per_sequence` from `offset` on, in sequences from `first`."""
 
     length: int
     count: int
@@ -134,7 +134,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.offset").alias("offsets"),
             F.col("pieces.doc_id").alias("doc_ids"),
         )

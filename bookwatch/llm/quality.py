@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from bookwatch.llm.batches import per_text, split_words
 from bookwatch.llm.boosting import Boosting, Forest, fit_forest
@@ -22,7 +22,9 @@ from bookwatch.llm.corpus import labelled_texts
 MAX_TRAINING_DOCS = 30_000
 """The default bound on the labelled documents whose statistics are gathered to fit the trees."""
 
-CHARACTER_KINDS = ("lower", "upper", "digit", "space", "stop", "comma", "exclaim", "symbol", "other")
+CHARACTER_KINDS = (
+    "lower", "upper", "digit", "space", "stop", "comma", "exclaim", "symbol", "other"
+)
 STATISTICS = (
     *(f"{kind}_share" for kind in CHARACTER_KINDS),
     "doubled_character_share",
@@ -94,7 +96,9 @@ def _word_statistics(texts: pa.Array) -> np.ndarray:
     lengths = pc.utf8_length(words.dictionary).to_numpy()[ids]
     is_plain = pc.utf8_is_alpha(words.dictionary).to_numpy(zero_copy_only=False)[ids]
     counts = np.bincount(owners, minlength=len(texts))
-    sums = [np.bincount(owners, x, len(texts)) for x in (lengths, lengths < 4, lengths > 19, is_plain)]
+    sums = [
+        np.bincount(owners, x, len(texts)) for x in (lengths, lengths < 4, lengths > 19, is_plain)
+    ]
 
     repetition = np.zeros((len(texts), 4))
     for row, own in zip(repetition, np.split(ids, np.cumsum(counts)[:-1])):
@@ -146,8 +150,16 @@ def score_quality(docs: DataFrame, model: Forest, name: str = "score") -> DataFr
 
     The score depends on the text alone, and a null text scores as an empty one.
     """
+    return docs.withColumn(name, _score(model))
+
+
+def keep_good(docs: DataFrame, model: Forest, threshold: float) -> DataFrame:
+    """The rows, unchanged, whose score is at least `threshold`."""
+    return docs.where(_score(model) >= threshold)
+
 
+def _score(model: Forest) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probability(text_statistics(texts)))
 
-    return docs.withColumn(name, per_text(score, "double", "text"))
+    return per_text(score, "double", "text")

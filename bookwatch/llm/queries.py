@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwatch.llm.boosting import Forest
 from bookwatch.llm.corpus import in_fold, read_table
+from bookwatch.llm.extraction import extract_main_text
+from bookwatch.llm.language import UNDETERMINED, identify_language, train_dictionaries
 from bookwatch.llm.mixing import Mix, mix_sources
+from bookwatch.llm.near_duplicates import near_duplicate_groups
+from bookwatch.llm.neighbours import build_index
 from bookwatch.llm.packing import pack_pieces
 from bookwatch.llm.quality import score_quality, train_quality_model
 from bookwatch.llm.secret_scan import PATTERNS, find_secrets, spans_as_text
 from bookwatch.llm.tokens import cut_into_pieces, tokenizer_file
+from bookwatch.llm.toxicity import score_toxicity, train_toxicity_model
 
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.7
@@ -24,6 +31,11 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_REPEATS = 2
 
+QUERY_EVERY = 20
+
+DUPLICATE_GROUPS_SQL = (Path(__file__).parent / "sql" / "duplicate_groups.sql").read_text("utf-8")
+"""DuckDB SQL that states the result of `duplicate_groups` by comparing all pairs."""
+
 
 def quality_model(spark: SparkSession, folder: str) -> Forest:
     """The quality model of a corpus, which never sees the labels of one fifth of it."""
@@ -44,7 +56,9 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +90,40 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return training_mix(read_table(spark, folder, "documents")).usage()
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never sees a third of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _verdicts(score_toxicity(docs, model), held_out, MIN_TOXICITY)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty rows with the largest inner product with every twentieth embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's closest language, and whether its margin is so narrow that it is rejected."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    return identify_language(docs, train_dictionaries(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("closest_language").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        "margin",
+        (F.col("language") == UNDETERMINED).alias("rejected"),
+    )
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
