@@ -18,18 +18,21 @@ def with_json_object(rows: DataFrame, text: Column, fields: str, name: str) -> D
     """Add column `name`: `text` parsed as one JSON object with `fields`, else null.
 
     `from_json` alone ignores whatever follows the first value and keeps the readable part of
-    a mistyped document. Parsing the text inside an envelope turns both into errors: the
-    envelope only closes if the text is exactly one value.
+    a mistyped document. Parsing the text inside an envelope turns both into errors: the text is
+    exactly one value if it lies alone between two seals. A seal holds the text's own hash, so the
+    text can't bring one along.
     """
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"seal":'), digest, F.lit("}"))
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<struct<{fields}>>, closed boolean, corrupt string",
+        F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),
+        f"values array<struct<{fields}, seal: string>>, corrupt string",
         _STANDARD_JSON,
     )
-    value = F.expr(
-        "if(_json.corrupt is null and _json.closed and size(_json.values) = 1,"
-        " get(_json.values, 0), null)"
-    )
+    before, content, after = (F.get("_json.values", place) for place in range(3))
+    is_whole = F.expr("_json.corrupt is null and size(_json.values) = 3")
+    is_sealed = (before["seal"] == digest) & (after["seal"] == digest)
+    value = F.when(is_whole & is_sealed, content.dropFields("seal"))
     parsed = rows.withColumn("_json", before_filters(envelope))
     return parsed.withColumn(name, value).drop("_json")
 

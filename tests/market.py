@@ -235,6 +235,8 @@ def _pulls(random: Random, history: list[tuple], times: list[datetime]) -> list[
     ]
     answers += [(200, good_header, body) for body in odd_bodies]
     random.shuffle(answers)
+    endings = ['],"x":[1', '],"closed":true} <html>', ',{"seal":0}]}', '],"values":[{}']
+    answers += [(200, good_header, good_book + ending) for ending in endings]
     return [
         (number, number % 4, times[8] + number * (HOUR / 2 + TICK), *answer)
         for number, answer in enumerate(answers, 1)
