@@ -76,11 +76,25 @@ def salted_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
     Only the rows of `other` that have a hot key are copied. A row's salt is a hash of its values
     rather than a random number, so a task that is run again sends it to the same place.
     """
-    key = list(key)
-    limit = max_group_rows(rows.sparkSession)
-    salts_needed = F.least(F.ceil(F.col("_rows") / limit), F.lit(MAX_SALTS))
-    heaviest = _groups_over(rows, key, limit).orderBy(F.desc("_rows")).limit(SALTED_KEYS)
-    hot_keys = F.broadcast(checkpoint(heaviest.select(*key, salts_needed.alias("_salts"))))
+    heavy = _groups_over(rows, key, max_group_rows(rows.sparkSession))
+    return _join_with_salts(rows, other, list(key), how, heavy)
+
+
+def pairing_join(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner `salted_join` for keys that are common on both sides, salted by their pairs."""
+    sides = [side.select(*key, F.lit(side is rows).alias("_own")) for side in (rows, other)]
+    pairs = F.expr("double(count_if(_own)) * count_if(not _own) as _rows")
+    sizes = sides[0].union(sides[1]).groupBy(*key).agg(pairs)
+    heavy = sizes.where(F.col("_rows") > max_group_rows(rows.sparkSession))
+    return _join_with_salts(rows, other, list(key), "inner", heavy)
+
+
+def _join_with_salts(
+    rows: DataFrame, other: DataFrame, key: list[str], how: str, heavy: DataFrame
+) -> DataFrame:
+    needed = F.least(F.ceil(F.col("_rows") / max_group_rows(rows.sparkSession)), F.lit(MAX_SALTS))
+    heaviest = heavy.orderBy(F.desc("_rows")).limit(SALTED_KEYS)
+    hot_keys = F.broadcast(checkpoint(heaviest.select(*key, needed.alias("_salts"))))
 
     salts = F.coalesce("_salts", F.lit(1))
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

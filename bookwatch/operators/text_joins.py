@@ -8,26 +8,34 @@ those joins are pinned to a shuffle rather than left to be broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwatch.functions.columns import before_filters
-from bookwatch.operators.skew import lookup_join, spread_out
-from bookwatch.sources.scratch import checkpoint
+from bookwatch.operators.ordered import with_preceding
+from bookwatch.operators.skew import Lookup, lookup_join, pairing_join, spread_out
+from bookwatch.sources.scratch import checkpoint, scratch_table
 
 GRAM_WIDTHS = (1, 2, 4, 8, 16, 32)
 PIECE_WIDTH = 32
+WAVE_GROWTH = 4
 
 
-def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
+def containment_join(left: DataFrame, right: DataFrame, enough: int | None = None) -> DataFrame:
     """All pairs `(left_text, right_text)` of which one contains the other.
 
     A text can only lie inside one that has all its byte grams, so it is looked up by the single
     gram that is rarest on the other side. Grams are as wide as the text allows, which keeps the
     rarest one selective however many texts share a word or a long stretch.
+
+    A short text may lie in nearly all others. If `enough` of them will do, give the right texts a
+    `priority`: a left text then tries them from the highest down, in growing waves, and stops
+    once it lies in so many. It still gets all right texts that lie in it.
     """
-    texts = left.withColumn("is_left", F.lit(True)).unionByName(
-        right.withColumn("is_left", F.lit(False))
+    texts = left.selectExpr("text", "true as is_left", "null as priority").union(
+        right.selectExpr("text", "false", "priority" if enough else "0")
     )
     own_width = f"array_max(filter(array{GRAM_WIDTHS}, width -> width <= octet_length(text)))"
     described = {
@@ -45,17 +53,46 @@ def containment_join(left: DataFrame, right: DataFrame) -> DataFrame:
     rarest = (
         lookup_join(wanted, checkpoint(holders), ["gram"], "left")
         .groupBy("is_left", "id")
-        .agg(F.min_by("gram", "holders").alias("gram"), F.every(F.isnotnull("holders")).alias("ok"))
+        .agg(
+            F.min_by("gram", "holders").alias("gram"),
+            F.min("holders").alias("holders"),
+            F.every(F.isnotnull("holders")).alias("ok"),
+        )
         .where("ok")
     )
-    needles = rarest.join(texts, ["is_left", "id"]).selectExpr(
-        "gram", "not is_left as is_left", "text as needle"
+    needles = Lookup.of(
+        rarest.join(texts, ["is_left", "id"]).selectExpr(
+            "gram", "not is_left as is_left", "text as needle", "holders"
+        )
     )
-    candidates = lookup_join(held, checkpoint(needles), ["gram", "is_left"], "inner")
+    if not enough:
+        return _contained(held, needles, texts).drop("is_left")
+
+    hosts = lookup_join(held, needles, ["gram", "is_left"], "left_semi").distinct()
+    places = {"place": (F.sum, F.lit(1))}
+    ranked = with_preceding(hosts, ["gram"], [F.desc("priority"), "id"], places)
+    ranked = scratch_table(ranked.withColumn("place", F.expr("if(is_left, 0, nvl(place, 0))")))
+    waves, start, stop = [], 0, enough * WAVE_GROWTH
+    while not waves or needles.count:
+        wave = ranked.where(f"place >= {start} and place < {stop}")
+        waves.append(scratch_table(_contained(wave, needles, texts)))
+        pairs = reduce(DataFrame.union, waves)
+        hits = pairs.where("not is_left").groupBy(F.col("left_text").alias("needle")).count()
+        waiting = needles.rows.where(f"not is_left and holders > {stop}")
+        needles = Lookup.of(waiting.join(hits.where(f"count >= {enough}"), "needle", "left_anti"))
+        start, stop = stop, stop * WAVE_GROWTH
+    return pairs.drop("is_left")
+
+
+def _contained(hosts: DataFrame, needles: Lookup, texts: DataFrame) -> DataFrame:
+    """The pairs in which a text that has a needle's gram has the whole needle."""
+    candidates = lookup_join(hosts, needles, ["gram", "is_left"], "inner")
     pairs = candidates.select("is_left", "id", "needle").distinct().join(texts, ["is_left", "id"])
     # Equal texts contain each other; they are reported from one side only.
     return pairs.where("contains(text, needle) and (is_left or text != needle)").selectExpr(
-        "if(is_left, text, needle) as left_text", "if(is_left, needle, text) as right_text"
+        "if(is_left, text, needle) as left_text",
+        "if(is_left, needle, text) as right_text",
+        "is_left",
     )
 
 
@@ -65,7 +102,7 @@ def _grams(texts: DataFrame, width: Column, side: Column) -> DataFrame:
         texts.withColumn("width", width)
         .withColumn("start", F.expr("explode(sequence(1, length(bytes) - width + 1))"))
         .withColumn("gram", F.xxhash64(side, F.substr("bytes", "start", "width")))
-        .select("is_left", "id", "gram")
+        .select("is_left", "id", "priority", "gram")
     )
 
 
@@ -84,7 +121,7 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
     crowds = right_pieces.groupBy("piece_id", "place", "piece").agg(F.count("*").alias("crowd"))
     offered = _with_deletions(crowds, max_edits).withColumnRenamed("piece_id", "near_id")
     near = checkpoint(
-        offered.join(asked.distinct().hint("shuffle_hash"), "signature")
+        pairing_join(offered, asked.distinct(), ["signature"])
         .select("piece_id", "near_id", "crowd")
         .distinct()
     )
@@ -96,9 +133,8 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
         .agg(F.min_by("piece_id", F.coalesce("crowd", F.lit(0))).alias("piece_id"))
     )
     owners = right_pieces.selectExpr("piece_id as near_id", "id as right_id")
-    candidates = best_pieces.join(near.hint("merge"), "piece_id").join(
-        owners.hint("merge"), "near_id"
-    )
+    reached = checkpoint(pairing_join(checkpoint(best_pieces), near, ["piece_id"]))
+    candidates = pairing_join(owners, reached, ["near_id"])
     left_texts = left.selectExpr("xxhash64(text) as id", "text as left_text")
     right_texts = right.selectExpr("xxhash64(text) as right_id", "text as right_text")
     return (

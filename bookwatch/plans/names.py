@@ -93,7 +93,8 @@ def search_catalog(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     # No page can show more than its size of the items that share one name.
     showable = top_per_group(items, ["text"], newest_first, PAGE_SIZE)
 
-    pairs = containment_join(_distinct_texts(wanted), _distinct_texts(items))
+    names = items.where("text != ''").groupBy("text").agg(F.max("item_id").alias("priority"))
+    pairs = containment_join(_distinct_texts(wanted), names, enough=PAGE_SIZE)
     hits = _with_items(pairs, showable)
     pages = (
         top_per_group(hits, ["left_text"], newest_first, PAGE_SIZE)

@@ -29,6 +29,15 @@ class Files:
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_sizes(self, folder: str) -> list[int]:
+        """The size in bytes of each Parquet file in `folder`."""
+        entries = self._system.listStatus(self._path(folder))
+        return [e.getLen() for e in entries if e.getPath().getName().endswith(".parquet")]
+
+    def make_folder(self, folder: str) -> None:
+        """Make `folder` unless it exists."""
+        self._system.mkdirs(self._path(folder))
+
     def last_in_series(self, path_of: Callable[[int], str]) -> int:
         """The highest number in an unbroken series of files from 1, or 0, without listing them."""
         beyond = 1
@@ -58,6 +67,6 @@ class Files:
     def new_temporary_folder(self, parent: str) -> str:
         """Make a folder with a fresh name in `parent`. It goes when the application ends."""
         folder = f"{parent.rstrip('/')}/bookwatch-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder

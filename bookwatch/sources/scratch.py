@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from functools import lru_cache
+from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from bookwatch.sources.files import Files
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that goes when it ends.
     """
     return _checkpoint_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
 
@@ -26,7 +27,9 @@ def _checkpoint_folder(context: SparkContext, setting: str | None) -> str:
     elif context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bookwatch-"))
+        local = Path(tempfile.gettempdir()).resolve().as_uri()
+        files = Files(SparkSession.active(), local)
+        context.setCheckpointDir(files.new_temporary_folder(local))
     return context.getCheckpointDir()
 
 
@@ -39,7 +42,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, for plans that read them several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # With columns of their own, the rows can be joined to the plan that they came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

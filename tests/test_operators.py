@@ -13,7 +13,7 @@ from bookwatch.operators.checks import Constraints
 from bookwatch.operators.components import connected_components
 from bookwatch.operators.ordered import top_per_group, with_position, with_preceding
 from bookwatch.operators.percentiles import summarise_large_groups, with_percentiles
-from bookwatch.operators.skew import by_group_size, lookup_join
+from bookwatch.operators.skew import by_group_size, lookup_join, pairing_join
 from bookwatch.operators.text_joins import containment_join, edit_distance_join
 from bookwatch.session import MAX_BROADCAST_BYTES
 from tests.market import frame, tuples
@@ -59,6 +59,13 @@ def test_salting_spreads_a_hot_key_over_all_tasks(cramped):
     assert max(loads) < 450
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread(cramped):
+    rows, other = (frame(cramped, f"key int, {n} int", [(0, v) for v in range(12)]) for n in "ab")
+    pairs = pairing_join(rows, other, ["key"])
+    assert tuples(pairs) == tuples(rows.join(other, "key"))
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize(("name", "is_broadcast"), [("short", True), ("long" * 100, False)])
 def test_a_lookup_is_broadcast_only_under_the_size_limit(spark, capsys, name, is_broadcast):
     session = spark.newSession()
@@ -155,6 +162,20 @@ def test_containment_join_finds_every_pair(spark):
     assert tuples(containment_join(texts(spark, left), texts(spark, right))) == sorted(expected)
 
 
+@pytest.mark.parametrize("names", [200, 2000])
+def test_fragments_of_a_common_stem_stop_once_they_have_enough(spark, names):
+    stem = "sturdy iron buckle"
+    fragments = {stem[start : start + size] for start in range(10) for size in (3, 8)}
+    catalog = [(f"{stem} {n} {'rare' if n < 9 else 'arera'}", n) for n in range(names)]
+    left = [*fragments, "rar", f"a {stem} 3 rare b"]
+    right = frame(spark, "text string, priority int", catalog)
+    pairs = set(tuples(containment_join(texts(spark, left), right, enough=5)))
+    for text in left:
+        hits = [(text, name) for name, _ in catalog if text in name or name in text]
+        assert set(hits[-5:]) <= {pair for pair in pairs if pair[0] == text} <= set(hits)
+    assert len(pairs) <= 20 * len(left)
+
+
 def test_edit_distance_join_finds_every_pair(spark):
     random = Random(3)
     sizes = [1, 2, 3, 5, 9, 11, 12, 13, 15, 16, 17, 23, 24, 25, 31, 32, 33, 34, 63, 64, 65, 90]
