@@ -5,24 +5,26 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, time, timedelta, timezone
+from contextlib import nullcontext
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwatch.functions.clock import PACIFIC
-from bookwatch.jobs import backlog, curation, ingest, models, monitoring
+from bookwatch.jobs import backlog, curation, ingest, models, monitoring, upkeep
 from bookwatch.plans import dashboard, freshness, tiers
 from bookwatch.plans.facts import books_from_facts
-from bookwatch.plans.staging import CUTOFF, FENCE, Fence, priced_since, since
+from bookwatch.plans.staging import CUTOFF, FENCE, Fence, priced_since
 from bookwatch.plans.trends import SPIKE
 from bookwatch.registry import all_queries
 from bookwatch.session import build_session
 from bookwatch.sources.inputs import read_input, stream_input, write_output
+from bookwatch.sources.tables import TARGET_FILE_BYTES, Table
 from bookwatch.streaming.boards import follow_hourly_market, follow_latest_prices
 from bookwatch.streaming.facts import follow_facts
 from bookwatch.streaming.gaps import follow_gaps
 from bookwatch.streaming.loading import follow_and_refresh, follow_backlog, follow_pulls
-from bookwatch.streaming.runner import catch_up
+from bookwatch.streaming.runner import Source, catch_up
 from bookwatch.streaming.tiers import follow_tiers
 from bookwatch.warehouse import TABLES, Warehouse
 
@@ -54,13 +56,15 @@ _OPTIONS = {
         option: {"required": True, "help": f"location of {name}"}
         for option, name in INPUT_OPTIONS.items()
     },
+    "basket?": {"help": "location of a hand-kept basket, which the stored basket adds to"},
+    "listings?": {"help": "location of raw_listings; default: the history that the ingest keeps"},
     "warehouse": {"required": True, "help": "folder of the stored tables"},
     "inputs": {"required": True, "help": "folder of inputs, which may also be a warehouse"},
     "name": {"required": True, "choices": list(all_queries()), "metavar": "QUERY"},
     "database": {"default": "default", "help": "existing database to hold the views"},
     "statement": {"required": True, "help": "Spark SQL over the warehouse's tables and views"},
     "output": {"help": "new .parquet, .csv or .json folder for the result; default: show its top"},
-    "again": {"action": "store_true", "help": "reread pulls that are done, for a wider basket"},
+    "target-megabytes": {"type": int, "default": TARGET_FILE_BYTES >> 20},
     "rebuild": {"action": "store_true", "help": "redo all books, not only those that changed"},
     "cutoff": {"type": _instant, "default": CUTOFF, "help": "first snapshot time to use"},
     "reach": {"type": float, "default": FENCE.reach, "help": "fence width in quartile ranges"},
@@ -91,18 +95,20 @@ class _Run(Namespace):
         return Warehouse(self.spark, self.warehouse)
 
     @property
-    def history(self) -> DataFrame:
-        return self.store["listing_history"].read()
+    def history(self) -> Table:
+        return self.store["listing_history"]
 
     @property
     def rules(self) -> tuple[datetime, Fence]:
         return self.cutoff, Fence(self.reach, self.floor_percent)
 
-    def read(self, option: str) -> DataFrame:
-        return read_input(self.spark, INPUT_OPTIONS[option], getattr(self, option))
-
-    def stream(self, option: str) -> DataFrame:
+    def read(self, option: str) -> DataFrame | None:
         path = getattr(self, option)
+        return None if path is None else read_input(self.spark, INPUT_OPTIONS[option], path)
+
+    def stream(self, option: str) -> Source:
+        if (path := getattr(self, option)) is None:
+            return self.history
         return stream_input(self.spark, INPUT_OPTIONS[option], path, self.files_per_batch)
 
     def give(self, result: DataFrame) -> None:
@@ -131,23 +137,23 @@ def _command(name: str, *options: str) -> Callable[[_Action], _Action]:
     return register
 
 
-@_command("refresh", "warehouse", "pulls", "basket", "lookup", *_RULES)
+@_command("refresh", "warehouse", "pulls", "basket?", "lookup", *_RULES)
 def _refresh(run: _Run) -> None:
     """The hourly job: ingest new pulls, update staging and facts, and test the facts."""
     inputs = map(run.read, ["pulls", "basket", "lookup"])
     models.refresh_all(run.store, *inputs, *run.rules)
 
 
-@_command("ingest", "warehouse", "pulls", "basket", "again")
+@_command("ingest", "warehouse", "pulls", "basket?")
 def _ingest(run: _Run) -> None:
     """Load the basket's listings from landed pulls into the history."""
-    ingest.ingest_pulls(run.store, run.read("pulls"), run.read("basket"), run.again)
+    ingest.ingest_pulls(run.store, run.read("pulls"), run.read("basket"))
 
 
 @_command("adopt", "warehouse", "listings")
 def _adopt(run: _Run) -> None:
     """Start a new warehouse's history from an existing Parquet export, read in place."""
-    run.store["listing_history"].adopt(run.listings)
+    run.history.adopt(run.listings)
 
 
 @_command("load-batches", "warehouse", "backlog")
@@ -192,25 +198,24 @@ def _freshness(run: _Run) -> int:
     """Check the age of the newest snapshot."""
     limits = freshness.AgeLimits(run.warn_hours, run.error_hours)
     as_of = run.as_of or datetime.now(timezone.utc)
-    check = freshness.check_freshness(run.history, as_of, limits).first()
+    check = freshness.check_freshness(run.history.read(), as_of, limits).first()
     age = "missing" if check.age_seconds is None else f"{check.age_seconds:.0f} seconds old"
     print(f"{check.status}: the newest snapshot is {age}")
     return int(check.status == "error")
 
 
-@_command("monitor", "warehouse", "basket", "lookup", "cutoff", "first-day", "output")
+@_command("monitor", "warehouse", "basket?", "lookup", "cutoff", "first-day", "output")
 def _monitor(run: _Run) -> None:
     """Update the daily quality report, for all UTC days or from a first one."""
-    start = max(run.cutoff, datetime.combine(run.first_day or date.min, time.min, timezone.utc))
-    inputs = since(run.history, start), run.read("basket"), run.read("lookup")
-    run.give(monitoring.monitor_quality(run.store, *inputs))
+    inputs = run.read("basket"), run.read("lookup")
+    run.give(monitoring.monitor_quality(run.store, *inputs, run.cutoff, run.first_day))
 
 
 @_command("dashboard", "warehouse", "items", "first-day", "last-day", "zone", "output")
 def _dashboard(run: _Run) -> None:
     """Export the figures of the report pages from the stored facts."""
     chosen = dashboard.ReportFilter(run.items, run.first_day, run.last_day, run.zone)
-    books = books_from_facts(run.store["book_facts"].read())
+    books = books_from_facts(run.store["book_facts"].read_between(*chosen.span(dashboard.LEAD_IN)))
     run.give(dashboard.report_pages(books, run.store["item_names"].read(), chosen))
 
 
@@ -223,11 +228,11 @@ def _compare_tiers(run: _Run) -> None:
 @_command("vote-tiers", "warehouse", "pairs", "cutoff", "min-snapshots", "min-share", "output")
 def _vote_tiers(run: _Run) -> None:
     """Decide each pair's Gold id from the history, and store the decisions."""
-    inputs = priced_since(run.history, run.cutoff), run.read("pairs")
+    inputs = priced_since(run.history.read_between(run.cutoff), run.cutoff), run.read("pairs")
     run.give(curation.decide_tiers(run.store, *inputs, run.min_snapshots, run.min_share))
 
 
-@_command("widen-basket", "warehouse", "pulls", "basket", "pairs")
+@_command("widen-basket", "warehouse", "pulls", "basket?", "pairs")
 def _widen_basket(run: _Run) -> None:
     """Store a basket with both tiers of each good, and load the new tiers from landed pulls."""
     ingest.widen_basket(run.store, *map(run.read, ["pulls", "basket", "pairs"]))
@@ -245,13 +250,19 @@ def _merge_names(run: _Run) -> None:
     run.give(curation.adopt_resolved_names(run.store, run.read("searches")))
 
 
-@_command("follow-pulls", "pulls", "basket", *_STREAMING)
+@_command("track-names", "warehouse", "searches", "basket?")
+def _track_names(run: _Run) -> None:
+    """Add the items that searches matched to the stored basket, and name them."""
+    curation.track_searched_items(run.store, run.read("searches"), run.read("basket"))
+
+
+@_command("follow-pulls", "pulls", "basket?", *_STREAMING)
 def _follow_pulls(run: _Run) -> None:
     """Stream landed pulls into the history."""
     run.follow(follow_pulls, run.stream("pulls"), run.read("basket"))
 
 
-@_command("follow-refresh", "pulls", "basket", "lookup", *_RULES, *_STREAMING)
+@_command("follow-refresh", "pulls", "basket?", "lookup", *_RULES, *_STREAMING)
 def _follow_refresh(run: _Run) -> None:
     """The hourly job, on just the pull files that landed since its last run."""
     inputs = run.stream("pulls"), run.read("basket"), run.read("lookup")
@@ -264,31 +275,31 @@ def _follow_backlog(run: _Run) -> None:
     run.follow(follow_backlog, run.stream("backlog"))
 
 
-@_command("follow-facts", "listings", "cutoff", *_STREAMING)
+@_command("follow-facts", "listings?", "cutoff", *_STREAMING)
 def _follow_facts(run: _Run) -> None:
     """Stream listings into live facts and spike alerts."""
     run.follow(follow_facts, run.stream("listings"), cutoff=run.cutoff, alert_on=SPIKE)
 
 
-@_command("follow-hours", "listings", "cutoff", *_STREAMING)
+@_command("follow-hours", "listings?", "cutoff", *_STREAMING)
 def _follow_hours(run: _Run) -> None:
     """Stream listings into running hourly figures."""
     run.follow(follow_hourly_market, run.stream("listings"), cutoff=run.cutoff)
 
 
-@_command("follow-prices", "listings", "cutoff", *_STREAMING)
+@_command("follow-prices", "listings?", "cutoff", *_STREAMING)
 def _follow_prices(run: _Run) -> None:
     """Stream listings into the board of newest prices."""
     run.follow(follow_latest_prices, run.stream("listings"), cutoff=run.cutoff)
 
 
-@_command("follow-gaps", "listings", "cutoff", *_STREAMING)
+@_command("follow-gaps", "listings?", "cutoff", *_STREAMING)
 def _follow_gaps(run: _Run) -> None:
     """Stream listings into alerts on items that go unseen."""
     run.follow(follow_gaps, run.stream("listings"), cutoff=run.cutoff)
 
 
-@_command("follow-tiers", "listings", "pairs", "cutoff", *_STREAMING)
+@_command("follow-tiers", "listings?", "pairs", "cutoff", *_STREAMING)
 def _follow_tiers(run: _Run) -> None:
     """Stream listings into confirmations of each pair's Gold id."""
     run.follow(follow_tiers, run.stream("listings"), run.read("pairs"), cutoff=run.cutoff)
@@ -309,8 +320,15 @@ def _sql(run: _Run) -> None:
 
 @_command("register", "warehouse", "database")
 def _register(run: _Run) -> None:
-    """Point views in the metastore at the current tables, for BI tools and other readers."""
-    models.register_in_catalog(run.store, run.database)
+    """Create views in the metastore for BI tools and other readers. The jobs keep them current."""
+    upkeep.register_in_catalog(run.store, run.database)
+
+
+@_command("compact", "warehouse", "target-megabytes")
+def _compact(run: _Run) -> None:
+    """Merge the small files of the history's closed days, and list those days."""
+    for day in run.history.compact(target_bytes=run.target_megabytes << 20):
+        print(day)
 
 
 @_command("unused", "warehouse")
@@ -334,7 +352,7 @@ def _parser() -> ArgumentParser:
     for name, (action, options) in _commands.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            command.add_argument(f"--{option.removesuffix('?')}", **_OPTIONS[option])
     return parser
 
 
@@ -347,7 +365,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options:
         run.spark = spark or build_session()
     try:
-        return action(run) or 0
+        with upkeep.current_views(run.store) if "warehouse" in options else nullcontext():
+            return action(run) or 0
     except models.FailedTests as failure:
         log.error("%s", failure)
         return 1

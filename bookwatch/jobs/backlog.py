@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwatch.jobs.ingest import store_listings
+from bookwatch.jobs.ingest import with_load_time
 from bookwatch.jobs.models import refresh_facts
 from bookwatch.operators.dedup import first_wins
-from bookwatch.operators.skew import lookup_join
+from bookwatch.operators.skew import Lookup, lookup_join
 from bookwatch.plans.facts import PRICE_AND_SUPPLY
 from bookwatch.plans.quality import BATCH_ROW, lacks_required_field
 from bookwatch.plans.staging import CUTOFF, FENCE, Fence, priced_since
@@ -36,14 +36,14 @@ def load_batches(warehouse: Warehouse, backlog: DataFrame) -> Load:
     A row without a key or item means that its batch was extracted wrongly, so none of it is
     trusted. Of the copies of a listing, the stored one wins, and otherwise the first to arrive.
     """
-    broken = checkpoint(backlog.where(lacks_required_field()).select("batch_id").distinct())
-    rejected = lookup_join(backlog, broken, ["batch_id"], "left_semi")
-    warehouse["quarantined_batches"].insert_new(rejected.distinct(), DELIVERY_KEY)
+    broken = Lookup.of(backlog.where(lacks_required_field()).select("batch_id").distinct())
+    if broken.count:
+        rejected = lookup_join(backlog, broken, ["batch_id"], "left_semi")
+        warehouse["quarantined_batches"].insert_new(rejected.distinct(), DELIVERY_KEY)
 
     accepted = lookup_join(backlog.drop("received_at"), broken, ["batch_id"], "left_anti")
     offered = checkpoint(first_wins(accepted, LISTING_KEY, BATCH_ROW).select(*LISTING_COLUMNS))
-    stored = warehouse["listing_history"].read_around(offered)
-    return Load(store_listings(warehouse, offered), stored.join(offered, LISTING_KEY, "left_semi"))
+    return Load(*warehouse["listing_history"].insert_or_find(with_load_time(offered), LISTING_KEY))
 
 
 def merge_batches(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookwatch.jobs.ingest import store_basket, tracked_items
 from bookwatch.plans.facts import lowest_prices, one_name_per_item
 from bookwatch.plans.names import matched_names, merge_names, resolve_searches
 from bookwatch.plans.staging import priced_since
@@ -14,13 +15,24 @@ from bookwatch.sources.scratch import checkpoint
 from bookwatch.warehouse import Warehouse, scratch_warehouse
 
 
-def load_lookup(warehouse: Warehouse, path: str) -> DataFrame:
-    """Replace the stored item names by the file at `path`, row for row, and return them."""
-    names = warehouse["item_names"]
-    names.replace(read_input(warehouse.spark, "item_lookup", path))
+def store_lookup(warehouse: Warehouse, lookup: DataFrame) -> DataFrame:
+    """Replace the item names by `lookup`, row for row, and return them.
+
+    Names that were resolved earlier stay, for the ids that `lookup` leaves without one.
+    """
+    names, resolved = warehouse["item_names"], warehouse["resolved_names"]
+    if resolved.version().number:
+        fills = resolved.read().join(lookup.dropna(), "item_id", "left_anti")
+        lookup = lookup.join(fills, "item_id", "left_anti").unionByName(fills)
+    names.replace(lookup)
     return names.read()
 
 
+def load_lookup(warehouse: Warehouse, path: str) -> DataFrame:
+    """Store the lookup in the file at `path`, and return the item names."""
+    return store_lookup(warehouse, read_input(warehouse.spark, "item_lookup", path))
+
+
 def propose_basket(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
     """Store the ids that `searches` matched as a proposed basket; return every search's outcome."""
     resolved = resolve_searches(searches)
@@ -35,10 +47,23 @@ def adopt_resolved_names(warehouse: Warehouse, searches: DataFrame) -> DataFrame
     merged = checkpoint(merge_names(one_name_per_item(names.read()), offers))
     changes = merged.where("action != 'kept'")
     if not changes.isEmpty():
-        names.upsert(changes, changes.select("item_id"))
+        for table in (warehouse["resolved_names"], names):
+            table.upsert(changes, changes.select("item_id"))
     return merged
 
 
+def track_searched_items(
+    warehouse: Warehouse, searches: DataFrame, basket: DataFrame | None = None
+) -> None:
+    """Add the items that `searches` matched to the stored basket, and name them.
+
+    The next ingest then loads their listings, also from the pulls that it has seen before.
+    """
+    adopt_resolved_names(warehouse, searches)
+    propose_basket(warehouse, searches)
+    store_basket(warehouse, tracked_items(warehouse, basket), warehouse["proposed_basket"].read())
+
+
 def decide_tiers(
     warehouse: Warehouse,
     priced: DataFrame,

@@ -36,13 +36,19 @@ class Refresh:
         `books` is None, meaning all, for a `rebuild`, a new table or one built with other
         settings. `widen` adds other books whose rows depend on the changed ones.
         """
-        built = target.version().note
         note = {"basis": self._basis, "version": self._version}
-        if self._rebuild or built.get("basis") != self._basis:
+        if self._rebuild or not self.can_update(target):
             target.replace(derive(None), note)
-        elif built["version"] < self._version:
-            added = self._listings.added_since(built["version"])
-            books = checkpoint(added.select(*BOOK).distinct())
+        elif (books := self.stale_books(target)) is not None:
             if widen:
                 books = checkpoint(widen(books))
             target.upsert(derive(books), books, note)
+
+    def can_update(self, target: Table) -> bool:
+        """Whether `target` was built from the same listings under the same settings."""
+        return target.version().note.get("basis") == self._basis
+
+    def stale_books(self, target: Table) -> DataFrame | None:
+        """The books that gained rows since such a `target` was refreshed; None if none did."""
+        added = self._listings.added_since(target.version().note["version"], self._version)
+        return None if added is None else checkpoint(added.select(*BOOK).distinct())

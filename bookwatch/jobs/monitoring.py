@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bookwatch.jobs.ingest import tracked_items
 from bookwatch.plans.quality import check_days
-from bookwatch.plans.staging import since
+from bookwatch.plans.staging import CUTOFF
 from bookwatch.registry import query
 from bookwatch.sources.inputs import Inputs
 from bookwatch.sources.scratch import checkpoint
-from bookwatch.warehouse import Warehouse, scratch_warehouse
+from bookwatch.warehouse import Warehouse, scratch_copy
 
 
 def monitor_quality(
-    warehouse: Warehouse, listings: DataFrame, basket: DataFrame, lookup: DataFrame
+    warehouse: Warehouse,
+    basket: DataFrame | None,
+    lookup: DataFrame,
+    cutoff: datetime = CUTOFF,
+    first_day: date | None = None,
 ) -> DataFrame:
-    """Check the days of `listings`, replace their stored results, and return the whole report."""
-    report = warehouse["quality_report"]
-    results = checkpoint(check_days(listings, basket, lookup))
+    """Check the history's UTC days, replace their stored results, and return the whole report.
+
+    With a `first_day`, earlier days are left alone and later ones get what a full run gives them.
+    """
+    history, report = warehouse["listing_history"], warehouse["quality_report"]
+    start = max(cutoff, datetime.combine(first_day or date.min, time.min, timezone.utc))
+    is_continued = start > cutoff and not history.read_between(cutoff, start).isEmpty()
+    inputs = history.read_between(start), tracked_items(warehouse, basket), lookup
+    results = checkpoint(check_days(*inputs, continued_on=first_day if is_continued else None))
     report.upsert(results, results.select("day").distinct())
     return report.read()
 
@@ -26,7 +39,4 @@ def monitor_quality(
 def quality_monitor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every quality check on every day since the cutoff, as stored in the monitoring table."""
     inputs = Inputs(spark, folder)
-    listings = since(inputs["raw_listings"])
-    return monitor_quality(
-        scratch_warehouse(spark), listings, inputs["basket"], inputs["item_lookup"]
-    )
+    return monitor_quality(scratch_copy(inputs), inputs["basket"], inputs["item_lookup"])

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwatch.books import current_books
 from bookwatch.functions.money import to_gold_double
 from bookwatch.functions.stats import varies
-from bookwatch.plans.facts import item_books
 from bookwatch.registry import query
-from bookwatch.sources.inputs import Inputs
 from bookwatch.sources.scratch import checkpoint
 
 KINDS = 4
@@ -23,6 +24,8 @@ MAX_STARTS = 5
 GOOD_ENOUGH = 0.5
 """A clustering that leaves more of the variance than this may be stuck, and is started again."""
 
+log = logging.getLogger(__name__)
+
 
 def describe_items(books: DataFrame, min_snapshots: int = MIN_SNAPSHOTS) -> DataFrame:
     """The `TRAITS` of each item that has enough books with a spread and a positive price."""
@@ -49,27 +52,35 @@ def cluster_items(items: DataFrame, kinds: int = KINDS) -> DataFrame:
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
 
-    model = _best_model(scaled, kinds, target_cost=GOOD_ENOUGH * sum(varying) * (count - 1))
+    model = _best_model(scaled, kinds, variance=sum(varying) * (count - 1))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     cluster = F.get(numbers, "prediction").alias("cluster")
     return model.transform(scaled).select(*items.columns, cluster)
 
 
-def _best_model(points: DataFrame, kinds: int, target_cost: float) -> KMeansModel:
+def _best_model(points: DataFrame, kinds: int, variance: float) -> KMeansModel:
     """Of several starts, the one with the fewest empty clusters and then the lowest cost."""
     models = {}
     for seed in range(MAX_STARTS):
         # The block solver fails when there are fewer distinct points than clusters.
         model = KMeans(k=kinds, seed=seed, tol=0.01, solver="row").fit(points)
         empty, cost = model.summary.clusterSizes.count(0), model.summary.trainingCost
-        if cost <= target_cost and not empty:
+        if cost <= GOOD_ENOUGH * variance and not empty:
             return model
         models[empty, cost] = model
-    return models[min(models)]
+    empty, cost = min(models)
+    log.warning(
+        "The items form no clear kinds: the best of %d starts leaves %.2f of the variance"
+        " and %d clusters empty.",
+        MAX_STARTS,
+        cost / variance,
+        empty,
+    )
+    return models[empty, cost]
 
 
 @query
 def item_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's kind of market, so that items which behave alike can be watched together."""
-    return cluster_items(describe_items(item_books(Inputs(spark, folder)["raw_listings"])))
+    return cluster_items(describe_items(current_books(spark, folder)))

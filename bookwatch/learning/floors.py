@@ -2,14 +2,14 @@
 
 The depth of an undercut is ln(Q1 / price). Genuine depths thin out about exponentially, at a rate
 that differs a lot between items, while mispriced listings lie far beyond them. The rate is read
-off the upper quartile of an item's depths, which mispriced listings barely move. The floor is then
-set where only one genuine undercut in ten thousand would go deeper.
+off the median of an item's depths, which mispriced listings barely move. The floor is then set
+where only one genuine undercut in ten thousand would go deeper.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from math import log
+from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,17 +21,20 @@ from bookwatch.registry import query
 from bookwatch.sources.inputs import LISTING_COLUMNS, Inputs
 
 LOST_SHARE = 0.0001
-MIN_UNDERCUTS = 50
-LOWEST_PERCENT, HIGHEST_PERCENT = 1, 50
+PRIOR_UNDERCUTS = 20
 
-_DEEP_SHARE = 0.25
 
-
-def learn_floors(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
+def learn_floors(
+    priced: DataFrame,
+    fence: Fence = FENCE,
+    lost_share: float = LOST_SHARE,
+    prior_undercuts: int = PRIOR_UNDERCUTS,
+) -> DataFrame:
     """Each item's `floor_percent` of Q1, and how many listings it and `fence`'s floor would drop.
 
-    An item with fewer than `MIN_UNDERCUTS` listings under Q1 keeps the floor of `fence`. Only
-    listings that nothing but a floor would catch are counted as dropped.
+    No floor is clamped. It is a mean of the item's own estimate and the floor of `fence`, which
+    weighs as much as `prior_undercuts`; `own_weight` is the share of the item's own. Only listings
+    that nothing but a floor would catch are counted as dropped.
     """
     # Counted by thousandths of Q1, even the busiest item comes down to some 2,000 rows.
     is_undercut = F.expr("q1 > 0 and unit_price < q1")
@@ -44,19 +47,18 @@ def learn_floors(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
     )
 
     item = Window.partitionBy("item_id")
-    deep_ratio = (F.percentile("permille", _DEEP_SHARE, F.col("count")).over(item) + 0.5) / 1000
-    percent = F.floor(100 * F.pow(deep_ratio, log(LOST_SHARE) / log(_DEEP_SHARE)))
-    bounded = F.greatest(F.lit(LOWEST_PERCENT), F.least(percent, F.lit(HIGHEST_PERCENT)))
+    usual_ratio = (F.percentile("permille", 0.5, F.col("count")).over(item) + 0.5) / 1000
+    own = F.coalesce(100 * F.pow(usual_ratio, -log2(lost_share)), F.lit(0))
     undercuts = F.sum(F.expr("if(permille is null, 0, count)")).over(item)
-    learned = undercuts >= MIN_UNDERCUTS
+    weight = F.coalesce(F.try_divide(undercuts, undercuts + prior_undercuts), F.lit(0))
     verdict = {
         "undercuts": undercuts,
-        "learned": learned,
-        "floor_percent": F.when(learned, bounded).otherwise(fence.floor_percent).cast("double"),
+        "own_weight": weight,
+        "floor_percent": F.round(weight * own + (1 - weight) * fence.floor_percent, 1),
     }
 
-    def dropped_under(floor_percent: Column | float) -> Column:
-        is_dropped = F.col("in_reach") & (F.col("permille") < floor_percent * 10)
+    def dropped_under(floor_percent: Column) -> Column:
+        is_dropped = F.col("in_reach") & (F.col("permille") < F.round(floor_percent * 10))
         return total(F.when(is_dropped, F.col("count")))
 
     return (
@@ -64,7 +66,7 @@ def learn_floors(priced: DataFrame, fence: Fence = FENCE) -> DataFrame:
         .groupBy("item_id", *verdict)
         .agg(
             F.sum("count").alias("listings"),
-            dropped_under(fence.floor_percent).alias("dropped_by_default"),
+            dropped_under(F.lit(fence.floor_percent)).alias("dropped_by_default"),
             dropped_under(F.col("floor_percent")).alias("dropped_by_learned"),
         )
     )

@@ -9,12 +9,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwatch.books import current_books
 from bookwatch.functions.clock import hour_start
 from bookwatch.functions.money import to_gold, to_gold_double
-from bookwatch.learning.history import TRAINING_END, clipped, make_examples
-from bookwatch.plans.facts import hourly, item_books, log_ratio
+from bookwatch.learning.history import MAX_LOG_MOVE, TRAINING_END, clipped, make_examples
+from bookwatch.plans.facts import hourly, log_ratio
 from bookwatch.registry import query
-from bookwatch.sources.inputs import Inputs
 
 HORIZON_HOURS = 6
 
@@ -31,12 +31,18 @@ log = logging.getLogger(__name__)
 
 
 def forecast_prices(
-    hours: DataFrame, training_end: datetime = TRAINING_END, horizon: int = HORIZON_HOURS
+    hours: DataFrame,
+    training_end: datetime = TRAINING_END,
+    horizon: int = HORIZON_HOURS,
+    max_training_move: float = MAX_LOG_MOVE,
 ) -> DataFrame:
-    """For each hour from `training_end` on, the forecast and the actual price `horizon` later."""
+    """For each hour from `training_end` on, the forecast and the actual price `horizon` later.
+
+    In training, a log move counts as `max_training_move` at most. Forecasts are not clipped.
+    """
     training, held_out = make_examples(hours, FEATURES, horizon, training_end)
     training = training.where("later_price > 0").select(
-        "features", clipped(log_ratio("later_price", "price")).alias("label")
+        "features", clipped(log_ratio("later_price", "price"), max_training_move).alias("label")
     )
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
@@ -48,7 +54,7 @@ def forecast_prices(
         "item_id",
         hour_start("hour").alias("snapshot_hour"),
         to_gold("price").alias("price_gold"),
-        (to_gold_double("price") * F.exp(clipped(F.col("prediction")))).alias("forecast_gold"),
+        (to_gold_double("price") * F.exp("prediction")).alias("forecast_gold"),
         to_gold("later_price").alias("actual_gold"),
     )
 
@@ -70,7 +76,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 @query
 def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's expected price six hours ahead, for hours that the model never trained on."""
-    forecasts = forecast_prices(hourly(item_books(Inputs(spark, folder)["raw_listings"])))
+    forecasts = forecast_prices(hourly(current_books(spark, folder)))
     errors = forecast_errors(forecasts).first()
     log.info("On %d hours the error is %s, against %s for an unchanged price.", *errors)
     return forecasts

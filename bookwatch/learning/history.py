@@ -31,10 +31,10 @@ class Examples(NamedTuple):
     held_out: DataFrame
 
 
-def clipped(log_move: Column) -> Column:
-    """`log_move` within `MAX_LOG_MOVE` of zero, and zero if it is unknown."""
+def clipped(log_move: Column, limit: float = MAX_LOG_MOVE) -> Column:
+    """`log_move` within `limit` of zero, and zero if it is unknown."""
     known = F.coalesce(log_move, F.lit(0.0))
-    return F.greatest(F.lit(-MAX_LOG_MOVE), F.least(known, F.lit(MAX_LOG_MOVE)))
+    return F.greatest(F.lit(-limit), F.least(known, F.lit(limit)))
 
 
 def _features() -> dict[str, Column]:

@@ -6,12 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookwatch.books import current_books
 from bookwatch.learning.forecast import forecast_errors, forecast_prices
 from bookwatch.learning.history import TRAINING_END
 from bookwatch.learning.spike_risk import area_under_roc, estimate_spike_risk
-from bookwatch.plans.facts import hourly, item_books
+from bookwatch.plans.facts import hourly
 from bookwatch.registry import query
-from bookwatch.sources.inputs import Inputs
 from bookwatch.sources.scratch import checkpoint
 
 
@@ -35,4 +35,4 @@ def score_models(hours: DataFrame, training_end: datetime = TRAINING_END) -> Dat
 @query
 def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """How the price forecast and the spike risk do on hours that they never trained on."""
-    return score_models(hourly(item_books(Inputs(spark, folder)["raw_listings"])))
+    return score_models(hourly(current_books(spark, folder)))

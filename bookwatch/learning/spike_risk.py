@@ -7,16 +7,17 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwatch.books import current_books
 from bookwatch.functions.clock import hour_start
 from bookwatch.functions.stats import total
 from bookwatch.learning.history import TRAINING_END, make_examples
-from bookwatch.plans.facts import hourly, item_books
+from bookwatch.operators.ordered import with_preceding
+from bookwatch.plans.facts import hourly
 from bookwatch.plans.trends import SPIKE, SpikeRule
 from bookwatch.registry import query
-from bookwatch.sources.inputs import Inputs
 
 FEATURES = (
     "price_vs_day",
@@ -29,8 +30,9 @@ FEATURES = (
     "book_thinness",
 )
 
-TRAINING_STEPS = 15
-RISK_STEPS = 100_000
+TOLERANCE = 1e-7
+MAX_STEPS = 10_000
+"""A fit that hasn't reached `TOLERANCE` by then is an error, not a model."""
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +46,9 @@ def estimate_spike_risk(
     training = training.select("features", spiked.cast("double").alias("label"))
     rate = training.agg(F.avg("label")).first()[0] or 0.0
     if 0 < rate < 1:
-        model = LogisticRegression(regParam=0.001, maxIter=TRAINING_STEPS).fit(training)
+        model = LogisticRegression(regParam=0.001, tol=TOLERANCE, maxIter=MAX_STEPS).fit(training)
+        if model.summary.totalIterations >= MAX_STEPS:
+            raise RuntimeError(f"The spike risk model did not converge in {MAX_STEPS} steps.")
         predicted = model.transform(held_out).withColumn("risk", vector_to_array("probability")[1])
     else:
         predicted = held_out.withColumn("risk", F.lit(rate))
@@ -56,13 +60,13 @@ def estimate_spike_risk(
 def area_under_roc(risks: DataFrame) -> DataFrame:
     """The chance that an hour which spiked got a higher risk than one which didn't, as `auc`.
 
-    Risks are first counted in `RISK_STEPS` bins, so only those are sorted. Ties count half.
+    All risks are ranked exactly, in blocks. Ties count half.
     """
-    bins = risks.groupBy(F.floor(F.col("risk") * RISK_STEPS).alias("step")).agg(
+    levels = risks.groupBy("risk").agg(
         F.count_if("spiked").alias("spikes"), F.count_if(~F.col("spiked")).alias("calm")
     )
-    outranked = F.sum("calm").over(Window.orderBy("step")) - F.col("calm") / 2
-    return bins.withColumn("outranked", outranked).agg(
+    ranked = with_preceding(levels, [], ["risk"], {"calmer": (F.sum, F.col("calm"))})
+    return ranked.withColumn("outranked", F.expr("coalesce(calmer, 0) + calm / 2")).agg(
         total(F.expr("spikes + calm")).alias("rows_scored"),
         F.expr("try_divide(sum(spikes * outranked), double(sum(spikes)) * sum(calm))").alias("auc"),
     )
@@ -71,6 +75,6 @@ def area_under_roc(risks: DataFrame) -> DataFrame:
 @query
 def spike_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each item's price is to jump by a quarter within the hour, on unseen hours."""
-    risks = estimate_spike_risk(hourly(item_books(Inputs(spark, folder)["raw_listings"])))
+    risks = estimate_spike_risk(hourly(current_books(spark, folder)))
     log.info("On %d hours the area under the ROC curve is %s.", *area_under_roc(risks).first())
     return risks

@@ -4,32 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bookwatch.books import current_books
 from bookwatch.functions.clock import PACIFIC, hour_number, hour_start, local_day, shifted
 from bookwatch.functions.columns import one_row_each
 from bookwatch.functions.money import to_gold, to_gold_double
 from bookwatch.functions.stats import correlation, total
-from bookwatch.operators.skew import lookup_join
-from bookwatch.plans.facts import (
-    hourly,
-    item_books,
-    lowest_prices,
-    one_name_per_item,
-    with_names,
-    with_previous_hour,
-)
-from bookwatch.plans.staging import priced_since
+from bookwatch.plans.facts import hourly, one_name_per_item, with_names, with_previous_hour
 from bookwatch.plans.trends import SPIKE
 from bookwatch.registry import query
-from bookwatch.sources.inputs import BOOK, LISTING_COLUMNS, Inputs
+from bookwatch.sources.inputs import BOOK, Inputs
 from bookwatch.sources.scratch import checkpoint
 
 LOOK_BACK = timedelta(hours=24)
 
+LEAD_IN = timedelta(hours=2)
+"""What is read before a report's first day: the clock hour that its first hour is compared with."""
+
 _PERIODS = ("item", "item_day")
 _ALL_LEVELS = (*_PERIODS, "item_hour")
 
@@ -66,19 +62,22 @@ class ReportFilter:
     last_day: date | None = None
     zone: str = PACIFIC
 
-    def apply(self, books: DataFrame) -> DataFrame:
+    def span(self, lead_in: timedelta = timedelta()) -> tuple[datetime | None, datetime | None]:
+        """From `lead_in` before the first chosen day to the end of the last."""
+        start = self.first_day and self._midnight(self.first_day) - lead_in
+        return start, self.last_day and self._midnight(self.last_day + timedelta(days=1))
+
+    def apply(self, books: DataFrame, lead_in: timedelta = timedelta()) -> DataFrame:
         """The chosen books. The conditions are on plain columns, so they reach the scan."""
-        snapshot = F.col("snapshot_timestamp")
+        start, end = self.span(lead_in)
         if self.item_ids is not None:
             books = books.where(F.col("item_id").isin(list(self.item_ids)))
-        if self.first_day:
-            books = books.where(snapshot >= self._midnight(self.first_day))
-        if self.last_day:
-            books = books.where(snapshot < self._midnight(self.last_day + timedelta(days=1)))
-        return books
+        if start:
+            books = books.where(F.col("snapshot_timestamp") >= start)
+        return books.where(F.col("snapshot_timestamp") < end) if end else books
 
-    def _midnight(self, day: date) -> Column:
-        return F.lit(f"{day} 00:00:00 {self.zone}").cast("timestamp")
+    def _midnight(self, day: date) -> datetime:
+        return datetime.combine(day, time.min, ZoneInfo(self.zone)).astimezone(timezone.utc)
 
 
 def headline_figures(books: DataFrame) -> DataFrame:
@@ -100,25 +99,6 @@ def headline_figures(books: DataFrame) -> DataFrame:
     )
 
 
-def recent_enough(priced: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
-    """The listings that can matter to `latest_books`, so that older ones needn't be fenced.
-
-    The usual fence keeps something of any book without negative prices. Once such a book lies
-    `look_back` before the item's newest such book, nothing earlier can be asked for.
-    """
-    snapshot = F.col("snapshot_timestamp")
-    horizons = (
-        lowest_prices(priced)
-        .where("price >= 0")
-        .withColumn("newest", F.max(snapshot).over(Window.partitionBy("item_id")))
-        .where(snapshot <= shifted("newest", -look_back))
-        .groupBy("item_id")
-        .agg(F.max(snapshot).alias("horizon"))
-    )
-    placed = lookup_join(priced.select(*LISTING_COLUMNS), horizons, ["item_id"], "left")
-    return checkpoint(placed.where(snapshot >= F.coalesce("horizon", snapshot)).drop("horizon"))
-
-
 def latest_books(books: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """Each item's newest book, against the newest that is at least `look_back` older."""
     snapshot = F.col("snapshot_timestamp")
@@ -168,8 +148,8 @@ def report_pages(
     `level` is 'market' for the headline figures, and then drills down through 'item', 'item_day'
     and 'item_hour'; the columns below a row's level are null. Undefined figures have no row.
     """
-    books = checkpoint(chosen.apply(books).drop("distinct_listings"))
-    hours = with_previous_hour(hourly(books), "price", "supply").withColumns(
+    books = checkpoint(chosen.apply(books, LEAD_IN).drop("distinct_listings"))
+    hours = chosen.apply(with_previous_hour(hourly(books), "price", "supply")).withColumns(
         {"day": local_day("snapshot_timestamp", chosen.zone), "spiked": SPIKE.applies()}
     )
     path = ["item_id", "day", "hour"]
@@ -192,7 +172,7 @@ def report_pages(
         .select("level", "item_id", "item_name", "day", hour_start("hour").alias("hour"), figures)
     )
     headlines = (
-        headline_figures(books)
+        headline_figures(chosen.apply(books))
         .drop("first_snapshot", "latest_snapshot")
         .unpivot([], None, "measure", "value")
         .withColumns({"page": F.lit("kpis"), "level": F.lit("market")})
@@ -204,14 +184,14 @@ def report_pages(
 @query
 def market_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """How much is tracked, over what time, how completely, and how much is on offer now."""
-    return headline_figures(item_books(Inputs(spark, folder)["raw_listings"]))
+    return headline_figures(current_books(spark, folder))
 
 
 @query
 def latest_item_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's price and supply as last seen, and its price change over a day."""
     inputs = Inputs(spark, folder)
-    latest = latest_books(item_books(recent_enough(priced_since(inputs["raw_listings"]))))
+    latest = latest_books(current_books(spark, folder))
     return with_names(latest, one_name_per_item(inputs["item_lookup"]))
 
 
@@ -219,4 +199,4 @@ def latest_item_state(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     """One table that feeds all five report pages at every drill-down level."""
     inputs = Inputs(spark, folder)
-    return report_pages(item_books(inputs["raw_listings"]), inputs["item_lookup"])
+    return report_pages(current_books(spark, folder), inputs["item_lookup"])

@@ -23,6 +23,7 @@ MAX_STEP = timedelta(minutes=90)
 """Snapshots that lie further apart have a missed one between them, and are not compared."""
 
 PRICE_AND_SUPPLY = ["min_price_gold", "total_quantity", "listing_count"]
+FACT_COLUMNS = [*BOOK, *PRICE_AND_SUPPLY, "price_stddev", "price_cv"]
 
 
 def measure_books(kept: DataFrame, ids_are_unique: bool = False) -> DataFrame:
@@ -59,8 +60,8 @@ def lowest_prices(listings: DataFrame) -> DataFrame:
     return priced.groupBy(*BOOK).agg(F.min("unit_price").alias("price"))
 
 
-def fact_columns(books: DataFrame) -> DataFrame:
-    """Books as the fact table shows them: in gold, and rounded to four places."""
+def stored_facts(books: DataFrame) -> DataFrame:
+    """Books as they are stored: `FACT_COLUMNS`, and what `books_from_facts` needs besides."""
     return books.select(
         *BOOK,
         to_gold("price").alias("min_price_gold"),
@@ -68,19 +69,26 @@ def fact_columns(books: DataFrame) -> DataFrame:
         F.col("distinct_listings").alias("listing_count"),
         to_four_places(to_gold_double("spread")).alias("price_stddev"),
         to_four_places(F.col("cv")).alias("price_cv"),
+        F.col("listings").alias("kept_rows"),
+        F.col("spread").alias("exact_spread"),
     )
 
 
+def fact_columns(books: DataFrame) -> DataFrame:
+    """Books as the fact table shows them: in gold, and rounded to four places."""
+    return stored_facts(books).select(*FACT_COLUMNS)
+
+
 def books_from_facts(facts: DataFrame) -> DataFrame:
-    """Stored facts as books, so that reports needn't read listings. Spreads stay rounded."""
+    """The very books that `stored_facts` were made from, so that reports needn't read listings."""
     return facts.selectExpr(
         *BOOK,
         f"bigint(min_price_gold * {COPPER_PER_GOLD}) as price",
         "total_quantity as supply",
-        "listing_count as listings",
-        f"price_stddev * {COPPER_PER_GOLD} as spread",
-        "price_cv as cv",
-    )
+        "kept_rows as listings",
+        "listing_count as distinct_listings",
+        "exact_spread as spread",
+    ).withColumn("cv", F.try_divide("spread", "price"))
 
 
 def one_name_per_item(lookup: DataFrame) -> DataFrame:

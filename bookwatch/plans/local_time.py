@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bookwatch.books import current_books
 from bookwatch.functions.clock import (
     PACIFIC,
     SECONDS_PER_HOUR,
@@ -17,7 +18,6 @@ from bookwatch.functions.clock import (
     wall_clock_text,
 )
 from bookwatch.functions.money import to_gold, to_gold_double
-from bookwatch.plans.facts import item_books
 from bookwatch.registry import query
 from bookwatch.sources.inputs import Inputs
 
@@ -79,10 +79,10 @@ def local_snapshot_times(spark: SparkSession, folder: str) -> DataFrame:
 @query
 def daily_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A daily candle for each item, on the Pacific calendar."""
-    return summarise_days(item_books(Inputs(spark, folder)["raw_listings"]))
+    return summarise_days(current_books(spark, folder))
 
 
 @query
 def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The Pacific hours at which each item is best bought or sold."""
-    return profile_hours(item_books(Inputs(spark, folder)["raw_listings"]))
+    return profile_hours(current_books(spark, folder))

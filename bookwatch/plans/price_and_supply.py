@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwatch.books import current_books
 from bookwatch.functions.money import to_gold_double
 from bookwatch.functions.stats import MIN_CORRELATION_POINTS, correlation, varies
-from bookwatch.plans.facts import hourly, hours_away, item_books, log_ratio, with_previous_hour
+from bookwatch.plans.facts import hourly, hours_away, log_ratio, with_previous_hour
 from bookwatch.registry import query
-from bookwatch.sources.inputs import Inputs
 
 MAX_LAG_HOURS = 6
 MIN_FITTED_HOURS = 24
@@ -70,16 +70,16 @@ def fit_elasticity(hours: DataFrame, min_hours: int = MIN_FITTED_HOURS) -> DataF
 @query
 def price_volume_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """For which items scarcity and high prices go together."""
-    return correlate(hourly(item_books(Inputs(spark, folder)["raw_listings"])))
+    return correlate(hourly(current_books(spark, folder)))
 
 
 @query
 def lagged_supply_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How many hours of warning a change in supply gives of a change in price."""
-    return correlate_with_lags(hourly(item_books(Inputs(spark, folder)["raw_listings"])))
+    return correlate_with_lags(hourly(current_books(spark, folder)))
 
 
 @query
 def price_supply_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """By how many percent each item's price moves when its supply grows by one percent."""
-    return fit_elasticity(hourly(item_books(Inputs(spark, folder)["raw_listings"])))
+    return fit_elasticity(hourly(current_books(spark, folder)))

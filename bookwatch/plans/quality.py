@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwatch.functions.clock import hour_start, shifted, utc_day
+from bookwatch.functions.clock import HOURS_PER_DAY, hour_start, shifted, utc_day
 from bookwatch.functions.columns import labels_that_apply
 from bookwatch.functions.stats import total
 from bookwatch.operators.checks import Constraints, pass_or_fail
@@ -19,6 +20,7 @@ from bookwatch.plans.freshness import AGE_LIMITS
 from bookwatch.plans.staging import FENCE, exceeds_32_bits, with_quartiles
 from bookwatch.registry import query
 from bookwatch.sources.inputs import BOOK, LISTING_KEY, LISTING_VALUES, Inputs
+from bookwatch.sources.scratch import checkpoint
 
 HISTORY_CONSTRAINTS = Constraints(
     not_null=[*LISTING_KEY, "item_id", "loaded_at"],
@@ -139,21 +141,36 @@ def find_config_problems(
     return items.select("item_id", problem.alias("problem"), "raw_rows")
 
 
-def check_days(listings: DataFrame, basket: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The failures of eight checks on each UTC day from the first with rows to the last."""
-    day = utc_day("snapshot_timestamp").alias("day")
+def check_days(
+    listings: DataFrame, basket: DataFrame, lookup: DataFrame, continued_on: date | None = None
+) -> DataFrame:
+    """The failures of eight checks on each UTC day from the first with rows to the last.
 
-    hours = with_empty_hours(with_hour(listings).select("hour").distinct())
-    by_hour = hours.groupBy(utc_day(hour_start("hour")).alias("day")).agg(
-        F.count_if("missing").alias("missing_hours")
+    If the history has rows before these `listings`, name the day that it is `continued_on`. The
+    report then starts there, and that day's hours before its first row count as missing.
+    """
+    day, day_of_hour = (
+        utc_day(at).alias("day") for at in ("snapshot_timestamp", hour_start("hour"))
     )
-
     is_late = F.col("loaded_at") > shifted("snapshot_timestamp", AGE_LIMITS.warn_after)
-    items = listings.groupBy(day, "item_id").agg(
-        F.count_if(F.isnull("unit_price")).alias("unpriced_rows"),
-        F.count_if(F.isnull("quantity")).alias("null_quantity_rows"),
-        F.count_if(is_late).alias("late_rows"),
-    )
+    faults = {
+        "unpriced_rows": F.isnull("unit_price"),
+        "null_quantity_rows": F.isnull("quantity"),
+        "late_rows": is_late,
+    }
+    counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
+    item_hours = checkpoint(with_hour(listings).groupBy("hour", "item_id").agg(*counts))
+
+    hours = item_hours.select("hour")
+    if continued_on:
+        eve = F.unix_date(F.lit(continued_on)) * HOURS_PER_DAY - 1
+        calendar = with_empty_hours(hours.union(hours.limit(1).select(eve)).distinct())
+        calendar = calendar.where(F.col("hour") > eve)
+    else:
+        calendar = with_empty_hours(hours.distinct())
+    by_hour = calendar.groupBy(day_of_hour).agg(F.count_if("missing").alias("missing_hours"))
+
+    items = item_hours.groupBy(day_of_hour, "item_id").agg(*[F.sum(n).alias(n) for n in faults])
     by_item = with_basket_flag(with_names(items, one_name_per_item(lookup)), basket).selectExpr(
         "* except (item_id, item_name, in_basket)",
         "bigint(item_name is null) as unnamed_items",

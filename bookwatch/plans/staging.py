@@ -100,7 +100,7 @@ def with_narrow_quantity(listings: DataFrame) -> DataFrame:
 
 def staging_columns(kept: DataFrame) -> DataFrame:
     """`kept_listings` as readers see them: in gold and with their hour."""
-    return with_narrow_quantity(kept).select(
+    return kept.select(
         "auction_id",
         "item_id",
         to_gold("unit_price").alias("unit_price_gold"),

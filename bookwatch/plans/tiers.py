@@ -54,7 +54,7 @@ def _price_of(side: str) -> Column:
 
 def shared_snapshots(lows: DataFrame, pairs: DataFrame) -> DataFrame:
     """A row per pair and snapshot in which both ids have a price. `dearer_id` is null on a tie."""
-    prices = lookup_join(pair_sides(pairs), lows, ["item_id"], "inner")
+    prices = lookup_join(lows, pair_sides(pairs), ["item_id"], "inner")
     return (
         # A pair has two rows per snapshot at most, and all that follows is per pair.
         prices.repartition("name")
@@ -129,19 +129,33 @@ def find_spells(lows: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def confirm_tiers(lows: DataFrame, pairs: DataFrame, run: int = CONFIRMING_RUN) -> DataFrame:
-    """When one id had been dearer `run` times in a row, and which id it last was. A tie resets."""
-    confirms = (F.col("run") >= run) & F.isnotnull("dearer_id")
-    confirmed_at = F.when(confirms, F.col("snapshot_timestamp"))
+def confirm_tiers(
+    lows: DataFrame, pairs: DataFrame, earlier: DataFrame, run: int = CONFIRMING_RUN
+) -> DataFrame:
+    """When one id had been dearer `run` times in a row, and which id it last was. A tie resets.
+
+    A pair that has a row in the `earlier` results goes on from there, with only the snapshots
+    after its `last_snapshot`. A pair without any such snapshot gets no row.
+    """
+    states = earlier.select("name", F.struct("*").alias("was"))
+    shared = shared_snapshots(lows, pairs).join(states, "name", "left")
+    confirmed_at = f"if(run >= {run} and dearer_id is not null, snapshot_timestamp, null)"
     return (
-        _with_spells(shared_snapshots(lows, pairs))
-        .groupBy("name")
+        _with_spells(shared.where("was is null or snapshot_timestamp > was.last_snapshot"))
+        .withColumn("goes_on", F.expr("spell = 1 and dearer_id = was.last_dearer_id"))
+        .withColumn("run", F.expr("run + if(goes_on, was.last_run, 0)"))
+        .withColumn("confirmed_at", F.expr(confirmed_at))
+        .groupBy("name", "was")
         .agg(
-            F.count("*").alias("snapshots"),
-            F.min(confirmed_at).alias("first_confirmed_at"),
-            F.max(confirmed_at).alias("last_confirmed_at"),
-            F.max_by("dearer_id", confirmed_at).alias("gold_id"),
+            F.expr("count(*) + coalesce(was.snapshots, 0) as snapshots"),
+            F.expr("coalesce(was.first_confirmed_at, min(confirmed_at)) as first_confirmed_at"),
+            F.expr("coalesce(max(confirmed_at), was.last_confirmed_at) as last_confirmed_at"),
+            F.expr("coalesce(max_by(dearer_id, confirmed_at), was.gold_id) as gold_id"),
+            F.expr("max(snapshot_timestamp) as last_snapshot"),
+            F.expr("max_by(dearer_id, snapshot_timestamp) as last_dearer_id"),
+            F.expr("max_by(run, snapshot_timestamp) as last_run"),
         )
+        .drop("was")
     )
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwatch.books import current_books
 from bookwatch.functions.clock import utc_day
 from bookwatch.functions.stats import STEPS_PER_UNIT, in_steps, to_four_places
 from bookwatch.operators.ordered import with_position
 from bookwatch.plans.facts import (
     hourly,
-    item_books,
     log_ratio,
     one_name_per_item,
     with_names,
@@ -64,11 +64,11 @@ def daily_volatility(hours: DataFrame) -> DataFrame:
 def volatility_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All items from the most volatile to the least, on a scale that ignores their price level."""
     inputs = Inputs(spark, folder)
-    ranking = rank_by_volatility(item_books(inputs["raw_listings"]))
+    ranking = rank_by_volatility(current_books(spark, folder))
     return with_names(ranking, one_name_per_item(inputs["item_lookup"]))
 
 
 @query
 def volatility_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each item's market is calming down or heating up, day by day."""
-    return daily_volatility(hourly(item_books(Inputs(spark, folder)["raw_listings"])))
+    return daily_volatility(hourly(current_books(spark, folder)))

@@ -19,6 +19,12 @@ BODY_FIELDS = (
     "auctions: array<struct<"
     "id: bigint, item: struct<id: bigint>, quantity: bigint, unit_price: bigint>>"
 )
+ENTRY_COLUMNS = (
+    "entry.id as auction_id",
+    "entry.item.id as item_id",
+    "entry.quantity",
+    "entry.unit_price",
+)
 
 
 def with_snapshot_time(pulls: DataFrame) -> DataFrame:
@@ -89,13 +95,7 @@ def market_listings(parsed: DataFrame) -> DataFrame:
         "pull_id", "snapshot_timestamp", F.posexplode("auctions").alias("index", "entry")
     )
     return entries.selectExpr(
-        "pull_id",
-        "index + 1 as position",
-        "snapshot_timestamp",
-        "entry.id as auction_id",
-        "entry.item.id as item_id",
-        "entry.quantity",
-        "entry.unit_price",
+        "pull_id", "index + 1 as position", "snapshot_timestamp", *ENTRY_COLUMNS
     )
 
 

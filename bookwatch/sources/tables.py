@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime, timedelta, timezone
+from itertools import groupby
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +28,34 @@ from pyspark.sql.types import StructType
 from bookwatch.functions.clock import date_of_hour, hour_number, in_hours, utc_day
 from bookwatch.operators.skew import lookup_join
 from bookwatch.sources.files import Files
+from bookwatch.sources.scratch import checkpoint
 
 DAY = "utc_day"
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+_MERGED = "write=merged-"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `note` is the writer's record of what it was built from."""
+    """One state of a table, and the folders that were `appended` to reach it.
+
+    `note` is the writer's record of what the table was built from.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     note: dict = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
+
+    def on_days(self, is_wanted: Callable[[date], bool]) -> Version:
+        """The part that holds the wanted days. Adopted files may hold any day."""
+        return replace(self, folders=[name for name in self.folders if is_wanted(_day_of(name))])
+
+
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
 
 
 class Table:
@@ -53,6 +72,7 @@ class Table:
         self.spark = spark
         self.name = name
         self.path = f"{root.rstrip('/')}/{name}"
+        self.versions_folder = f"{self.path}/_versions"
         self.schema = StructType.fromDDL(schema)
         self.time_column = time_column
         self._files = Files(spark, self.path)
@@ -80,15 +100,37 @@ class Table:
         part, at_those_times = self._around(self.version(), rows)
         return self._rows(part).where(at_those_times)
 
+    def read_between(self, start: datetime | None, end: datetime | None = None) -> DataFrame:
+        """The current rows from `start` to just before `end`. Other days are not opened."""
+        first = start.astimezone(timezone.utc).date() if start else date.min
+        last = (end.astimezone(timezone.utc) - timedelta.resolution).date() if end else date.max
+        rows = self._rows(self.version().on_days(lambda day: first <= day <= last))
+        if start:
+            rows = rows.where(F.col(self.time_column) >= start)
+        return rows.where(F.col(self.time_column) < end) if end else rows
+
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         return self.spark.range(1).limit(0).to(self.schema)
 
-    def added_since(self, number: int) -> DataFrame:
-        """The rows that were appended after version `number`."""
-        earlier, now = self.version(number), self.version()
-        folders = sorted(set(now.folders) - set(earlier.folders))
-        return self._rows(Version(folders=folders, adopted=None if number else now.adopted))
+    def added_since(self, number: int, until: int | None = None) -> DataFrame | None:
+        """The rows appended after version `number`, up to version `until`; None if there are none.
+
+        If they have been compacted since, the other rows of their days come with them.
+        """
+        now = self.version()
+        later = range(number + 1, (until or now.number) + 1)
+        appended = {folder for each in later for folder in self.version(each).appended}
+        merged = set(map(_day_of, appended.difference(now.folders)))
+        folders = [name for name in now.folders if name in appended or _day_of(name) in merged]
+        part = Version(folders=folders, adopted=None if number else now.adopted)
+        return self._rows(part) if part.folders or part.adopted else None
+
+    def days_changed_since(self, number: int) -> DataFrame:
+        """The current rows of the days that were written to after version `number`."""
+        now = self.version()
+        days = set(map(_day_of, set(now.folders).difference(self.version(number).folders)))
+        return self._rows(now.on_days(days.__contains__))
 
     def adopt(self, path: str) -> None:
         """Start a new table as a copy of the Parquet files at `path`, without moving a byte.
@@ -105,9 +147,9 @@ class Table:
         """Make `rows` the whole table."""
         self._commit(Version(self.version().number), self._write(rows), note)
 
-    def clear(self) -> None:
+    def clear(self, note: dict | None = None) -> None:
         """Make the table empty."""
-        self._commit(Version(self.version().number), [])
+        self._commit(Version(self.version().number), [], note)
 
     def insert_new(
         self, rows: DataFrame, key: Sequence[str], times: DataFrame | None = None
@@ -124,10 +166,20 @@ class Table:
             # Keys compress so well that Spark would otherwise broadcast millions of them.
             stored = self._rows(part).where(at_those_times).hint("merge")
             rows = rows.join(stored, list(key), "left_anti")
-        written = self._write(rows)
-        if written:
-            self._commit(base, base.folders + written)
-        return self._rows(Version(folders=written))
+        return self._append(base, rows)
+
+    def insert_or_find(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Like `insert_new`, but the same join also gives the stored rows of the other keys."""
+        base = self.version()
+        part, at_those_times = self._around(base, rows)
+        stored = self._rows(part).where(at_those_times).select(*key, F.struct("*").alias("_stored"))
+        joined = checkpoint(rows.join(stored.hint("merge"), list(key), "left"))
+        added = self._append(base, joined.where("_stored is null"))
+        return added, joined.where("_stored is not null").select("_stored.*")
+
+    def append(self, rows: DataFrame) -> None:
+        """Append `rows` as they are, without looking for their keys."""
+        self._append(self.version(), rows)
 
     def upsert(self, rows: DataFrame, scope: DataFrame, note: dict | None = None) -> None:
         """Put `rows` in the place of all stored rows that equal a row of `scope` in its columns.
@@ -145,6 +197,33 @@ class Table:
             rows = others.unionByName(rows.select(*self.schema.names))
         self._commit(base, set(base.folders).difference(touched).union(self._write(rows)), note)
 
+    def compact(
+        self, open_days: int = 1, target_bytes: int = TARGET_FILE_BYTES, min_folders: int = 1
+    ) -> list[date]:
+        """Rewrite each fragmented day into one folder of files near `target_bytes`; name the days.
+
+        The newest `open_days` days stay as they are, and so do days in under `min_folders`.
+        """
+        base, files = self.version(), {}
+        newest = max(map(_day_of, base.folders), default=None)
+        for day, group in groupby(sorted(base.folders, key=_day_of), _day_of):
+            folders = list(group)
+            is_done = len(folders) == 1 and folders[0].startswith(_MERGED)
+            if is_done or len(folders) < min_folders or (newest - day).days < open_days:
+                continue
+            sizes = [n for name in folders for n in self._files.data_sizes(f"{self.path}/{name}")]
+            needed = min(len(sizes), ceil(sum(sizes) / target_bytes))
+            if len(folders) > 1 or needed < len(sizes):
+                files[day] = needed
+        if files:
+            old = base.on_days(files.__contains__).folders
+            counts = F.map_from_arrays(F.lit(list(map(str, files))), F.lit(list(files.values())))
+            file = F.pmod(F.hash(*self.schema.names), counts[F.col(DAY)])
+            rows = self._scan(old).drop("write").repartition(sum(files.values()), DAY, file)
+            merged = self._write_days(rows, f"{_MERGED}{uuid.uuid4().hex}")
+            self._commit(base, set(base.folders).difference(old).union(merged), base.note)
+        return list(files)
+
     def as_sql(self) -> str:
         """A statement for the current rows that any Spark session can run."""
         version, columns = self.version(), ", ".join(self.schema.names)
@@ -161,7 +240,7 @@ class Table:
         return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in used]
 
     def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
+        return f"{self.versions_folder}/{number:010d}.json"
 
     def _around(self, version: Version, rows: DataFrame) -> tuple[Version, Column]:
         """The part of `version` on the days of `rows`, and a filter for their hours."""
@@ -172,9 +251,8 @@ class Table:
         hours = [number for (number,) in found]
         if not hours:
             return Version(), F.lit(False)
-        days = {f"{DAY}={date_of_hour(number)}" for number in hours}
-        folders = [folder for folder in version.folders if folder.partition("/")[2] in days]
-        return Version(folders=folders, adopted=version.adopted), in_hours(self.time_column, hours)
+        days = set(map(date_of_hour, hours))
+        return version.on_days(days.__contains__), in_hours(self.time_column, hours)
 
     def _folders_holding(self, folders: list[str], scope: DataFrame) -> list[str]:
         if not folders:
@@ -197,17 +275,31 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write={uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
         # The union moves a micro-batch to the table's session, where adaptive execution is on.
         rows = self.no_rows().unionByName(rows.select(*self.schema.names).to(self.schema))
         if not self.time_column:
-            rows.write.parquet(path)
+            rows.write.parquet(f"{self.path}/{folder}")
             return [folder]
         # Rebalancing merges small days into one task and splits large ones over many.
         placed = rows.withColumn(DAY, utc_day(self.time_column)).hint("rebalance", DAY)
-        placed.write.partitionBy(DAY).parquet(path)
+        return self._write_days(placed, folder)
+
+    def _write_days(self, rows: DataFrame, folder: str) -> list[str]:
+        path = f"{self.path}/{folder}"
+        rows.write.partitionBy(DAY).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names_in(path) if name.startswith(DAY)]
 
-    def _commit(self, base: Version, folders: Iterable[str], note: dict | None = None) -> None:
-        version = Version(base.number + 1, sorted(folders), base.adopted, note or {})
+    def _append(self, base: Version, rows: DataFrame) -> DataFrame:
+        if written := self._write(rows):
+            self._commit(base, base.folders + written, None, written)
+        return self._rows(Version(folders=written))
+
+    def _commit(
+        self,
+        base: Version,
+        folders: Iterable[str],
+        note: dict | None = None,
+        appended: Sequence[str] = (),
+    ) -> None:
+        version = Version(base.number + 1, sorted(folders), base.adopted, note or {}, [*appended])
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))

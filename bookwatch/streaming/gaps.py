@@ -18,7 +18,7 @@ from bookwatch.plans.freshness import AGE_LIMITS, AgeLimits
 from bookwatch.plans.staging import CUTOFF, since
 from bookwatch.registry import query
 from bookwatch.sources.inputs import BOOK, Inputs
-from bookwatch.streaming.runner import catch_up, for_each_batch
+from bookwatch.streaming.runner import Source, catch_up, for_each_batch
 from bookwatch.warehouse import Warehouse, scratch_warehouse
 
 
@@ -52,7 +52,7 @@ def silences(spells: DataFrame, limits: AgeLimits = AGE_LIMITS) -> DataFrame:
 
 def follow_gaps(
     warehouse: Warehouse,
-    listings: DataFrame,
+    listings: Source,
     cutoff: datetime = CUTOFF,
     limits: AgeLimits = AGE_LIMITS,
 ) -> DataStreamWriter:
@@ -60,13 +60,14 @@ def follow_gaps(
     spells = warehouse["presence_spells"]
 
     def handle(batch: DataFrame) -> None:
-        sightings = batch.distinct().selectExpr(
+        books = since(batch, cutoff).select(*BOOK).distinct()
+        sightings = books.selectExpr(
             "item_id", "snapshot_timestamp as first_seen", "snapshot_timestamp as last_seen"
         )
         spells.replace(merge_spells(spells.read().unionByName(sightings), limits.warn_after))
         warehouse["gap_alerts"].replace(silences(spells.read(), limits))
 
-    return for_each_batch(warehouse, "gaps", since(listings, cutoff).select(*BOOK), handle)
+    return for_each_batch(warehouse, "gaps", listings, handle, ["presence_spells", "gap_alerts"])
 
 
 @query

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bookwatch.jobs.backlog import DELIVERY_KEY
-from bookwatch.jobs.ingest import ingest_pulls
+from bookwatch.jobs.ingest import INGESTED, ingest_pulls
 from bookwatch.jobs.models import refresh_all
 from bookwatch.operators.dedup import first_wins
 from bookwatch.plans.quality import BATCH_ROW, lacks_required_field
@@ -19,17 +19,19 @@ from bookwatch.streaming.runner import catch_up, for_each_batch
 from bookwatch.warehouse import Warehouse, scratch_warehouse
 
 
-def follow_pulls(warehouse: Warehouse, pulls: DataFrame, basket: DataFrame) -> DataStreamWriter:
+def follow_pulls(
+    warehouse: Warehouse, pulls: DataFrame, basket: DataFrame | None = None
+) -> DataStreamWriter:
     """Ingest a stream of pulls into `listing_history`, exactly as the batch job would."""
     return for_each_batch(
-        warehouse, "ingest", pulls, lambda batch: ingest_pulls(warehouse, batch, basket)
+        warehouse, "ingest", pulls, lambda batch: ingest_pulls(warehouse, batch, basket), INGESTED
     )
 
 
 def follow_and_refresh(
     warehouse: Warehouse,
     pulls: DataFrame,
-    basket: DataFrame,
+    basket: DataFrame | None,
     lookup: DataFrame,
     cutoff: datetime = CUTOFF,
     fence: Fence = FENCE,
@@ -51,7 +53,7 @@ def follow_backlog(warehouse: Warehouse, backlog: DataFrame) -> DataStreamWriter
         sound = batch.where(~lacks_required_field()).drop("received_at")
         warehouse["first_copies"].insert_new(first_wins(sound, LISTING_KEY, BATCH_ROW), LISTING_KEY)
 
-    return for_each_batch(warehouse, "dedup", backlog, handle)
+    return for_each_batch(warehouse, "dedup", backlog, handle, ["quarantined_rows", "first_copies"])
 
 
 @query

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from bookwatch.operators.skew import lookup_join
 from bookwatch.plans.basket import in_basket
 from bookwatch.plans.facts import lowest_prices
 from bookwatch.plans.staging import CUTOFF, priced_since
@@ -15,35 +16,49 @@ from bookwatch.plans.tiers import CONFIRMING_RUN, confirm_tiers, pair_ids, pair_
 from bookwatch.registry import query
 from bookwatch.sources.inputs import BOOK, Inputs
 from bookwatch.sources.scratch import checkpoint
-from bookwatch.streaming.runner import catch_up, for_each_batch
+from bookwatch.streaming.runner import Source, catch_up, for_each_batch
 from bookwatch.warehouse import Warehouse, scratch_warehouse
 
+DECISION = ["name", "snapshots", "first_confirmed_at", "last_confirmed_at", "gold_id"]
+
 
 def follow_tiers(
     warehouse: Warehouse,
-    listings: DataFrame,
+    listings: Source,
     pairs: DataFrame,
     cutoff: datetime = CUTOFF,
     run: int = CONFIRMING_RUN,
 ) -> DataStreamWriter:
     """Keep `tier_confirmations` current.
 
-    A late row can lower an old price and so make or break a run. The lowest price of each paired
-    book is therefore kept in `tier_lows`, and a pair that gains rows is judged again from those.
+    Each pair's row holds the run that it is in, so newer snapshots just carry it on. A late row
+    can lower an old price and so make or break a run. The lowest price of each paired book is
+    therefore kept in `tier_lows`, and only a pair that gets late rows is judged again from those.
     """
     lows, confirmations = warehouse["tier_lows"], warehouse["tier_confirmations"]
 
     def handle(batch: DataFrame) -> None:
-        arrived = checkpoint(in_basket(lowest_prices(batch), pair_ids(pairs)))
+        arrived = checkpoint(in_basket(lowest_prices(priced_since(batch, cutoff)), pair_ids(pairs)))
         books = arrived.select(*BOOK)
         old_and_new = lows.read(books).unionByName(arrived)
         lows.upsert(old_and_new.groupBy(*BOOK).agg(F.min("price").alias("price")), books)
 
-        touched = checkpoint(in_basket(pair_sides(pairs), books).drop("item_id").distinct())
-        confirmations.upsert(confirm_tiers(lows.read(), touched, run), touched.select("name"))
+        earlier = confirmations.read()
+        touched = checkpoint(
+            lookup_join(books, pair_sides(pairs), ["item_id"], "inner")
+            .groupBy(*pairs.columns)
+            .agg(F.min("snapshot_timestamp").alias("oldest"))
+            .join(earlier, "name", "left")
+            .selectExpr(*pairs.columns, "coalesce(oldest <= last_snapshot, false) as is_late")
+        )
+        on_time, late = (touched.where(kind).drop("is_late") for kind in ("not is_late", "is_late"))
+        judged = confirm_tiers(lows.read_around(books), on_time, earlier, run)
+        if not late.isEmpty():
+            judged = judged.union(confirm_tiers(lows.read(), late, confirmations.no_rows(), run))
+        judged = checkpoint(judged)
+        confirmations.upsert(judged, judged.select("name"))
 
-    priced = priced_since(listings, cutoff).select(*BOOK, "unit_price")
-    return for_each_batch(warehouse, "tiers", priced, handle)
+    return for_each_batch(warehouse, "tiers", listings, handle, ["tier_lows", "tier_confirmations"])
 
 
 @query
@@ -51,4 +66,4 @@ def stream_tier_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the history, and give each pair's Gold id once it was dearer twelve times running."""
     inputs, warehouse = Inputs(spark, folder), scratch_warehouse(spark)
     catch_up(follow_tiers(warehouse, inputs.stream("raw_listings"), inputs["tier_pairs"]))
-    return warehouse["tier_confirmations"].read()
+    return warehouse["tier_confirmations"].read().select(*DECISION)

@@ -14,6 +14,7 @@ _SNAPSHOT = "snapshot_timestamp"
 _BOOK = "item_id bigint, snapshot_timestamp timestamp"
 _PRICE_AND_SUPPLY = "min_price_gold decimal(20,4), total_quantity bigint, listing_count bigint"
 _FACTS = f"{_BOOK}, {_PRICE_AND_SUPPLY}, price_stddev double, price_cv double"
+_BOOKS = f"{_FACTS}, kept_rows bigint, exact_spread double"
 
 # Each table's columns, and the time column by whose day it is partitioned.
 TABLES: dict[str, tuple[str, str | None]] = {
@@ -22,7 +23,7 @@ TABLES: dict[str, tuple[str, str | None]] = {
     "market_listings": (f"pull_id bigint, position int, {LISTING_SCHEMA}", _SNAPSHOT),
     "pull_reports": (
         "pull_id bigint, fetched_at timestamp, snapshot_timestamp timestamp, time_source string,"
-        " matched_listings bigint, matched_items bigint, basket_size bigint",
+        " matched_listings bigint, matched_items bigint, basket_size bigint, basket_digest bigint",
         "fetched_at",
     ),
     "quarantined_pulls": (
@@ -32,10 +33,12 @@ TABLES: dict[str, tuple[str, str | None]] = {
     "quarantined_batches": (SCHEMAS["listing_backlog"], "received_at"),
     # Models
     "item_names": (SCHEMAS["item_lookup"], None),
+    "resolved_names": (SCHEMAS["item_lookup"], None),
     "kept_listings": (LISTING_SCHEMA, _SNAPSHOT),
-    "book_facts": (_FACTS, _SNAPSHOT),
+    "book_facts": (_BOOKS, _SNAPSHOT),
     "fact_tests": ("test_name string, rows_tested bigint, failures bigint, status string", None),
     "failing_facts": (f"test_name string, {_FACTS}, item_name string", None),
+    "view_databases": ("database string", None),
     # Curation and reporting
     "proposed_basket": (SCHEMAS["item_lookup"], None),
     "widened_basket": (SCHEMAS["basket"], None),
@@ -49,11 +52,12 @@ TABLES: dict[str, tuple[str, str | None]] = {
     "first_copies": (f"{LISTING_SCHEMA}, batch_id bigint", _SNAPSHOT),
     "quarantined_rows": (SCHEMAS["listing_backlog"], "received_at"),
     "received_listings": (LISTING_SCHEMA, _SNAPSHOT),
-    "live_facts": (_FACTS, _SNAPSHOT),
+    "live_facts": (_BOOKS, _SNAPSHOT),
     "spike_alerts": (
         f"{_BOOK}, previous_snapshot timestamp, price_ratio double, supply_ratio double",
         _SNAPSHOT,
     ),
+    "hourly_listings": (LISTING_SCHEMA, _SNAPSHOT),
     "hourly_market": (
         "item_id bigint, snapshot_hour timestamp, row_count bigint, min_price_gold decimal(20,4),"
         " max_price_gold decimal(20,4), avg_price_gold double, price_stddev double,"
@@ -71,7 +75,8 @@ TABLES: dict[str, tuple[str, str | None]] = {
     "tier_lows": (f"{_BOOK}, price bigint", _SNAPSHOT),
     "tier_confirmations": (
         "name string, snapshots bigint, first_confirmed_at timestamp,"
-        " last_confirmed_at timestamp, gold_id bigint",
+        " last_confirmed_at timestamp, gold_id bigint, last_snapshot timestamp,"
+        " last_dearer_id bigint, last_run bigint",
         None,
     ),
 }

@@ -6,7 +6,7 @@ import pytest
 
 from bookwatch.cli import INPUT_OPTIONS, main
 from bookwatch.registry import all_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_table
 from tests.market import HOUR, TICK, tuples
 
 
@@ -60,14 +60,17 @@ def test_build_fails_until_the_lookup_is_mended(run, adopted, warehouse, tmp_pat
 def test_a_refreshed_warehouse_serves_sql_reports_and_the_dashboard(
     spark, run, adopted, warehouse, awkward, tmp_path
 ):
+    assert run("register", warehouse=adopted) == 0
+    reader = spark.newSession()
+    assert reader.table("staged_listings").isEmpty()
     assert run("refresh", warehouse=adopted, **locations(awkward, "pulls basket lookup")) == 0
 
     facts, funnel, pages = [str(tmp_path / f"{name}.parquet") for name in "abc"]
     run("sql", warehouse=adopted, statement="select * from item_snapshot_facts", output=facts)
     assert_matches_sql(spark.read.parquet(facts), "hourly_refresh", awkward)
 
-    run("register", warehouse=adopted)
-    assert_matches_sql(spark.newSession().table("item_snapshot_facts"), "hourly_refresh", awkward)
+    assert_matches_sql(reader.table("item_snapshot_facts"), "hourly_refresh", awkward)
+    assert_same_table(*(session.table("staged_listings").toArrow() for session in (reader, spark)))
 
     run("query", name="staging_row_funnel", inputs=adopted, output=funnel)
     assert tuples(spark.read.parquet(funnel).groupBy().sum("raw_rows", "kept")) == [
@@ -78,6 +81,14 @@ def test_a_refreshed_warehouse_serves_sql_reports_and_the_dashboard(
     assert tuples(spark.read.parquet(pages).select("item_id").distinct()) == [(1,), (None,)]
 
 
+def test_jobs_and_streams_can_rest_on_the_warehouse_alone(run, warehouse, awkward):
+    root = warehouse.root
+    assert run("track-names", warehouse=root, **locations(awkward, "searches basket")) == 0
+    assert run("ingest", warehouse=root, **locations(awkward, "pulls")) == 0
+    assert run("compact", warehouse=root) == run("follow-prices", warehouse=root) == 0
+    assert tuples(warehouse["price_board"].read().select("item_id")) == [(1,), (6,)]
+
+
 def test_the_tier_vote_takes_its_thresholds(run, adopted, warehouse, awkward):
     pairs = f"{awkward}/tier_pairs.parquet"
     assert run("vote-tiers", warehouse=adopted, pairs=pairs, min_snapshots=1000) == 0

@@ -78,3 +78,13 @@ def test_filters_choose_items_and_local_days(spark, report, awkward):
     cell = "supply_trends", "item_day", "listings"
     assert figures(filtered, *cell) == {(BUSY, day): figures(report, *cell)[BUSY, day]}
     assert figures(filtered, "kpis", "market", "items_tracked") == {(None, None): 1}
+
+
+def test_a_day_filter_changes_no_figure_of_its_days_and_hours(spark, report, awkward):
+    inputs, day = Inputs(spark, awkward), date(2026, 7, 14)
+    books = item_books(inputs["raw_listings"])
+    filtered = tuples(report_pages(books, inputs["item_lookup"], ReportFilter(None, day, day)))
+    shown, whole = ({r[:7]: r[7] for r in rows if r[4] == day} for rows in (filtered, report))
+    assert shown == pytest.approx(whole)
+    first_hour = min(row[5] for row in shown if row[5])
+    assert (first_hour, "price_change_ratio") in {row[5:] for row in shown}

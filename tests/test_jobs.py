@@ -6,13 +6,15 @@ from datetime import timedelta
 
 import pytest
 
+from bookwatch.books import current_books
 from bookwatch.jobs import backlog, curation, ingest, models, monitoring
-from bookwatch.plans.facts import fact_columns, item_books, one_name_per_item
-from bookwatch.plans.staging import CUTOFF, Fence, since
-from bookwatch.sources.inputs import Inputs
+from bookwatch.plans.facts import item_books, one_name_per_item, stored_facts
+from bookwatch.plans.staging import CUTOFF, Fence
+from bookwatch.registry import plain_sql
+from bookwatch.sources.inputs import LISTING_KEY, Inputs
 from bookwatch.warehouse import TABLES, scratch_copy
-from tests.comparing import assert_matches_sql, assert_same_table
-from tests.market import frame, tuples
+from tests.comparing import assert_matches_sql, assert_same_table, run_sql
+from tests.market import HOUR, frame, tuples
 from tests.stopping import stopping_before
 
 
@@ -49,7 +51,7 @@ def test_nothing_is_written_until_the_basket_matches(spark, warehouse, inputs, a
     assert ingest.ingest_pulls(warehouse, inputs["book_pulls"], basket).isEmpty()
     assert not (tmp_path / "warehouse" / "listing_history").exists()
 
-    added = ingest.ingest_pulls(warehouse, inputs["book_pulls"], inputs["basket"], again=True)
+    added = ingest.ingest_pulls(warehouse, inputs["book_pulls"], inputs["basket"])
     assert_matches_sql(added.drop("loaded_at"), "basket_sightings", awkward)
 
 
@@ -77,7 +79,7 @@ def test_other_settings_rebuild_the_facts(inputs):
     facts, history = warehouse["book_facts"], warehouse["listing_history"]
     models.refresh_facts(facts, history)
     models.refresh_facts(facts, history, fence=fence)
-    rebuilt = fact_columns(item_books(history.read(), fence=fence))
+    rebuilt = stored_facts(item_books(history.read(), fence=fence))
     assert_same_table(facts.read().toArrow(), rebuilt.toArrow())
 
 
@@ -85,16 +87,16 @@ def test_a_rebuild_replaces_every_file(inputs):
     warehouse = scratch_copy(inputs)
     facts = warehouse["book_facts"]
     models.refresh_facts(facts, warehouse["listing_history"])
-    rows, folders = tuples(facts.read()), facts.version().folders
+    rows, folders = facts.read().toArrow(), facts.version().folders
     models.build_models(warehouse, inputs["item_lookup"], rebuild=True)
-    assert tuples(facts.read()) == rows
+    assert_same_table(facts.read().toArrow(), rows)
     assert set(facts.version().folders).isdisjoint(folders)
 
 
 def test_merged_facts_equal_a_rebuild_and_a_second_merge_changes_nothing(inputs):
     warehouse = scratch_copy(inputs)
     backlog.merge_batches(warehouse, inputs["listing_backlog"])
-    rebuilt = fact_columns(item_books(warehouse["listing_history"].read()))
+    rebuilt = stored_facts(item_books(warehouse["listing_history"].read()))
     assert_same_table(warehouse["book_facts"].read().toArrow(), rebuilt.toArrow())
     rejected = warehouse["quarantined_batches"].read().groupBy("batch_id").count()
     assert tuples(rejected) == [(2, 25), (3, 25), (4, 25)]
@@ -121,6 +123,51 @@ def test_staging_refuses_a_quantity_beyond_32_bits(spark, warehouse):
     assert warehouse["kept_listings"].version().number == 0
 
 
+def test_a_refresh_publishes_readable_quantities_and_staging_still_refuses_them(spark, inputs):
+    warehouse = scratch_copy(inputs)
+    models.refresh_all(warehouse, inputs["book_pulls"], inputs["basket"], inputs["item_lookup"])
+    assert tuples(spark.table(models.STAGING_VIEW).selectExpr("max(quantity)")) == [(2**33,)]
+    with pytest.raises(models.FailedTests, match="exceeds 32 bits"):
+        models.build_staging(warehouse)
+
+
+def test_a_wider_basket_gets_its_listings_from_pulls_that_are_done(warehouse, inputs, awkward):
+    pulls, basket = inputs["book_pulls"], inputs["basket"]
+    assert not ingest.ingest_pulls(warehouse, pulls, basket.where("item_id = 1")).isEmpty()
+    assert tuples(
+        ingest.ingest_pulls(warehouse, pulls, basket).select("item_id").distinct()
+    ) == [(6,)]
+    keys = run_sql(plain_sql("basket_sightings"), awkward).select(LISTING_KEY)
+    assert_same_table(warehouse["listing_history"].read().select(*LISTING_KEY).toArrow(), keys)
+
+    settled = versions(warehouse)
+    ingest.ingest_pulls(warehouse, pulls, basket.distinct())
+    assert versions(warehouse) == settled
+
+
+def test_reports_use_stored_books_and_fence_only_those_that_changed(spark, inputs):
+    warehouse = scratch_copy(inputs)
+    history = warehouse["listing_history"]
+    models.build_models(warehouse, inputs["item_lookup"])
+    books = current_books(spark, warehouse.root)
+    assert books.inputFiles() and all("/book_facts/" in file for file in books.inputFiles())
+    assert_same_table(books.toArrow(), item_books(history.read()).toArrow())
+
+    backlog.load_batches(warehouse, inputs["listing_backlog"])
+    behind = current_books(spark, warehouse.root)
+    assert_same_table(behind.toArrow(), item_books(history.read()).toArrow())
+
+
+def test_a_refresh_tests_changed_days_and_merges_settled_ones(spark, warehouse, inputs):
+    for hours in (0, 1, 24 * 5, 24 * 6):
+        rows = [(CUTOFF + hours * HOUR, 1, 1, 1, 5, CUTOFF)]
+        ingest.store_listings(warehouse, frame(spark, "raw_listings", rows))
+        facts = models.refresh_models(warehouse, inputs["item_lookup"])
+    assert facts.count() == 4
+    assert tuples(warehouse["fact_tests"].read().select("rows_tested").distinct()) == [(1,)]
+    assert [len(warehouse[n].version().folders) for n in ("kept_listings", "book_facts")] == [3, 3]
+
+
 def test_widening_the_basket_twice_adds_nothing(inputs):
     warehouse = scratch_copy(inputs)
     sources = inputs["book_pulls"], inputs["basket"], inputs["tier_pairs"]
@@ -140,14 +187,36 @@ def test_merging_names_twice_changes_nothing(warehouse, inputs):
     assert names.version().number == 2
 
 
-def test_monitoring_replaces_only_the_days_that_it_covers(warehouse, inputs):
-    listings, basket, lookup = inputs["raw_listings"], inputs["basket"], inputs["item_lookup"]
-    third_day = CUTOFF.replace(minute=0, second=0) + timedelta(days=3)
-    first = tuples(monitoring.monitor_quality(warehouse, since(listings), basket, lookup))
-    later = since(listings, third_day)
-    rerun = monitoring.monitor_quality(warehouse, later, basket.limit(0), lookup)
+def test_merged_names_outlast_a_build_but_yield_to_hand_kept_ones(spark, warehouse, inputs):
+    lookup = inputs["item_lookup"]
+    curation.store_lookup(warehouse, lookup)
+    merged = curation.adopt_resolved_names(warehouse, inputs["name_searches"])
+    item = merged.where("action != 'kept'").first().item_id
+    expected = dict(tuples(merged.drop("action")))
+
+    for entered in ({}, {item: "~ by hand"}):
+        models.build_models(
+            warehouse, lookup.union(frame(spark, "item_lookup", [*entered.items()]))
+        )
+        assert dict(tuples(one_name_per_item(warehouse["item_names"].read()))) == expected | entered
+
+
+def test_monitoring_replaces_only_the_days_that_it_covers(inputs):
+    warehouse, basket, lookup = scratch_copy(inputs), inputs["basket"], inputs["item_lookup"]
+    third_day = CUTOFF.date() + timedelta(days=3)
+    first = tuples(monitoring.monitor_quality(warehouse, basket, lookup))
+    rerun = monitoring.monitor_quality(warehouse, basket.limit(0), lookup, first_day=third_day)
     changed = set(tuples(rerun)) - set(first)
 
     assert rerun.count() == len(first)
     assert {row[1:] for row in changed} == {("absent_basket_items", 0, "pass")}
-    assert min(changed)[0] >= third_day.date()
+    assert min(changed)[0] >= third_day
+
+
+def test_a_rerun_from_a_day_that_starts_with_a_gap_keeps_that_gap(spark, warehouse, inputs):
+    rows = [(CUTOFF + hours * HOUR, 1, 1, 1, 5, CUTOFF) for hours in (23, 30, 31)]
+    ingest.store_listings(warehouse, frame(spark, "raw_listings", rows))
+    lists, day = (inputs["basket"], inputs["item_lookup"]), CUTOFF.date() + timedelta(days=1)
+    whole = tuples(monitoring.monitor_quality(warehouse, *lists))
+    assert (day, "missing_hours", 6, "fail") in whole
+    assert tuples(monitoring.monitor_quality(warehouse, *lists, first_day=day)) == whole

@@ -62,7 +62,7 @@ def test_hours_that_spike_get_the_higher_risks(spark, sample):
     spikes, calm = [np.array([row[2] for row in rows if row[3] is side]) for side in (True, False)]
     area = np.mean(np.sign(spikes[:, None] - calm) + 1) / 2
     assert area > 0.7
-    assert spike_risk.area_under_roc(risks).first().auc == pytest.approx(area, abs=0.001)
+    assert spike_risk.area_under_roc(risks).first().auc == pytest.approx(area, rel=1e-12)
 
 
 @pytest.mark.parametrize(
@@ -94,6 +94,26 @@ def test_a_price_that_never_moves_beats_no_baseline(hours):
     ]
 
 
+def test_a_fit_that_does_not_converge_is_an_error(hours, monkeypatch):
+    monkeypatch.setattr(spike_risk, "MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        spike_risk.estimate_spike_risk(hours, SPLIT)
+
+
+def test_the_scorecard_on_a_price_that_doubles_every_fourth_hour(spark):
+    first = int(SPLIT.timestamp()) // 3600
+    rows = [(1, first + n, 200 if n % 4 == 3 else 100, 5, 5, 0.1) for n in range(-400, 46)]
+    schema = "item_id bigint, hour bigint, price bigint, supply bigint, listings bigint, cv double"
+    forecasts, risks = tuples(scorecard.score_models(frame(spark, schema, rows), SPLIT))
+    # Six hours on, every other hour's price has doubled or halved. The features foresee each
+    # fall, but leave two hours alike of which one precedes a rise, so both miss by half of it.
+    unchanged_error = np.log(2) / np.sqrt(2)
+    assert forecasts[2:] == pytest.approx(
+        (40, unchanged_error / 2, unchanged_error, True), abs=1e-3
+    )
+    assert risks == ("spike_risk", "area_under_roc", 45, 1.0, 0.5, True)
+
+
 def test_clusters_explain_most_of_the_variance(spark, sample):
     items = clusters.item_behaviour_clusters(spark, sample)
     statement = f"""
@@ -113,28 +133,33 @@ def test_clusters_explain_most_of_the_variance(spark, sample):
 
 
 @pytest.mark.parametrize("prices", [[1.0], [1.0, 1.0, 1.0], [1.0, 5.0], [1.0, 1.0, 5.0]])
-def test_too_few_distinct_items_still_cluster(spark, prices):
+def test_too_few_distinct_items_still_cluster(spark, prices, caplog):
     rows = [(item, price, price, price) for item, price in enumerate(prices)]
     items = frame(spark, "item_id bigint, log_price double, log_depth double, log_cv double", rows)
     labels = [row[-1] for row in tuples(clusters.cluster_items(items))]
     assert labels == [int(price > 1) for price in prices]
+    assert ("no clear kinds" in caplog.text) == (len(set(prices)) > 1)
 
 
-def test_learned_floors_catch_slips_and_spare_real_undercuts(spark):
-    calm, wild, new = 1, 2, 3
+def test_learned_floors_recover_the_planted_ones_and_catch_slips(spark):
+    calm, middling, wild, new = 1, 2, 3, 4
+    planted = {calm: (70, 8000), middling: (25, 8000), wild: (0.5, 8000), new: (70, 24)}
     random, rows = Random(6), []
-    for item, spread, size in [(calm, 0.05, 2000), (wild, 0.9, 2000), (new, 0.05, 20)]:
-        cheap = [round(10**6 * np.exp(-random.expovariate(1 / spread))) for _ in range(size // 4)]
-        prices = [1, 200_000, *cheap, *[10**6] * (size // 4), *[10**7] * (size // 2)]
+    for item, (percent, size) in planted.items():
+        rate = np.log(floors.LOST_SHARE) / np.log(percent / 100)
+        cheap = [round(10**6 * np.exp(-random.expovariate(rate))) for _ in range(size // 4 - 3)]
+        prices = [1, 150_000, *cheap, *[10**6] * (size // 4), *[10**7] * (size // 2)]
         rows += [(CUTOFF, len(rows) + n, item, 1, price, CUTOFF) for n, price in enumerate(prices)]
     priced = priced_since(frame(spark, "raw_listings", rows))
     learned = floors.learn_floors(priced)
     by_item = {row.item_id: row for row in learned.collect()}
 
-    assert [by_item[item].floor_percent for item in (calm, wild, new)] == [50, 1, 10]
-    assert (by_item[calm].dropped_by_default, by_item[calm].dropped_by_learned) == (1, 2)
+    found = [by_item[item].floor_percent for item in (calm, middling, wild)]
+    assert found == pytest.approx([70, 25, 0.5], rel=0.1, abs=0.4)
+    for item in (calm, middling):
+        assert (by_item[item].dropped_by_default, by_item[item].dropped_by_learned) == (1, 2)
     assert 1 <= by_item[wild].dropped_by_learned < by_item[wild].dropped_by_default / 5
-    assert not by_item[new].learned
+    assert by_item[new].own_weight == 0.2 and 10 < by_item[new].floor_percent < 0.8 * 10 + 0.2 * 100
     spared = sum(row.dropped_by_default - row.dropped_by_learned for row in by_item.values())
     kept = floors.kept_under_floors(priced, learned)
     assert kept.count() == kept_listings(priced).count() + spared

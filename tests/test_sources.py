@@ -13,6 +13,7 @@ from bookwatch.sources.inputs import Inputs, read_input, write_output
 from bookwatch.sources.scratch import scratch_folder
 from bookwatch.sources.tables import Table
 from tests.market import HOUR, frame, tuples
+from tests.stopping import stopping_before
 
 SCHEMA = "at timestamp, id int, value string"
 KEY = ["at", "id"]
@@ -57,6 +58,36 @@ def test_reading_some_keys_opens_only_their_days(spark, table):
     assert [Path(file).parent.name for file in rows.inputFiles()] == ["utc_day=2026-07-14"]
 
 
+def test_reading_a_span_of_time_opens_only_its_days(spark, table):
+    midnight = TUESDAY.replace(minute=0, second=0)
+    rows = [(midnight + hours * HOUR, hours, "a") for hours in (-1, 0, 23, 24)]
+    table.replace(frame(spark, SCHEMA, rows))
+    day = table.read_between(midnight, midnight + 24 * HOUR)
+    assert tuples(day) == rows[1:3]
+    assert [Path(file).parent.name for file in day.inputFiles()] == ["utc_day=2026-07-14"]
+
+
+def test_compacting_merges_closed_days_and_changes_no_row(spark, table):
+    def load(number):
+        rows = frame(spark, SCHEMA, [(MONDAY, number, "a"), (TUESDAY, number, "a")])
+        return table.insert_new(rows, KEY).count()
+
+    def days_of_files():
+        return sorted(Path(file).parent.name[-2:] for file in table.read().inputFiles())
+
+    assert [load(number) for number in range(3)] == [2, 2, 2]
+    rows = tuples(table.read())
+    with stopping_before("things"):
+        table.compact()
+    assert tuples(table.read()) == rows
+
+    assert (table.compact(), table.compact()) == ([MONDAY.date()], [])
+    assert tuples(table.read()) == rows and days_of_files() == ["13", "14", "14", "14"]
+    assert table.added_since(3) is None
+    assert tuples(table.added_since(2)) == [*rows[:3], rows[5]]
+    assert (load(2), load(3)) == (0, 2)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     rows = frame(spark, SCHEMA, [(MONDAY, 1, "a")])
     table.replace(rows)

@@ -10,7 +10,7 @@ from statistics import variance
 
 import pytest
 
-from bookwatch.plans.facts import books_from_facts, fact_columns, item_books
+from bookwatch.plans.facts import books_from_facts, fact_columns, item_books, stored_facts
 from bookwatch.plans.fences import kept_by_variant
 from bookwatch.plans.repeated_fence import fence_until_stable
 from bookwatch.plans.staging import CUTOFF, Fence, kept_listings
@@ -47,9 +47,9 @@ def is_rounded_root(rounded, square):
 
 
 def test_facts_leave_out_the_penny_and_the_absurd_price(spark):
-    facts = fact_columns(item_books(one_book(spark, PENNY_BOOK)))
-    assert tuples(facts) == [(1, CUTOFF, Decimal(39), 12, 2, 0.0707, 0.0018)]
-    assert tuples(books_from_facts(facts).select("price", "supply")) == [(390_000, 12)]
+    books = item_books(one_book(spark, PENNY_BOOK))
+    assert tuples(fact_columns(books)) == [(1, CUTOFF, Decimal(39), 12, 2, 0.0707, 0.0018)]
+    assert tuples(books_from_facts(stored_facts(books))) == tuples(books)
 
 
 @pytest.mark.parametrize(
