@@ -54,7 +54,11 @@ class Lookup:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Lookup, key: Sequence[str], how: str
+    rows: DataFrame,
+    lookup: DataFrame | Lookup,
+    key: Sequence[str],
+    how: str,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `lookup` that has few rows per key.
 
@@ -62,21 +66,25 @@ def lookup_join(
     measured. A small one is broadcast; otherwise hot keys are salted. Spark's own skew handling
     isn't enough here: it doesn't apply when the lookup comes straight out of an aggregate on
     the join key, as most do.
+
+    Hot keys are found by a count. `keys` can stand in for `rows` there, if those are costly.
     """
     if not isinstance(lookup, Lookup):
         lookup = Lookup.of(lookup)
     if lookup.size_in_memory <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup.rows), list(key), how)
-    return salted_join(rows, lookup.rows, key, how)
+    return salted_join(rows, lookup.rows, key, how, keys)
 
 
-def salted_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, keys: DataFrame | None = None
+) -> DataFrame:
     """A shuffled join that spreads each hot key of `rows` over tasks, in proportion to its size.
 
-    Only the rows of `other` that have a hot key are copied. A row's salt is a hash of its values
-    rather than a random number, so a task that is run again sends it to the same place.
+    Only the rows of `other` that have a hot key are copied. A row's salt is a hash of its plain
+    columns rather than a random number, so a task that is run again sends it to the same place.
     """
-    heavy = _groups_over(rows, key, max_group_rows(rows.sparkSession))
+    heavy = _groups_over(rows if keys is None else keys, key, max_group_rows(rows.sparkSession))
     return _join_with_salts(rows, other, list(key), how, heavy)
 
 
@@ -97,8 +105,8 @@ def _join_with_salts(
     hot_keys = F.broadcast(checkpoint(heaviest.select(*key, needed.alias("_salts"))))
 
     salts = F.coalesce("_salts", F.lit(1))
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    own_salt = F.when(salts > 1, F.pmod(F.xxhash64(*hashable), salts)).otherwise(0)
+    plain = [name for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
+    own_salt = F.when(salts > 1, F.pmod(F.xxhash64(*key, *plain), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = rows.join(hot_keys, key, "left").withColumn("_salt", own_salt).drop("_salts")
     copied = other.join(hot_keys, key, "left").withColumn("_salt", every_salt).drop("_salts")
