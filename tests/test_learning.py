@@ -100,9 +100,10 @@ def test_a_fit_that_does_not_converge_is_an_error(hours, monkeypatch):
         spike_risk.estimate_spike_risk(hours, SPLIT)
 
 
-def test_the_scorecard_on_a_price_that_doubles_every_fourth_hour(spark):
+def test_the_scorecard_on_a_price_that_doubles_after_each_thin_book(spark):
     first = int(SPLIT.timestamp()) // 3600
-    rows = [(1, first + n, 200 if n % 4 == 3 else 100, 5, 5, 0.1) for n in range(-400, 46)]
+    cycle = [(100, 5, 5), (100, 5, 5), (100, 5, 1), (200, 5, 5)]
+    rows = [(1, first + n, *cycle[n % 4], 0.1) for n in range(-400, 46)]
     schema = "item_id bigint, hour bigint, price bigint, supply bigint, listings bigint, cv double"
     forecasts, risks = tuples(scorecard.score_models(frame(spark, schema, rows), SPLIT))
     # Six hours on, every other hour's price has doubled or halved. The features foresee each
