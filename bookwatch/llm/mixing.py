@@ -68,8 +68,8 @@ def mix_sources(
     """Plan a mix of `budget` times the words of `docs`, using none over `max_repeats` times.
 
     Sources share the budget by weight. One that can't supply its share gives all that it may,
-    and the rest is shared again. Documents are taken whole, so a source ends within about one
-    document of its target.
+    and the rest is shared again. Documents are taken whole, and a queue closes at its target,
+    so a source misses that by less than one of its own documents.
 
     A null source is a source, and sorts last. Documents without words, null texts among them,
     are never taken. Repeated rows each count. The plan depends on `seed` and not on the layout.
@@ -139,8 +139,9 @@ def _serve(sizes: DataFrame, sources: Lookup, max_repeats: int, seed: int) -> Da
     )
     timed = (
         lookup_join(queued, sources, ["queue"], "inner")
-        .where("target > 0")
-        .selectExpr(*_ROW, "queue", "size", "(coalesce(sent, 0) + size) / target as finish")
+        .fillna({"sent": 0})
+        .where("sent < target")
+        .selectExpr(*_ROW, "queue", "size", "(sent + size) / target as finish")
     )
     served = with_preceding(
         timed,

@@ -39,18 +39,19 @@ def reshared(sizes):
 
 
 def assert_meets_targets(rows):
-    sizes, taken = Counter(), Counter()
+    sizes, taken, longest = Counter(), Counter(), Counter()
     for row in rows:
         sizes[row.source] += row.size
         taken[row.source] += row.taken
-    targets, longest = reshared(sizes), max(row.size for row in rows)
+        longest[row.source] = max(longest[row.source], row.size)
+    targets = reshared(sizes)
     for row in rows:
         assert (row.source_size, row.target) == (
             sizes[row.source], pytest.approx(targets[row.source])
         )
         assert row.taken in (0, row.size, 2 * row.size)
-    assert all(abs(taken[name] - target) <= 2 * longest for name, target in targets.items())
-    assert -1 < taken.total() - 1.5 * sizes.total() < longest
+    assert all(abs(taken[name] - target) < longest[name] for name, target in targets.items())
+    assert -1 < taken.total() - 1.5 * sizes.total() < max(longest.values())
 
 
 @pytest.fixture(scope="module")
