@@ -37,7 +37,7 @@ _LOOKALIKE = re.compile("[\uff01-\uff5e\u3000\u00ad\u200b-\u200d\u2060\ufeff]")
 # A run of either base64 alphabet, which may be wrapped into lines of a usual length.
 _BASE64 = re.compile(r"(?:[\w+/-]{64}(?:[\w+/-]{12})?\r?\n)+[\w+/-]*=*|[\w+/-]{14,}=*", re.ASCII)
 _HEX_RUN = re.compile(rf"(?:{_HEX}{{2}})+")
-_CONTROL = re.compile("[\x00-\x08\x0e-\x1f\x7f-\x9f]")
+_READABLE = re.compile(rb"(?:[\t\n\r -~]|[\xc2-\xf4][\x80-\xbf]+){8}[\t\n\r -~\x80-\xf4]*")
 _URL_SAFE = str.maketrans("-_", "+/", "=\r\n")
 
 
@@ -150,5 +150,5 @@ def _unpack(form: str, data: bytes, max_bytes: int) -> bytes | None:
 
 
 def _as_text(data: bytes) -> str:
-    """`data` as text, with a line break for anything unreadable so that nothing matches across."""
-    return _CONTROL.sub("\n", data.decode(errors="replace").replace("\ufffd", "\n"))
+    """The readable stretches of `data`, one per line. Without zero bytes, UTF-16 reads as well."""
+    return b"\n".join(_READABLE.findall(data.replace(b"\0", b""))).decode(errors="replace")

@@ -10,6 +10,7 @@ import lzma
 import re
 import zlib
 from itertools import product
+from random import Random
 from urllib.parse import quote
 
 import pytest
@@ -104,6 +105,7 @@ def test_there_is_no_limit_on_depth():
         "to\N{ZERO WIDTH SPACE}ken\N{FULLWIDTH EQUALS SIGN}abc123",
         'token\\": \\"abc123',
         f"org/x/{in_base64(SECRET.encode())}",
+        in_base64(SECRET.encode("utf-16")),
         base64.encodebytes(f"{'filler ' * 7}{SECRET}".encode()).decode().strip(),
     ],
 )
@@ -116,6 +118,12 @@ def test_harmless_encoded_text_is_left_alone():
         assert SCANNER.spans(f"see {wrap('only an innocent note')} at 50%") == []
 
 
+def test_a_large_binary_attachment_is_scanned_and_found_clean():
+    attachment = Random(1).randbytes(1_000_000)
+    assert SecretScanner(max_unpacked=0).spans(f"a%20b &amp; {in_base64(attachment)}") == []
+    assert SCANNER.redact(in_base64(attachment + f" {SECRET} ".encode())) == "[REDACTED]"
+
+
 def test_a_plain_secret_is_not_reported_again_for_escapes_elsewhere():
     assert SCANNER.spans(f"a%20b &amp; {SECRET}") == [("assign", 12, 12 + len(SECRET), "")]
 
