@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bookwatch.functions.columns import as_column, computed_once
 from bookwatch.llm.corpus import or_empty
+from bookwatch.operators.skew import lookup_join
 
 MODULUS = 2**31 - 1
 BASE = 1_000_003
@@ -121,13 +122,23 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(shared, F.lit(1.0))
 
 
-def shared_entries(fingerprint: Column | str, other: Column | str) -> Column:
-    """The entries of `fingerprint` whose hash is in `other`: where the text matches the other."""
-    fingerprint = as_column(fingerprint)
-    return computed_once(
-        F.array_intersect(fingerprint["hash"], as_column(other)["hash"]),
-        lambda shared: F.filter(fingerprint, lambda entry: F.array_contains(shared, entry["hash"])),
-    )
+def find_matches(
+    docs: DataFrame, references: DataFrame, method: Winnowing = Winnowing()
+) -> DataFrame:
+    """Where `docs` share passages with `references`, both with `doc_id` and `text`.
+
+    One row per matching entry: `doc_id, position`, the first `reference_id, reference_position`
+    with its hash, and the number of `references` places. These are summed up per hash before the
+    join, so a passage that is everywhere gives one row per occurrence and never all pairs.
+    """
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", F.inline(method.fingerprint("text")))
+
+    first = F.expr("min(struct(doc_id as reference_id, position as reference_position)) as first")
+    known = entries(references).groupBy("hash").agg(first, F.count("*").alias("references"))
+    lookup = known.select("hash", "first.*", "references")
+    return lookup_join(entries(docs), lookup, ["hash"], "inner").drop("hash")
 
 
 def as_text(fingerprint: Column | str) -> Column:

@@ -13,8 +13,8 @@ from bookwatch.llm.fingerprints import (
     MODULUS,
     Winnowing,
     as_text,
+    find_matches,
     likeness,
-    shared_entries,
     with_fingerprints,
 )
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -52,17 +52,14 @@ def test_ties_go_to_the_rightmost_position(spark):
 
 
 def test_a_passage_of_the_guaranteed_length_is_found_where_it_is(spark):
-    method = Winnowing()
-    rows = []
-    for n in range(60):
-        passage = " ".join(f"shared{n}-{k}" for k in range(method.guarantee))
-        rows.append(
-            (n, f"{'left ' * n}{passage} end of one", f"start of two {passage}{' right' * n}")
-        )
-    pairs = frame(spark, "start int, one string, two string", rows)
-    matches = shared_entries(method.fingerprint("one"), method.fingerprint("two"))
-    for start, positions in pairs.select("start", matches["position"]).collect():
-        assert positions and all(start <= at < start + method.window for at in positions)
+    passages = [" ".join(f"shared{n}-{k}" for k in range(Winnowing().guarantee)) for n in range(60)]
+    docs = documents(spark, [f"{'left ' * n}{text} end of one" for n, text in enumerate(passages)])
+    references = documents(spark, [f"start of two {text} right" for text in passages * 2], 100)
+    matches = find_matches(docs, references).collect()
+    assert {match.doc_id for match in matches} == set(range(60))
+    for n, position, *reference in matches:
+        assert n <= position < n + Winnowing().window
+        assert reference == [100 + n, 3 + position - n, 2]
 
 
 def test_likeness_ignores_case_and_spacing_and_sees_the_end_of_a_text(spark):
