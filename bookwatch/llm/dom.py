@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import xxhash
 
-ARTICLE, FURNITURE = "article", "furniture"
+ARTICLE, TITLED, FURNITURE = "article", "titled", "furniture"
+"""What markup can say of a node. A titled one is a named container that holds a top heading."""
 
 # Elements by what they do to text.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -23,10 +24,12 @@ UNSHOWN = set(
 )
 CONTAINERS = set("article aside dialog div footer form main menu nav section".split())
 PAGE_CONTAINERS = set("header ol td ul".split())
-BLOCKS = CONTAINERS | PAGE_CONTAINERS | set(
-    "address blockquote body caption center dd details dl dt fieldset figcaption figure h1 h2 h3"
-    " h4 h5 h6 hr li p pre summary table th tr".split()
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+OTHER_BLOCKS = set(
+    "address blockquote body caption center dd details dl dt fieldset figcaption figure hr li p"
+    " pre summary table th tr".split()
 )
+BLOCKS = CONTAINERS | PAGE_CONTAINERS | HEADINGS | OTHER_BLOCKS
 
 # An item ends at the next item, unless one of the listed elements was opened in between.
 ITEMS = {
@@ -51,6 +54,7 @@ MAX_POSITION = 8
 """Unnamed siblings are told apart by their position. Later ones, likely a list, share a node."""
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile("[0-9]{3,}")
 _STATE_PREFIXES = ("has-", "has_", "with-", "no-", "tag-", "category-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -67,6 +71,7 @@ class Node:
         self.id = name_hash(f"{parent and parent.id}/{label}")
         self.parent = parent
         self.role = role
+        self.is_named = "." in label
         self.in_article = role == ARTICLE or bool(parent and parent.in_article)
         self.style: list[str] = []
         self.siblings_seen: Counter[str] = Counter()
@@ -152,10 +157,14 @@ class _Reader(HTMLParser):
 
     def _node_for(self, tag: str, attributes: dict[str, str | None], outer: Node) -> Node:
         names = " ".join(attributes.get(key) or "" for key in ("id", "class", "role")).split()
-        role = _role(tag, names, outer.in_article)
+        # The names of headings and within code describe their text, not their place on the page.
+        is_literal = tag in HEADINGS or self._innermost(("pre", "code"))
+        role = None if is_literal else _role(tag, names, outer.in_article)
+        if tag == "h1" and outer.is_named and not outer.in_article:
+            outer.role = outer.role or TITLED
         if (role == ARTICLE and tag != "article") or (tag == "h1" and outer.in_article):
             _clear_furniture(outer)
-        label = ".".join([tag, *_NAME_WORDS.findall(" ".join(names))])
+        label = ".".join([tag, *(_SERIAL_NUMBER.sub("", name) for name in names)])
         if tag in BLOCKS:
             outer.style.append(label)
         is_container = tag in CONTAINERS or (tag in PAGE_CONTAINERS and not outer.in_article)
@@ -201,8 +210,8 @@ def _role(tag: str, names: list[str], in_article: bool) -> str | None:
         return None
     if tag == "main":
         return ARTICLE
-    own_names = " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))
-    words = {word.lower() for word in _NAME_WORDS.findall(own_names)}
+    own_names = (name for name in names if not name.startswith(_STATE_PREFIXES))
+    words = {word.lower() for name in own_names for word in _NAME_WORDS.findall(name)}
     is_page_header = not in_article and (tag == "header" or "header" in words)
     if tag in FURNITURE_TAGS or is_page_header or words & FURNITURE_WORDS:
         return FURNITURE

@@ -9,7 +9,8 @@ Repetition can't expose rotating adverts or reader comments, nor anything on a h
 page. What the markup declares to be such furniture therefore enters the tree with importance 0.
 
 The merge is an aggregate over hashes, reduced before its shuffle, so the tree of a huge host is
-never in one task. Pages are parsed twice rather than stored or shuffled in between.
+never in one task. Pages are parsed twice rather than stored in between, and their text is shuffled
+only if the sites' decisions measure too large to be broadcast.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql.types import DataType
 
 from bookwatch.llm.batches import per_text
 from bookwatch.llm.corpus import or_empty
-from bookwatch.llm.dom import ARTICLE, FURNITURE, Page, name_hash, parse_page
+from bookwatch.llm.dom import ARTICLE, FURNITURE, TITLED, Page, name_hash, parse_page
 from bookwatch.operators.skew import lookup_join
 from bookwatch.sources.scratch import scratch_table
 
@@ -67,10 +68,11 @@ def extract_main_text(pages: DataFrame, how: Cleaning = Cleaning()) -> DataFrame
     def blocks(page: Page) -> tuple:
         return _layout(_skeleton(page, how)), [(block.node.id, block.text) for block in page.blocks]
 
-    rows = pages.drop("text")
-    parsed = rows.select(F.struct("*").alias("row"), _host(), _per_page(blocks, _BLOCKS))
+    row, lot = F.struct("*").alias("row"), F.xxhash64("url", "html").alias("lot")
+    parsed = pages.drop("text").select(row, lot, _host(), _per_page(blocks, _BLOCKS))
+    keyed = parsed.select("row", "lot", "host", "page.*")
+    judged = lookup_join(keyed, kept, ["host", "layout"], "left", outlines.where("place = 0"))
     text = "array_join(filter(blocks, block -> array_contains(kept, block.node)).text, '\\n')"
-    judged = lookup_join(parsed.select("row", "host", "page.*"), kept, ["host", "layout"], "left")
     return judged.select("row.*", F.expr(text).alias("text"))
 
 
@@ -190,7 +192,10 @@ def _kept_nodes(outlines: DataFrame, trees: DataFrame, how: Cleaning) -> DataFra
 
 
 def _prune(nodes: list[dict], threshold: float) -> list[int]:
-    """Cut the unimportant branches of one layout, but never the way to its most telling text."""
+    """Cut the unimportant branches of one layout, but never the way to its most telling text.
+
+    If a node on that way holds the title, then it is the article and becomes the root.
+    """
     own = {
         node["node"]: {ARTICLE: 1.0, FURNITURE: 0.0}.get(node["role"], round(node["content"], 9))
         for node in nodes
@@ -201,11 +206,11 @@ def _prune(nodes: list[dict], threshold: float) -> list[int]:
         return []
     main = max(eligible, key=lambda node: (own[node["node"]] * node["weight"], node["weight"]))
     least = threshold * own[main["node"]]
-    parents = {node["node"]: node["parent"] for node in nodes}
+    parents = {node["node"]: node["parent"] for node in nodes if node["role"] != TITLED}
     trunk, at = set(), main["node"]
     while at is not None:
         trunk.add(at)
-        at = parents[at]
+        at = parents.get(at)
 
     composite, standing = _composite_importance(nodes, own), set(trunk)
     for node in nodes:

@@ -84,6 +84,16 @@ def test_declared_furniture_goes_from_a_lone_page(spark):
     ]
 
 
+def test_the_container_of_the_title_and_the_main_text_is_the_article(spark):
+    stories = articles(8)
+    page = """<div class=c1><h1>The Site</h1></div><div class=c2><h1 id=share>{0}</h1>
+        <p>{1}<pre><span class=comment>{2}</span></pre></div>
+        <div class=c3>Reader {0} agrees</div>"""
+    parts = [(f"Title {n}", lines[0], lines[1]) for n, lines in enumerate(stories)]
+    rows = [("https://a.example", page.format(*own)) for own in parts]
+    assert extracted(spark, rows) == ["\n".join(own) for own in parts]
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
