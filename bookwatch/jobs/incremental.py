@@ -36,7 +36,7 @@ class Refresh:
         `books` is None, meaning all, for a `rebuild`, a new table or one built with other
         settings. `widen` adds other books whose rows depend on the changed ones.
         """
-        note = {"basis": self._basis, "version": self._version}
+        note = {"basis": self._basis, "columns": target.schema.names, "version": self._version}
         if self._rebuild or not self.can_update(target):
             target.replace(derive(None), note)
         elif (books := self.stale_books(target)) is not None:
@@ -45,8 +45,9 @@ class Refresh:
             target.upsert(derive(books), books, note)
 
     def can_update(self, target: Table) -> bool:
-        """Whether `target` was built from the same listings under the same settings."""
-        return target.version().note.get("basis") == self._basis
+        """Whether `target` was built from the same listings, settings and columns."""
+        built = target.version().note
+        return (built.get("basis"), built.get("columns")) == (self._basis, target.schema.names)
 
     def stale_books(self, target: Table) -> DataFrame | None:
         """The books that gained rows since such a `target` was refreshed; None if none did."""

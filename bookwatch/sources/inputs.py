@@ -118,11 +118,17 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == "raw_listings":
-            history = Table(self.spark, str(self.folder), "listing_history", SCHEMAS[name])
-            if history.version().number:
-                return history.read()
-        return read_input(self.spark, name, self.path(name))
+        history = self.history(name)
+        return history.read() if history else read_input(self.spark, name, self.path(name))
+
+    def history(self, name: str = "raw_listings") -> Table | None:
+        """The warehouse table that stands for input `name`, if there is one."""
+        if name != "raw_listings":
+            return None
+        table = Table(
+            self.spark, str(self.folder), "listing_history", SCHEMAS[name], "snapshot_timestamp"
+        )
+        return table if table.version().number else None
 
     def path(self, name: str) -> str:
         """Where input `name` lies."""
@@ -132,6 +138,6 @@ class Inputs:
                 return path
         raise FileNotFoundError(f"There is no input {name} in {self.folder}.")
 
-    def stream(self, name: str) -> DataFrame:
-        """Input `name` as a stream."""
-        return stream_input(self.spark, name, self.path(name))
+    def stream(self, name: str) -> DataFrame | Table:
+        """Input `name` for a stream to follow."""
+        return self.history(name) or stream_input(self.spark, name, self.path(name))

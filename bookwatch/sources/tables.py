@@ -45,7 +45,7 @@ class Version:
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
-    adopted: str | None = None
+    adopted: list[str] = field(default_factory=list)
     note: dict = field(default_factory=dict)
     appended: list[str] = field(default_factory=list)
 
@@ -83,7 +83,9 @@ class Table:
             number = self._files.last_in_series(self._version_file)
         if number == 0:
             return Version()
-        return Version(**json.loads(self._files.read_text(self._version_file(number))))
+        fields = json.loads(self._files.read_text(self._version_file(number)))
+        adopted = fields.pop("adopted") or []
+        return Version(adopted=[adopted] if isinstance(adopted, str) else adopted, **fields)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that equal a row of `matching` in its columns.
@@ -123,7 +125,7 @@ class Table:
         appended = {folder for each in later for folder in self.version(each).appended}
         merged = set(map(_day_of, appended.difference(now.folders)))
         folders = [name for name in now.folders if name in appended or _day_of(name) in merged]
-        part = Version(folders=folders, adopted=None if number else now.adopted)
+        part = Version(folders=folders, adopted=[] if number else now.adopted)
         return self._rows(part) if part.folders or part.adopted else None
 
     def days_changed_since(self, number: int) -> DataFrame:
@@ -132,16 +134,16 @@ class Table:
         days = set(map(_day_of, set(now.folders).difference(self.version(number).folders)))
         return self._rows(now.on_days(days.__contains__))
 
-    def adopt(self, path: str) -> None:
-        """Start a new table as a copy of the Parquet files at `path`, without moving a byte.
+    def adopt(self, *paths: str) -> None:
+        """Start a new table as a copy of the Parquet files at `paths`, without moving a byte.
 
         They are read where they lie and never changed. New rows go to the table's own folder.
         """
         current = self.version()
         if current.number == 0:
-            self._commit(Version(adopted=path), [])
-        elif current.adopted != path:
-            raise FileExistsError(f"Table {self.name} exists already, so it can't adopt {path}.")
+            self._commit(Version(adopted=[*paths]), [])
+        elif current.adopted != [*paths]:
+            raise FileExistsError(f"Table {self.name} exists already, so it can't adopt {paths}.")
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make `rows` the whole table."""
@@ -224,12 +226,16 @@ class Table:
             self._commit(base, set(base.folders).difference(old).union(merged), base.note)
         return list(files)
 
+    def data_paths(self) -> list[str]:
+        """Paths and patterns at which a plain Parquet reader finds exactly the current rows."""
+        version = self.version()
+        own = f"{self.path}/{{{','.join(version.folders)}}}/*.parquet"
+        return [own, *version.adopted] if version.folders else version.adopted
+
     def as_sql(self) -> str:
         """A statement for the current rows that any Spark session can run."""
-        version, columns = self.version(), ", ".join(self.schema.names)
-        own = version.folders and f"{self.path}/{{{','.join(version.folders)}}}/*.parquet"
-        paths = filter(None, [own, version.adopted])
-        parts = [f"select {columns} from parquet.`{path}`" for path in paths]
+        columns = ", ".join(self.schema.names)
+        parts = [f"select {columns} from parquet.`{path}`" for path in self.data_paths()]
         nulls = [f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in self.schema]
         return " union all ".join([f"select {', '.join(nulls)} where false", *parts])
 
@@ -270,7 +276,7 @@ class Table:
     def _rows(self, version: Version) -> DataFrame:
         rows = self._scan(version.folders).to(self.schema) if version.folders else self.no_rows()
         if version.adopted:
-            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(version.adopted))
+            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(*version.adopted))
         return rows
 
     def _write(self, rows: DataFrame) -> list[str]:

@@ -104,6 +104,7 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 def scratch_copy(inputs: Inputs) -> Warehouse:
     """A scratch warehouse whose history starts as a copy of the inputs' `raw_listings`."""
-    warehouse = scratch_warehouse(inputs.spark)
-    warehouse["listing_history"].adopt(inputs.path("raw_listings"))
+    warehouse, history = scratch_warehouse(inputs.spark), inputs.history()
+    paths = history.data_paths() if history else [inputs.path("raw_listings")]
+    warehouse["listing_history"].adopt(*paths)
     return warehouse

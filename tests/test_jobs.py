@@ -10,7 +10,7 @@ from bookwatch.books import current_books
 from bookwatch.jobs import backlog, curation, ingest, models, monitoring
 from bookwatch.plans.facts import item_books, one_name_per_item, stored_facts
 from bookwatch.plans.staging import CUTOFF, Fence
-from bookwatch.registry import plain_sql
+from bookwatch.registry import all_queries, plain_sql
 from bookwatch.sources.inputs import LISTING_KEY, Inputs
 from bookwatch.warehouse import TABLES, scratch_copy
 from tests.comparing import assert_matches_sql, assert_same_table, run_sql
@@ -158,6 +158,17 @@ def test_reports_use_stored_books_and_fence_only_those_that_changed(spark, input
     assert_same_table(behind.toArrow(), item_books(history.read()).toArrow())
 
 
+@pytest.mark.parametrize("name", ["stage_listings", "stream_latest_prices"])
+def test_dry_runs_and_streams_find_the_history_of_a_warehouse(
+    spark, warehouse, inputs, awkward, tmp_path, name
+):
+    listings, export = inputs["raw_listings"], str(tmp_path / "export")
+    listings.where("item_id = 1").write.parquet(export)
+    warehouse["listing_history"].adopt(export)
+    ingest.store_listings(warehouse, listings)
+    assert_matches_sql(all_queries()[name](spark, warehouse.root), name, awkward)
+
+
 def test_a_refresh_tests_changed_days_and_merges_settled_ones(spark, warehouse, inputs):
     for hours in (0, 1, 24 * 5, 24 * 6):
         rows = [(CUTOFF + hours * HOUR, 1, 1, 1, 5, CUTOFF)]
