@@ -58,7 +58,7 @@ class Cleaning(NamedTuple):
 def extract_main_text(pages: DataFrame, how: Cleaning = Cleaning()) -> DataFrame:
     """Give every row of `pages(url, html)` its `text`, replacing any column of that name.
 
-    The text is the remaining blocks in page order, one per line, with references decoded and
+    The text is the remaining blocks in page order, one per line, with entities decoded and
     white space collapsed. It is empty if nothing remains or `html` is null. Pages without a
     readable host are merged as one site, and repeated rows each count as a page.
     """

@@ -123,21 +123,21 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def find_matches(
-    docs: DataFrame, references: DataFrame, method: Winnowing = Winnowing()
+    docs: DataFrame, originals: DataFrame, method: Winnowing = Winnowing()
 ) -> DataFrame:
-    """Where `docs` share passages with `references`, both with `doc_id` and `text`.
+    """Where `docs` share passages with `originals`, both with `doc_id` and `text`.
 
-    One row per matching entry: `doc_id, position`, the first `reference_id, reference_position`
-    with its hash, and the number of `references` places. These are summed up per hash before the
-    join, so a passage that is everywhere gives one row per occurrence and never all pairs.
+    One row per matching entry: `doc_id, position`, the first `original_id, original_position`
+    with its hash, and the number of such `places`. These are summed up per hash before the join,
+    so a passage that is everywhere gives one row per occurrence and never all pairs.
     """
 
     def entries(rows: DataFrame) -> DataFrame:
         return rows.select("doc_id", F.inline(method.fingerprint("text")))
 
-    first = F.expr("min(struct(doc_id as reference_id, position as reference_position)) as first")
-    known = entries(references).groupBy("hash").agg(first, F.count("*").alias("references"))
-    lookup = known.select("hash", "first.*", "references")
+    first = F.expr("min(struct(doc_id as original_id, position as original_position)) as first")
+    known = entries(originals).groupBy("hash").agg(first, F.count("*").alias("places"))
+    lookup = known.select("hash", "first.*", "places")
     return lookup_join(entries(docs), lookup, ["hash"], "inner").drop("hash")
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,31 +65,24 @@ _KIND_OF_CATEGORY = {
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of `STATISTICS` per text. A share of nothing is 0."""
-    plain = texts.to_pylist()
-    compressor = zstandard.ZstdCompressor(level=1)
-    lines = np.array([_line_statistics(text, compressor) for text in plain]).reshape(-1, 4)
-    return np.column_stack([_character_statistics(plain), _word_statistics(texts), lines])
+    plain, kind_of, compressor = texts.to_pylist(), cache(_kind_of), zstandard.ZstdCompressor(1)
+    characters = [_character_statistics(text, kind_of) for text in plain]
+    lines = [_line_statistics(text, compressor) for text in plain]
+    return np.column_stack([characters, _word_statistics(texts), lines])
 
 
-def _kind_of(character: str) -> int:
-    category = unicodedata.category(character)
-    kind = "upper" if category == "Lu" else _KIND_OF.get(character, _KIND_OF_CATEGORY[category[0]])
+def _kind_of(code: int) -> int:
+    category = unicodedata.category(chr(code))
+    kind = "upper" if category == "Lu" else _KIND_OF.get(chr(code), _KIND_OF_CATEGORY[category[0]])
     return CHARACTER_KINDS.index(kind)
 
 
-def _character_statistics(texts: list[str]) -> np.ndarray:
-    lengths = np.array([len(text) for text in texts], dtype=np.intp)
-    codes = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.intp)
-    owners = np.repeat(np.arange(len(texts)), lengths)
-    kinds = np.bincount(codes)
-    present = np.flatnonzero(kinds)
-    kinds[present] = [_kind_of(chr(code)) for code in present]
-
-    width = len(CHARACTER_KINDS)
-    counts = np.bincount(owners * width + kinds[codes], minlength=len(texts) * width)
-    is_doubled = (codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])
-    doubled = np.bincount(owners[1:][is_doubled], minlength=len(texts))
-    return np.column_stack([counts.reshape(-1, width), doubled]) / np.maximum(lengths, 1)[:, None]
+def _character_statistics(text: str, kind_of: Callable[[int], int]) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    present, uses = np.unique(codes, return_counts=True)
+    kinds = np.fromiter(map(kind_of, present.tolist()), np.intp)
+    doubled = np.count_nonzero(codes[1:] == codes[:-1])
+    return np.append(np.bincount(kinds, uses, len(CHARACTER_KINDS)), doubled) / max(len(text), 1)
 
 
 def _word_statistics(texts: pa.Array) -> np.ndarray:

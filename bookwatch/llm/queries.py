@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bookwatch.llm.boosting import Forest
 from bookwatch.llm.corpus import in_fold, read_table
 from bookwatch.llm.extraction import extract_main_text
+from bookwatch.llm.fingerprints import with_fingerprints
 from bookwatch.llm.language import UNDETERMINED, identify_language, train_dictionaries
 from bookwatch.llm.mixing import Mix, mix_sources
 from bookwatch.llm.near_duplicates import near_duplicate_groups
@@ -127,3 +128,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint: the hashes that winnowing keeps, with their positions."""
+    return with_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+
+
+REPORTS = (
+    document_fingerprints,
+    document_languages,
+    duplicate_groups,
+    nearest_neighbours,
+    packed_pieces,
+    page_texts,
+    quality_scores,
+    secret_spans,
+    source_mix,
+    toxicity_scores,
+)

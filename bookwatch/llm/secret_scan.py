@@ -13,6 +13,7 @@ from collections import deque
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ class SecretScanner:
         different orders in which independent escapes can be undone.
         """
         allowance = self._max_unpacked + 64 * len(text)
-        seen = {(text, (0, len(text)))}
+        seen = {(_digest(text), (0, len(text)))}
         worklist: deque[tuple[str, tuple[Layer, ...]]] = deque([(text, ())])
         while worklist:
             content, path = worklist.popleft()
@@ -102,7 +103,7 @@ class SecretScanner:
                 if layer.text is None:
                     yield (*path, layer)
                 elif layer.text:
-                    visit = layer.text, _trace((*path, layer), 0, len(layer.text))
+                    visit = _digest(layer.text), _trace((*path, layer), 0, len(layer.text))
                     if visit in seen:
                         continue
                     allowance -= len(layer.text)
@@ -113,6 +114,10 @@ class SecretScanner:
                         worklist.append((layer.text, (*path, layer)))
 
 
+def _digest(text: str) -> bytes:
+    return xxhash.xxh3_128_digest(text.encode(errors="surrogatepass"))
+
+
 def _trace(path: tuple[Layer, ...], start: int, end: int) -> tuple[int, int]:
     for layer in reversed(path):
         start, end = layer.locate(start, end)

@@ -54,12 +54,12 @@ def test_ties_go_to_the_rightmost_position(spark):
 def test_a_passage_of_the_guaranteed_length_is_found_where_it_is(spark):
     passages = [" ".join(f"shared{n}-{k}" for k in range(Winnowing().guarantee)) for n in range(60)]
     docs = documents(spark, [f"{'left ' * n}{text} end of one" for n, text in enumerate(passages)])
-    references = documents(spark, [f"start of two {text} right" for text in passages * 2], 100)
-    matches = find_matches(docs, references).collect()
+    originals = documents(spark, [f"start of two {text} right" for text in passages * 2], 100)
+    matches = find_matches(docs, originals).collect()
     assert {match.doc_id for match in matches} == set(range(60))
-    for n, position, *reference in matches:
+    for n, position, *original in matches:
         assert n <= position < n + Winnowing().window
-        assert reference == [100 + n, 3 + position - n, 2]
+        assert original == [100 + n, 3 + position - n, 2]
 
 
 def test_likeness_ignores_case_and_spacing_and_sees_the_end_of_a_text(spark):
