@@ -24,7 +24,7 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binar
 
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 _VOCABULARY_BYTES = 32 << 20
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
 _PROBE = " A  word's\tend,\n12 Wörter !"
 
 
@@ -54,7 +54,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
+            encoder = encoder or Encoder(definition.value)
             doc_ids = iter(batch["doc_id"].to_pylist())
             for encoded in encoder.encode(batch["text"]):
                 rows = [row for ids in encoded for row in pieces_of(next(doc_ids), ids)]
@@ -65,7 +65,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int
     return texts.mapInArrow(cut, PIECE_SCHEMA)
 
 
-class _Encoder:
+class Encoder:
     """Encodes batches. If the tokenizer drops white space, each distinct word is encoded once."""
 
     def __init__(self, definition: str):
@@ -97,13 +97,15 @@ class _Encoder:
             yield [ids[start:stop] for start, stop in pairwise(cuts.tolist())]
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word."""
+        """The ids of each word. Words are encoded in one text, and told apart by the offsets."""
         ids, counts = [], [[0]]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            some = words[start : start + _WORDS_PER_CALL]
+            encoded = self._tokenizer.encode(" ".join(some.to_pylist()), add_special_tokens=False)
+            ends = np.cumsum(pc.utf8_length(some).to_numpy() + 1)
+            word = np.searchsorted(ends, [first for first, _ in encoded.offsets], side="right")
             ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(some)))
+            counts.append(np.bincount(word, minlength=len(some)))
         offsets = np.concatenate(counts).cumsum().astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 

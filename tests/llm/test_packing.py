@@ -8,6 +8,7 @@ from math import ceil
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from bookwatch.llm.corpus import read_table
 from bookwatch.llm.packing import assemble_sequences, pack_pieces, plan_packing
 from bookwatch.llm.queries import TOKENIZER, packed_pieces
-from bookwatch.llm.tokens import ID_TYPE, cut_into_pieces, tokenizer_file
+from bookwatch.llm.tokens import ID_TYPE, Encoder, cut_into_pieces, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 from tests.market import frame, tuples
 
@@ -80,6 +81,23 @@ def test_pieces_hold_the_tokenizers_ids(spark, name):
     assert tuples(pieces) == sorted(plain_pieces(enumerate(texts), name, 64))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = tokenizer_file(TOKENIZER).read_text("utf-8")
+    return Encoder(definition), Tokenizer.from_str(definition)
+
+
+TRICKY = st.sampled_from(" \n\t'sEİΣ1.\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}\N{EN QUAD}")
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(texts=st.lists(st.text(TRICKY | st.characters(codec="utf-8")), min_size=1, max_size=4))
+def test_encoding_word_by_word_changes_no_id(encoders, texts):
+    encoder, tokenizer = encoders
+    found = [ids.tolist() for some in encoder.encode(pa.array(texts)) for ids in some]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_sequences_give_back_every_piece_of_repeated_rows(spark):
     random = Random(2)
     docs = documents(spark, [None, *(prose(random, random.randint(1, 60)) for _ in range(80))])
