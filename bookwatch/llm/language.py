@@ -8,6 +8,7 @@ runner-up is nearly as small. Identifying is one pass over the documents without
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ MIN_MARGIN = 0.02
 """By default the best size has to undercut the next one by this share of it."""
 
 _LEVEL = 6
+_ROWS_PER_LANE = 10
 _EXCERPT_WORDS = 40
 _EXCERPT_CHARACTERS = 400
 _NATS_PER_BYTE = 1.0
@@ -54,7 +56,7 @@ def train_dictionaries(docs: DataFrame, how: Sampling = Sampling()) -> dict[str,
     if len(languages) > how.max_languages:
         raise ValueError(f"The documents have more than {how.max_languages} languages.")
 
-    drawn = top_per_group(known.drop("text"), ["lang"], ["lot"], how.docs)
+    drawn = _drawn_per_language(known.drop("text"), how.docs)
     excerpt = rf"(?:[^ ]{{1,{_EXCERPT_CHARACTERS // _EXCERPT_WORDS}}} ?){{1,{_EXCERPT_WORDS}}}"
     excerpts = (
         lookup_join(known, drawn, ["lang", "lot"], "left_semi")
@@ -65,12 +67,19 @@ def train_dictionaries(docs: DataFrame, how: Sampling = Sampling()) -> dict[str,
         .distinct()
         .withColumn("lot", F.xxhash64("excerpt"))
     )
-    chosen = top_per_group(excerpts, ["lang"], ["lot"], how.excerpts)
+    chosen = _drawn_per_language(excerpts, how.excerpts)
     content = F.array_join(F.sort_array(F.collect_list(F.struct("lot", "excerpt")))["excerpt"], " ")
     contents = dict(chosen.groupBy("lang").agg(content).collect())
     return {name: f" {contents[name]} ".encode() for name in languages if name in contents}
 
 
+def _drawn_per_language(rows: DataFrame, count: int) -> DataFrame:
+    """At most `count` rows of each language by `lot`, from many lanes so that none is hot."""
+    lanes = ceil(count / _ROWS_PER_LANE)
+    laned = rows.withColumn("lane", F.pmod("lot", F.lit(lanes)))
+    return top_per_group(laned, ["lang", "lane"], ["lot"], count // lanes).drop("lane")
+
+
 def identify_language(
     docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
