@@ -112,8 +112,8 @@ def train_toxicity_model(
     Equal texts count once. Null labels are left out, and with no labels every text scores 0.5.
     """
     drawn = labelled_texts(docs, labels, "toxic", how.max_docs)
-    distinct = spread_out(drawn, "text").groupBy("text").agg(F.max("label").alias("label"))
-    sample = scratch_table(distinct)
+    distinct = drawn.groupBy("text").agg(F.max("label").alias("label"))
+    sample = scratch_table(spread_out(distinct.withColumn("lot", F.xxhash64("text")), "lot"))
     leaning = _leaning_features(sample, how)
     vocabulary, strength = leaning["feature"].combine_chunks(), leaning["strength"].to_numpy()
 
@@ -123,7 +123,7 @@ def train_toxicity_model(
         return pa.StructArray.from_arrays(fields, ["columns", "values", "length"])
 
     described = per_text(describe, f"{_SPARSE}, length double", "text").alias("x")
-    examples = sample.select(F.xxhash64("text").alias("lot"), "label", described)
+    examples = sample.select("lot", "label", described)
     table = examples.select("lot", "label", "x.*").toArrow().sort_by("lot")
     weights, (intercept, slope) = fit_paired_logistic(
         _as_entries(table),
