@@ -42,14 +42,18 @@ class Similarity(NamedTuple):
     """Texts link if their sets of `words`-word shingles have `percent` of their union in common.
 
     A pair right on the default threshold shares no bucket with a chance of (1 - 0.75^4)^40, or
-    one in four million. `block_bytes` bounds the text of a block and has no effect on the result.
+    one in four million.
+
+    The sizes of blocks have no effect on the result. Those that meet each other are larger,
+    because the number of meetings falls with the square of their size.
     """
 
     words: int = 5
     percent: int = 75
     bands: int = 40
     rows_per_band: int = 4
-    block_bytes: int = 4 << 20
+    block_bytes: int = 400_000
+    meeting_block_bytes: int = 4_000_000
 
 
 def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
@@ -131,7 +135,7 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 def _components(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """`(node, component)` of the members that have a link."""
-    sizes = Lookup.of(members.groupBy("leader").agg(_blocks_needed(how)).where("blocks > 1"))
+    sizes = Lookup.of(members.groupBy("leader").agg(_blocks(how.block_bytes)).where("blocks > 1"))
     own = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     sized = lookup_join(members, sizes, ["leader"], "left").fillna({"blocks": 1})
     dealt = sized.selectExpr(
@@ -157,9 +161,9 @@ def _components(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFr
     return connected_components(labels.toDF("node", "neighbour").union(late_links))
 
 
-def _blocks_needed(how: Similarity) -> Column:
+def _blocks(size: int) -> Column:
     """Enough blocks for a group's text, but none for less than two documents."""
-    needed = F.least(F.sum("weight") / how.block_bytes, F.count("*") / 2)
+    needed = F.least(F.sum("weight") / size, F.count("*") / 2)
     return F.ceil(needed).alias("blocks")
 
 
@@ -210,7 +214,7 @@ def _across_blocks(members: DataFrame, how: Similarity) -> DataFrame:
     )
     counts = (
         marked.groupBy("leader", "leads")
-        .agg(_blocks_needed(how))
+        .agg(_blocks(how.meeting_block_bytes))
         .groupBy("leader")
         .agg(
             F.expr("max(if(leads, blocks, 0)) as major"),

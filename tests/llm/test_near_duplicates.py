@@ -48,10 +48,10 @@ def hard_cases():
     return random.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("block_bytes", [Similarity().block_bytes, 12_000])
-def test_groups_are_those_of_all_pairs_whatever_the_blocks(spark, block_bytes):
+@pytest.mark.parametrize("size", [10**9, 12_000])
+def test_groups_are_those_of_all_pairs_whatever_the_blocks(spark, size):
     docs = documents(spark, hard_cases())
-    groups = near_duplicate_groups(docs, Similarity(block_bytes=block_bytes))
+    groups = near_duplicate_groups(docs, Similarity(block_bytes=size, meeting_block_bytes=size))
     assert_like_all_pairs(groups, docs.toArrow())
 
 
