@@ -8,11 +8,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send batches of a few slices, unless the session has a size of its own.
+
+    A batch is held several times over outside the heap, which Spark's default makes too much.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * SLICE_BYTES))
+
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of about `size` bytes. A text is never split, however long it is."""
@@ -21,6 +32,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     cuts = np.flatnonzero(np.diff(run)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop)
+    # Workers outlive their tasks, and would otherwise hold on to their greatest need.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
@@ -29,6 +42,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], kind: str, text: Column |
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part].fill_null("")) for part in slices(texts)])
 
+    limit_batches(SparkSession.active())
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(apply, kind).asNondeterministic()(text)
 

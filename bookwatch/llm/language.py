@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookwatch.llm.batches import limit_batches
 from bookwatch.llm.corpus import or_empty
 from bookwatch.operators.ordered import top_per_group
 from bookwatch.operators.skew import lookup_join
@@ -112,6 +113,7 @@ def identify_language(
         for texts in batches:
             yield pa.array((judge(text.as_py(), compressors) for text in texts), arrow_type)
 
+    limit_batches(docs.sparkSession)
     kind = "closest_language string, margin double, confidence double"
     found = F.arrow_udf(identify, kind).asNondeterministic()(_letters().cast("binary"))
     rows = docs.drop("language", *arrow_type.names)

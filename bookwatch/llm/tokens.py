@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bookwatch.llm.batches import slices
+from bookwatch.llm.batches import SLICE_BYTES, limit_batches, slices, split_words
 from bookwatch.llm.corpus import or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -23,7 +22,7 @@ ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-_VOCABULARY_BYTES = 32 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _PROBE = " A  word's\tend,\n12 Wörter !"
 
@@ -61,6 +60,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int
                 columns = [pa.array(*typed) for typed in zip(zip(*rows), _PIECE_TYPES)]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     return texts.mapInArrow(cut, PIECE_SCHEMA)
 
@@ -74,27 +74,43 @@ class Encoder:
         self._tokenizer.no_padding()
         word_by_word = [token for word in _PROBE.split() for token in self._ids(word)]
         self._drops_space = word_by_word == self._ids(_PROBE)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
         """The ids of each text in order, a bounded number of texts at a time."""
-        if self._drops_space:
-            for part in slices(texts, _VOCABULARY_BYTES):
-                yield from self._word_by_word(texts[part])
-        else:
-            for part in slices(texts):
+        for part in slices(texts, 2 * SLICE_BYTES):
+            if self._drops_space:
+                yield self._word_by_word(texts[part])
+            else:
                 yield [np.array(self._ids(text), ID_TYPE) for text in texts[part].to_pylist()]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_by_word(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
-        first_word, words = _words_of(texts)
-        spellings = self._spell(words.dictionary)
-        for part in slices(texts):
-            bounds = first_word[part.start : part.stop + 1]
-            spelt = spellings.take(words.indices[bounds[0] : bounds[-1]])
-            ids, cuts = spelt.values.to_numpy(), spelt.offsets.to_numpy()[bounds - bounds[0]]
-            yield [ids[start:stop] for start, stop in pairwise(cuts.tolist())]
+    def _forget(self) -> None:
+        self._words, self._spellings = pa.array([], pa.string()), pa.array(
+            [], pa.list_(pa.uint32())
+        )
+
+    def _word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        owners, words = split_words(texts)
+        entries = self._learn(words.dictionary.cast(pa.string()))
+        spelt = self._spellings.take(entries[words.indices.to_numpy()])
+        cuts = spelt.offsets.to_numpy()[np.searchsorted(owners, np.arange(len(texts) + 1))]
+        return np.split(spelt.values.to_numpy(), cuts)[1:-1]
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Where the spelling of each of these distinct words is kept, after adding the new ones."""
+        if self._words.nbytes + self._spellings.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        if len(new := words.filter(entries < 0)):
+            entries[entries < 0] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._spellings = pa.concat_arrays([self._spellings, self._spell(new)])
+        return entries
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Words are encoded in one text, and told apart by the offsets."""
@@ -108,8 +124,3 @@ class Encoder:
             counts.append(np.bincount(word, minlength=len(some)))
         offsets = np.concatenate(counts).cumsum().astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-
-
-def _words_of(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-    lists = pc.ascii_split_whitespace(texts)
-    return lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
