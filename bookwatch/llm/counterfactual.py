@@ -27,6 +27,7 @@ IDENTITY_TERMS = (
     ("disabled", "blind", "deaf", "autistic", "elderly", "young", "busy"),
 )
 
+_DENSE_RIDGE = np.array([0.01, 1.0])
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
@@ -68,8 +69,8 @@ class Penalties(NamedTuple):
     """How much the paired logits' difference and the model's L1 and L2 norms weigh in the loss."""
 
     pairing: float = 1.0
-    l1: float = 0.05
-    l2: float = 0.005
+    l1: float = 0.02
+    l2: float = 0.02
 
 
 def fit_paired_logistic(
@@ -79,42 +80,48 @@ def fit_paired_logistic(
     costs: np.ndarray,
     lengths: np.ndarray,
     penalties: Penalties,
-    tolerance: float = 1e-4,
+    tolerance: float = 3e-4,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights of 0 or more for the columns, and the intercept and the slope on `lengths`.
 
-    A row of `differences` is a sentence's features less those of one of its copies. `costs` scale
-    each column's L1 penalty. The fit is by coordinate descent, until a sweep gains under
-    `tolerance` of the loss.
+    A row of `differences` is a sentence's features less those of one of its copies, so its `gap`
+    is the change in the logit. `costs` scale each column's L1 penalty. The fit is by coordinate
+    descent, until three sweeps together gain under `tolerance` of the loss.
     """
+    pairing, l1, l2 = 2 * penalties.pairing, penalties.l1 * costs, penalties.l2
     columns = list(zip(examples.by_column(len(costs)), differences.by_column(len(costs))))
     dense = np.column_stack([np.ones(len(labels)), lengths])
     start = np.array([prior_logit(labels), 0.0])
-    weights, free, ridge = np.zeros(len(costs)), start.copy(), np.array([0.01, 1.0])
-    logit, gap = dense @ free, np.zeros(differences.row.max(initial=-1) + 1)
-    l1, previous = penalties.l1 * costs, np.inf
+    weights, shift, losses = np.zeros(len(costs)), np.zeros(2), [np.inf] * 3
+    logit, gap = dense @ start, np.zeros(differences.row.max(initial=-1) + 1)
     while True:
-        chance = sigmoid(logit)
-        curvature = dense.T @ (dense * (chance * (1 - chance))[:, None]) + np.diag(ridge)
-        step = -np.linalg.solve(curvature, dense.T @ (chance - labels) + ridge * (free - start))
-        step /= max(1, np.abs(step).max())
-        free, logit = free + step, logit + dense @ step
+        step = _dense_step(dense, sigmoid(logit), labels, shift)
+        shift, logit = shift + step, logit + dense @ step
 
         pull = examples.column_sums(labels - sigmoid(logit), len(costs))
-        pull -= 2 * penalties.pairing * differences.column_sums(gap, len(costs))
+        pull -= pairing * differences.column_sums(gap, len(costs))
         for column in np.flatnonzero((weights > 0) | (pull > l1)):
             (rows, values), (pairs, changes) = columns[column]
             chance = sigmoid(logit[rows])
-            slope = values @ (chance - labels[rows]) + 2 * penalties.pairing * changes @ gap[pairs]
-            bend = values**2 @ (chance * (1 - chance)) + 2 * penalties.pairing * changes @ changes
-            newton = -(slope + l1[column] + penalties.l2 * weights[column]) / (bend + penalties.l2)
+            slope = values @ (chance - labels[rows]) + pairing * changes @ gap[pairs]
+            bend = values**2 @ (chance * (1 - chance)) + pairing * changes @ changes
+            newton = -(slope + l1[column] + l2 * weights[column]) / (bend + l2)
             move = max(min(newton, 1.0), -min(weights[column], 0.5))
             weights[column] += move
             logit[rows] += move * values
             gap[pairs] += move * changes
 
-        loss = (np.logaddexp(0, logit) - labels * logit).sum() + penalties.pairing * gap @ gap
-        loss += l1 @ weights + (penalties.l2 * weights @ weights + ridge @ (free - start) ** 2) / 2
-        if previous - loss <= tolerance * loss:
-            return weights, free
-        previous = loss
+        misfit = (np.logaddexp(0, logit) - labels * logit).sum()
+        squares = pairing * gap @ gap + l2 * weights @ weights + _DENSE_RIDGE @ shift**2
+        losses.append(misfit + l1 @ weights + squares / 2)
+        if losses[-4] - losses[-1] <= tolerance * losses[-1]:
+            return weights, start + shift
+
+
+def _dense_step(
+    dense: np.ndarray, chance: np.ndarray, labels: np.ndarray, shift: np.ndarray
+) -> np.ndarray:
+    """A Newton step of length 1 at most for the intercept and the slope."""
+    curvature = dense.T @ (dense * (chance * (1 - chance))[:, None]) + np.diag(_DENSE_RIDGE)
+    step = -np.linalg.solve(curvature, dense.T @ (chance - labels) + _DENSE_RIDGE * shift)
+    return step / max(1, np.abs(step).max())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwatch.llm.batches import per_text, slices, split_words
-from bookwatch.llm.boosting import sigmoid
+from bookwatch.llm.boosting import prior_logit, sigmoid
 from bookwatch.llm.corpus import labelled_texts
 from bookwatch.llm.counterfactual import Entries, Penalties, Swaps, fit_paired_logistic
 from bookwatch.operators.skew import spread_out
@@ -57,7 +57,7 @@ class ToxicityModel(NamedTuple):
     length_slope: float
 
     def probability(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is toxic."""
+        """The chance that each text is toxic, at even odds whatever the labels' mix was."""
         words = _Words(texts)
         row, column, value = words.entries(self.features)
         evidence = np.bincount(row, value * self.weights[column], len(texts))
@@ -123,17 +123,19 @@ def train_toxicity_model(
         return pa.StructArray.from_arrays(fields, ["columns", "values", "length"])
 
     described = per_text(describe, f"{_SPARSE}, length double", "text").alias("x")
-    examples = sample.select("lot", "label", described)
-    table = examples.select("lot", "label", "x.*").toArrow().sort_by("lot")
+    examples = sample.select("lot", "label", described).select("lot", "label", "x.*")
+    table = examples.toArrow().sort_by("lot")
+    marks, lengths = table["label"].to_numpy(), table["length"].to_numpy()
+    differences = _counterfactual_differences(sample, vocabulary, how)
+    # The weaker a feature, the more it costs, so that chance words don't stand in for abuse.
+    costs = strength.max(initial=0) / strength
     weights, (intercept, slope) = fit_paired_logistic(
-        _as_entries(table),
-        table["label"].to_numpy(),
-        _counterfactual_differences(sample, vocabulary, how),
-        np.sqrt(strength.max(initial=0) / strength),
-        table["length"].to_numpy(),
-        how.penalties,
+        _as_entries(table), marks, differences, costs, lengths, how.penalties
+    )
+    used = weights > 0
+    return ToxicityModel(
+        vocabulary.filter(used), weights[used], intercept - prior_logit(marks), slope
     )
-    return ToxicityModel(vocabulary.filter(weights > 0), weights[weights > 0], intercept, slope)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -154,10 +156,8 @@ def _leaning_features(sample: DataFrame, how: Training) -> pa.Table:
                 words = _Words(part["text"])
                 features = words.features.unique()
                 row, column, _ = words.entries(features)
-                is_toxic = part["label"].to_numpy()[row] == 1
-                counts = [
-                    np.bincount(column[x], minlength=len(features)) for x in (is_toxic, ~is_toxic)
-                ]
+                label = part["label"].to_numpy()[row]
+                counts = [np.bincount(column[label == n], minlength=len(features)) for n in (1, 0)]
                 yield pa.record_batch([features, *counts], ["feature", "toxic", "clean"])
 
     toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
@@ -179,7 +179,8 @@ def _leaning_features(sample: DataFrame, how: Training) -> pa.Table:
 def _counterfactual_differences(sample: DataFrame, vocabulary: pa.Array, how: Training) -> Entries:
     """What swapping identity terms changes in the features of the sample's sentences.
 
-    Equal changes are gathered once, scaled so that they weigh as much as all of them.
+    Equal changes are gathered once, scaled so that they weigh as much as all of them. The rest
+    of a sentence cancels out, so there are only a few for each pair of terms.
     """
     swaps = how.swaps
 
@@ -199,10 +200,8 @@ def _counterfactual_differences(sample: DataFrame, vocabulary: pa.Array, how: Tr
 
 def _as_lists(entries: Entries, rows: int) -> list[pa.Array]:
     offsets = np.searchsorted(entries.row, np.arange(rows + 1)).astype(np.int32)
-    return [
-        pa.ListArray.from_arrays(offsets, x)
-        for x in (entries.column.astype(np.int32), entries.value)
-    ]
+    parts = entries.column.astype(np.int32), entries.value
+    return [pa.ListArray.from_arrays(offsets, part) for part in parts]
 
 
 def _as_entries(table: pa.Table) -> Entries:
