@@ -55,6 +55,7 @@ MAX_POSITION = 8
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile("[0-9]{3,}")
+_ENDLESS_ENTITY = re.compile("&#[0-9]{100,}")
 _STATE_PREFIXES = ("has-", "has_", "with-", "no-", "tag-", "category-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -102,8 +103,8 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> Page:
     """Read any HTML, however broken. Elements that are never closed end with their parent."""
     reader = _Reader()
-    # The standard parser raises on marked sections that it doesn't know; browsers skip them.
-    reader.feed(html.replace("<![", "<! ["))
+    # The standard parser raises on unknown marked sections and on entities with endless numbers.
+    reader.feed(_ENDLESS_ENTITY.sub("&#0", html.replace("<![", "<! [")))
     reader.close()
     return Page(list(reader.nodes.values()), reader.blocks)
 

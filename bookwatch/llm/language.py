@@ -32,9 +32,8 @@ MIN_MARGIN = 0.02
 
 _LEVEL = 6
 _ROWS_PER_LANE = 10
-_EXCERPT_WORDS = 40
-_EXCERPT_CHARACTERS = 400
-_NATS_PER_BYTE = 1.0
+# Forty words, of which a long one counts as several, so that the length is bounded.
+_EXCERPT = "(?:[^ ]{1,10} ?){1,40}"
 
 
 class Sampling(NamedTuple):
@@ -58,12 +57,10 @@ def train_dictionaries(docs: DataFrame, how: Sampling = Sampling()) -> dict[str,
         raise ValueError(f"The documents have more than {how.max_languages} languages.")
 
     drawn = _drawn_per_language(known.drop("text"), how.docs)
-    excerpt = rf"(?:[^ ]{{1,{_EXCERPT_CHARACTERS // _EXCERPT_WORDS}}} ?){{1,{_EXCERPT_WORDS}}}"
+    cut = F.explode(F.regexp_extract_all(_letters(), F.lit(_EXCERPT), 0))
     excerpts = (
         lookup_join(known, drawn, ["lang", "lot"], "left_semi")
-        .select(
-            "lang", F.explode(F.regexp_extract_all(_letters(), F.lit(excerpt), 0)).alias("words")
-        )
+        .select("lang", cut.alias("words"))
         .selectExpr("lang", "array_join(array_distinct(split(trim(words), ' ')), ' ') as excerpt")
         .distinct()
         .withColumn("lot", F.xxhash64("excerpt"))
@@ -105,7 +102,7 @@ def identify_language(
         chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES)]
         sizes = np.array([sum(map(len, map(each.compress, chunks))) for each in compressors])
         best, runner_up = np.sort([*sizes, np.inf])[:2]
-        confidence = 1 / np.exp((best - sizes) * _NATS_PER_BYTE).sum()
+        confidence = 1 / np.exp(best - sizes).sum()
         return names[sizes.argmin()], 1 - best / runner_up, confidence
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -117,21 +114,16 @@ def identify_language(
     kind = "closest_language string, margin double, confidence double"
     found = F.arrow_udf(identify, kind).asNondeterministic()(_letters().cast("binary"))
     rows = docs.drop("language", *arrow_type.names)
-    judged = rows.select(
-        F.struct("*").alias("row"), found.alias("found")
-    ).select("row.*", "found.*")
-    is_clear = F.col("margin") >= min_margin
-    return judged.withColumn(
-        "language", F.when(is_clear, F.col("closest_language")).otherwise(UNDETERMINED)
-    )
+    judged = rows.select(F.struct("*").alias("row"), found.alias("found"))
+    clear = F.when(F.col("found.margin") >= min_margin, F.col("found.closest_language"))
+    return judged.select("row.*", "found.*", clear.otherwise(UNDETERMINED).alias("language"))
 
 
 def _letters() -> Column:
     """The words of `text` in lower case, each between spaces; empty if it has no letter."""
     spaced = F.concat(F.lit(" "), F.lower("text"), F.lit(" "))
-    return or_empty(
-        F.when(F.col("text").rlike(r"\p{L}"), F.regexp_replace(spaced, r"[^\p{L}\p{M}]+", " "))
-    )
+    words = F.regexp_replace(spaced, r"[^\p{L}\p{M}]+", " ")
+    return or_empty(F.when(F.col("text").rlike(r"\p{L}"), words))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -66,6 +66,7 @@ _MAGIC = {
     "zstd": (b"\x28\xb5\x2f\xfd",),
 }
 _ANY_MAGIC = sum(_MAGIC.values(), ())
+_WINDOW_BYTES = 128 << 20
 
 
 def inner_layers(text: str, max_bytes: int) -> Iterator[Layer]:
@@ -141,7 +142,7 @@ def _unpack(form: str, data: bytes, max_bytes: int) -> bytes | None:
         elif form == "bzip2":
             content = bz2.BZ2Decompressor().decompress(data, limit)
         elif form == "xz":
-            content = lzma.LZMADecompressor().decompress(data, limit)
+            content = lzma.LZMADecompressor(memlimit=_WINDOW_BYTES).decompress(data, limit)
         else:
             content = zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(data, limit)
     except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):

@@ -76,37 +76,11 @@ class Index:
         if not self.router:
             return queries.sparkSession.createDataFrame([], RESULT)
         usable = usable_vectors(queries).where(F.size("embedding") == len(self.router.weights))
-        found = self._hits(usable, probes or self.probes)
+        found = _hits(self, usable, probes or self.probes)
         return found.select("query_id", F.posexplode("hits")).selectExpr(
             "query_id", "pos + 1 as rank", "col.vec_id", "0 - col.distance as score"
         )
 
-    def _hits(self, queries: DataFrame, probes: int) -> DataFrame:
-        router, sizes, count = self.router, self.cell_sizes, self.how.neighbours
-
-        def route(vectors: np.ndarray) -> pa.Array:
-            order = router.likeliest_first(vectors)
-            enough = (sizes[order].cumsum(axis=1) <= count).sum(axis=1) + 1
-            routes = [cells[: max(probes, needed)] for cells, needed in zip(order, enough)]
-            return pa.array([cells[sizes[cells] > 0] for cells in routes], pa.list_(pa.int64()))
-
-        routed = scratch_table(queries.withColumn("cells", _per_vector(route, "array<bigint>")))
-        visits = routed.select("vec_id", "embedding", F.explode("cells").alias("cell"))
-        counts = {"shard": sizes, "group": _count_by_cell(visits, len(sizes))}
-        blocks = {kind: -(-rows // self.how.block_rows) for kind, rows in counts.items()}
-        asked, offered = _in_tiles(visits, blocks, "group"), _in_tiles(self.rows, blocks, "shard")
-        found = asked.cogroup(offered).applyInArrow(
-            lambda queries, rows: _best_in_tile(queries, rows, count), _HITS
-        )
-
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, count).alias("hits")
-        lists = int(blocks["shard"].sum())
-        while lists > 1:
-            merged = F.expr(f"shard div {_MERGED_AT_ONCE}").alias("shard")
-            found = found.groupBy("query_id", merged).agg(best)
-            lists = ceil(lists / _MERGED_AT_ONCE)
-        return found
-
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """`(vec_id, embedding)` of the rows with an id and a finite vector that isn't zero.
@@ -144,9 +118,7 @@ def _calibrated(index: Index) -> Index:
     cells = len(index.cell_sizes)
     drawn = index.rows.drop("cell").orderBy(F.xxhash64("vec_id")).limit(index.how.test_queries)
     tests = scratch_table(drawn)
-    exact = index._hits(tests, cells).join(
-        tests.withColumnRenamed("vec_id", "query_id"), "query_id"
-    )
+    exact = _hits(index, tests, cells).join(tests.toDF("query_id", "embedding"), "query_id")
     truth = exact.select("embedding", "hits.cell").toArrow()
     if not (true_cells := pc.list_flatten(truth["cell"]).to_numpy()).size:
         return replace(index, probes=cells)
@@ -160,6 +132,34 @@ def _calibrated(index: Index) -> Index:
     return replace(index, probes=probes, recall=recall)
 
 
+def _hits(index: Index, queries: DataFrame, probes: int) -> DataFrame:
+    """Each query with its best `hits`, nearest first."""
+    router, sizes, count = index.router, index.cell_sizes, index.how.neighbours
+
+    def route(vectors: np.ndarray) -> pa.Array:
+        order = router.likeliest_first(vectors)
+        enough = (sizes[order].cumsum(axis=1) <= count).sum(axis=1) + 1
+        routes = [cells[: max(probes, needed)] for cells, needed in zip(order, enough)]
+        return pa.array([cells[sizes[cells] > 0] for cells in routes], pa.list_(pa.int64()))
+
+    routed = scratch_table(queries.withColumn("cells", _per_vector(route, "array<bigint>")))
+    visits = routed.select("vec_id", "embedding", F.explode("cells").alias("cell"))
+    counts = {"shard": sizes, "group": _count_by_cell(visits, len(sizes))}
+    blocks = {kind: -(-rows // index.how.block_rows) for kind, rows in counts.items()}
+    asked, offered = _in_tiles(visits, blocks, "group"), _in_tiles(index.rows, blocks, "shard")
+    found = asked.cogroup(offered).applyInArrow(
+        lambda queries, rows: _best_in_tile(queries, rows, count), _HITS
+    )
+
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, count).alias("hits")
+    lists = int(blocks["shard"].sum())
+    while lists > 1:
+        merged = F.expr(f"shard div {_MERGED_AT_ONCE}").alias("shard")
+        found = found.groupBy("query_id", merged).agg(best)
+        lists = ceil(lists / _MERGED_AT_ONCE)
+    return found
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 

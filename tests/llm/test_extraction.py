@@ -7,6 +7,8 @@ import re
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from bookwatch.llm.corpus import SCHEMAS, read_table
 from bookwatch.llm.dom import parse_page
@@ -102,6 +104,7 @@ def test_the_container_of_the_title_and_the_main_text_is_the_article(spark):
         ("<p>cut <a href='x", ["cut"]),
         ("a<![unknown[b]]>c<!-- open", ["ac"]),
         ("<p>a<noscript><div>b</div></noscript>c<script>d", ["ac"]),
+        (f"a&#{'9' * 5000};b", ["a\N{REPLACEMENT CHARACTER}b"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
 )
@@ -109,6 +112,17 @@ def test_broken_markup(markup, blocks):
     assert [block.text for block in parse_page(markup).blocks] == blocks
 
 
+TAGS = st.sampled_from("p div li ul td tr table b a h1 main article nav br pre header".split())
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>", "<{}/>", "<{} class=x>"]), TAGS)))
+def test_no_nesting_of_tags_loses_or_reorders_text(tags):
+    markup = "".join(f"{form.format(tag)} {n} " for n, (form, tag) in enumerate(tags))
+    words = " ".join(block.text for block in parse_page(markup).blocks).split()
+    assert words == [str(n) for n in range(len(tags))]
+
+
 def test_odd_repeated_and_no_rows(spark):
     long = "word " * 200_000
     rows = [(None, None), ("?", ""), (None, "<nav>Menu</nav>"), ("x", f"<p>{long}"), ("x", "\x00é")]

@@ -54,6 +54,12 @@ def test_few_probes_find_the_neighbours_of_clustered_vectors(spark):
     assert index.recall >= 0.95
 
 
+def test_recall_holds_where_lengths_matter_more_than_directions(spark):
+    vectors = clustered(2000) * np.random.default_rng(1).lognormal(0, 1, (2000, 1))
+    rows = table(spark, enumerate(vectors.tolist()))
+    assert recall(tuples(build_index(rows).search(rows.where("vec_id % 20 = 0"))), vectors) >= 0.9
+
+
 def test_probing_all_cells_is_exact_with_ties_and_a_hot_vector(spark):
     vectors = clustered(400)
     vectors[::3] = vectors[0]
