@@ -149,9 +149,8 @@ def check_days(
     If the history has rows before these `listings`, name the day that it is `continued_on`. The
     report then starts there, and that day's hours before its first row count as missing.
     """
-    day, day_of_hour = (
-        utc_day(at).alias("day") for at in ("snapshot_timestamp", hour_start("hour"))
-    )
+    day = utc_day("snapshot_timestamp").alias("day")
+    day_of_hour = utc_day(hour_start("hour")).alias("day")
     is_late = F.col("loaded_at") > shifted("snapshot_timestamp", AGE_LIMITS.warn_after)
     faults = {
         "unpriced_rows": F.isnull("unit_price"),

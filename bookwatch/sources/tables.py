@@ -241,9 +241,13 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Writes that the current version doesn't read: replaced, abandoned or still running."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        names = self._files.names_in(self.path)
-        return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in used]
+        used = set(self.version().folders)
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        folders = {name for name in self._files.names_in(self.path) if name.startswith("write=")}
+        for write in partly_used:
+            names = self._files.names_in(f"{self.path}/{write}")
+            folders.update(f"{write}/{name}" for name in names if name.startswith(DAY))
+        return [f"{self.path}/{folder}" for folder in sorted(folders - used - partly_used)]
 
     def _version_file(self, number: int) -> str:
         return f"{self.versions_folder}/{number:010d}.json"

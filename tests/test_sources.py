@@ -83,6 +83,8 @@ def test_compacting_merges_closed_days_and_changes_no_row(spark, table):
 
     assert (table.compact(), table.compact()) == ([MONDAY.date()], [])
     assert tuples(table.read()) == rows and days_of_files() == ["13", "14", "14", "14"]
+    assert sum(folder.endswith("2026-07-13") for folder in table.unused_folders()) == 3
+    assert len(table.unused_folders()) == 4
     assert table.added_since(3) is None
     assert tuples(table.added_since(2)) == [*rows[:3], rows[5]]
     assert (load(2), load(3)) == (0, 2)
