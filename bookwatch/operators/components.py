@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from bookwatch.operators.skew import Lookup, lookup_join
 from bookwatch.sources.scratch import scratch_table
 
+_STEPS_PER_ORDER = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of `links(node, neighbour)`: one row `(node, component)` per linked node.
@@ -17,12 +19,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     which shrinks a graph of any shape by a constant factor. A chain of n nodes so takes about
     log n steps, where passing labels along it would take n. The label is some member of the
     component. A node linked only to itself gets no row.
+
+    Under a new hash a hub only loses about half of its leaves. So each order is kept for a few
+    steps, which finish off any hub, and the first order is that of the ids themselves.
     """
     swapped = links.selectExpr("neighbour as node", "node as neighbour")
     links = _simplified(links.unionByName(swapped))
     merges = []
     while not links.isEmpty():
-        merge = Lookup.of(_choose_merges(links, seed=len(merges)))
+        merge = Lookup.of(_choose_merges(links, seed=len(merges) // _STEPS_PER_ORDER))
         merges.append(merge)
         links = _simplified(_follow(_follow(links, "node", merge), "neighbour", merge))
     if not merges:
@@ -40,7 +45,7 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
     choices = links.select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
-    lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+    lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice")) if seed else F.min("choice")
     chosen = Lookup.of(choices.groupBy("node").agg(lowest.alias("component")))
     # Going on to the choice's own choice saves about a third of the steps.
     return _follow(chosen.rows, "component", chosen)

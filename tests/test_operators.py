@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from itertools import accumulate, product
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bookwatch.operators import components
 from bookwatch.operators.checks import Constraints
 from bookwatch.operators.components import connected_components
 from bookwatch.operators.ordered import top_per_group, with_position, with_preceding
@@ -149,6 +151,14 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert sorted(nodes for _, nodes in tuples(members)) == [list(chain), list(hub)]
 
 
+def test_a_hub_is_merged_in_two_steps(spark, monkeypatch):
+    choose = Mock(side_effect=components._choose_merges)
+    monkeypatch.setattr(components, "_choose_merges", choose)
+    labels = connected_components(spark.range(5000).selectExpr("id as node", "2500L as neighbour"))
+    assert tuples(labels.groupBy("component").count()) == [(0, 5000)]
+    assert choose.call_count == 2
+
+
 def test_containment_join_finds_every_pair(spark):
     random = Random(2)
     source = "".join(random.choices("aabé🌿", k=150))
