@@ -6,9 +6,9 @@
 3. A neighbourhood is dealt into blocks of bounded size, each with a copy of the leader. A task
    links a block on the full sets and gives a spanning forest of it, never its pairs.
 4. Only a neighbourhood of several blocks can still hide links: between different components in
-   different blocks. Members that share too few shingles with other components to reach the
-   threshold are proven to have none. For the rest, blocks meet each other, except those of the
-   largest component.
+   different blocks. Those are found by an exact prefix filter: two sets can only link if they
+   share one of their rarest shingles. Where such shingles still span components, their
+   neighbourhoods are dealt into blocks again, and these meet each other.
 
 A huge group of copies joins its leader in step 3, and documents that merely share a passage fall
 out in step 4, so both take linear work. No candidate is ever dropped.
@@ -65,16 +65,16 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> Da
     """
     sketches = scratch_table(docs.select("doc_id", _sketch(how)).select("doc_id", "sketch.*"))
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
-    originals = linkable.groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("n")
-    )
-    copied = Lookup.of(originals.where("n > 1").drop("n"))
+    copies = linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    copied = Lookup.of(copies.where("n > 1").drop("n"))
 
     def with_node(rows: DataFrame) -> DataFrame:
         node = F.expr("if(doc_id is null, null, coalesce(node, doc_id))")
         return lookup_join(rows, copied, ["digest"], "left").withColumn("node", node)
 
-    members = _neighbourhoods(with_node(linkable).where("node = doc_id"))
+    distinct = with_node(linkable).where("node = doc_id")
+    entries = distinct.selectExpr("doc_id", "n_shingles", "weight", "explode(buckets) as bucket")
+    members = _neighbourhoods(entries)
     wanted = members.select("doc_id").distinct()
     texts = lookup_join(docs.select("doc_id", "text"), wanted, ["doc_id"], "left_semi")
     labels = _components(members, scratch_table(texts.distinct()), how)
@@ -91,10 +91,8 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns. Of a repeated id the least text stays."""
-    groups = near_duplicate_groups(docs, how).where("doc_id is not null")
-    exceptions = scratch_table(
-        groups.groupBy("doc_id", "kept").count().where("not kept or count > 1")
-    )
+    ids = near_duplicate_groups(docs, how).groupBy("doc_id", "kept").count()
+    exceptions = scratch_table(ids.where("doc_id is not null and (not kept or count > 1)"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = lookup_join(rows, Lookup.of_stored(exceptions.select("doc_id")), ["doc_id"], "left_anti")
     repeated = Lookup.of_stored(exceptions.where("kept").select("doc_id"))
@@ -121,16 +119,15 @@ def _sketch(how: Similarity) -> Column:
     return per_text(sketch, kind, "text").alias("sketch")
 
 
-def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """`(leader, doc_id, weight)`. Any two documents that share a bucket share a leader."""
-    entries = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
+def _neighbourhoods(entries: DataFrame) -> DataFrame:
+    """Replace each shared `bucket` by its `leader`, so that a document is left with few entries."""
     sizes = entries.groupBy("bucket").count().where("count > 1")
     shared = lookup_join(entries, sizes, ["bucket"], "inner")
     reach = F.sum("count").over(Window.partitionBy("doc_id"))
     ranked = scratch_table(shared.withColumn("reach", reach).drop("count"))
     leaders = ranked.groupBy("bucket").agg(F.expr("max(struct(reach, doc_id)).doc_id as leader"))
     led = lookup_join(ranked, leaders, ["bucket"], "inner")
-    return scratch_table(led.select("leader", "doc_id", "weight").distinct())
+    return scratch_table(led.drop("bucket", "reach").distinct())
 
 
 def _components(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
@@ -153,11 +150,11 @@ def _components(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFr
     crowds = lookup_join(members, sizes, ["leader"], "left_semi")
     known = Lookup.of_stored(labels).renamed("doc_id", "component")
     crowds = lookup_join(crowds, known, ["doc_id"], "left")
-    crowds = _still_divided(crowds.withColumn("component", F.coalesce("component", "doc_id")))
-    unsettled = _still_divided(_able_to_link(crowds, texts, how))
+    crowds = crowds.withColumn("component", F.coalesce("component", "doc_id"))
+    unsettled = _divided(_prefixes(_divided(crowds, "leader"), texts, how), "bucket")
     if unsettled.isEmpty():
         return labels
-    late_links = _confirmed_links(_across_blocks(unsettled, how), texts, how)
+    late_links = _confirmed_links(_across_blocks(_neighbourhoods(unsettled), how), texts, how)
     return connected_components(labels.toDF("node", "neighbour").union(late_links))
 
 
@@ -167,41 +164,50 @@ def _blocks(size: int) -> Column:
     return F.ceil(needed).alias("blocks")
 
 
-def _still_divided(members: DataFrame) -> DataFrame:
-    members = scratch_table(members)
-    spans = members.groupBy("leader").agg(F.expr("min(component) < max(component) as divided"))
-    return lookup_join(members, spans.where("divided"), ["leader"], "left_semi")
+def _spanning(rows: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that occur in more than one component, with their `count`."""
+    spans = F.expr("min(component) < max(component) as spans")
+    return rows.groupBy(key).agg(spans, F.count("*").alias("count")).where("spans").drop("spans")
+
+
+def _divided(rows: DataFrame, key: str) -> DataFrame:
+    stored = scratch_table(rows)
+    return lookup_join(stored, _spanning(stored, key), [key], "left_semi")
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
-    """The members that have enough shingles in other components for a link to one of them.
+def _prefixes(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+    """Each member's rarest shingles as its `bucket`s. Two members that link have one in common.
 
-    Sets x and y link only if their intersection reaches t / (1 + t) of |x| + |y|, where t is the
-    threshold. A partner y is no smaller than t |x|, nor than the smallest member that could link.
+    Sets x and y link only if they share t / (1 + t) of |x| + |y|, where t is the threshold, and y
+    is no smaller than t |x|, nor than the smallest neighbour of x. The rarest of so many shared
+    shingles has all the others after it. Shingles that only one component has needn't be ranked.
     """
 
     def shingle(some: pa.Array) -> pa.Array:
         sets = (shingles.view(np.int64) for shingles in shingle_sets(some, how.words))
         return pa.array(sets, pa.list_(pa.int64()))
 
-    docs = lookup_join(texts, members.select("doc_id", "component").distinct(), ["doc_id"], "inner")
-    sets = scratch_table(
-        docs.select("doc_id", "component", per_text(shingle, "array<bigint>", "text").alias("set"))
+    smallest = members.groupBy("leader").agg(F.min("n_shingles").alias("least"))
+    docs = (
+        lookup_join(members, smallest, ["leader"], "inner")
+        .groupBy("doc_id", "component")
+        .agg(F.max("weight").alias("weight"), F.min("least").alias("least"))
     )
-    uses = sets.selectExpr("doc_id", "component", "size(set) as size", "explode(set) as shingle")
-    spans = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) as divided"))
-    overlaps = (
-        lookup_join(uses, spans.where("divided").select("shingle"), ["shingle"], "left_semi")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("shared"), F.min("size").cast("bigint").alias("size"))
-        .where(f"100 * shared >= {how.percent} * size")
+    with_texts = lookup_join(texts, docs, ["doc_id"], "inner")
+    shingles = per_text(shingle, "array<bigint>", "text").alias("shingles")
+    partner = f"greatest(least, {how.percent}L * size(shingles) div 100)"
+    uses = scratch_table(with_texts.select(*docs.columns, shingles)).selectExpr(
+        "* except (least, shingles)",
+        "xxhash64(shingles) as set_id",
+        f"size(shingles) + {partner} as both_sizes",
+        "explode(shingles) as bucket",
     )
-    able = lookup_join(members, overlaps, ["doc_id"], "inner")
-    least = able.groupBy("leader").agg(F.min("size").alias("least"))
+    commonest_first = Window.partitionBy("doc_id", "set_id").orderBy(F.desc("count"), "bucket")
     return (
-        lookup_join(able, least, ["leader"], "inner")
-        .where(f"{100 + how.percent} * shared >= {how.percent} * (size + least)")
-        .select(*members.columns)
+        lookup_join(uses, _spanning(uses, "bucket"), ["bucket"], "inner")
+        .withColumn("place", F.dense_rank().over(commonest_first))
+        .where(f"{100 + how.percent}L * place >= {how.percent} * both_sizes")
+        .select("doc_id", "component", "weight", "bucket")
     )
 
 
@@ -209,9 +215,8 @@ def _across_blocks(members: DataFrame, how: Similarity) -> DataFrame:
     """Let each block of a neighbourhood's smaller components meet every block of it."""
     weights = members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
     largest = weights.groupBy("leader").agg(F.expr("max(struct(weight, component)).component main"))
-    marked = lookup_join(members, largest, ["leader"], "inner").withColumn(
-        "leads", F.expr("component = main")
-    )
+    leads = F.expr("component = main")
+    marked = lookup_join(members, largest, ["leader"], "inner").withColumn("leads", leads)
     counts = (
         marked.groupBy("leader", "leads")
         .agg(_blocks(how.meeting_block_bytes))
@@ -222,11 +227,10 @@ def _across_blocks(members: DataFrame, how: Similarity) -> DataFrame:
         )
     )
     own = "if(leads, minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor))"
+    others = "sequence(0, minor + if(leads, 0, major) - 1)"
     return (
         lookup_join(marked, counts, ["leader"], "inner")
-        .selectExpr(
-            "*", f"{own} as own", "explode(sequence(0, minor + if(leads, 0, major) - 1)) other"
-        )
+        .selectExpr("*", f"{own} as own", f"explode({others}) as other")
         .selectExpr("*", "least(own, other) as first", "greatest(own, other) as second")
         .select(*_BLOCK, "doc_id", "component", "leads")
     )
@@ -254,7 +258,5 @@ def _confirmed_links(dealt: DataFrame, texts: DataFrame, how: Similarity) -> Dat
             yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "neighbour"])
 
     with_texts = salted_join(dealt, texts.where("text is not null"), ["doc_id"], "inner")
-    blocks = spread_out(with_texts, *_BLOCK).sortWithinPartitions(
-        *_BLOCK, F.desc("leads"), "doc_id"
-    )
+    blocks = spread_out(with_texts, *_BLOCK).sortWithinPartitions(*_BLOCK, F.desc("leads"))
     return scratch_table(blocks.mapInArrow(confirm, "node bigint, neighbour bigint"))
