@@ -132,7 +132,8 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 
 def _components(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """`(node, component)` of the members that have a link."""
-    sizes = Lookup.of(members.groupBy("leader").agg(_blocks(how.block_bytes)).where("blocks > 1"))
+    blocks = _blocks(how.block_bytes).alias("blocks")
+    sizes = Lookup.of(members.groupBy("leader").agg(blocks).where("blocks > 1"))
     own = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     sized = lookup_join(members, sizes, ["leader"], "left").fillna({"blocks": 1})
     dealt = sized.selectExpr(
@@ -158,10 +159,10 @@ def _components(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFr
     return connected_components(labels.toDF("node", "neighbour").union(late_links))
 
 
-def _blocks(size: int) -> Column:
-    """Enough blocks for a group's text, but none for less than two documents."""
-    needed = F.least(F.sum("weight") / size, F.count("*") / 2)
-    return F.ceil(needed).alias("blocks")
+def _blocks(size: Column | int, among: str = "true") -> Column:
+    """Enough blocks for the text of some members, but none for less than two documents."""
+    weight = F.expr(f"if({among}, weight, null)")
+    return F.ceil(F.least(F.sum(weight) / size, F.count(weight) / 2))
 
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
@@ -196,12 +197,10 @@ def _prefixes(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFram
     with_texts = lookup_join(texts, docs, ["doc_id"], "inner")
     shingles = per_text(shingle, "array<bigint>", "text").alias("shingles")
     partner = f"greatest(least, {how.percent}L * size(shingles) div 100)"
-    uses = scratch_table(with_texts.select(*docs.columns, shingles)).selectExpr(
-        "* except (least, shingles)",
-        "xxhash64(shingles) as set_id",
-        f"size(shingles) + {partner} as both_sizes",
-        "explode(shingles) as bucket",
+    sets = with_texts.select(*docs.columns, shingles).selectExpr(
+        "*", "xxhash64(shingles) as set_id", f"size(shingles) + {partner} as both_sizes"
     )
+    uses = scratch_table(sets).selectExpr("* except (shingles)", "explode(shingles) as bucket")
     commonest_first = Window.partitionBy("doc_id", "set_id").orderBy(F.desc("count"), "bucket")
     return (
         lookup_join(uses, _spanning(uses, "bucket"), ["bucket"], "inner")
@@ -217,14 +216,11 @@ def _across_blocks(members: DataFrame, how: Similarity) -> DataFrame:
     largest = weights.groupBy("leader").agg(F.expr("max(struct(weight, component)).component main"))
     leads = F.expr("component = main")
     marked = lookup_join(members, largest, ["leader"], "inner").withColumn("leads", leads)
-    counts = (
-        marked.groupBy("leader", "leads")
-        .agg(_blocks(how.meeting_block_bytes))
-        .groupBy("leader")
-        .agg(
-            F.expr("max(if(leads, blocks, 0)) as major"),
-            F.expr("max(if(leads, 0, blocks)) as minor"),
-        )
+    # Blocks of the largest component gain nothing from being larger than what they meet.
+    size = F.expr(f"greatest({how.block_bytes}, sum(if(leads, 0, weight)))")
+    counts = marked.groupBy("leader").agg(
+        _blocks(F.least(size, F.lit(how.meeting_block_bytes)), "leads").alias("major"),
+        _blocks(how.meeting_block_bytes, "not leads").alias("minor"),
     )
     own = "if(leads, minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor))"
     others = "sequence(0, minor + if(leads, 0, major) - 1)"
