@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from bookwatch.llm.corpus import or_empty
+
 SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -40,11 +42,11 @@ def per_text(function: Callable[[pa.Array], pa.Array], kind: str, text: Column |
     """A column of type `kind` from `function`, which gets slices of texts with null as empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part].fill_null("")) for part in slices(texts)])
+        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
     limit_batches(SparkSession.active())
     # The mark keeps Spark from running the function a second time for a filter on its result.
-    return F.arrow_udf(apply, kind).asNondeterministic()(text)
+    return F.arrow_udf(apply, kind).asNondeterministic()(or_empty(text))
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:

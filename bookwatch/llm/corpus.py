@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwatch.functions.columns import as_column
-
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -25,8 +23,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def or_empty(text: Column | str) -> Column:
-    """`text`, with null as the empty text."""
-    return F.coalesce(as_column(text), F.lit(""))
+    """`text`, with null as the empty text and any bytes that aren't UTF-8 replaced."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -34,6 +32,17 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """The `size` rows whose unique `key` hashes lowest, or all rows if there are no more.
+
+    A plain limit would have every task send that many rows to one. The rows are therefore counted,
+    and only hashes low enough to stand a chance are sent: about twice `size` in all.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 1)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**63 <= share).orderBy(lot).limit(size)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_docs: int) -> DataFrame:
     """`(doc_id, text, label)` of at most `max_docs` documents whose `label` is 0 or 1.
 
@@ -41,12 +50,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_docs: int
     a text. An id with both labels counts as 1, and an id with several texts gives its greatest.
     """
     known = labels.where(F.col(label).isin(0, 1))
-    drawn = (
-        known.groupBy("doc_id")
-        .agg(F.max(label).cast("int").alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_docs)
+    by_id = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    drawn = hash_sample(
+        by_id.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_docs
     )
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

@@ -12,7 +12,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
 import zstandard
 
@@ -30,6 +30,7 @@ class Layer(NamedTuple):
 
 _HEX = "[0-9A-Fa-f]"
 _PERCENT = re.compile(rf"%[C-Fc-f]{_HEX}(?:%[89ABab]{_HEX}){{1,3}}|%{_HEX}{{2}}")
+_FORM_SPACE = re.compile(rf"\+(?:(?=%{_HEX}{{2}})|(?<=%{_HEX}{{2}}\+))")
 _BACKSLASH = re.compile(rf"\\(?:u{_HEX}{{4}}|U000{_HEX}{{5}}|x{_HEX}{{2}}|[\\/\"'])")
 _ENTITY = re.compile(rf"&(?:#[0-9]{{1,7}}|#[Xx]{_HEX}{{1,6}}|[A-Za-z]{{2,10}});")
 # Full-width forms of ASCII, and the characters that take no room on a screen.
@@ -52,6 +53,7 @@ def _plain(character: str) -> str:
 
 _ESCAPES = (
     ("url", _PERCENT, unquote),
+    ("url", _FORM_SPACE, unquote_plus),
     ("unicode", _BACKSLASH, _unescape),
     ("unicode", _LOOKALIKE, _plain),
     ("entity", _ENTITY, html.unescape),

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwatch.llm.batches import per_text, slices
+from bookwatch.llm.corpus import or_empty
 from bookwatch.llm.shingles import MinMaxHash, link_block, shingle_sets
 from bookwatch.operators.components import connected_components
 from bookwatch.operators.ordered import top_per_group
@@ -76,7 +77,8 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> Da
     entries = distinct.selectExpr("doc_id", "n_shingles", "weight", "explode(buckets) as bucket")
     members = _neighbourhoods(entries)
     wanted = members.select("doc_id").distinct()
-    texts = lookup_join(docs.select("doc_id", "text"), wanted, ["doc_id"], "left_semi")
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    texts = lookup_join(texts, wanted, ["doc_id"], "left_semi")
     labels = _components(members, scratch_table(texts.distinct()), how)
 
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
@@ -253,6 +255,6 @@ def _confirmed_links(dealt: DataFrame, texts: DataFrame, how: Similarity) -> Dat
         while some := list(islice(found, _LINKS_PER_BATCH)):
             yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "neighbour"])
 
-    with_texts = salted_join(dealt, texts.where("text is not null"), ["doc_id"], "inner")
+    with_texts = salted_join(dealt, texts, ["doc_id"], "inner")
     blocks = spread_out(with_texts, *_BLOCK).sortWithinPartitions(*_BLOCK, F.desc("leads"))
     return scratch_table(blocks.mapInArrow(confirm, "node bigint, neighbour bigint"))

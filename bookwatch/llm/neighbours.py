@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from bookwatch.llm.corpus import hash_sample
 from bookwatch.llm.partitions import Router, learn_router, place_in_group
 from bookwatch.operators.ordered import top_per_group
 from bookwatch.operators.skew import spread_out
@@ -44,7 +45,7 @@ log = logging.getLogger(__name__)
 class Indexing(NamedTuple):
     """How an index is built.
 
-    The router is fitted on at most `sample_size` distinct vectors. `test_queries` rows are searched
+    The router is fitted on at most `sample_size` vectors. `test_queries` rows are searched
     by brute force to choose probes that reach `recall` among the `neighbours` nearest. A task
     holds about `block_rows` vectors and as many queries at a time.
     """
@@ -103,9 +104,9 @@ def build_index(vectors: DataFrame, how: Indexing = Indexing()) -> Index:
         return Index(stored, None, np.zeros(0, np.int64), how)
     rows = stored.where(F.size("embedding") == commonest.length)
 
-    # Copies are drawn once, or else a vector that is repeated often would take many cells.
-    drawn = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
-    sample = _matrix(drawn.limit(how.sample_size).toArrow()["embedding"])
+    drawn = hash_sample(rows, "vec_id", how.sample_size).toArrow()
+    # Copies count once, or else a vector that is repeated often would take many cells.
+    sample = np.unique(_matrix(drawn["embedding"]), axis=0)
     cells = max(1, min(isqrt(commonest["count"]), len(sample) // _SAMPLE_PER_CELL))
     router = learn_router(sample, cells)
 
@@ -116,7 +117,7 @@ def build_index(vectors: DataFrame, how: Indexing = Indexing()) -> Index:
 
 def _calibrated(index: Index) -> Index:
     cells = len(index.cell_sizes)
-    drawn = index.rows.drop("cell").orderBy(F.xxhash64("vec_id")).limit(index.how.test_queries)
+    drawn = hash_sample(index.rows.drop("cell"), "vec_id", index.how.test_queries, seed=1)
     tests = scratch_table(drawn)
     exact = _hits(index, tests, cells).join(tests.toDF("query_id", "embedding"), "query_id")
     truth = exact.select("embedding", "hits.cell").toArrow()

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from bookwatch.llm.boosting import Boosting, fit_forest, sigmoid
-from bookwatch.llm.corpus import SCHEMAS, labelled_texts, read_table
+from bookwatch.llm.corpus import SCHEMAS, hash_sample, labelled_texts, read_table
 from bookwatch.llm.quality import (
     STATISTICS,
     keep_good,
@@ -102,6 +102,11 @@ def test_the_training_sample_is_bounded_and_has_each_id_once(spark):
     assert len(drawn) == len(set(drawn)) == 20
 
 
+def test_a_sample_is_the_start_of_any_larger_one(spark):
+    small, large = (hash_sample(spark.range(9000), "id", size).collect() for size in (30, 9000))
+    assert small == large[:30] and len(large) == 9000
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, corpus):
     judged = quality_scores(spark, corpus).join(read_table(spark, corpus, "labels"), "doc_id")
     recalls = judged.where("held_out").groupBy("quality").avg("predicted")

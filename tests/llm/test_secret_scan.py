@@ -102,6 +102,7 @@ def test_there_is_no_limit_on_depth():
     "hidden",
     [
         "token%25253Dabc123",
+        "token+%3D+%22abc123",
         "to\N{ZERO WIDTH SPACE}ken\N{FULLWIDTH EQUALS SIGN}abc123",
         'token\\": \\"abc123',
         f"org/x/{in_base64(SECRET.encode())}",
@@ -153,6 +154,11 @@ def test_odd_repeated_and_no_rows(spark):
     assert find_secrets(docs.limit(0)).collect() == []
 
 
+def test_bytes_that_are_not_text_hide_nothing(spark):
+    docs = spark.range(1).selectExpr(f"concat(string(x'ff20'), '{SECRET}') as text")
+    assert tuples(redact_secrets(docs)) == [("\N{REPLACEMENT CHARACTER} [REDACTED]",)]
+
+
 def test_the_sample_corpus_against_the_plain_patterns(spark, corpus):
     texts = by_id(read_table(spark, corpus, "documents"), "text")
     rows = secret_spans(spark, corpus).collect()
