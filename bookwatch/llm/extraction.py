@@ -6,7 +6,7 @@ sequences of children that it has, and its *content importance* is one minus the
 phrases over the pages. Branches whose composite of the two is low are cut from each page.
 
 Repetition can't expose rotating adverts or reader comments, nor anything on a host with a single
-page. What the markup declares to be such furniture therefore enters the tree with importance 0.
+page. What the markup declares to be such furniture is therefore of no importance either.
 
 The merge is an aggregate over hashes, reduced before its shuffle, so the tree of a huge host is
 never in one task. Pages are parsed twice rather than stored in between, and their text is shuffled
@@ -41,6 +41,7 @@ _OUTLINE = """layout bigint, nodes array<struct<node: bigint, parent: bigint, ro
     has_text: boolean, style: bigint, phrases: array<bigint>, links: int>>"""
 _BLOCKS = "layout bigint, blocks array<struct<node: bigint, text: string>>"
 _NODE = ["host", "node"]
+_OUTSIDE = "outside"
 
 
 class Cleaning(NamedTuple):
@@ -153,19 +154,17 @@ def _per_page(describe: Callable[[Page], tuple], kind: str) -> Column:
 def _skeleton(page: Page, how: Cleaning) -> list[tuple]:
     """Each node's id, its parent's id, its role on this page, and whether it has text of its own.
 
-    Furniture makes all within it furniture. If a page declares an article, so is text outside.
+    Furniture makes all within it furniture. If a page declares an article that has text, then the
+    other nodes are `_OUTSIDE`: they may wrap the article, but their own text isn't part of it.
     """
-    roles, with_text = {}, {block.node.id for block in page.blocks}
+    roles, with_text = {}, {block.node for block in page.blocks}
     for node in page.nodes if how.trust_markup else ():
-        inherits = node.parent and roles[node.parent.id] == FURNITURE
-        roles[node.id] = FURNITURE if inherits else node.role
-    shown = [
-        node for node in page.nodes if node.id in with_text and roles.get(node.id) != FURNITURE
-    ]
-    if how.trust_markup and any(node.in_article for node in shown):
-        with_text -= {node.id for node in shown if not node.in_article}
+        roles[node] = FURNITURE if roles.get(node.parent) == FURNITURE else node.role
+    shown = [node for node, role in roles.items() if role != FURNITURE]
+    if any(node.in_article for node in with_text.intersection(shown)):
+        roles.update((node, _OUTSIDE) for node in shown if not node.in_article)
     return [
-        (node.id, node.parent and node.parent.id, roles.get(node.id), node.id in with_text)
+        (node.id, node.parent and node.parent.id, roles.get(node), node in with_text)
         for node in page.nodes
     ]
 
@@ -178,60 +177,76 @@ def _kept_nodes(outlines: DataFrame, trees: DataFrame, how: Cleaning) -> DataFra
     """The nodes whose text stays, once for all pages of a host that have the same layout."""
 
     def prune(layouts: pa.Array) -> pa.Array:
-        kept = [_prune(nodes, how.threshold) for nodes in layouts.to_pylist()]
-        return pa.array(kept, pa.list_(pa.int64()))
+        trees = ([_Rated(**node) for node in layout.as_py()] for layout in layouts)
+        return pa.array((_prune(nodes, how.threshold) for nodes in trees), pa.list_(pa.int64()))
 
     layouts = outlines.drop("style", "phrases", "links").distinct()
     rated = lookup_join(layouts, trees, _NODE, "inner")
-    fields = [name for name in rated.columns if name not in ("host", "layout", "place")]
-    nodes = F.sort_array(F.collect_list(F.struct("place", *fields))).alias("nodes")
-    gathered = rated.groupBy("host", "layout").agg(nodes)
-    return gathered.select(
-        "host", "layout", F.arrow_udf(prune, "array<bigint>")("nodes").alias("kept")
-    )
+    nodes = F.sort_array(F.collect_list(F.struct(*_Rated._fields))).alias("nodes")
+    kept = F.arrow_udf(prune, "array<bigint>")("nodes").alias("kept")
+    return rated.groupBy("host", "layout").agg(nodes).select("host", "layout", kept)
+
+
+class _Rated(NamedTuple):
+    """A node of one layout, with its figures from the site's tree."""
+
+    place: int
+    node: int
+    parent: int | None
+    role: str | None
+    has_text: bool
+    styles: int
+    presentation: float
+    content: float
+    weight: float
 
+    @property
+    def is_excluded(self) -> bool:
+        return self.role in (FURNITURE, _OUTSIDE)
 
-def _prune(nodes: list[dict], threshold: float) -> list[int]:
-    """Cut the unimportant branches of one layout, but never the way to its most telling text.
+    @property
+    def importance(self) -> float:
+        """Of its own text. Rounding removes what the order of a sum adds to an exact 0."""
+        return 1.0 if self.role == ARTICLE else round(self.content, 9)
 
-    If a node on that way holds the title, then it is the article and becomes the root.
+
+def _prune(nodes: list[_Rated], threshold: float) -> list[int]:
+    """Cut the unimportant branches of one layout, but never the way to its main node.
+
+    That is where the site has its most telling text. If a node on the way holds the title, then
+    it is the article and becomes the root.
     """
-    own = {
-        node["node"]: {ARTICLE: 1.0, FURNITURE: 0.0}.get(node["role"], round(node["content"], 9))
-        for node in nodes
-        if node["has_text"]
-    }
-    eligible = [node for node in nodes if node["has_text"] and node["role"] != FURNITURE]
+    eligible = [node for node in nodes if node.weight and not node.is_excluded]
     if not eligible:
         return []
-    main = max(eligible, key=lambda node: (own[node["node"]] * node["weight"], node["weight"]))
-    least = threshold * own[main["node"]]
-    parents = {node["node"]: node["parent"] for node in nodes if node["role"] != TITLED}
-    trunk, at = set(), main["node"]
+    main = max(eligible, key=lambda node: (node.importance * node.weight, node.weight))
+    parents = {node.node: node.parent for node in nodes if node.role != TITLED}
+    standing, at = set(), main.node
     while at is not None:
-        trunk.add(at)
+        standing.add(at)
         at = parents.get(at)
 
-    composite, standing = _composite_importance(nodes, own), set(trunk)
+    least, branches = threshold * main.importance, _branch_importance(nodes)
     for node in nodes:
-        if node["parent"] in standing and composite[node["node"]] >= least:
-            standing.add(node["node"])
-    kept = (node["node"] for node in eligible)
-    return [name for name in kept if name in standing and own[name] >= least]
+        if node.parent in standing and branches[node.node] >= least:
+            standing.add(node.node)
+    return [node.node for node in eligible if node.node in standing and node.importance >= least]
 
 
-def _composite_importance(nodes: list[dict], own: dict[int, float]) -> dict[int, float]:
-    """From the leaves up. Children and a node's own text count by how much text they hold."""
+def _branch_importance(nodes: list[_Rated]) -> dict[int, float]:
+    """Composite importances from the leaves up. Children and own text count by their phrases.
+
+    A plain presentation doesn't lower a branch below its content, as articles may all look alike.
+    """
     composite, totals, weights = {}, Counter(), Counter()
     for node in reversed(nodes):
-        name = node["node"]
-        below = ATTENUATION ** node["styles"] if weights[name] else 1.0
-        if name in own:
-            totals[name] += own[name] * node["weight"]
-            weights[name] += node["weight"]
+        name = node.node
+        below = ATTENUATION**node.styles if weights[name] else 1.0
+        if node.has_text and not node.is_excluded:
+            totals[name] += node.importance * node.weight
+            weights[name] += node.weight
         inner = totals[name] / weights[name] if weights[name] else 0.0
-        composite[name] = (1 - below) * node["presentation"] + below * inner
-        if node["role"] != FURNITURE:
-            totals[node["parent"]] += composite[name] * weights[name]
-            weights[node["parent"]] += weights[name]
+        composite[name] = max(inner, (1 - below) * node.presentation + below * inner)
+        totals[node.parent] += composite[name] * weights[name]
+        weights[node.parent] += weights[name]
     return composite

@@ -59,6 +59,17 @@ def test_copied_articles_and_lines_that_articles_share_stay(spark):
     assert extracted(spark, rows) == ["\n".join(lines) for lines in stories]
 
 
+def test_branches_are_judged_whole_and_a_bare_template_has_no_text(spark):
+    def page(n, lines):
+        body, deep = "".join(f"<p>{line}" for line in lines[:-1]), "".join(lines[-1:])
+        sidebar = f"<div class=y>One. Two. Three. Four.</div><div class=z>Visitor {n}</div>"
+        return f"<div class=x>{sidebar}</div><div class=a>{body}</div>{'<div class=b>' * 12}{deep}"
+
+    stories = [*articles(8), []]
+    rows = [("https://a.example", page(n, lines)) for n, lines in enumerate(stories)]
+    assert extracted(spark, rows) == ["\n".join(lines) for lines in stories]
+
+
 def test_entropies_by_hand(spark):
     def part(name, variant):
         return f"<div class={name}>text {variant}{'<p>' * variant}</div>"
