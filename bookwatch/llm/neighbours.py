@@ -5,14 +5,15 @@ to its likeliest cells, where it is scored exactly against the original vectors.
 probe is measured: some rows are searched by brute force, and the index takes the fewest probes
 that find the wanted share of their true neighbours.
 
-Large cells are cut into shards and their queries into groups. A task scores one shard against one
+Small cells are gathered into bundles, and a query travels once to each bundle that it probes.
+Large bundles are cut into shards and their queries into groups. A task scores one shard against one
 group and passes on only the best of each query, so a hot cell is spread over many tasks.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from math import ceil, isqrt
 from typing import NamedTuple
@@ -33,7 +34,8 @@ RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
 _HITS = """query_id bigint, shard bigint,
     hits array<struct<distance: double, vec_id: bigint, cell: int>>"""
-_TILE = ["cell", "shard", "group"]
+_ROUTES = "array<struct<bundle: int, cells: array<int>>>"
+_TILE = ["shard", "group"]
 _SAMPLE_PER_CELL = 16
 _QUERIES_AT_ONCE = 128
 _ROUTED_AT_ONCE = 1024
@@ -112,7 +114,7 @@ def build_index(vectors: DataFrame, how: Indexing = Indexing()) -> Index:
 
     cell = _per_vector(lambda some: pa.array(router.logits(some).argmax(axis=1)), "bigint")
     placed = scratch_table(rows.withColumn("cell", cell))
-    return _calibrated(Index(placed, router, _count_by_cell(placed, cells), how))
+    return _calibrated(Index(placed, router, _count_by(placed, "cell", cells), how))
 
 
 def _calibrated(index: Index) -> Index:
@@ -136,18 +138,21 @@ def _calibrated(index: Index) -> Index:
 def _hits(index: Index, queries: DataFrame, probes: int) -> DataFrame:
     """Each query with its best `hits`, nearest first."""
     router, sizes, count = index.router, index.cell_sizes, index.how.neighbours
+    bundle_of = _bundles(sizes, index.how.block_rows)
 
     def route(vectors: np.ndarray) -> pa.Array:
         order = router.likeliest_first(vectors)
-        enough = (sizes[order].cumsum(axis=1) <= count).sum(axis=1) + 1
-        routes = [cells[: max(probes, needed)] for cells, needed in zip(order, enough)]
-        return pa.array([cells[sizes[cells] > 0] for cells in routes], pa.list_(pa.int64()))
-
-    routed = scratch_table(queries.withColumn("cells", _per_vector(route, "array<bigint>")))
-    visits = routed.select("vec_id", "embedding", F.explode("cells").alias("cell"))
-    counts = {"shard": sizes, "group": _count_by_cell(visits, len(sizes))}
-    blocks = {kind: -(-rows // index.how.block_rows) for kind, rows in counts.items()}
-    asked, offered = _in_tiles(visits, blocks, "group"), _in_tiles(index.rows, blocks, "shard")
+        enough = (sizes[order].cumsum(axis=1) <= count).sum(axis=1, keepdims=True) + 1
+        is_probed = np.argsort(order, axis=1) < np.maximum(probes, enough)
+        return _routes(is_probed & (sizes > 0), bundle_of)
+
+    routed = scratch_table(queries.withColumn("routes", _per_vector(route, _ROUTES)))
+    visits = routed.select("vec_id", "embedding", F.inline("routes"))
+    rows = index.rows.withColumn("bundle", _looked_up(bundle_of, "cell"))
+    held = np.bincount(bundle_of, sizes).astype(np.int64)
+    counts = {"shard": held, "group": _count_by(visits, "bundle", len(held))}
+    blocks = {kind: -(-number // index.how.block_rows) for kind, number in counts.items()}
+    asked, offered = _in_tiles(visits, blocks, "group"), _in_tiles(rows, blocks, "shard")
     found = asked.cogroup(offered).applyInArrow(
         lambda queries, rows: _best_in_tile(queries, rows, count), _HITS
     )
@@ -161,6 +166,30 @@ def _hits(index: Index, queries: DataFrame, probes: int) -> DataFrame:
     return found
 
 
+def _bundles(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """Each cell's bundle: a run of cells with at most `capacity` rows, or one larger cell."""
+    bundle_of, bundle, held = np.empty(len(sizes), np.int32), 0, 0
+    for cell, size in enumerate(sizes):
+        if held and held + size > capacity:
+            bundle, held = bundle + 1, 0
+        bundle_of[cell], held = bundle, held + size
+    return bundle_of
+
+
+def _routes(is_probed: np.ndarray, bundle_of: np.ndarray) -> pa.Array:
+    """A matrix of queries by cells as `_ROUTES`: each query's bundles, and its cells in each."""
+    query, cell = np.nonzero(is_probed)
+    bundle = bundle_of[cell]
+    starts = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(bundle, prepend=-1))
+    cells = _lists(np.append(starts, len(cell)), pa.array(cell, pa.int32()))
+    visits = pa.StructArray.from_arrays([bundle[starts], cells], ["bundle", "cells"])
+    return _lists(np.searchsorted(query[starts], np.arange(len(is_probed) + 1)), visits)
+
+
+def _lists(offsets: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
@@ -174,66 +203,82 @@ def _per_vector(function: Callable[[np.ndarray], pa.Array], kind: str) -> Column
     return F.arrow_udf(apply, kind)("embedding")
 
 
-def _count_by_cell(rows: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)], np.int64)
+def _count_by(rows: DataFrame, key: str, values: int) -> np.ndarray:
+    counts = dict(rows.groupBy(key).count().collect())
+    return np.array([counts.get(value, 0) for value in range(values)], np.int64)
+
+
+def _looked_up(values: np.ndarray, key: str) -> Column:
+    return F.get(F.lit(values), F.col(key).cast("int"))
 
 
 def _in_tiles(rows: DataFrame, blocks: Mapping[str, np.ndarray], own: str) -> GroupedData:
-    """Put each row into one of its cell's blocks of the `own` kind, once for each of the other."""
+    """Put each row into a block of its bundle of the `own` kind, once for each of the other."""
     (other,) = blocks.keys() - {own}
 
-    def of_cell(values: np.ndarray) -> Column:
-        return F.get(F.lit(values), F.col("cell").cast("int"))
-
     def first(kind: str) -> Column:
-        return of_cell(np.cumsum(blocks[kind]) - blocks[kind])
+        return _looked_up(np.cumsum(blocks[kind]) - blocks[kind], "bundle")
 
-    partners = of_cell(blocks[other])
+    choices, partners = _looked_up(blocks[own], "bundle"), _looked_up(blocks[other], "bundle")
     tiled = (
         rows.where(partners > 0)
-        .withColumn(own, first(own) + F.pmod(F.xxhash64("vec_id"), of_cell(blocks[own])))
+        .withColumn(own, first(own) + F.pmod(F.xxhash64("vec_id"), choices))
         .withColumn(other, F.explode(F.sequence(first(other), first(other) + partners - 1)))
     )
-    return spread_out(tiled, *_TILE).groupBy(*_TILE)
+    return spread_out(tiled.drop("bundle"), *_TILE).groupBy(*_TILE)
 
 
 def _best_in_tile(queries: pa.Table, rows: pa.Table, count: int) -> pa.Table:
-    """Each query's `count` best rows of one shard."""
-    asker, found, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    if queries.num_rows and rows.num_rows:
-        rows = rows.sort_by("vec_id")
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
-        # Of equal vectors, only those with the lowest ids can win the tie.
-        kinds = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
-        can_win = place_in_group(kinds) <= count
-        asked = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
-        asker, found, score = _best_pairs(*asked, ids[can_win], vectors[can_win], count)
-    cell = queries["cell"].to_numpy()[asker].astype(np.int32)
-    entries = pa.StructArray.from_arrays([-score, found, cell], ["distance", "vec_id", "cell"])
-    offsets = np.searchsorted(asker, np.arange(queries.num_rows + 1)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, entries)
-    return pa.table({"query_id": queries["vec_id"], "shard": queries["shard"], "hits": lists})
-
-
-def _best_pairs(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
-) -> list[np.ndarray]:
-    """The query's number, the row's id and the score of each query's best pairs, by query.
+    """Each query's `count` best rows among the cells of one shard that it probes."""
+    nothing = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64), np.empty(0, np.int32)
+    found = _contenders(queries, rows, count) if queries.num_rows and rows.num_rows else ()
+    asker, distance, ids, cells = map(np.concatenate, zip(nothing, *found))
+    best = _nearest(asker, distance, ids, count)
+    fields = {"distance": distance[best], "vec_id": ids[best], "cell": cells[best]}
+    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    hits = _lists(np.searchsorted(asker[best], np.arange(queries.num_rows + 1)), entries)
+    return pa.table({"query_id": queries["vec_id"], "shard": queries["shard"], "hits": hits})
+
+
+def _contenders(queries: pa.Table, rows: pa.Table, count: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The query's number, and the row's distance, id and cell, of pairs that may be among the best.
 
     A matrix product rounds differently from place to place, which would break ties at random.
     It only shortlists, with room for its error, and the shortlist is summed in component order.
+    A query's `leading` scores so far keep most rows of its later cells off the shortlist.
     """
-    error = 4 * queries.shape[1] * np.finfo(float).eps * np.abs(vectors).max()
-    parts, kth = [], min(count, len(ids))
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries[start : start + _QUERIES_AT_ONCE]
-        is_other = query_ids[start : start + _QUERIES_AT_ONCE, None] != ids
-        rough = np.where(is_other, some @ vectors.T, -np.inf)
-        floor = np.partition(rough, -kth, axis=1)[:, -kth] - error * np.abs(some).sum(axis=1)
-        asker, row = np.nonzero(is_other & (rough >= floor[:, None]))
-        score = sum(left[asker] * right[row] for left, right in zip(some.T, vectors.T))
-        order = np.lexsort((row, -score, asker))
-        best = order[place_in_group(asker[order]) < count]
-        parts.append((start + asker[best], ids[row[best]], score[best]))
-    return [np.concatenate(column) for column in zip(*parts)]
+    query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
+    probed = queries["cells"].combine_chunks()
+    visitor, visited = pc.list_parent_indices(probed).to_numpy(), probed.flatten().to_numpy()
+    largest = pc.max(pc.abs(pc.list_flatten(rows["embedding"]))).as_py()
+    error = 4 * asked.shape[1] * np.finfo(float).eps * largest * np.abs(asked).sum(axis=1)
+    leading = np.full((len(asked), count), -np.inf)
+    for cell, ids, vectors in _cells(rows, count):
+        visitors = visitor[visited == cell]
+        for start in range(0, len(visitors), _QUERIES_AT_ONCE):
+            some = visitors[start : start + _QUERIES_AT_ONCE]
+            is_other, block = query_ids[some, None] != ids, asked[some]
+            rough = np.where(is_other, block @ vectors.T, -np.inf)
+            leading[some] = np.partition(np.hstack([leading[some], rough]), -count)[:, -count:]
+            floor = leading[some, 0] - error[some]
+            asker, row = np.nonzero(is_other & (rough >= floor[:, None]))
+            distance = -sum(left[asker] * right[row] for left, right in zip(block.T, vectors.T))
+            best = _nearest(asker, distance, ids[row], count)
+            yield some[asker[best]], distance[best], ids[row[best]], np.full(len(best), cell)
+
+
+def _cells(rows: pa.Table, count: int) -> Iterator[tuple[np.int32, np.ndarray, np.ndarray]]:
+    """Each cell with its ids and vectors. Of equal vectors, only the lowest ids can win the tie."""
+    rows = rows.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
+    cells, starts = np.unique(rows["cell"].to_numpy().astype(np.int32), return_index=True)
+    columns = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+    for cell, ids, vectors in zip(cells, *(np.split(column, starts[1:]) for column in columns)):
+        as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
+        can_win = place_in_group(np.unique(as_bytes, return_inverse=True)[1]) <= count
+        yield cell, ids[can_win], vectors[can_win]
+
+
+def _nearest(asker: np.ndarray, distance: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """Where each asker's `count` nearest pairs are, by asker and then nearest first."""
+    order = np.lexsort((ids, distance, asker))
+    return order[place_in_group(asker[order]) < count]

@@ -70,6 +70,21 @@ def test_probing_all_cells_is_exact_with_ties_and_a_hot_vector(spark):
     assert tuples(found) == list(brute_force(vectors))
 
 
+@pytest.mark.parametrize("block_rows", [20, 100, 8192])
+def test_a_query_gets_the_best_of_just_its_cells_however_they_are_bundled(spark, block_rows):
+    vectors = np.random.default_rng(2).normal(size=(800, 8))
+    rows = table(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, Indexing(block_rows=block_rows, test_queries=10))
+    cell = index.router.logits(vectors).argmax(axis=1)
+    probed = index.router.likeliest_first(vectors)[:, :3]
+    wanted = {query: [] for query in range(0, 800, 20)}
+    for query, _, n, score in brute_force(vectors, count=800):
+        if cell[n] in probed[query] and len(wanted[query]) < 20:
+            wanted[query].append((query, len(wanted[query]) + 1, n, score))
+    found = index.search(rows.where("vec_id % 20 = 0"), probes=3)
+    assert tuples(found) == sum(wanted.values(), [])
+
+
 def test_odd_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [1.0, -np.inf], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [0.0, 2.0]), (2, [3.0, 1.0]), (None, [1.0, 1.0])]
