@@ -138,7 +138,9 @@ def _calibrated(index: Index) -> Index:
 def _hits(index: Index, queries: DataFrame, probes: int) -> DataFrame:
     """Each query with its best `hits`, nearest first."""
     router, sizes, count = index.router, index.cell_sizes, index.how.neighbours
-    bundle_of = _bundles(sizes, index.how.block_rows)
+    # Fewer bundles than tasks would save traffic only by leaving tasks idle.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundle_of = _bundles(sizes, min(index.how.block_rows, ceil(sizes.sum() / tasks)))
 
     def route(vectors: np.ndarray) -> pa.Array:
         order = router.likeliest_first(vectors)
