@@ -9,10 +9,11 @@ import lzma
 import re
 import unicodedata
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote, unquote_plus
+from urllib.parse import unquote, unquote_plus, unquote_to_bytes
 
 import zstandard
 
@@ -31,7 +32,7 @@ class Layer(NamedTuple):
 _HEX = "[0-9A-Fa-f]"
 _PERCENT = re.compile(rf"%[C-Fc-f]{_HEX}(?:%[89ABab]{_HEX}){{1,3}}|%{_HEX}{{2}}")
 _FORM_SPACE = re.compile(rf"\+(?:(?=%{_HEX}{{2}})|(?<=%{_HEX}{{2}}\+))")
-_BACKSLASH = re.compile(rf"\\(?:u{_HEX}{{4}}|U000{_HEX}{{5}}|x{_HEX}{{2}}|[\\/\"'])")
+_BACKSLASH = re.compile(rf"\\(?:u{_HEX}{{4}}|U000{_HEX}{{5}}|x{_HEX}{{2}}|[\\/\"'nr])")
 _ENTITY = re.compile(rf"&(?:#[0-9]{{1,7}}|#[Xx]{_HEX}{{1,6}}|[A-Za-z]{{2,10}});")
 # Full-width forms of ASCII, and the characters that take no room on a screen.
 _LOOKALIKE = re.compile("[\uff01-\uff5e\u3000\u00ad\u200b-\u200d\u2060\ufeff]")
@@ -43,7 +44,9 @@ _URL_SAFE = str.maketrans("-_", "+/", "=\r\n")
 
 
 def _unescape(escape: str) -> str:
-    return chr(int(escape[2:], 16)) if len(escape) > 2 else escape[1]
+    if len(escape) > 2:
+        return chr(int(escape[2:], 16))
+    return {"n": "\n", "r": "\r"}.get(escape[1], escape[1])
 
 
 def _plain(character: str) -> str:
@@ -69,19 +72,33 @@ _MAGIC = {
 }
 _ANY_MAGIC = sum(_MAGIC.values(), ())
 _WINDOW_BYTES = 128 << 20
+_DECOMPRESSORS = {
+    "gzip": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": partial(lzma.LZMADecompressor, memlimit=_WINDOW_BYTES),
+}
+_MAGIC_IN_URL = "|".join(
+    "".join(f"(?:{re.escape(chr(byte))}|%(?i:{byte:02x}))" for byte in magic)
+    for magic in _ANY_MAGIC
+)
+_PACKED_IN_URL = re.compile(rf"(?:{_MAGIC_IN_URL})[\w%.~/!*'()+-]+", re.ASCII)
 
 
 def inner_layers(text: str, max_bytes: int) -> Iterator[Layer]:
     """Everything that one step of decoding makes of `text`, unpacking at most `max_bytes` each.
 
     Escapes are undone in place, all over the text, since a secret may be only partly escaped.
-    A base64 or hexadecimal run is a layer of its own.
+    A base64 or hexadecimal run is a layer of its own, and so are compressed bytes in a URL.
     """
     for encoding, pattern, decode in _ESCAPES:
         if pattern.search(text):
             yield _with_replacements(encoding, text, pattern, decode)
     for run in _BASE64.finditer(text):
         yield from _from_run(run, max_bytes)
+    for run in _PACKED_IN_URL.finditer(text) if _PERCENT.search(text) else ():
+        data = unquote_to_bytes(run.group().replace("+", " "))
+        yield from _from_bytes("url", data, run.span(), max_bytes)
 
 
 def _with_replacements(
@@ -117,16 +134,23 @@ def _from_run(run: re.Match, max_bytes: int) -> Iterator[Layer]:
         # What precedes the encoded part, such as a path, may have been taken into the run.
         readings = [("base64", _from_base64(digits[skipped:])) for skipped in range(4)]
     for encoding, data in readings:
-        seen = set()
-        while data and data.startswith(_ANY_MAGIC) and data not in seen:
-            seen.add(data)
-            form = next(name for name, magic in _MAGIC.items() if data.startswith(magic))
-            encoding = f"{encoding}>{form}"
-            data = _unpack(form, data, max_bytes - sum(map(len, seen)))
-        if data is None:
-            yield Layer(encoding, None, lambda *_: span)
-        elif text := _as_text(data):
-            yield Layer(encoding, text, lambda *_: span)
+        yield from _from_bytes(encoding, data, span, max_bytes)
+
+
+def _from_bytes(
+    encoding: str, data: bytes, span: tuple[int, int], max_bytes: int
+) -> Iterator[Layer]:
+    """The layer in the bytes that `span` stands for, under any number of compressions."""
+    seen = set()
+    while data and data.startswith(_ANY_MAGIC) and data not in seen:
+        seen.add(data)
+        form = next(name for name, magic in _MAGIC.items() if data.startswith(magic))
+        encoding = f"{encoding}>{form}"
+        data = _unpack(form, data, max_bytes - sum(map(len, seen)))
+    if data is None:
+        yield Layer(encoding, None, lambda *_: span)
+    elif text := _as_text(data):
+        yield Layer(encoding, text, lambda *_: span)
 
 
 def _from_base64(digits: str) -> bytes:
@@ -135,21 +159,30 @@ def _from_base64(digits: str) -> bytes:
 
 
 def _unpack(form: str, data: bytes, max_bytes: int) -> bytes | None:
-    """The content of compressed `data`: empty if it is corrupt, None if it is too large."""
-    limit = max(max_bytes, 0) + 1
+    """The content of compressed `data` up to any damage in it; None if it is too large."""
+    limit, read = max(max_bytes, 0) + 1, partial(_read, form, data)
+    content = read(limit)
+    if content is None:
+        # A decompressor that meets damage withholds what came before it, unless asked for less.
+        sound = bisect_left(range(1, limit), True, key=lambda size: read(size) is None)
+        content = read(sound) or b""
+    return content if len(content) < limit else None
+
+
+def _read(form: str, data: bytes, size: int) -> bytes | None:
+    """At most `size` bytes from all members of `data` in turn; None if that runs into damage."""
     try:
         if form == "zstd":
             reader = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
-            content = reader.read(limit)
-        elif form == "bzip2":
-            content = bz2.BZ2Decompressor().decompress(data, limit)
-        elif form == "xz":
-            content = lzma.LZMADecompressor(memlimit=_WINDOW_BYTES).decompress(data, limit)
-        else:
-            content = zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(data, limit)
+            return reader.read(size)
+        content = bytearray()
+        while len(content) < size and data.startswith(_MAGIC[form]):
+            member = _DECOMPRESSORS[form]()
+            content += member.decompress(data, size - len(content))
+            data = member.unused_data.lstrip(b"\0")
+        return bytes(content)
     except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        return b""
-    return content if len(content) < limit else None
+        return None
 
 
 def _as_text(data: bytes) -> str:

@@ -91,6 +91,31 @@ def test_any_two_layers_are_unwrapped_and_traced_back():
         assert SCANNER.redact(text) == "\N{HERB} see [REDACTED] here"
 
 
+@pytest.mark.parametrize("module", [gzip, zlib, bz2, lzma, zstandard])
+def test_every_member_of_joined_archives_is_scanned(module):
+    joined = module.compress(b"Nothing to see here. ") + module.compress(SECRET.encode())
+    for padding in (b"", b"\0" * 8, b"not compressed"):
+        assert SCANNER.redact(f"see {in_base64(joined + padding)} here") == "see [REDACTED] here"
+
+
+@pytest.mark.parametrize("module", [gzip, zlib, bz2, lzma])
+def test_a_wrong_checksum_hides_nothing(module):
+    # The archive is damaged on purpose, for the test.
+    damaged = bytearray(module.compress(f"{'filler ' * 30}{SECRET} and more".encode()))
+    damaged[-3] ^= 0xFF
+    assert SCANNER.redact(in_base64(damaged)) == "[REDACTED]"
+
+
+def test_compressed_bytes_in_a_url_are_unpacked():
+    packed = quote(gzip.compress(f"{'filler ' * 30}{SECRET}".encode(), mtime=0))
+    assert SCANNER.redact(f"see /get?state={packed}&page=2") == "see /get?state=[REDACTED]&page=2"
+
+
+def test_wrapped_base64_is_read_across_escaped_line_ends():
+    lines = base64.encodebytes(f"{'filler ' * 7}{SECRET}".encode()).decode().split()
+    assert SCANNER.redact('{"body": "' + "\\r\\n".join(lines) + '"}') == '{"body": "[REDACTED]"}'
+
+
 def test_there_is_no_limit_on_depth():
     text = SECRET
     for _ in range(12):
