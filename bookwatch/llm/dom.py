@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 import xxhash
 
-ARTICLE, TITLED, FURNITURE = "article", "titled", "furniture"
-"""What markup can say of a node. A titled one is a named container that holds a top heading."""
+ARTICLE, FURNITURE = "article", "furniture"
+"""What markup can say of a node."""
 
 # Elements by what they do to text.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -50,6 +50,9 @@ FURNITURE_WORDS = set(
     " sponsored subscribe widget".split()
 )
 
+# The words that outweigh those on a container of the title, as in "entry-header".
+CONTENT_WORDS = set("article content entry post story".split())
+
 MAX_POSITION = 8
 """Unnamed siblings are told apart by their position. Later ones, likely a list, share a node."""
 
@@ -69,11 +72,13 @@ class Node:
     """A container of a page. `role` is what the markup says of it, if anything."""
 
     def __init__(self, label: str, parent: Node | None, role: str | None):
-        self.id = name_hash(f"{parent and parent.id}/{label}")
+        self.parent_id = parent and parent.id
+        self.id = name_hash(f"{self.parent_id}/{label}")
         self.parent = parent
         self.role = role
         self.is_named = "." in label
         self.in_article = role == ARTICLE or bool(parent and parent.in_article)
+        self.names_content = self.has_title = False
         self.style: list[str] = []
         self.siblings_seen: Counter[str] = Counter()
 
@@ -158,11 +163,12 @@ class _Reader(HTMLParser):
 
     def _node_for(self, tag: str, attributes: dict[str, str | None], outer: Node) -> Node:
         names = " ".join(attributes.get(key) or "" for key in ("id", "class", "role")).split()
+        words = _name_words(names) if names else set()
         # The names of headings and within code describe their text, not their place on the page.
         is_literal = tag in HEADINGS or self._innermost(("pre", "code"))
-        role = None if is_literal else _role(tag, names, outer.in_article)
-        if tag == "h1" and outer.is_named and not outer.in_article:
-            outer.role = outer.role or TITLED
+        role = None if is_literal else _role(tag, names, words, outer.in_article)
+        if tag == "h1":
+            self._mark_title(outer)
         if (role == ARTICLE and tag != "article") or (tag == "h1" and outer.in_article):
             _clear_furniture(outer)
         label = ".".join([tag, *(_SERIAL_NUMBER.sub("", name) for name in names)])
@@ -175,8 +181,21 @@ class _Reader(HTMLParser):
             outer.siblings_seen[tag] += 1
             label = f"{tag}:{min(outer.siblings_seen[tag], MAX_POSITION)}"
         node = Node(label, outer, role)
+        is_own_header = tag == "header" and outer.names_content
+        node.names_content = tag == "article" or is_own_header or bool(words & CONTENT_WORDS)
         return self.nodes.setdefault(node.id, node)
 
+    def _mark_title(self, node: Node) -> None:
+        """Give a top heading to its article element, or else to the nearest named container."""
+        holder = self._stack[depth].node if (depth := self._innermost(("article",))) else None
+        while node:
+            if node.role == FURNITURE and node.names_content and not node.in_article:
+                node.role = None
+            if not holder and (node.is_named or node.role or not node.parent):
+                holder = node
+            node = node.parent
+        holder.has_title = True
+
     def _innermost(self, tags: tuple[str, ...]) -> int:
         return max((self._depths[tag] or [0])[-1] for tag in tags)
 
@@ -206,13 +225,16 @@ def _hides(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _role(tag: str, names: list[str], in_article: bool) -> str | None:
+def _name_words(names: list[str]) -> set[str]:
+    own_names = (name for name in names if not name.startswith(_STATE_PREFIXES))
+    return {word.lower() for name in own_names for word in _NAME_WORDS.findall(name)}
+
+
+def _role(tag: str, names: list[str], words: set[str], in_article: bool) -> str | None:
     if tag in ("html", "body"):
         return None
     if tag == "main":
         return ARTICLE
-    own_names = (name for name in names if not name.startswith(_STATE_PREFIXES))
-    words = {word.lower() for name in own_names for word in _NAME_WORDS.findall(name)}
     is_page_header = not in_article and (tag == "header" or "header" in words)
     if tag in FURNITURE_TAGS or is_page_header or words & FURNITURE_WORDS:
         return FURNITURE

@@ -28,7 +28,7 @@ from pyspark.sql.types import DataType
 
 from bookwatch.llm.batches import per_text
 from bookwatch.llm.corpus import or_empty
-from bookwatch.llm.dom import ARTICLE, FURNITURE, TITLED, Page, name_hash, parse_page
+from bookwatch.llm.dom import ARTICLE, FURNITURE, Page, name_hash, parse_page
 from bookwatch.operators.skew import lookup_join
 from bookwatch.sources.scratch import scratch_table
 
@@ -38,7 +38,7 @@ ATTENUATION = 0.9
 _PHRASE = re.compile(r"\w[^.!?;:|\N{MIDDLE DOT}\N{IDEOGRAPHIC FULL STOP}]*")
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)"
 _OUTLINE = """layout bigint, nodes array<struct<node: bigint, parent: bigint, role: string,
-    has_text: boolean, style: bigint, phrases: array<bigint>, links: int>>"""
+    has_text: boolean, has_title: boolean, style: bigint, phrases: array<bigint>, links: int>>"""
 _BLOCKS = "layout bigint, blocks array<struct<node: bigint, text: string>>"
 _NODE = ["host", "node"]
 _OUTSIDE = "outside"
@@ -152,7 +152,7 @@ def _per_page(describe: Callable[[Page], tuple], kind: str) -> Column:
 
 
 def _skeleton(page: Page, how: Cleaning) -> list[tuple]:
-    """Each node's id, its parent's id, its role on this page, and whether it has text of its own.
+    """Each node's id, its parent's id, its role on this page, and if it has text and a title.
 
     Furniture makes all within it furniture. If a page declares an article that has text, then the
     other nodes are `_OUTSIDE`: they may wrap the article, but their own text isn't part of it.
@@ -164,7 +164,7 @@ def _skeleton(page: Page, how: Cleaning) -> list[tuple]:
     if any(node.in_article for node in with_text.intersection(shown)):
         roles.update((node, _OUTSIDE) for node in shown if not node.in_article)
     return [
-        (node.id, node.parent and node.parent.id, roles.get(node), node in with_text)
+        (node.id, node.parent_id, roles.get(node), node in with_text, node.has_title)
         for node in page.nodes
     ]
 
@@ -195,6 +195,7 @@ class _Rated(NamedTuple):
     parent: int | None
     role: str | None
     has_text: bool
+    has_title: bool
     styles: int
     presentation: float
     content: float
@@ -213,20 +214,25 @@ class _Rated(NamedTuple):
 def _prune(nodes: list[_Rated], threshold: float) -> list[int]:
     """Cut the unimportant branches of one layout, but never the way to its main node.
 
-    That is where the site has its most telling text. If a node on the way holds the title, then
-    it is the article and becomes the root.
+    That is where the site has its most telling text. The smallest branch that holds both it and
+    an important title is the article, and becomes the root.
     """
     eligible = [node for node in nodes if node.weight and not node.is_excluded]
     if not eligible:
         return []
     main = max(eligible, key=lambda node: (node.importance * node.weight, node.weight))
-    parents = {node.node: node.parent for node in nodes if node.role != TITLED}
+    least, branches = threshold * main.importance, _branch_importance(nodes)
+    titled = set()
+    for node in reversed(nodes):
+        is_title = node.has_title and node.role != FURNITURE and branches[node.node] >= least
+        if is_title or node.node in titled:
+            titled.update((node.node, node.parent))
+
+    parents = {node.node: node.parent for node in nodes if node.node not in titled}
     standing, at = set(), main.node
     while at is not None:
         standing.add(at)
         at = parents.get(at)
-
-    least, branches = threshold * main.importance, _branch_importance(nodes)
     for node in nodes:
         if node.parent in standing and branches[node.node] >= least:
             standing.add(node.node)

@@ -107,6 +107,39 @@ def test_the_container_of_the_title_and_the_main_text_is_the_article(spark):
     assert extracted(spark, rows) == ["\n".join(own) for own in parts]
 
 
+LAYOUTS = {
+    "wrapped-title": "<div class=a><div class=t>{title}</div><div class=b>{body}</div></div>{talk}",
+    "talk-in-main": "<main><article>{title}{body}</article>{talk}</main>",
+    "no-article-tag": "<main><div class=a>{title}{body}</div>{talk}</main>",
+    "talk-as-article": "<article>{title}{body}</article><div><article>{talk}</article></div>",
+    "titled-teaser": "<article>{title}{body}</article><aside><article><h1>Next</h1>{talk}",
+    "own-header": "<div class=post><header>{title}</header>{body}</div>{talk}",
+    "named-header": "<div class=a><div class=entry-header>{title}</div>{body}</div>{talk}",
+    "named-wrapper": "<div class=content-sidebar-wrap><div class=a>{title}{body}</div>{talk}</div>",
+    "named-state": "<article class='comments-open'>{title}{body}</article>{talk}",
+    "title-above": "<div class=t>{title}</div><div class=w><div class=s><h1>More</h1></div>{body}",
+}
+
+
+def test_titles_stay_and_unmarked_comments_go_in_many_layouts(spark):
+    rows, wanted = [], []
+    for name, layout in LAYOUTS.items():
+        for n, lines in enumerate(articles(6)):
+            # The reader's comment is made up for the test.
+            talk = f"<div class=k><p>Reader {n} agrees</div>"
+            body = "".join(f"<p>{line}</p>" for line in lines)
+            page = layout.format(title=f"<h1>Title {n}</h1>", body=body, talk=talk)
+            rows.append((f"https://{name}.example", f"<header><h1>The Site</h1></header>{page}"))
+            wanted.append("\n".join([f"Title {n}", *lines]))
+    found = zip(rows, extracted(spark, rows), wanted)
+    assert sorted({url for (url, _), text, article in found if text != article}) == []
+
+
+def test_all_parts_of_a_declared_article_stay_wherever_its_title_is(spark):
+    page = "<article><div class=a><h1>Title</h1><p>One. Two.</div><div class=b>End</div></article>"
+    assert extracted(spark, [("https://a.example", page)]) == ["Title\nOne. Two.\nEnd"]
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
