@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bookwatch.jobs.backlog import DELIVERY_KEY
-from bookwatch.jobs.ingest import INGESTED, ingest_pulls
+from bookwatch.jobs.ingest import INGESTED, basket_digest, ingest_pulls
 from bookwatch.jobs.models import refresh_all
 from bookwatch.operators.dedup import first_wins
 from bookwatch.plans.quality import BATCH_ROW, lacks_required_field
@@ -22,9 +22,13 @@ from bookwatch.warehouse import Warehouse, scratch_warehouse
 def follow_pulls(
     warehouse: Warehouse, pulls: DataFrame, basket: DataFrame | None = None
 ) -> DataStreamWriter:
-    """Ingest a stream of pulls into `listing_history`, exactly as the batch job would."""
+    """Ingest a stream of pulls into `listing_history`, exactly as the batch job would.
+
+    Progress is kept per basket, so a stream that starts with another one reads all pulls again.
+    """
+    name = f"ingest_{basket_digest(warehouse, basket)}"
     return for_each_batch(
-        warehouse, "ingest", pulls, lambda batch: ingest_pulls(warehouse, batch, basket), INGESTED
+        warehouse, name, pulls, lambda batch: ingest_pulls(warehouse, batch, basket), INGESTED
     )
 
 
@@ -36,12 +40,12 @@ def follow_and_refresh(
     cutoff: datetime = CUTOFF,
     fence: Fence = FENCE,
 ) -> DataStreamWriter:
-    """Run `refresh_all` on each batch of pulls. Files that were handled are never opened again."""
+    """Run `refresh_all` on each batch of pulls. Only a start with another basket reopens files."""
 
     def handle(batch: DataFrame) -> None:
         refresh_all(warehouse, batch, basket, lookup, cutoff, fence)
 
-    return for_each_batch(warehouse, "refresh", pulls, handle)
+    return for_each_batch(warehouse, f"refresh_{basket_digest(warehouse, basket)}", pulls, handle)
 
 
 def follow_backlog(warehouse: Warehouse, backlog: DataFrame) -> DataStreamWriter:
