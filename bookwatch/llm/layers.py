@@ -20,6 +20,11 @@ import zstandard
 Locate = Callable[[int, int], tuple[int, int]]
 """Turns a span of a decoded text into the span of its source that it was made from."""
 
+CONTEXT = 256
+"""At least so many characters on each side of an escape are scanned again with it."""
+
+_LEAST_GAP = 4 * CONTEXT
+
 
 class Layer(NamedTuple):
     """What one `encoding` decodes to. `text` is None if it is too large to unpack."""
@@ -88,12 +93,12 @@ _PACKED_IN_URL = re.compile(rf"(?:{_MAGIC_IN_URL})[\w%.~/!*'()+-]+", re.ASCII)
 def inner_layers(text: str, max_bytes: int) -> Iterator[Layer]:
     """Everything that one step of decoding makes of `text`, unpacking at most `max_bytes` each.
 
-    Escapes are undone in place, all over the text, since a secret may be only partly escaped.
+    Escapes are undone in place, within their context, since a secret may be only partly escaped.
     A base64 or hexadecimal run is a layer of its own, and so are compressed bytes in a URL.
     """
     for encoding, pattern, decode in _ESCAPES:
-        if pattern.search(text):
-            yield _with_replacements(encoding, text, pattern, decode)
+        for stretch in _stretches(text, pattern):
+            yield _with_replacements(encoding, text, stretch, pattern, decode)
     for run in _BASE64.finditer(text):
         yield from _from_run(run, max_bytes)
     for run in _PACKED_IN_URL.finditer(text) if _PERCENT.search(text) else ():
@@ -101,12 +106,35 @@ def inner_layers(text: str, max_bytes: int) -> Iterator[Layer]:
         yield from _from_bytes("url", data, run.span(), max_bytes)
 
 
+def _stretches(text: str, pattern: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Spans that hold all escapes and their `CONTEXT`. They end at spaces, so no run is cut.
+
+    Nested escapes can be undone in many orders, and each would otherwise copy the whole text.
+    Short gaps aren't cut out, so that different orders arrive at the same layer.
+    """
+    start = end = 0
+    for escape in pattern.finditer(text):
+        cut = text.rfind(" ", end + _LEAST_GAP, max(escape.start() - CONTEXT, 0))
+        if cut >= 0:
+            if end:
+                yield start, end
+            start = cut
+        if escape.end() + CONTEXT > end:
+            end = text.find(" ", escape.end() + CONTEXT) + 1 or len(text)
+    if end:
+        yield start, end if end + _LEAST_GAP < len(text) else len(text)
+
+
 def _with_replacements(
-    encoding: str, text: str, pattern: re.Pattern, decode: Callable[[str], str]
+    encoding: str,
+    text: str,
+    stretch: tuple[int, int],
+    pattern: re.Pattern,
+    decode: Callable[[str], str],
 ) -> Layer:
     # The decoded text alternates between copied stretches (even) and replaced ones (odd).
-    parts, starts, sources = [], [0], [0]
-    for escape in pattern.finditer(text):
+    parts, starts, sources = [], [0], [stretch[0]]
+    for escape in pattern.finditer(text, *stretch):
         for part in (text[sources[-1] : escape.start()], decode(escape.group())):
             parts.append(part)
             starts.append(starts[-1] + len(part))
@@ -119,7 +147,7 @@ def _with_replacements(
         copied = sources[part] + at - starts[part]
         return copied, copied + 1
 
-    decoded = "".join(parts) + text[sources[-1] :]
+    decoded = "".join(parts) + text[sources[-1] : stretch[1]]
     return Layer(encoding, decoded, lambda start, end: (source_of(start)[0], source_of(end - 1)[1]))
 
 

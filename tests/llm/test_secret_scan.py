@@ -116,6 +116,22 @@ def test_wrapped_base64_is_read_across_escaped_line_ends():
     assert SCANNER.redact('{"body": "' + "\\r\\n".join(lines) + '"}') == '{"body": "[REDACTED]"}'
 
 
+def test_nested_escapes_in_a_long_text_leave_the_rest_of_it_alone():
+    tangle = f"%{'25' * 10}41 &{'amp;' * 12}lt; " + "\\" * 64 + "n \N{FULLWIDTH EQUALS SIGN}"
+    text = f"{'word ' * 20_000}{tangle}{' word' * 100} "
+    assert SCANNER.redact(f"{text}token%3Dabc123") == f"{text}[REDACTED]"
+
+
+def test_decoding_by_stretches_finds_what_decoding_whole_texts_does(monkeypatch):
+    random = Random(3)
+    parts = [wrap(part) for wrap in WRAPPERS.values() for part in (SECRET, "token", "=", "abc123")]
+    parts += ["token", "=", "abc123", "word " * 25, "word " * 120, "word " * 400] * 6
+    texts = [" ".join(random.choices(parts, k=12)) for _ in range(150)]
+    found = [SCANNER.redact(text) for text in texts]
+    monkeypatch.setattr("bookwatch.llm.layers.CONTEXT", 10**6)
+    assert found == [SCANNER.redact(text) for text in texts] != texts
+
+
 def test_there_is_no_limit_on_depth():
     text = SECRET
     for _ in range(12):
