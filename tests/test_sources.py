@@ -90,6 +90,26 @@ def test_compacting_merges_closed_days_and_changes_no_row(spark, table):
     assert (load(2), load(3)) == (0, 2)
 
 
+def test_no_task_of_a_compaction_gets_more_than_one_day(spark, table):
+    for load in range(2):
+        table.append(frame(spark, SCHEMA, [(MONDAY + 24 * n * HOUR, load, "a") for n in range(13)]))
+    rows = tuples(table.read())
+    assert len(table.compact()) == 12
+    # Up to its first dot, a file's name tells the task and the job that wrote it.
+    names = [Path(file).name for file in table.read().inputFiles() if "write=merged" in file]
+    assert len(names) == len({name.partition(".")[0] for name in names}) == 12
+    assert tuples(table.read()) == rows
+
+
+def test_a_day_over_the_target_size_is_compacted_into_several_files(spark, table):
+    for load in range(3):
+        table.append(frame(spark, SCHEMA, [(MONDAY, 3 * n + load, "a") for n in range(20)]))
+    rows = tuples(table.read())
+    size = sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet"))
+    assert table.compact(open_days=0, target_bytes=size - 1) == [MONDAY.date()]
+    assert tuples(table.read()) == rows and len(table.read().inputFiles()) == 2
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     rows = frame(spark, SCHEMA, [(MONDAY, 1, "a")])
     table.replace(rows)
