@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bookwatch.functions.columns import labels_that_apply
 from bookwatch.functions.stats import total
-from bookwatch.operators.skew import lookup_join
+from bookwatch.operators.skew import bucket_of, by_group_size, lookup_join
 
 
 def pass_or_fail(failures: str) -> Column:
@@ -18,6 +18,20 @@ def pass_or_fail(failures: str) -> Column:
     return F.when(F.col(failures) == 0, "pass").otherwise("fail")
 
 
+def count_copies(rows: DataFrame, key: Sequence[str], *others: Column) -> DataFrame:
+    """Each value of a nearly unique `key` with its `copies` and `others`, further aggregates.
+
+    Reducing such rows before the shuffle saves nothing and holds a whole file's keys in memory,
+    so they are dealt to even tasks first. Only a bucket with a hot key is reduced where it lies.
+    """
+
+    def plan(buckets: DataFrame, _: bool) -> DataFrame:
+        return buckets.groupBy("_bucket", *key).agg(F.count("*").alias("copies"), *others)
+
+    bucketed = rows.withColumn("_bucket", bucket_of(key))
+    return by_group_size(bucketed, ["_bucket"], plan).drop("_bucket")
+
+
 @dataclass(frozen=True)
 class Constraints:
     """Columns that are never null, and a `key` that is unique, tested as `key_test`."""
@@ -27,15 +41,13 @@ class Constraints:
     key_test: str
 
     def report(self, rows: DataFrame) -> DataFrame:
-        """One row per test, from a single pass: `test_name, rows_tested, failures, status`.
+        """One row per test, from a single aggregate: `test_name, rows_tested, failures, status`.
 
         A null test counts rows. The key test counts the keys that occur more than once.
         """
         nulls = self._null_tests()
-        per_key = rows.groupBy(*self.key).agg(
-            F.count("*").alias("copies"),
-            *[F.count_if(is_null).alias(test) for test, is_null in nulls.items()],
-        )
+        flags = rows.select(*self.key, *[is_null.alias(test) for test, is_null in nulls.items()])
+        per_key = count_copies(flags, self.key, *[F.count_if(test).alias(test) for test in nulls])
         totals = per_key.agg(
             total("copies").alias("rows_tested"),
             *[total(test).alias(test) for test in nulls],

@@ -7,12 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from bookwatch.operators import checks
 from bookwatch.plans import staging
 from bookwatch.plans.staging import CUTOFF
 from bookwatch.registry import all_queries
 from bookwatch.session import TASK_ROWS
 from tests.comparing import assert_matches_sql
-from tests.market import HOUR, write_inputs
+from tests.market import HOUR, frame, tuples, write_inputs
 
 ROWS_PER_TASK = 200
 
@@ -70,3 +71,15 @@ def test_books_are_fenced_in_tasks_of_bounded_size(small_tasks, many_books, load
     loads = loads_of(staging, "with_percentiles")
     assert_matches_sql(all_queries()[name](small_tasks, many_books), name, many_books)
     assert max(loads) < 2 * ROWS_PER_TASK
+
+
+def test_constraints_count_keys_in_tasks_of_bounded_size(small_tasks, many_books, loads_of):
+    loads, name = loads_of(checks, "count_copies"), "history_constraint_checks"
+    assert_matches_sql(all_queries()[name](small_tasks, many_books), name, many_books)
+    assert max(loads) < 2 * ROWS_PER_TASK
+
+
+def test_hot_and_null_keys_are_counted_exactly(cramped):
+    keys = [*[(n, n) for n in range(50)], *[(None, 1)] * 40, *[(7, 7)] * 30, (1, None), (2, 2)]
+    rows = frame(cramped, "a int, b int", keys)
+    assert tuples(checks.count_copies(rows, ["a", "b"])) == tuples(rows.groupBy("a", "b").count())
