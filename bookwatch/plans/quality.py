@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bookwatch.functions.clock import HOURS_PER_DAY, hour_start, shifted, utc_day
 from bookwatch.functions.columns import labels_that_apply
 from bookwatch.functions.stats import total
-from bookwatch.operators.checks import Constraints, pass_or_fail
+from bookwatch.operators.checks import Constraints, count_copies, pass_or_fail
 from bookwatch.operators.skew import lookup_join, salted_join
 from bookwatch.plans.basket import basket_ids, with_basket_flag
 from bookwatch.plans.coverage import with_empty_hours, with_hour
@@ -178,7 +178,7 @@ def check_days(
 
     judged = with_quartiles(listings.where("unit_price is not null"))
     pennies = judged.where(F.col("unit_price") < FENCE.bounds().floor)
-    repeats = listings.groupBy(*LISTING_KEY).count().where("count > 1")
+    repeats = count_copies(listings, LISTING_KEY).where("copies > 1")
 
     findings = _stacked(
         by_hour,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookwatch.operators import checks
-from bookwatch.plans import staging
+from bookwatch.plans import quality, staging
 from bookwatch.plans.staging import CUTOFF
 from bookwatch.registry import all_queries
 from bookwatch.session import TASK_ROWS
@@ -19,6 +19,7 @@ ROWS_PER_TASK = 200
 
 FENCING = [
     "price_ladder",
+    "quality_monitor_report",
 ]
 
 
@@ -83,3 +84,9 @@ def test_hot_and_null_keys_are_counted_exactly(cramped):
     keys = [*[(n, n) for n in range(50)], *[(None, 1)] * 40, *[(7, 7)] * 30, (1, None), (2, 2)]
     rows = frame(cramped, "a int, b int", keys)
     assert tuples(checks.count_copies(rows, ["a", "b"])) == tuples(rows.groupBy("a", "b").count())
+
+
+def test_the_monitor_counts_keys_in_tasks_of_bounded_size(small_tasks, many_books, loads_of):
+    loads = loads_of(quality, "count_copies")
+    all_queries()["quality_monitor_report"](small_tasks, many_books)
+    assert max(loads) < 2 * ROWS_PER_TASK
