@@ -21,6 +21,7 @@ FENCING = [
     "price_ladder",
     "quality_monitor_report",
     "item_snapshot_facts",
+    "merge_late_facts",
 ]
 
 
