@@ -23,6 +23,7 @@ FENCING = [
     "item_snapshot_facts",
     "merge_late_facts",
     "stream_item_facts",
+    "stream_spike_alerts",
 ]
 
 
