@@ -24,6 +24,7 @@ FENCING = [
     "merge_late_facts",
     "stream_item_facts",
     "stream_spike_alerts",
+    "fence_floor_sensitivity",
 ]
 
 
