@@ -39,7 +39,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int
     A null or empty text is just its end id, and a repeated row gives its pieces again. The
     `tokenizer` file is read where the job starts and is sent to the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
+    definition = Path(tokenizer).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def pieces_of(doc_id: int, ids: np.ndarray) -> Iterator[tuple]:
@@ -51,11 +52,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for encoded in encoder.encode(batch["text"]):
+            for encoded in _encoder_in(shared.value).encode(batch["text"]):
                 rows = [row for ids in encoded for row in pieces_of(next(doc_ids), ids)]
                 columns = [pa.array(*typed) for typed in zip(zip(*rows), _PIECE_TYPES)]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
@@ -65,6 +64,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int
     return texts.mapInArrow(cut, PIECE_SCHEMA)
 
 
+def _encoder_in(shared: dict) -> Encoder:
+    """The worker's encoder. Kept with its copy of a broadcast, it remembers words across tasks."""
+    if "encoder" not in shared:
+        shared["encoder"] = Encoder(shared["definition"])
+    return shared["encoder"]
+
+
 class Encoder:
     """Encodes batches. If the tokenizer drops white space, each distinct word is encoded once."""
 
@@ -74,7 +80,10 @@ class Encoder:
         self._tokenizer.no_padding()
         word_by_word = [token for word in _PROBE.split() for token in self._ids(word)]
         self._drops_space = word_by_word == self._ids(_PROBE)
-        self._forget()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values(), default=0))
+        self._words = pa.array([], pa.string())
+        self._spellings = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
+        self._met_again = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
         """The ids of each text in order, a bounded number of texts at a time."""
@@ -88,9 +97,10 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self._words, self._spellings = pa.array([], pa.string()), pa.array(
-            [], pa.list_(pa.uint32())
-        )
+        """Make room by dropping the words that haven't come up again since the last time."""
+        self._words = self._words.filter(self._met_again)
+        self._spellings = self._spellings.filter(self._met_again)
+        self._met_again = np.zeros(len(self._words), bool)
 
     def _word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         owners, words = split_words(texts)
@@ -106,10 +116,12 @@ class Encoder:
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        self._met_again |= places >= 0
         if len(new := words.filter(entries < 0)):
             entries[entries < 0] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, new])
             self._spellings = pa.concat_arrays([self._spellings, self._spell(new)])
+            self._met_again = np.pad(self._met_again, (0, len(new)))
         return entries
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
@@ -120,7 +132,7 @@ class Encoder:
             encoded = self._tokenizer.encode(" ".join(some.to_pylist()), add_special_tokens=False)
             ends = np.cumsum(pc.utf8_length(some).to_numpy() + 1)
             word = np.searchsorted(ends, [first for first, _ in encoded.offsets], side="right")
-            ids.append(np.array(encoded.ids, np.uint32))
+            ids.append(np.array(encoded.ids, self._id_type))
             counts.append(np.bincount(word, minlength=len(some)))
         offsets = np.concatenate(counts).cumsum().astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))

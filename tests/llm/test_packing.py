@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from math import ceil
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from bookwatch.llm import tokens
 from bookwatch.llm.corpus import read_table
 from bookwatch.llm.packing import assemble_sequences, pack_pieces, plan_packing
 from bookwatch.llm.queries import TOKENIZER, packed_pieces
@@ -98,6 +100,19 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_recurring_word_is_spelt_once_while_rare_ones_are_forgotten(encoders, monkeypatch):
+    tokenizer, shared = encoders[1], {"definition": encoders[1].to_str()}
+    encoder = tokens._encoder_in(shared)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 1000)
+    monkeypatch.setattr(encoder, "_spell", Mock(wraps=encoder._spell))
+    for batch in range(30):
+        text = " ".join(["recurring", *(f"rare{batch}x{n}" for n in range(10))])
+        ((ids,),) = tokens._encoder_in(shared).encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    spelt = [word for call in encoder._spell.call_args_list for word in call.args[0].to_pylist()]
+    assert spelt.count("recurring") == 1 and len(encoder._words) < 100
+
+
 def test_sequences_give_back_every_piece_of_repeated_rows(spark):
     random = Random(2)
     docs = documents(spark, [None, *(prose(random, random.randint(1, 60)) for _ in range(80))])
