@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from bookwatch.operators import checks
-from bookwatch.plans import quality, staging
+from bookwatch.plans import facts, quality, staging
 from bookwatch.plans.staging import CUTOFF
 from bookwatch.registry import all_queries
 from bookwatch.session import TASK_ROWS
+from bookwatch.sources.inputs import LISTING_SCHEMA, Inputs
 from tests.comparing import assert_matches_sql
 from tests.market import HOUR, frame, tuples, write_inputs
 
@@ -95,3 +97,19 @@ def test_the_monitor_counts_keys_in_tasks_of_bounded_size(small_tasks, many_book
     loads = loads_of(quality, "count_copies")
     all_queries()["quality_monitor_report"](small_tasks, many_books)
     assert max(loads) < 2 * ROWS_PER_TASK
+
+
+def test_measuring_books_holds_each_listing_in_memory_once(small_tasks, many_books, capsys):
+    facts.item_books(Inputs(small_tasks, many_books)["raw_listings"]).explain()
+    plan = capsys.readouterr().out
+    assert not re.search(r"keys=\[[^\]]*auction_id", plan)
+    assert (plan.count("Sort ["), plan.count("Exchange ")) == (1, 1)
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_an_id_counts_once_if_any_of_its_rows_is_kept(request, session):
+    outliers = [(1, 1), (2, 9000), (20, 9000)]
+    kept = [(auction, 100) for auction in [*range(10), 3, 3, None, None]]
+    rows = [(CUTOFF, auction, 7, 1, price) for auction, price in outliers + kept]
+    books = facts.item_books(frame(request.getfixturevalue(session), LISTING_SCHEMA, rows))
+    assert tuples(books.select("listings", "distinct_listings")) == [(14, 10)]
