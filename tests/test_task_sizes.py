@@ -13,7 +13,9 @@ from bookwatch.plans import facts, quality, staging
 from bookwatch.plans.staging import CUTOFF
 from bookwatch.registry import all_queries
 from bookwatch.session import TASK_ROWS
-from bookwatch.sources.inputs import LISTING_SCHEMA, Inputs
+from bookwatch.sources import tables
+from bookwatch.sources.inputs import LISTING_KEY, LISTING_SCHEMA, Inputs
+from bookwatch.warehouse import Warehouse
 from tests.comparing import assert_matches_sql
 from tests.market import HOUR, frame, tuples, write_inputs
 
@@ -113,3 +115,16 @@ def test_an_id_counts_once_if_any_of_its_rows_is_kept(request, session):
     rows = [(CUTOFF, auction, 7, 1, price) for auction, price in outliers + kept]
     books = facts.item_books(frame(request.getfixturevalue(session), LISTING_SCHEMA, rows))
     assert tuples(books.select("listings", "distinct_listings")) == [(14, 10)]
+
+
+def test_late_listings_meet_the_history_in_tasks_of_bounded_size(
+    small_tasks, many_books, loads_of, tmp_path
+):
+    listings = Inputs(small_tasks, many_books)["raw_listings"]
+    history = Warehouse(small_tasks, str(tmp_path))["listing_history"]
+    history.append(listings.where("item_id > 0"))
+    loads = loads_of(tables, "checkpoint")
+    added, found = history.insert_or_find(listings, LISTING_KEY)
+    assert tuples(added) == tuples(listings.where("item_id = 0"))
+    assert tuples(found) == tuples(listings.where("item_id > 0"))
+    assert max(loads) < 2 * ROWS_PER_TASK
