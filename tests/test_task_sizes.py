@@ -128,3 +128,15 @@ def test_late_listings_meet_the_history_in_tasks_of_bounded_size(
     assert tuples(added) == tuples(listings.where("item_id = 0"))
     assert tuples(found) == tuples(listings.where("item_id > 0"))
     assert max(loads) < 2 * ROWS_PER_TASK
+
+
+def test_a_later_batch_meets_received_listings_in_tasks_of_bounded_size(
+    small_tasks, many_books, monkeypatch, tmp_path
+):
+    listings = Inputs(small_tasks, many_books)["raw_listings"]
+    received = Warehouse(small_tasks, str(tmp_path))["received_listings"]
+    received.append(listings)
+    batch = listings.union(listings.withColumn("auction_id", F.col("auction_id") + 1000))
+    monkeypatch.setattr(received, "_append", lambda _, rows: rows)
+    loads = task_loads(received.insert_new(batch, LISTING_KEY))
+    assert sum(loads) == 1600 and max(loads) < 2 * ROWS_PER_TASK
