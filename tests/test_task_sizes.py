@@ -15,6 +15,7 @@ from bookwatch.registry import all_queries
 from bookwatch.session import TASK_ROWS
 from bookwatch.sources import tables
 from bookwatch.sources.inputs import LISTING_KEY, LISTING_SCHEMA, Inputs
+from bookwatch.streaming import facts as live_facts
 from bookwatch.warehouse import Warehouse
 from tests.comparing import assert_matches_sql
 from tests.market import HOUR, frame, tuples, write_inputs
@@ -140,3 +141,16 @@ def test_a_later_batch_meets_received_listings_in_tasks_of_bounded_size(
     monkeypatch.setattr(received, "_append", lambda _, rows: rows)
     loads = task_loads(received.insert_new(batch, LISTING_KEY))
     assert sum(loads) == 1600 and max(loads) < 2 * ROWS_PER_TASK
+
+
+def test_spikes_are_found_in_tasks_of_bounded_size(small_tasks, loads_of, tmp_path):
+    listings = [
+        (CUTOFF + hour * HOUR, item, item, 2 - hour, 100 * (1 + hour), CUTOFF)
+        for hour in range(2)
+        for item in range(800)
+    ]
+    folder, name = write_inputs(tmp_path, {"raw_listings": listings}), "stream_spike_alerts"
+    alerts = loads_of(live_facts, "snapshot_spikes")
+    assert_matches_sql(all_queries()[name](small_tasks, folder), name, folder)
+    # Each alert stands for the two facts of its item.
+    assert sum(alerts) == 800 and max(alerts) < ROWS_PER_TASK
